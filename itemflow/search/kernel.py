@@ -1,0 +1,186 @@
+"""What one task does with a bounded batch of queries and a bounded block of entries.
+
+A float32 matrix product with a known error margin rules out nearly every entry. The few that
+remain get their true distance in double precision, and a `Rule` picks the pairs worth returning,
+so the pairs that were only looked at never become rows.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from itemflow.functions.vectors import DECIMALS
+
+UNIT = 10.0**DECIMALS
+QUERY_TILE = 256
+ENTRY_TILE = 2048
+MATRIX_CELLS = 1 << 20
+FLOAT32_SAFE_NORM = 1e30
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long vectors as a matrix with one row each."""
+    numbers = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    return numbers.reshape(len(vectors), len(numbers) // max(len(vectors), 1))
+
+
+def tiles(length: int, size: int) -> Iterator[slice]:
+    """Consecutive slices of at most `size` that cover `length`."""
+    step = max(size, 1)
+    return (slice(start, min(start + step, length)) for start in range(0, length, step))
+
+
+def squared_norms(matrix: np.ndarray) -> np.ndarray:
+    """The squared length of each row, in double precision."""
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
+
+
+def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance of every row of `left` to every row of `right`, kept to six decimals."""
+    left, right = left.astype(np.float64), right.astype(np.float64)
+    scale = (squared_norms(left) * UNIT)[:, None] + squared_norms(right) * UNIT
+    estimate = (left * (-2 * UNIT)) @ right.T + scale + 0.5
+    margin = scale * _relative_error(left, np.float64)
+    steps = np.floor(estimate - margin)
+    rows, columns = np.nonzero(estimate + margin >= steps + 1)
+    for doubtful in tiles(len(rows), MATRIX_CELLS // left.shape[1]):
+        gaps = left[rows[doubtful]] - right[columns[doubtful]]
+        steps[rows[doubtful], columns[doubtful]] = np.floor(squared_norms(gaps) * UNIT + 0.5)
+    return steps / UNIT
+
+
+def _relative_error(matrix: np.ndarray, precision: type) -> float:
+    """Bound on the error of `|a|² + |b|² - 2a·b`, as a share of `|a|² + |b|²`."""
+    return (matrix.shape[1] + 8) * float(np.finfo(precision).eps)
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Which of the entries within a query's limit to return.
+
+    `pick` gets the distances (infinite beyond the limit, oldest entry first) and the entries'
+    ages. `copies` is how many entries of one vector can ever be picked, and `closest` is set if
+    only that many nearest entries matter.
+    """
+
+    pick: Callable[[np.ndarray, np.ndarray], Pairs]
+    copies: int | None = None
+    closest: int | None = None
+
+
+def nearest(count: int) -> Rule:
+    """The `count` nearest entries in order; the oldest wins a tie."""
+
+    def pick(found: np.ndarray, _ages: np.ndarray) -> Pairs:
+        if count == 1:
+            return _finite(found, found.argmin(axis=1)[:, None])
+        return _finite(found, found.argsort(axis=1, kind="stable")[:, :count])
+
+    return Rule(pick, copies=count, closest=count)
+
+
+def _finite(found: np.ndarray, choices: np.ndarray) -> Pairs:
+    rows, places = np.nonzero(np.isfinite(np.take_along_axis(found, choices, axis=1)))
+    return rows, choices[rows, places]
+
+
+def _pick_oldest(found: np.ndarray, _ages: np.ndarray) -> Pairs:
+    return _finite(found, np.isfinite(found).argmax(axis=1)[:, None])
+
+
+def _pick_improving(found: np.ndarray, _ages: np.ndarray) -> Pairs:
+    best_before = np.full_like(found, np.inf)
+    np.minimum.accumulate(found[:, :-1], axis=1, out=best_before[:, 1:])
+    return np.nonzero(found < best_before)
+
+
+def _pick_each_age(found: np.ndarray, ages: np.ndarray) -> Pairs:
+    rows, columns = np.nonzero(np.isfinite(found))
+    first = (np.diff(rows, prepend=-1) != 0) | (np.diff(ages[columns], prepend=-1) != 0)
+    return rows[first], columns[first]
+
+
+OLDEST = Rule(_pick_oldest, copies=1)
+IMPROVING = Rule(_pick_improving, copies=1)
+EACH_AGE = Rule(_pick_each_age)
+
+
+class Block:
+    """Entries that fit in one task, oldest first and without copies that the rule cannot pick."""
+
+    def __init__(self, entries: pa.Table, age: str, rule: Rule):
+        entries = entries.sort_by(age)
+        vectors = as_matrix(entries["embedding"])
+        if rule.copies and len(entries):
+            wanted = _copy_numbers(vectors) < rule.copies
+            entries, vectors = entries.filter(wanted), vectors[wanted]
+        self.payload = entries.drop_columns("embedding").combine_chunks()
+        self._rule = rule
+        self._vectors = vectors
+        self._ages = pc.rank(entries[age], tiebreaker="dense").to_numpy().astype(np.int64)
+        self._error = _relative_error(vectors, np.float32)
+        norms = squared_norms(vectors)
+        self._screen = _with_column(vectors, (1 - self._error) * norms, norms)
+
+    def search(
+        self, queries: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield the picked pairs in bounded portions: query rows, entry rows and distances."""
+        for tile in tiles(len(queries) if len(self._vectors) else 0, QUERY_TILE):
+            shortlist = self._shortlist(queries[tile], limits[tile])
+            if not len(shortlist):
+                continue
+            for part in tiles(tile.stop - tile.start, MATRIX_CELLS // len(shortlist)):
+                found = distances(queries[tile][part], self._vectors[shortlist])
+                found[found > limits[tile][part, None]] = np.inf
+                rows, columns = self._rule.pick(found, self._ages[shortlist])
+                yield tile.start + part.start + rows, shortlist[columns], found[rows, columns]
+
+    def _shortlist(self, queries: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The entries that some query might pick, judged by lower bounds of their distances."""
+        norms = squared_norms(queries)
+        probe = _with_column(-2.0 * queries.astype(np.float64), np.ones(len(queries)), norms)
+        own_part = (1 - self._error) * norms
+        cutoffs = limits + 1 / UNIT - own_part
+        closest = self._rule.closest
+        best = np.full((len(queries), closest or 0), np.inf, np.result_type(probe, self._screen))
+        wanted = np.zeros(len(self._vectors), bool)
+        for tile in tiles(len(self._vectors), ENTRY_TILE):
+            bounds = probe @ self._screen[tile].T
+            rows = np.flatnonzero(bounds.min(axis=1) <= cutoffs)
+            bounds = bounds[rows]
+            if closest:
+                best[rows] = _smallest(np.hstack([best[rows], bounds]), closest)
+                floor = best[rows].max(axis=1) + own_part[rows]
+                ceiling = (floor + 6 * self._error * norms[rows]) / (1 - 4 * self._error)
+                cutoffs[rows] = np.minimum(cutoffs[rows], ceiling + 2 / UNIT - own_part[rows])
+            wanted[tile] = (bounds <= cutoffs[rows, None]).any(axis=0)
+        return np.flatnonzero(wanted)
+
+
+def _smallest(matrix: np.ndarray, count: int) -> np.ndarray:
+    if count == 1:
+        return matrix.min(axis=1, keepdims=True)
+    return np.partition(matrix, count - 1, axis=1)[:, :count]
+
+
+def _with_column(matrix: np.ndarray, column: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Append a column; the result is float32 unless products of such rows could overflow."""
+    precision = np.float32 if norms.max(initial=0) < FLOAT32_SAFE_NORM else np.float64
+    return np.hstack([matrix, column[:, None]], dtype=precision)
+
+
+def _copy_numbers(vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many earlier rows hold the same bytes."""
+    keys = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    order = keys.argsort(kind="stable")
+    places = np.arange(len(keys))
+    starts = np.append(True, keys[order[1:]] != keys[order[:-1]])
+    numbers = np.empty_like(places)
+    numbers[order] = places - np.maximum.accumulate(np.where(starts, places, 0))
+    return numbers

@@ -1,0 +1,151 @@
+"""The two ways in which queries meet entries: a broadcast, or a shuffle by cell.
+
+Both take queries with an `embedding` and a `LIMIT` column. They return the queries' columns
+beside the picked entries' columns and `distance`. An outer scan keeps the queries' vectors and
+gives each query at least one row, with nulls for the entry if a block had nothing for it.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from itemflow.runtime import BLOCK_BYTES, materialize, row_bytes, size_limit
+from itemflow.search.cells import cells_to_visit, home_cell, most_cells, seed_centres
+from itemflow.search.kernel import Block, Rule, as_matrix, tiles
+
+LIMIT = "_limit"
+OUTPUT_ROWS = 1 << 14
+
+
+@dataclass(frozen=True)
+class _Output:
+    """Builds a scan's result rows from the pairs that a block picked."""
+
+    query_columns: list[str]
+    schema: T.StructType
+
+    @classmethod
+    def of(cls, queries: DataFrame, entries: DataFrame, outer: bool) -> "_Output":
+        kept = queries.drop(LIMIT) if outer else queries.drop(LIMIT, "embedding")
+        distance = T.StructField("distance", T.DoubleType())
+        fields = [*kept.schema, *entries.drop("embedding").schema, distance]
+        return cls(kept.columns, T.StructType(fields).toNullable())
+
+    def rows(
+        self, block: Block, queries: pa.RecordBatch, needs_row: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """The picked pairs, then an empty pair for each unmatched query that `needs_row`."""
+        kept = queries.select(self.query_columns)
+        unmatched = needs_row.copy()
+        vectors, limits = as_matrix(queries["embedding"]), queries[LIMIT].to_numpy()
+        for rows, picks, found in block.search(vectors, limits):
+            unmatched[rows] = False
+            for part in tiles(len(rows), OUTPUT_ROWS):
+                entries = [column.chunk(0).take(picks[part]) for column in block.payload.columns]
+                yield self._batch(kept.take(rows[part]), [*entries, pa.array(found[part])])
+        if unmatched.any():
+            lonely = kept.filter(unmatched)
+            kinds = [*block.payload.schema.types, pa.float64()]
+            yield self._batch(lonely, [pa.nulls(len(lonely), kind) for kind in kinds])
+
+    def _batch(self, queries: pa.RecordBatch, matches: list[pa.Array]) -> pa.RecordBatch:
+        return pa.record_batch([*queries.columns, *matches], names=self.schema.names)
+
+
+class BroadcastLayout:
+    """Entries whose measured size is within the broadcast limit; each task holds them all."""
+
+    def __init__(self, entries: DataFrame, age: str):
+        self._entries, self._age = entries, age
+        self._shared = entries.sparkSession.sparkContext.broadcast(entries.toArrow())
+
+    def scan(self, queries: DataFrame, rule: Rule, outer: bool) -> DataFrame:
+        """Apply the rule to each query and all entries."""
+        shared, age, output = self._shared, self._age, _Output.of(queries, self._entries, outer)
+
+        def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = Block(shared.value, age, rule)
+            for batch in batches:
+                yield from output.rows(block, batch, np.full(len(batch), outer))
+
+        return queries.hint("rebalance").mapInArrow(search_partition, output.schema)
+
+
+class CellLayout:
+    """Entries of any size, divided into cells; a query travels only to the cells it can reach.
+
+    A crowded cell is cut into blocks of entries and blocks of visitors, so no group outgrows
+    `BLOCK_BYTES` on either side, however many rows share a vector.
+    """
+
+    def __init__(self, entries: DataFrame, age: str, rows: int, dimension: int):
+        cells = min(math.ceil(math.sqrt(rows) / 2), most_cells(dimension))
+        centres = seed_centres(entries, rows, dimension, cells)
+        self._entries, self._age = entries, age
+        self._centres = entries.sparkSession.sparkContext.broadcast(centres)
+        self._members = materialize(
+            entries.select(
+                home_cell(F.col("embedding"), self._centres).alias("cell"),
+                F.struct(*entries.columns).alias("entry"),
+                row_bytes(entries).alias("bytes"),
+            )
+        )
+
+    def scan(
+        self, queries: DataFrame, rule: Rule, outer: bool, reach: Column, approximate: bool
+    ) -> DataFrame:
+        """Apply the rule to each query and each block within distance `reach` of it."""
+        age, output = self._age, _Output.of(queries, self._entries, outer)
+        route = cells_to_visit(F.col("embedding"), reach, self._centres, approximate)
+        routed = queries.select(
+            route.alias("cells"),
+            F.struct(*queries.columns).alias("query"),
+            row_bytes(queries).alias("bytes"),
+        )
+        visits = materialize(routed).select(
+            F.posexplode("cells").alias("stop", "cell"), "query", "bytes"
+        )
+
+        def search_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            group = pa.Table.from_batches(batches)
+            block = Block(_unpack(group["entry"].drop_null()), age, rule)
+            for batch in group.filter(pc.is_valid(group["query"])).to_batches():
+                needs_row = batch["first_visit"].to_numpy(zero_copy_only=False) & outer
+                visitors = pa.RecordBatch.from_struct_array(batch["query"])
+                yield from output.rows(block, visitors, needs_row)
+
+        groups = self._meetings(visits).groupBy("cell", "entry_block", "query_block")
+        return groups.applyInArrow(search_group, output.schema)
+
+    def _meetings(self, visits: DataFrame) -> DataFrame:
+        """Entries and visitors, keyed so that each visitor meets each entry of the cell once."""
+        block_bytes = size_limit(visits.sparkSession, BLOCK_BYTES)
+        blocks = F.ceil(F.sum("bytes") / block_bytes).cast("int")
+        entry_blocks = self._members.groupBy("cell").agg(blocks.alias("entry_blocks"))
+        query_blocks = visits.groupBy("cell").agg(blocks.alias("query_blocks"))
+        # One row per cell, and `most_cells` bounds their number.
+        grid = F.broadcast(materialize(query_blocks.join(entry_blocks, "cell", "left").fillna(1)))
+
+        def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+            every_other_block = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
+            return rows.join(grid, "cell").select(
+                *rows.drop("bytes").columns,
+                F.pmod(F.hash(own), F.col(f"{own}_blocks")).alias(f"{own}_block"),
+                F.explode(every_other_block).alias(f"{other}_block"),
+            )
+
+        first_visit = (F.col("stop") == 0) & (F.col("entry_block") == 0)
+        visitors = deal(visits, "query", "entry").withColumn("first_visit", first_visit)
+        members = deal(self._members, "entry", "query")
+        return visitors.drop("stop").unionByName(members, allowMissingColumns=True)
+
+
+def _unpack(structs: pa.ChunkedArray) -> pa.Table:
+    return pa.table(structs.flatten(), names=[field.name for field in structs.type])
