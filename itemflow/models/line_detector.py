@@ -52,7 +52,10 @@ def quality(scored: DataFrame) -> DataFrame:
 
 
 def _line_features(invoices: DataFrame, key: str, *per_line: str) -> DataFrame:
-    """Describe each line by its words, its outline, its neighbours' outlines and its place."""
+    """Describe each line by its first word, its outline, its neighbours' outlines and its place.
+
+    The other words are left out: a model that leans on them misses products it has not met.
+    """
     size = F.size("text")
     neighbours = {
         "above": F.slice(F.array_prepend("text", ""), 1, size),
@@ -69,9 +72,9 @@ def _line_features(invoices: DataFrame, key: str, *per_line: str) -> DataFrame:
         .hint("rebalance")
     )
     terms = F.concat(
-        F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0),
         *(_outline(F.col(name), name) for name in ("text", "above", "below")),
         F.array(
+            _term("first word", F.lower(F.regexp_extract("text", r"\p{L}+", 0))),
             _term("top", F.least("line_no", F.lit(EDGE_LINES))),
             _term("bottom", F.least(F.col("n_lines") - F.col("line_no"), F.lit(EDGE_LINES))),
         ),
@@ -82,11 +85,13 @@ def _line_features(invoices: DataFrame, key: str, *per_line: str) -> DataFrame:
 
 
 def _outline(line: Column, name: str) -> Column:
-    pieces = F.split(shape(line), " ")
+    """The line's shape with each run of words as one, so that a name's length doesn't matter."""
+    outline = F.regexp_replace(shape(line), "a(?: a)++", "a")
+    pieces = F.split(outline, " ")
     return F.array(
+        _term(f"{name} outline", outline),
         _term(f"{name} starts", F.element_at(pieces, 1)),
         _term(f"{name} ends", F.element_at(pieces, -1)),
-        _term(f"{name} pieces", F.ceil(2 * F.log2(F.size(pieces)))),
     )
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from itemflow.backends.offline import rule_name
 from itemflow.functions.text import shape, words
-from itemflow.models.crossfit import fold_of
+from itemflow.models.crossfit import SCORE_DECIMALS, fold_of
 from itemflow.runtime import lookup_side, materialize
 
-# How many sightings the habit of a word's kind is worth.
-PRIOR_WEIGHT = 2.0
+# A phrase starts at a comma, at a bracket or with a code such as `Brand#12`.
+PHRASE_START = r"(?U)(?=[,()])|(?<=\s)(?=[^\s#]*+#)"
+TOKEN = r"(?U)[^\s,()]+"
 # A raw word stands for a name's word if at most this share of the letters differ.
 MAX_EDIT_SHARE = 0.5
 HELD_OUT_FOLDS = 5
@@ -29,7 +30,7 @@ class NameWriter:
 
     Attributes:
         lexicon: per raw `word`, its counts `n_seen` and `n_kept`, `spelling` and `position`.
-        habits: per `kind` of word, the `keep_rate`.
+        habits: per `kind` of word, the `keep_rate`, and as `weight` how many sightings it is worth.
     """
 
     lexicon: DataFrame
@@ -38,44 +39,49 @@ class NameWriter:
     @classmethod
     def train(cls, catalog: DataFrame) -> "NameWriter":
         """Learn from the entries that a model really named."""
-        aligned = materialize(_align(_named_pairs(catalog)))
-        spellings = aligned.groupBy("word", "spelling").agg(
-            F.count("*").alias("n"), F.sum("position").alias("positions")
+        counts = materialize(
+            _align(_named_pairs(catalog))
+            .groupBy("word", "kind", "spelling")
+            .agg(
+                F.count("*").alias("n_seen"),
+                F.count("spelling").alias("n_kept"),
+                F.sum("position").alias("positions"),
+            )
         )
-        kept = F.when(F.col("spelling").isNotNull(), F.col("n"))
-        lexicon = spellings.groupBy("word").agg(
-            F.sum("n").alias("n_seen"),
-            F.zeroifnull(F.sum(kept)).alias("n_kept"),
-            F.max_by("spelling", F.struct(kept, "spelling")).alias("spelling"),
-            F.try_divide(F.sum("positions"), F.sum(kept)).alias("position"),
+        totals = [F.sum(name).alias(name) for name in ("n_seen", "n_kept")]
+        lexicon = counts.groupBy("word").agg(
+            *totals,
+            F.max_by("spelling", F.struct("n_kept", "spelling")).alias("spelling"),
+            F.try_divide(F.sum("positions"), F.sum("n_kept")).alias("position"),
         )
-        habits = aligned.groupBy("kind").agg((F.count("spelling") / F.count("*")).alias("keep_rate"))
-        return cls(lexicon, habits)
+        return cls(lexicon, _habits(counts.groupBy("kind", "word").agg(*totals)))
 
     def write_names(self, texts: DataFrame) -> DataFrame:
         """A `processed_item` for each distinct `raw_item`, with the model's `confidence`.
 
+        Words keep their order within a phrase, and phrases go where their words usually stand.
         A text of which no word is kept stays as it is, with confidence 0.
         """
-        prior = PRIOR_WEIGHT * F.zeroifnull("keep_rate")
-        chance = (F.zeroifnull("n_kept") + prior) / (F.zeroifnull("n_seen") + PRIOR_WEIGHT)
-        output = F.struct(
-            F.coalesce("position", F.lit(1.0)), "place", F.coalesce("spelling", "token").alias("text")
-        )
-        name = F.array_join(F.sort_array(F.collect_list(F.when(chance >= 0.5, output)))["text"], " ")
-        written = (
+        kept = F.zeroifnull("n_kept") + F.zeroifnull(F.col("weight") * F.col("keep_rate"))
+        chance = F.zeroifnull(F.try_divide(kept, F.zeroifnull("n_seen") + F.zeroifnull("weight")))
+        phrases = (
             _raw_words(texts.select("raw_item"), "raw_item")
             .join(lookup_side(self.lexicon), "word", "left")
             .join(lookup_side(self.habits), "kind", "left")
-            .groupBy("raw_item")
-            .agg(name.alias("name"), F.min(F.greatest(chance, 1 - chance)).alias("confidence"))
+            .withColumn("text", F.when(chance >= 0.5, F.coalesce("spelling", "token")))
+            .groupBy("raw_item", "phrase_no")
+            .agg(
+                _spelled_out("place").alias("text"),
+                F.coalesce(F.min("position"), F.lit(1.0)).alias("position"),
+                F.min(F.greatest(chance, 1 - chance)).alias("confidence"),
+            )
         )
-        name, has_name = F.col("name"), F.col("name") != ""
+        name = _spelled_out("position", "phrase_no")
         capitalized = F.concat(F.upper(F.left(name, F.lit(1))), F.substr(name, F.lit(2)))
-        return written.select(
-            "raw_item",
-            F.when(has_name, capitalized).otherwise(F.col("raw_item")).alias("processed_item"),
-            F.when(has_name, F.round("confidence", 6)).otherwise(0.0).alias("confidence"),
+        confidence = F.round(F.min("confidence"), SCORE_DECIMALS)
+        return phrases.groupBy("raw_item").agg(
+            F.when(name != "", capitalized).otherwise(F.col("raw_item")).alias("processed_item"),
+            F.when(name != "", confidence).otherwise(0.0).alias("confidence"),
         )
 
     def __call__(self, requests: DataFrame) -> DataFrame:
@@ -89,14 +95,17 @@ def held_out_quality(catalog: DataFrame) -> DataFrame:
     """One row: how well a model names texts kept from its training, beside the offline rule."""
     held_out = fold_of(HELD_OUT_FOLDS, "raw_item_name") == 0
     tests = _named_pairs(catalog.where(held_out)).withColumnRenamed("raw_item_name", "raw_item")
-    names = NameWriter.train(catalog.where(~held_out)).write_names(tests.select("raw_item").distinct())
-    truth = words("processed_item_name")
+    writer = NameWriter.train(catalog.where(~held_out))
+    names = writer.write_names(tests.select("raw_item").distinct())
+    truth = F.array_distinct(words("processed_item_name"))
 
     def figures(method: str, name: Column) -> list[Column]:
-        guess = words(name)
-        f1 = F.try_divide(2 * F.size(F.array_intersect(guess, truth)), F.size(guess) + F.size(truth))
-        exact = F.avg((guess == truth).cast("double"))
-        return [exact.alias(f"{method}_exact"), F.avg(f1).alias(f"{method}_word_f1")]
+        guess = F.array_distinct(words(name))
+        shared = F.size(F.array_intersect(guess, truth))
+        return [
+            F.avg((guess == truth).cast("double")).alias(f"{method}_exact"),
+            F.avg(F.try_divide(2 * shared, F.size(guess) + F.size(truth))).alias(f"{method}_word_f1"),
+        ]
 
     return tests.join(lookup_side(names), "raw_item").agg(
         F.count("*").alias("n_pairs"),
@@ -111,18 +120,27 @@ def _named_pairs(catalog: DataFrame) -> DataFrame:
 
 
 def _tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"(?U)[^\s,()]+"), 0)
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+
+
+def _spelled_out(*order: str) -> Column:
+    pieces = F.collect_list(F.when(F.col("text") != "", F.struct(*order, "text")))
+    return F.array_join(F.sort_array(pieces)["text"], " ")
 
 
 def _raw_words(rows: DataFrame, text: str) -> DataFrame:
-    """One row per token; its kind is its outline, and whether it opens the text."""
-    tokens = rows.select("*", F.posexplode_outer(_tokens(text)).alias("place", "token"))
-    kind = F.concat(F.when(F.col("place") == 0, "^").otherwise(""), shape("token"))
-    return tokens.withColumns({"word": F.lower("token"), "kind": kind})
+    """One row per token. Its kind is its outline, its phrase's mark and whether it leads off."""
+    split = F.split(text, PHRASE_START)
+    tokens = rows.select("*", F.posexplode(split).alias("phrase_no", "phrase")).select(
+        "*", F.posexplode_outer(_tokens("phrase")).alias("place", "token")
+    )
+    leads = F.col("phrase_no") + F.col("place") == 0
+    mark = F.when(leads, "^").otherwise(F.regexp_extract("phrase", "[()#]", 0))
+    return tokens.withColumns({"word": F.lower("token"), "kind": F.concat(mark, shape("token"))})
 
 
 def _align(pairs: DataFrame) -> DataFrame:
-    """Each raw word with the `spelling` and relative `position` that its name gives it, or nulls."""
+    """Each raw word with the `spelling` and relative `position` it has in the name, or nulls."""
     word = F.col("word")
 
     def candidate(token: Column, place: Column) -> Column:
@@ -143,3 +161,16 @@ def _align(pairs: DataFrame) -> DataFrame:
     close = F.filter(F.transform("name_tokens", candidate), lambda it: it.cost <= MAX_EDIT_SHARE)
     aligned = _raw_words(sides, "raw_item_name").withColumn("best", F.array_min(close))
     return aligned.where(word.isNotNull()).select("word", "kind", "best.spelling", "best.position")
+
+
+def _habits(counts: DataFrame) -> DataFrame:
+    """A beta prior per kind, by the method of moments: the more alike its words, the heavier."""
+    seen, kept = F.col("n_seen"), F.col("n_kept")
+    rate = F.avg(kept / seen)
+    # The chance that two sightings disagree: of one word, and of any two words of the kind.
+    within = F.avg(F.try_divide(2 * kept * (seen - kept), seen * (seen - 1)))
+    alike = F.coalesce(F.try_divide(within, 2 * rate * (1 - rate)), F.lit(0.5))
+    bounded = F.greatest(F.lit(0.5), F.least(alike, F.lit(0.99)))
+    return counts.groupBy("kind").agg(
+        rate.alias("keep_rate"), (bounded / (1 - bounded)).alias("weight")
+    )

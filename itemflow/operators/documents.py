@@ -63,7 +63,8 @@ def extraction_requests(deliveries: DataFrame, backends: Backends) -> DataFrame:
 def partly_read_pdfs(files: DataFrame, pdf_reader: Stage) -> DataFrame:
     """PDFs with both blank and readable pages: `n_pages` and the `blank_pages`, from 1."""
     numbers = F.transform("pages", lambda page, place: F.when(strip(page) == "", place + 1))
-    blanks = F.struct(F.size("pages").alias("n_pages"), F.array_compact(numbers).alias("blank_pages"))
+    blank_pages = F.filter(numbers, lambda number: number.isNotNull())
+    blanks = F.struct(F.size("pages").alias("n_pages"), blank_pages.alias("blank_pages"))
     return (
         files.select("file_seq", pdf_reader(_pdf_content()).alias("pages"))
         .select("file_seq", _computed_once(blanks))
