@@ -24,6 +24,14 @@ def is_usable(vector: Column, dimension: int) -> Column:
     return F.coalesce((F.array_size(vector) == dimension) & finite, F.lit(False))
 
 
+def fingerprint(vector: Column | str) -> Column:
+    """A 128-bit hash that stands for the vector as a key, since Spark sorts arrays slowly.
+
+    Equal numbers give equal fingerprints, 0.0 and -0.0 included.
+    """
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), vector)) for seed in (1, 2)))
+
+
 def distance(left: Column, right: Column) -> Column:
     """The distance of two usable float32 vectors."""
     gaps = F.zip_with(left, right, lambda a, b: a.cast("double") - b.cast("double"))

@@ -10,9 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.operators.embedding import merge_copies, with_vector_key
 from itemflow.runtime import lookup_side, materialize, measure
 from itemflow.search.cells import home_cell, nearest_centres, seed_centres
-from itemflow.search.kernel import as_matrix, squared_norms
+from itemflow.search.matrices import as_matrix, squared_norms
 
 SETTLED_SHARE = 0.98
 MAX_ITERATIONS = 100
@@ -35,9 +36,7 @@ def divide_into_cells(entries: DataFrame, dimension: int) -> Cells:
     """
     context = entries.sparkSession.sparkContext
     vectors, size = measure(
-        entries.groupBy("embedding").agg(
-            F.count("*").alias("weight"), F.min("entry_id").alias("oldest")
-        ),
+        merge_copies(entries, F.count("*").alias("weight"), F.min("entry_id").alias("oldest")),
         rows=F.count("*"),
         weight=F.zeroifnull(F.sum("weight")),
     )
@@ -58,13 +57,13 @@ def divide_into_cells(entries: DataFrame, dimension: int) -> Cells:
         )
     )
     homes = placed.join(summaries, "cell").select(
-        "embedding", "cell_id", "cell_size", "centre_distance"
+        "vector_key", "cell_id", "cell_size", "centre_distance"
     )
     mean_rows = entries.sparkSession.createDataFrame(
         pa.table({"cell": range(len(means.value)), "centre": list(means.value)})
     )
     return Cells(
-        entries.join(lookup_side(homes), "embedding"),
+        with_vector_key(entries).join(lookup_side(homes), "vector_key").drop("vector_key"),
         mean_rows.join(summaries, "cell").select("cell_id", "cell_size", "centre"),
     )
 

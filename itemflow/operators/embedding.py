@@ -1,12 +1,13 @@
 """Vectors for item texts. Each distinct text is embedded once, however often it occurs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.backends.base import Embedder
-from itemflow.functions.vectors import is_usable, narrow
+from itemflow.functions.vectors import fingerprint, is_usable, narrow
 from itemflow.runtime import lookup_side, materialize
 from itemflow.schemas import DIMENSION
 
@@ -26,6 +27,17 @@ def usable_vectors(rows: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return rows.where(is_usable(embedding, dimension)).withColumn("embedding", narrow(embedding))
 
 
+def with_vector_key(rows: DataFrame) -> DataFrame:
+    """Add a `vector_key` that the rows with equal embeddings share."""
+    return rows.withColumn("vector_key", fingerprint("embedding"))
+
+
+def merge_copies(rows: DataFrame, *aggregates: Column, apart: Sequence[str] = ()) -> DataFrame:
+    """One row of aggregates per `vector_key` and `embedding`, and per value of `apart`."""
+    copies = with_vector_key(rows).groupBy("vector_key", *apart)
+    return copies.agg(F.first("embedding").alias("embedding"), *aggregates)
+
+
 def embed_texts(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     """`raw_item` and `embedding` for each distinct value of `text` that gets a usable vector."""
     texts = rows.select(F.col(text).alias("raw_item")).distinct()

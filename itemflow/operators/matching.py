@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from itemflow.backends.base import Standardizer
 from itemflow.functions.times import utc_date
 from itemflow.functions.vectors import distance_limit, similarity
-from itemflow.operators.embedding import EmbeddedItems
+from itemflow.operators.embedding import EmbeddedItems, merge_copies, with_vector_key
 from itemflow.operators.naming import name_texts
 from itemflow.operators.sequence import number_within
 from itemflow.runtime import lookup_side, materialize
@@ -91,23 +91,21 @@ def ambiguous_matches(
 
     Copies are merged on both sides first, so a much-repeated vector is searched and found once.
     """
-    voices = entries.groupBy("embedding", "processed_item_name").agg(
-        F.min("entry_id").alias("entry_id")
-    )
-    probes = materialize(vectors.groupBy("embedding").agg(F.min("raw_item").alias("probe")))
-    close = VectorIndex(voices).within(probes, distance_limit(threshold))
+    oldest = F.min("entry_id").alias("entry_id")
+    voices = merge_copies(entries, oldest, apart=["processed_item_name"]).drop("vector_key")
+    close = VectorIndex(voices).within(merge_copies(vectors), distance_limit(threshold))
     match = F.struct("distance", "entry_id", F.col("processed_item_name").alias("name"))
-    names = materialize(close.groupBy("probe", "processed_item_name").agg(F.min(match).alias("match")))
+    names = materialize(close.groupBy("vector_key", "processed_item_name").agg(F.min(match).alias("match")))
 
-    contested = names.groupBy("probe").agg(F.count("*").alias("n_names")).where("n_names > 1")
+    contested = names.groupBy("vector_key").agg(F.count("*").alias("n_names")).where("n_names > 1")
     finalists = (
-        names.withColumn("rank", F.row_number().over(Window.partitionBy("probe").orderBy("match")))
+        names.withColumn("rank", F.row_number().over(Window.partitionBy("vector_key").orderBy("match")))
         .where(F.col("rank") <= 2)
-        .groupBy("probe")
+        .groupBy("vector_key")
         .agg(F.min("match").alias("chosen"), F.max("match").alias("rival"))
     )
-    verdicts = lookup_side(probes.join(contested, "probe").join(finalists, "probe"))
-    return vectors.join(verdicts, "embedding").select(
+    verdicts = lookup_side(contested.join(finalists, "vector_key"))
+    return with_vector_key(vectors).join(verdicts, "vector_key").select(
         "raw_item",
         "n_names",
         F.col("chosen.entry_id").alias("entry_id"),

@@ -17,7 +17,7 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = "spark.itemflow.broadcastBytes"
 BLOCK_BYTES = "spark.itemflow.blockBytes"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, BLOCK_BYTES: 8 << 20}
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, BLOCK_BYTES: 16 << 20}
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -83,6 +83,12 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return word + F.zeroifnull(payload)
 
 
+def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize `rows` and tell whether their measured size allows a broadcast."""
+    stored, size = measure(rows, bytes=F.sum(row_bytes(rows)))
+    return stored, (size["bytes"] or 0) <= size_limit(rows.sparkSession, BROADCAST_BYTES)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare the right side of a join whose left side is large and may have hot keys.
 
@@ -90,8 +96,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     left side is never shuffled. Beyond it both sides reach a sort-merge join as plain shuffles,
     which is the shape in which adaptive execution splits a hot key over many tasks.
     """
-    stored, size = measure(rows, bytes=F.zeroifnull(F.sum(row_bytes(rows))))
-    fits = size["bytes"] <= size_limit(rows.sparkSession, BROADCAST_BYTES)
+    stored, fits = weigh(rows)
     return stored.hint("broadcast" if fits else "merge")
 
 

@@ -11,17 +11,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.search.kernel import MATRIX_CELLS, UNIT, as_matrix, squared_norms, tiles
+from itemflow.search.matrices import MATRIX_CELLS, UNIT, as_matrix, squared_norms, tiles
 
 SAMPLE_BYTES = 64 << 20
-SAMPLE_PER_CELL = 16
-SAMPLE_ITERATIONS = 8
+SAMPLE_PER_CELL = 24
+SAMPLE_ITERATIONS = 5
 HASH_RANGE = 1 << 40
 
 # An approximate search visits this many of the nearest cells within the radius, and every
 # further one whose border is nearer than this share of the radius.
 PROBED_CELLS = 4
-PROBED_REACH = 0.4
+PROBED_REACH = 0.25
 
 
 def most_cells(dimension: int) -> int:
@@ -30,7 +30,7 @@ def most_cells(dimension: int) -> int:
 
 
 def seed_centres(vectors: DataFrame, rows: int, dimension: int, cells: int) -> np.ndarray:
-    """Place up to `cells` centres by k-means on a bounded sample of the `rows` vectors.
+    """Place up to `cells` centres among a bounded sample of the `rows` vectors.
 
     The sample is chosen by a hash of the vector, so it doesn't depend on the partitioning.
     """
@@ -38,16 +38,18 @@ def seed_centres(vectors: DataFrame, rows: int, dimension: int, cells: int) -> n
     draw = F.pmod(F.xxhash64("embedding"), F.lit(HASH_RANGE))
     drawn = vectors.select("embedding").where(draw < HASH_RANGE * min(1.0, 2 * wanted / rows))
     sample = drawn.distinct().orderBy(draw, "embedding").limit(wanted).toArrow()["embedding"]
-    if not len(sample):
-        return np.zeros((1, dimension))
-    points = as_matrix(sample).astype(np.float64)
+    return place_centres(as_matrix(sample), cells) if len(sample) else np.zeros((1, dimension))
+
+
+def place_centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """A few steps of k-means, started from the first points of a shuffled sample."""
+    points = sample.astype(np.float64)
     centres = points[:cells].copy()
     for _ in range(SAMPLE_ITERATIONS):
         homes = nearest_centres(points, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, homes, points)
-        sizes = np.bincount(homes, minlength=len(centres))[:, None]
-        np.divide(sums, sizes, out=centres, where=sizes > 0)
+        used, sizes = np.unique(homes, return_counts=True)
+        sums = np.add.reduceat(points[homes.argsort(kind="stable")], sizes.cumsum() - sizes)
+        centres[used] = sums / sizes[:, None]
     return centres
 
 
@@ -56,7 +58,7 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     homes = np.empty(len(points), np.int32)
     half_norms = squared_norms(centres) / 2
     for tile in tiles(len(points), MATRIX_CELLS // len(centres)):
-        homes[tile] = (half_norms - points[tile] @ centres.T).argmin(axis=1)
+        homes[tile] = (half_norms - points[tile].astype(np.float64) @ centres.T).argmin(axis=1)
     return homes
 
 
@@ -70,40 +72,27 @@ def home_cell(vector: Column, centres: Broadcast) -> Column:
     return find_home(vector)
 
 
-def cells_to_visit(vector: Column, limit: Column, centres: Broadcast, approximate: bool) -> Column:
-    """The cells that can hold an entry within distance `limit`; never an empty list."""
-
-    @F.arrow_udf("array<int>")
-    def find_cells(vectors: pa.Array, limits: pa.Array) -> pa.Array:
-        points, radii = as_matrix(vectors), np.sqrt(limits.to_numpy() + 1 / UNIT)[:, None]
-        lists = [pa.array([], pa.list_(pa.int32()))]
-        for tile in tiles(len(points), MATRIX_CELLS // len(centres.value)):
-            gaps = _border_gaps(points[tile], centres.value)
-            reach = _shortened(radii[tile], gaps) if approximate else radii[tile]
-            rows, cells = np.nonzero(gaps <= reach)
-            offsets = np.searchsorted(rows, np.arange(len(gaps) + 1))
-            lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), cells.astype(np.int32)))
-        return pa.concat_arrays(lists)
-
-    return find_cells(vector, limit)
-
-
-def _border_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each point and cell, a lower bound on the length of the way into that cell."""
-    norms = squared_norms(centres)
-    scores = norms - 2 * (points @ centres.T)
-    homes = scores.argmin(axis=1)
-    noise = 1e-12 * (squared_norms(points)[:, None] + norms[homes, None] + norms) + 1e-300
-    leads = scores - scores.min(axis=1, keepdims=True) - noise
-    spans = np.sqrt(np.abs(norms[homes, None] + norms - 2 * (centres[homes] @ centres.T)) + noise)
-    return np.maximum(leads, 0) / (2 * spans)
+def border_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point and cell, a lower bound on the length of the way into it; 0 at home."""
+    gaps, norms = np.empty((len(points), len(centres))), squared_norms(centres)
+    for tile in tiles(len(points), MATRIX_CELLS // 8 // len(centres)):
+        scores = (-2.0 * points[tile].astype(np.float64)) @ centres.T + norms
+        homes = scores.argmin(axis=1)
+        noise = 1e-12 * ((squared_norms(points[tile]) + norms[homes] + 1e-280)[:, None] + norms)
+        leads = scores - scores.min(axis=1, keepdims=True) - noise
+        spans = (-2 * centres[homes]) @ centres.T + norms + norms[homes, None] + noise
+        gaps[tile] = np.maximum(leads, 0) / np.sqrt(4 * spans)
+    return gaps
 
 
-def _shortened(radii: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-    """The reach of an approximate search.
+def within_reach(gaps: np.ndarray, limits: np.ndarray, approximate: bool) -> np.ndarray:
+    """Which cells each point has to search for the entries within its distance limit.
 
-    In many dimensions a neighbour rarely lies straight across a border, so far borders can be
-    left uncrossed at little loss.
+    In many dimensions a neighbour rarely lies straight across a border, so an approximate search
+    leaves far borders uncrossed at little loss.
     """
-    last = min(PROBED_CELLS, gaps.shape[1]) - 1
-    return np.clip(np.partition(gaps, last, axis=1)[:, [last]], PROBED_REACH * radii, radii)
+    reach = np.sqrt(limits + 1 / UNIT)[:, None]
+    if approximate:
+        last = min(PROBED_CELLS, gaps.shape[1]) - 1
+        reach = np.clip(np.partition(gaps, last, axis=1)[:, [last]], PROBED_REACH * reach, reach)
+    return gaps <= reach

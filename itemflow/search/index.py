@@ -2,16 +2,14 @@
 
 import copy
 import math
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemflow.runtime import BROADCAST_BYTES, materialize, measure, row_bytes, size_limit
-from itemflow.search import kernel
-from itemflow.search.layouts import LIMIT, BroadcastLayout, CellLayout
-
-# Up to this many entries, looking at all of them is cheaper than choosing cells to probe.
-APPROXIMATE_FROM_ROWS = 4096
+from itemflow.runtime import materialize, weigh
+from itemflow.search import rules
+from itemflow.search.layouts import LIMIT, BroadcastLayout, Scan, ShardLayout
 
 
 class VectorIndex:
@@ -27,24 +25,10 @@ class VectorIndex:
     """
 
     def __init__(self, entries: DataFrame, age: str = "entry_id", approximate: bool = False):
-        entries, size = measure(
-            entries,
-            rows=F.count("*"),
-            bytes=F.zeroifnull(F.sum(row_bytes(entries))),
-            dimension=F.max(F.size("embedding")),
-        )
+        entries, fits = weigh(entries)
         self._age, self._approximate = age, approximate
-        too_large = size["bytes"] > size_limit(entries.sparkSession, BROADCAST_BYTES)
-        self._divided = too_large or (approximate and size["rows"] > APPROXIMATE_FROM_ROWS)
-        if self._divided:
-            self._layout = CellLayout(entries, age, size["rows"], size["dimension"])
-        else:
-            self._layout = BroadcastLayout(entries, age)
-
-    @property
-    def may_overlook(self) -> bool:
-        """Whether a search can miss an entry."""
-        return self._approximate and self._divided
+        self._broadcast = BroadcastLayout(entries) if fits else None
+        self._shards = cache(partial(ShardLayout, entries, age))
 
     def exact(self) -> "VectorIndex":
         """The same entries, searched exactly."""
@@ -54,23 +38,23 @@ class VectorIndex:
 
     def nearest(self, queries: DataFrame, key: str, limit: float = math.inf) -> DataFrame:
         """Each query with its nearest entry and `distance`, or nulls. The oldest wins a tie."""
-        limited = self._limit_to_nearest(queries, key, 1, limit)
-        found = self._scan(limited, kernel.nearest(1), outer=True)
+        limited = _limited(queries, limit) if math.isfinite(limit) else self._bound(queries, key, 1)
+        found = self._search(limited, rules.nearest(1), outer=True)
         return self._best(found, key, "distance", self._age)
 
     def oldest(self, queries: DataFrame, key: str, limit: float) -> DataFrame:
         """Each query with the oldest entry within the limit and its `distance`, or nulls."""
-        found = self._scan(_limited(queries, limit), kernel.OLDEST, outer=True)
+        found = self._search(_limited(queries, limit), rules.OLDEST, outer=True)
         return self._best(found, key, self._age)
 
     def top(self, queries: DataFrame, key: str, count: int) -> DataFrame:
         """One row per query and `rank` from 1 to `count`, by distance and then age."""
-        limited = self._limit_to_nearest(queries, key, count, math.inf)
-        return self._ranked(self._scan(limited, kernel.nearest(count)), key, count)
+        found = self._search(self._bound(queries, key, count), rules.nearest(count))
+        return self._ranked(found, key, count)
 
     def within(self, queries: DataFrame, limit: float) -> DataFrame:
         """One row per query and entry within the limit. Entries of one age may share a row."""
-        return self._scan(_limited(queries, limit), kernel.EACH_AGE)
+        return self._search(_limited(queries, limit), rules.EACH_AGE)
 
     def improving(self, queries: DataFrame, limit: float | Column) -> DataFrame:
         """Every entry within the limit that is nearer to the query than all older ones.
@@ -78,39 +62,33 @@ class VectorIndex:
         These tell which entry was the nearest at any point in the entries' history. A few
         entries that an older one beats may come with them.
         """
-        return self._scan(_limited(queries, limit), kernel.IMPROVING)
-
-    def _scan(self, queries: DataFrame, rule: kernel.Rule, outer: bool = False) -> DataFrame:
-        if self._divided:
-            return self._layout.scan(queries, rule, outer, F.col(LIMIT), self._approximate)
-        return self._layout.scan(queries, rule, outer)
-
-    def _limit_to_nearest(
-        self, queries: DataFrame, key: str, count: int, limit: float
-    ) -> DataFrame:
-        """Give an unlimited search a radius: nothing beyond the home cell's best can matter."""
-        queries = _limited(queries, limit)
-        if not self._divided or math.isfinite(limit):
-            return queries
+        return self._search(_limited(queries, limit), rules.IMPROVING)
+
+    def _search(self, queries: DataFrame, rule: rules.Rule, outer: bool = False) -> DataFrame:
+        scan = Scan(self._age, rule, self._approximate, outer)
+        if self._broadcast:
+            return self._broadcast.search(queries, scan)
+        return self._shards(rule.copies).search(materialize(queries), scan)
+
+    def _bound(self, queries: DataFrame, key: str, count: int) -> DataFrame:
+        """Give an unlimited search a radius: nothing beyond the home shard's best can matter."""
+        if self._broadcast:
+            return _limited(queries, math.inf)
         queries = materialize(queries)
-        at_home = self._layout.scan(
-            queries.select(key, "embedding", LIMIT),
-            kernel.nearest(count),
-            outer=False,
-            reach=F.lit(0.0),
-            approximate=False,
-        )
+        scan = Scan(self._age, rules.nearest(count), approximate=False, outer=False)
+        probes = _limited(queries.select(key, "embedding"), math.inf)
+        at_home = self._shards(count).search(probes, scan, home_only=True)
         radii = self._ranked(at_home, key, count).where(F.col("rank") == count)
         with_radius = queries.join(radii.select(key, "distance"), key, "left")
-        return _limited(with_radius, F.coalesce("distance", LIMIT)).drop("distance")
+        return _limited(with_radius, F.coalesce("distance", F.lit(math.inf))).drop("distance")
 
     def _ranked(self, pairs: DataFrame, key: str, count: int) -> DataFrame:
         order = Window.partitionBy(key).orderBy("distance", self._age)
         return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     def _best(self, found: DataFrame, key: str, *order: str) -> DataFrame:
-        """Reduce the answers of all the blocks that a query visited to one."""
-        if not self._divided:
+        """Reduce the answers of all the shards that a query visited to one."""
+        if self._broadcast:
             return found
         preference = F.struct(F.col("distance").isNull(), *order)
         best = F.min_by(F.struct(*found.columns), preference)

@@ -1,151 +1,230 @@
-"""The two ways in which queries meet entries: a broadcast, or a shuffle by cell.
+"""The two ways in which queries meet entries: a broadcast, or a shuffle by shard.
 
 Both take queries with an `embedding` and a `LIMIT` column. They return the queries' columns
-beside the picked entries' columns and `distance`. An outer scan keeps the queries' vectors and
-gives each query at least one row, with nulls for the entry if a block had nothing for it.
+beside the picked entries' columns and `distance`.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from itemflow.runtime import BLOCK_BYTES, materialize, row_bytes, size_limit
-from itemflow.search.cells import cells_to_visit, home_cell, most_cells, seed_centres
-from itemflow.search.kernel import Block, Rule, as_matrix, tiles
+from itemflow.functions.vectors import fingerprint
+from itemflow.runtime import BLOCK_BYTES, lookup_side, materialize, measure, row_bytes, size_limit
+from itemflow.search import cells
+from itemflow.search.block import Block, Picks
+from itemflow.search.matrices import as_matrix, tiles
+from itemflow.search.rules import Rule
 
-LIMIT = "_limit"
-OUTPUT_ROWS = 1 << 14
+LIMIT, NEEDS_ROW = "_limit", "_needs_row"
+OUTPUT_ROWS = 1 << 13
+ROUTING_CELLS = 1 << 23
+PARCELS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
-class _Output:
-    """Builds a scan's result rows from the pairs that a block picked."""
+class Scan:
+    """One search's instructions for the tasks.
 
-    query_columns: list[str]
-    schema: T.StructType
+    An `outer` scan keeps the queries' vectors and gives each query at least one row, with nulls
+    for the entry if need be.
+    """
+
+    age: str
+    rule: Rule
+    approximate: bool
+    outer: bool
 
-    @classmethod
-    def of(cls, queries: DataFrame, entries: DataFrame, outer: bool) -> "_Output":
-        kept = queries.drop(LIMIT) if outer else queries.drop(LIMIT, "embedding")
-        distance = T.StructField("distance", T.DoubleType())
-        fields = [*kept.schema, *entries.drop("embedding").schema, distance]
-        return cls(kept.columns, T.StructType(fields).toNullable())
+    def schema(self, queries: DataFrame, entries: DataFrame) -> T.StructType:
+        """The columns of the result."""
+        fields = [*queries.drop(*self._spent_columns()).schema, *entries.drop("embedding").schema]
+        return T.StructType(fields).add("distance", "double").toNullable()
 
-    def rows(
-        self, block: Block, queries: pa.RecordBatch, needs_row: np.ndarray
+    def run(
+        self, entries: pa.Table, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """The picked pairs, then an empty pair for each unmatched query that `needs_row`."""
-        kept = queries.select(self.query_columns)
-        unmatched = needs_row.copy()
-        vectors, limits = as_matrix(queries["embedding"]), queries[LIMIT].to_numpy()
-        for rows, picks, found in block.search(vectors, limits):
-            unmatched[rows] = False
-            for part in tiles(len(rows), OUTPUT_ROWS):
-                entries = [column.chunk(0).take(picks[part]) for column in block.payload.columns]
-                yield self._batch(kept.take(rows[part]), [*entries, pa.array(found[part])])
-        if unmatched.any():
-            lonely = kept.filter(unmatched)
-            kinds = [*block.payload.schema.types, pa.float64()]
-            yield self._batch(lonely, [pa.nulls(len(lonely), kind) for kind in kinds])
-
-    def _batch(self, queries: pa.RecordBatch, matches: list[pa.Array]) -> pa.RecordBatch:
-        return pa.record_batch([*queries.columns, *matches], names=self.schema.names)
+        """Search one block of entries for batches of queries that have a `NEEDS_ROW` column."""
+        block = Block(entries, self.age, self.rule, self.approximate) if len(entries) else None
+        added = entries.drop_columns("embedding").schema.append(pa.field("distance", pa.float64()))
+        for batch in batches:
+            kept = batch.drop_columns(self._spent_columns())
+            names = kept.schema.names + added.names
+            unmatched = np.array(batch[NEEDS_ROW])
+            vectors, limits = as_matrix(batch["embedding"]), batch[LIMIT].to_numpy()
+            for rows, picks, found in _regroup(block.search(vectors, limits) if block else ()):
+                unmatched[rows] = False
+                matches = [column.chunk(0).take(picks) for column in block.payload.columns]
+                yield pa.record_batch([*kept.take(rows).columns, *matches, pa.array(found)], names)
+            if len(lonely := kept.filter(unmatched)):
+                nulls = [pa.nulls(len(lonely), kind) for kind in added.types]
+                yield pa.record_batch([*lonely.columns, *nulls], names)
+
+    def _spent_columns(self) -> list[str]:
+        return [LIMIT, NEEDS_ROW] if self.outer else [LIMIT, NEEDS_ROW, "embedding"]
 
 
 class BroadcastLayout:
     """Entries whose measured size is within the broadcast limit; each task holds them all."""
 
-    def __init__(self, entries: DataFrame, age: str):
-        self._entries, self._age = entries, age
+    def __init__(self, entries: DataFrame):
+        self._entries = entries
         self._shared = entries.sparkSession.sparkContext.broadcast(entries.toArrow())
 
-    def scan(self, queries: DataFrame, rule: Rule, outer: bool) -> DataFrame:
-        """Apply the rule to each query and all entries."""
-        shared, age, output = self._shared, self._age, _Output.of(queries, self._entries, outer)
-
-        def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = Block(shared.value, age, rule)
-            for batch in batches:
-                yield from output.rows(block, batch, np.full(len(batch), outer))
-
-        return queries.hint("rebalance").mapInArrow(search_partition, output.schema)
+    def search(self, queries: DataFrame, scan: Scan) -> DataFrame:
+        """Scan all entries for each query."""
+        shared = self._shared
+        marked = queries.hint("rebalance").withColumn(NEEDS_ROW, F.lit(scan.outer))
+        return marked.mapInArrow(
+            lambda batches: scan.run(shared.value, batches), scan.schema(queries, self._entries)
+        )
 
 
-class CellLayout:
-    """Entries of any size, divided into cells; a query travels only to the cells it can reach.
+class ShardLayout:
+    """Entries of any size, in shards of `BLOCK_BYTES`; a query goes only to those it can reach.
 
-    A crowded cell is cut into blocks of entries and blocks of visitors, so no group outgrows
-    `BLOCK_BYTES` on either side, however many rows share a vector.
+    The entries are laid out cell after cell and cut into equal shards, so small cells share a
+    shard and a crowded cell spreads over many. A shard's visitors are in turn dealt into lanes of
+    the same size. One shard and one lane make a group, whose size is thus bounded under any skew.
+    Rows travel as Arrow parcels, which the shuffle moves without looking at each number.
     """
 
-    def __init__(self, entries: DataFrame, age: str, rows: int, dimension: int):
-        cells = min(math.ceil(math.sqrt(rows) / 2), most_cells(dimension))
-        centres = seed_centres(entries, rows, dimension, cells)
-        self._entries, self._age = entries, age
-        self._centres = entries.sparkSession.sparkContext.broadcast(centres)
-        self._members = materialize(
-            entries.select(
-                home_cell(F.col("embedding"), self._centres).alias("cell"),
-                F.struct(*entries.columns).alias("entry"),
-                row_bytes(entries).alias("bytes"),
-            )
-        )
-
-    def scan(
-        self, queries: DataFrame, rule: Rule, outer: bool, reach: Column, approximate: bool
-    ) -> DataFrame:
-        """Apply the rule to each query and each block within distance `reach` of it."""
-        age, output = self._age, _Output.of(queries, self._entries, outer)
-        route = cells_to_visit(F.col("embedding"), reach, self._centres, approximate)
-        routed = queries.select(
-            route.alias("cells"),
-            F.struct(*queries.columns).alias("query"),
-            row_bytes(queries).alias("bytes"),
+    def __init__(self, entries: DataFrame, age: str, copies: int | None):
+        spark = entries.sparkSession
+        entries, size = measure(
+            _without_surplus(entries, age, copies), rows=F.count("*"), dimension=F.max(F.size("embedding"))
         )
-        visits = materialize(routed).select(
-            F.posexplode("cells").alias("stop", "cell"), "query", "bytes"
+        n_cells = min(math.isqrt(size["rows"]), cells.most_cells(size["dimension"]))
+        centres = cells.seed_centres(entries, size["rows"], size["dimension"], n_cells)
+        self._entries, self._block_bytes = entries, size_limit(spark, BLOCK_BYTES)
+        self._centres = spark.sparkContext.broadcast(centres)
+
+        placed = entries.withColumn("_cell", cells.home_cell(F.col("embedding"), self._centres))
+        weighed = placed.groupBy("_cell").agg(F.sum(row_bytes(entries)).alias("bytes")).toArrow()
+        sizes = np.ones(len(centres), np.int64)
+        sizes[weighed["_cell"].to_numpy()] = weighed["bytes"].to_numpy()
+        ends = sizes.cumsum()
+        cuts = np.arange(0, ends[-1], self._block_bytes)
+        # The first and the last cell that each shard holds a part of.
+        self._spans = np.searchsorted(ends, cuts[:, None] + [0, self._block_bytes - 1], "right")
+        self._parcels = materialize(self._pack_entries(placed, ends - sizes, sizes))
+
+    def search(self, queries: DataFrame, scan: Scan, home_only: bool = False) -> DataFrame:
+        """Scan each shard within a query's limit, or each that holds a part of its home cell.
+
+        `queries` are read twice, to count the shards' visitors and to send them.
+        """
+        route = _Router(self._centres, self._spans, self._block_bytes, scan, home_only)
+        visitors = queries.mapInArrow(route, "shard bigint, queries binary")
+        n_lanes = F.ceil(F.sum(F.length("queries")) / self._block_bytes).alias("lanes")
+        lanes = lookup_side(visitors.groupBy("shard").agg(n_lanes))
+        one_lane = F.pmod(F.xxhash64("queries"), F.col("lanes"))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        meetings = visitors.join(lanes, "shard").withColumn("lane", one_lane).unionByName(
+            self._parcels.join(lanes, "shard").withColumn("lane", every_lane), allowMissingColumns=True
         )
+        no_entries = self._entries.limit(0).toArrow()
 
         def search_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             group = pa.Table.from_batches(batches)
-            block = Block(_unpack(group["entry"].drop_null()), age, rule)
-            for batch in group.filter(pc.is_valid(group["query"])).to_batches():
-                needs_row = batch["first_visit"].to_numpy(zero_copy_only=False) & outer
-                visitors = pa.RecordBatch.from_struct_array(batch["query"])
-                yield from output.rows(block, visitors, needs_row)
-
-        groups = self._meetings(visits).groupBy("cell", "entry_block", "query_block")
-        return groups.applyInArrow(search_group, output.schema)
-
-    def _meetings(self, visits: DataFrame) -> DataFrame:
-        """Entries and visitors, keyed so that each visitor meets each entry of the cell once."""
-        block_bytes = size_limit(visits.sparkSession, BLOCK_BYTES)
-        blocks = F.ceil(F.sum("bytes") / block_bytes).cast("int")
-        entry_blocks = self._members.groupBy("cell").agg(blocks.alias("entry_blocks"))
-        query_blocks = visits.groupBy("cell").agg(blocks.alias("query_blocks"))
-        # One row per cell, and `most_cells` bounds their number.
-        grid = F.broadcast(materialize(query_blocks.join(entry_blocks, "cell", "left").fillna(1)))
-
-        def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-            every_other_block = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
-            return rows.join(grid, "cell").select(
-                *rows.drop("bytes").columns,
-                F.pmod(F.hash(own), F.col(f"{own}_blocks")).alias(f"{own}_block"),
-                F.explode(every_other_block).alias(f"{other}_block"),
-            )
-
-        first_visit = (F.col("stop") == 0) & (F.col("entry_block") == 0)
-        visitors = deal(visits, "query", "entry").withColumn("first_visit", first_visit)
-        members = deal(self._members, "entry", "query")
-        return visitors.drop("stop").unionByName(members, allowMissingColumns=True)
-
-
-def _unpack(structs: pa.ChunkedArray) -> pa.Table:
-    return pa.table(structs.flatten(), names=[field.name for field in structs.type])
+            held = list(_unpack(group["entries"]))
+            entries = pa.Table.from_batches(held) if held else no_entries
+            yield from scan.run(entries, _joined(_unpack(group["queries"])))
+
+        groups = meetings.groupBy("shard", "lane")
+        return groups.applyInArrow(search_group, scan.schema(queries, self._entries))
+
+    def _pack_entries(self, placed: DataFrame, starts: np.ndarray, sizes: np.ndarray) -> DataFrame:
+        block_bytes, columns = self._block_bytes, self._entries.columns
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                homes = batch["_cell"].to_numpy()
+                shards = (starts[homes] + batch["_hash"].to_numpy() % sizes[homes]) // block_bytes
+                parts = ((shard, batch.select(columns).filter(shards == shard)) for shard in set(shards))
+                yield from _pack(parts, "entries", block_bytes)
+
+        hashed = placed.withColumn("_hash", F.xxhash64(*columns))
+        return hashed.mapInArrow(pack, "shard bigint, entries binary")
+
+
+@dataclass(frozen=True)
+class _Router:
+    """Turns batches of queries into parcels for the shards that they have to visit."""
+
+    centres: Broadcast
+    spans: np.ndarray
+    block_bytes: int
+    scan: Scan
+    home_only: bool
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tiles(len(batch), ROUTING_CELLS // len(self.centres.value)):
+                yield from _pack(self._deal(batch[part]), "queries", self.block_bytes)
+
+    def _deal(self, queries: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        gaps = cells.border_gaps(as_matrix(queries["embedding"]), self.centres.value)
+        limits = np.zeros(len(queries)) if self.home_only else queries[LIMIT].to_numpy()
+        visits = cells.within_reach(gaps, limits, self.scan.approximate).T.copy()
+        needs_row = np.full(len(queries), self.scan.outer)
+        for shard, (first, last) in enumerate(self.spans):
+            if len(rows := np.flatnonzero(visits[first : last + 1].any(axis=0))):
+                yield shard, queries.take(rows).append_column(NEEDS_ROW, pa.array(needs_row[rows]))
+                needs_row[rows] = False
+
+
+def _without_surplus(entries: DataFrame, age: str, copies: int | None) -> DataFrame:
+    """The oldest `copies` entries of each vector. Spark applies the limit before the shuffle too."""
+    if not copies:
+        return entries
+    return (
+        entries.withColumn("_vector", fingerprint("embedding"))
+        .withColumn("_copy", F.row_number().over(Window.partitionBy("_vector").orderBy(age)))
+        .where(F.col("_copy") <= copies)
+        .select(*entries.columns)
+    )
+
+
+def _pack(
+    parts: Iterable[tuple[int, pa.RecordBatch]], column: str, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for shard, rows in parts:
+        parcels = []
+        for part in tiles(len(rows), len(rows) * block_bytes // PARCELS_PER_BLOCK // rows.nbytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema) as writer:
+                writer.write_batch(rows[part])
+            parcels.append(sink.getvalue().to_pybytes())
+        yield pa.record_batch({"shard": [shard] * len(parcels), column: parcels})
+
+
+def _unpack(parcels: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    for parcel in parcels.drop_null():
+        yield from pa.ipc.open_stream(parcel.as_py())
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    return [pa.concat_batches(small)] if (small := list(batches)) else []
+
+
+def _regroup(portions: Iterable[Picks]) -> Iterator[Picks]:
+    """The same picks in portions of a size that suits Arrow."""
+    waiting, count = [], 0
+    for portion in portions:
+        waiting.append(portion)
+        count += len(portion[0])
+        if count >= OUTPUT_ROWS:
+            yield from _evenly(waiting, count)
+            waiting, count = [], 0
+    yield from _evenly(waiting, count)
+
+
+def _evenly(portions: list[Picks], count: int) -> Iterator[Picks]:
+    columns = [np.concatenate(column) for column in zip(*portions)]
+    return (tuple(column[part] for column in columns) for part in tiles(count, 2 * OUTPUT_ROWS))

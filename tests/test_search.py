@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from itemflow.functions.vectors import distance_limit
-from itemflow.search import VectorIndex, kernel
+from itemflow.search import VectorIndex, rules
+from itemflow.search.block import Block
 from tests.brute_force import distances
 
 NUMBERS = st.one_of(
@@ -38,8 +39,8 @@ def expected_picks(query, entries, limit, kind):
 
 
 def block_picks(queries, entries, limit, kind):
-    rules = {"oldest": kernel.OLDEST, "improving": kernel.IMPROVING, "all": kernel.EACH_AGE}
-    block = kernel.Block(as_table("id", entries)[::-1], "id", rules.get(kind) or kernel.nearest(kind))
+    named = {"oldest": rules.OLDEST, "improving": rules.IMPROVING, "all": rules.EACH_AGE}
+    block = Block(as_table("id", entries)[::-1], "id", named.get(kind) or rules.nearest(kind))
     picks = [[] for _ in queries]
     for portion in block.search(queries, np.full(len(queries), limit)):
         for row, entry, found in zip(*portion):
