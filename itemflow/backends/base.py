@@ -22,7 +22,7 @@ class BackendUnavailable(RuntimeError):
 
 @dataclass(frozen=True)
 class Embedder:
-    """Adds an `embedding` to distinct `raw_item` rows; a text it fails on has none, or no row."""
+    """Adds an `embedding` to distinct `raw_item` rows; it is null for a text that it fails on."""
 
     name: str
     dimension: int

@@ -60,7 +60,9 @@ def rule_standardizer(requests: DataFrame) -> DataFrame:
 
 def recorded_embedder(item_vectors: DataFrame, dimension: int = DIMENSION) -> Embedder:
     """Look texts up, exactly as spelled, in a table of vectors that were computed earlier."""
-    return Embedder("recorded vectors", dimension, lambda texts: texts.join(item_vectors, "raw_item"))
+    return Embedder(
+        "recorded vectors", dimension, lambda texts: texts.join(item_vectors, "raw_item", "left")
+    )
 
 
 def trigram_embedder() -> Embedder:

@@ -7,14 +7,14 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark import SparkConf, SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from itemflow.backends import Backends, hosted
 from itemflow.backends.documents import read_picture, read_text_layer
 from itemflow.backends.offline import offline_backends
 from itemflow.functions.prompts import CHAT_MODEL, EMBEDDING_MODEL
 from itemflow.ingestion import Ingestion
+from itemflow.operators.legacy import catalog_from_names, inspect_stores
 from itemflow.plans import (
     catalog,
     documents,
@@ -28,23 +28,24 @@ from itemflow.plans import (
     streams,
 )
 from itemflow.schemas import MAX_FILE_AGE_DAYS, MONITORED_EXTENSIONS, THRESHOLD
-from itemflow.sources.warehouse import Warehouse
+from itemflow.session import get_session
+from itemflow.sources.catalog_json import read_name_files
+from itemflow.sources.database import ItemDatabase
+from itemflow.sources.warehouse import Warehouse, copy_warehouse
 from itemflow.streaming.ingest import FILES_PER_BATCH, ingest_landing_folder
 
-PLANS = (ingest, streams, documents, replies, matching, resolution, catalog, items, reports, learned)
-
-# Spark settings that apply unless the deployment says otherwise.
-SESSION_DEFAULTS = {
-    "spark.app.name": "itemflow",
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+PLANS = (
+    ingest,
+    streams,
+    documents,
+    replies,
+    matching,
+    resolution,
+    catalog,
+    items,
+    reports,
+    learned,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -66,6 +67,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _watch(arguments: argparse.Namespace) -> None:
+    url = arguments.database_url
     query = ingest_landing_folder(
         _ingestion(arguments, arguments.max_age_days),
         arguments.landing,
@@ -73,6 +75,7 @@ def _watch(arguments: argparse.Namespace) -> None:
         arguments.files_per_batch,
         None if arguments.once else arguments.trigger_interval,
         arguments.archive,
+        ItemDatabase(get_session(), url) if url else None,
     )
     try:
         query.awaitTermination()
@@ -84,8 +87,24 @@ def _backfill(arguments: argparse.Namespace) -> None:
     _ingestion(arguments, max_age_days=None).run_folder(arguments.landing)
 
 
+def _import_names(arguments: argparse.Namespace) -> None:
+    spark, embedder = get_session(), _backends(arguments).embedder
+    stores = inspect_stores(read_name_files(spark, arguments.names))
+    if broken := stores.where("status = 'bad_names'").count():
+        raise SystemExit(f"{broken} files in {arguments.names} are not valid lists of names.")
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.start_catalog(catalog_from_names(stores, embedder), embedder)
+
+
+def _consolidate(arguments: argparse.Namespace) -> None:
+    old = Warehouse(get_session(), arguments.warehouse)
+    old.recover()
+    tables = (old.catalog.name, old.items.name, old.report.name)
+    copy_warehouse(old.spark, old.folder, arguments.new_warehouse, *tables)
+
+
 def _run(arguments: argparse.Namespace) -> None:
-    result = jobs()[arguments.job](_session(), arguments.data_dir, **dict(arguments.settings))
+    result = jobs()[arguments.job](get_session(), arguments.data_dir, **dict(arguments.settings))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -99,7 +118,7 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
 
 def _ingestion(arguments: argparse.Namespace, max_age_days: int | None) -> Ingestion:
     return Ingestion(
-        Warehouse(_session(), arguments.warehouse),
+        Warehouse(get_session(), arguments.warehouse),
         _backends(arguments),
         arguments.threshold,
         arguments.extensions,
@@ -116,17 +135,6 @@ def _backends(arguments: argparse.Namespace) -> Backends:
     return replace(offline_backends(), pdf_reader=read_text_layer, ocr=read_picture)
 
 
-def _session() -> SparkSession:
-    if active := SparkSession.getActiveSession():
-        return active
-    # The JVM has to run before `SparkConf` can see what `spark-submit` was given.
-    SparkContext._ensure_initialized()
-    settings = SparkConf()
-    for key, value in SESSION_DEFAULTS.items():
-        settings.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=settings).getOrCreate()
-
-
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -138,11 +146,13 @@ def _setting(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="itemflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    shared = [_ingestion_options()]
+    models = _model_options()
+    shared = [_ingestion_options(), models]
 
     watch = commands.add_parser("watch", parents=shared, help="ingest files as they arrive")
     watch.add_argument("--checkpoint", help="default: _checkpoint in the warehouse")
     watch.add_argument("--archive", help="move ingested files to this folder")
+    watch.add_argument("--database-url", help="copy new item rows to this JDBC database")
     watch.add_argument("--max-age-days", type=int, default=MAX_FILE_AGE_DAYS)
     watch.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     watch.add_argument("--trigger-interval", default="5 seconds")
@@ -152,6 +162,16 @@ def _parser() -> argparse.ArgumentParser:
     backfill = commands.add_parser("backfill", parents=shared, help="ingest files of any age, once")
     backfill.set_defaults(command=_backfill)
 
+    names = commands.add_parser("import-names", parents=[models], help="start a catalog from JSON")
+    names.add_argument("names", help="an installation's JSON file of names, or a folder of them")
+    names.add_argument("warehouse")
+    names.set_defaults(command=_import_names)
+
+    consolidate = commands.add_parser("consolidate", help="copy a warehouse into few large files")
+    consolidate.add_argument("warehouse")
+    consolidate.add_argument("new_warehouse")
+    consolidate.set_defaults(command=_consolidate)
+
     run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir")
@@ -170,6 +190,11 @@ def _ingestion_options() -> argparse.ArgumentParser:
     options.add_argument("--threshold", type=float, default=THRESHOLD)
     options.add_argument("--extensions", nargs="+", default=MONITORED_EXTENSIONS)
     options.add_argument("--approximate", action="store_true", help="search approximately")
+    return options
+
+
+def _model_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--hosted", action="store_true", help="call hosted models, not the rules")
     options.add_argument("--base-url", default=hosted.HttpService.base_url)
     options.add_argument("--chat-model", default=CHAT_MODEL)

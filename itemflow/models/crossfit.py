@@ -33,8 +33,11 @@ def cross_fit(
         F.col("id").cast("double").alias("label"),
         F.lit(1e-3).alias("weight"),
     )
-    labelled = examples.where(F.col("label").isNotNull()).select(
-        "fold", "features", F.col("label").cast("double"), F.lit(1.0).alias("weight")
+    # Equal examples become one weighted row, which shortens every iteration of training.
+    labelled = (
+        examples.where(F.col("label").isNotNull())
+        .groupBy("fold", "features", F.col("label").cast("double"))
+        .agg(F.count("*").alias("weight"))
     )
     training = materialize(labelled.unionByName(prior).hint("rebalance"))
 

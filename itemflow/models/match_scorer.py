@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.text import words
 from itemflow.models import crossfit
-from itemflow.operators.thresholds import reviewed_pairs
-from itemflow.runtime import in_parallel, lookup_side, materialize
+from itemflow.operators.joins import lookup
+from itemflow.operators.thresholds import PAIR, reviewed_pairs
+from itemflow.runtime import in_parallel, materialize
 
 FOLDS = 4
-PAIR = ["raw_item", "entry_id"]
 N_FEATURES = 4
 
 
@@ -24,9 +24,9 @@ def train(
     pairs = materialize(
         pairs.select(*PAIR, "similarity", "features", crossfit.fold_of(FOLDS, *PAIR).alias("fold"))
     )
-    examples = reviews.join(lookup_side(pairs), PAIR).withColumnRenamed("same_product", "label")
+    examples = lookup(reviews, pairs, PAIR).withColumnRenamed("same_product", "label")
     fold_models, model = crossfit.cross_fit(examples, FOLDS, N_FEATURES, regParam=1e-4, tol=1e-4)
-    scored = reviews.join(lookup_side(crossfit.score_held_out(pairs, fold_models)), PAIR)
+    scored = lookup(reviews, crossfit.score_held_out(pairs, fold_models), PAIR)
     return scored.select("review_id", "same_product", "similarity", "score", "predicted"), model
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from itemflow.backends.offline import rule_name
 from itemflow.functions.text import shape, words
 from itemflow.models.crossfit import SCORE_DECIMALS, fold_of
-from itemflow.runtime import lookup_side, materialize
+from itemflow.operators.joins import lookup
+from itemflow.runtime import materialize
 
 # A phrase starts at a comma, at a bracket or with a code such as `Brand#12`.
 PHRASE_START = r"(?U)(?=[,()])|(?<=\s)(?=[^\s#]*+#)"
@@ -64,10 +65,9 @@ class NameWriter:
         """
         kept = F.zeroifnull("n_kept") + F.zeroifnull(F.col("weight") * F.col("keep_rate"))
         chance = F.zeroifnull(F.try_divide(kept, F.zeroifnull("n_seen") + F.zeroifnull("weight")))
+        tokens = _raw_words(texts.select("raw_item"), "raw_item")
         phrases = (
-            _raw_words(texts.select("raw_item"), "raw_item")
-            .join(lookup_side(self.lexicon), "word", "left")
-            .join(lookup_side(self.habits), "kind", "left")
+            lookup(lookup(tokens, self.lexicon, "word", "left"), self.habits, "kind", "left")
             .withColumn("text", F.when(chance >= 0.5, F.coalesce("spelling", "token")))
             .groupBy("raw_item", "phrase_no")
             .agg(
@@ -88,7 +88,7 @@ class NameWriter:
         asked = requests.select("request", F.explode(F.array_distinct("texts")).alias("raw_item"))
         names = self.write_names(asked.select("raw_item").distinct()).where("confidence > 0")
         mappings = F.collect_list(F.struct("raw_item", "processed_item")).alias("mappings")
-        return asked.join(lookup_side(names), "raw_item").groupBy("request").agg(mappings)
+        return lookup(asked, names, "raw_item").groupBy("request").agg(mappings)
 
 
 def held_out_quality(catalog: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def held_out_quality(catalog: DataFrame) -> DataFrame:
             F.avg(F.try_divide(2 * shared, F.size(guess) + F.size(truth))).alias(f"{method}_word_f1"),
         ]
 
-    return tests.join(lookup_side(names), "raw_item").agg(
+    return lookup(tests, names, "raw_item").agg(
         F.count("*").alias("n_pairs"),
         *figures("model", F.col("processed_item")),
         *figures("rule", rule_name(F.col("raw_item"))),

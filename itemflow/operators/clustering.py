@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.operators.embedding import merge_copies, with_vector_key
-from itemflow.runtime import lookup_side, materialize, measure
+from itemflow.operators.joins import lookup
+from itemflow.runtime import materialize, measure
 from itemflow.search.cells import home_cell, nearest_centres, seed_centres
 from itemflow.search.matrices import as_matrix, squared_norms
 
@@ -51,19 +52,17 @@ def divide_into_cells(entries: DataFrame, dimension: int) -> Cells:
 
     placed = vectors.withColumn("cell", home_cell(F.col("embedding"), centres))
     placed = materialize(placed.withColumn("centre_distance", _distance_to_mean(means)))
-    summaries = lookup_side(
-        placed.groupBy("cell").agg(
-            F.min("oldest").alias("cell_id"), F.sum("weight").alias("cell_size")
-        )
+    summaries = placed.groupBy("cell").agg(
+        F.min("oldest").alias("cell_id"), F.sum("weight").alias("cell_size")
     )
-    homes = placed.join(summaries, "cell").select(
+    homes = lookup(placed, summaries, "cell").select(
         "vector_key", "cell_id", "cell_size", "centre_distance"
     )
     mean_rows = entries.sparkSession.createDataFrame(
         pa.table({"cell": range(len(means.value)), "centre": list(means.value)})
     )
     return Cells(
-        with_vector_key(entries).join(lookup_side(homes), "vector_key").drop("vector_key"),
+        lookup(with_vector_key(entries), homes, "vector_key").drop("vector_key"),
         mean_rows.join(summaries, "cell").select("cell_id", "cell_size", "centre"),
     )
 

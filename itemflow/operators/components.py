@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.runtime import lookup_side, materialize
+from itemflow.operators.joins import lookup
+from itemflow.runtime import materialize
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -25,15 +26,15 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 def _hook_larger(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the lowest id in its neighbourhood."""
     lowest = links.groupBy(F.col("node").alias("middle")).agg(F.min("root").alias("lowest"))
-    hooked = links.withColumnRenamed("root", "middle").join(lookup_side(lowest), "middle", "left")
+    hooked = lookup(links.withColumnRenamed("root", "middle"), lowest, "middle", "left")
     return hooked.select("node", F.coalesce("lowest", "middle").alias("root"))
 
 
 def _hook_smaller(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
-    lowest = lookup_side(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return lookup(links, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

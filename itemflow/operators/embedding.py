@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from itemflow.backends.base import Embedder
 from itemflow.functions.vectors import fingerprint, is_usable, narrow
-from itemflow.runtime import lookup_side, materialize
+from itemflow.operators.joins import lookup
+from itemflow.runtime import materialize, measure
 from itemflow.schemas import DIMENSION
 
 
@@ -39,24 +40,27 @@ def merge_copies(rows: DataFrame, *aggregates: Column, apart: Sequence[str] = ()
 
 
 def embed_texts(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
-    """`raw_item` and `embedding` for each distinct value of `text` that gets a usable vector."""
-    texts = rows.select(F.col(text).alias("raw_item")).distinct()
-    return usable_vectors(embedder.embed(texts), embedder.dimension)
+    """Each distinct value of `text` as `raw_item`, with a usable `embedding` or null."""
+    embedded = embedder.embed(rows.select(F.col(text).alias("raw_item")).distinct())
+    embedding = F.col("embedding")
+    checked = F.when(is_usable(embedding, embedder.dimension), narrow(embedding))
+    return embedded.withColumn("embedding", checked)
 
 
 def with_embedding(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     """Add the `embedding` of each row's `text`; it is null where there is no usable one."""
     vectors = embed_texts(rows, text, embedder).withColumnRenamed("raw_item", text)
-    return rows.join(lookup_side(vectors), text, "left").select(*rows.columns, "embedding")
+    return lookup(rows, vectors, text, "left").select(*rows.columns, "embedding")
 
 
 def embed_items(items: DataFrame, embedder: Embedder) -> EmbeddedItems:
     """Embed the items' texts and drop every file in which one of them has no usable vector."""
-    texts = materialize(items.select("raw_item").distinct())
-    vectors = materialize(usable_vectors(embedder.embed(texts), embedder.dimension))
-    lacking = lookup_side(texts.join(vectors, "raw_item", "left_anti"))
-    spoiled = lookup_side(items.join(lacking, "raw_item", "left_semi").select("file_seq").distinct())
-    return EmbeddedItems(items.join(spoiled, "file_seq", "left_anti"), vectors, embedder.dimension)
+    failed = F.col("embedding").isNull()
+    texts, counts = measure(embed_texts(items, "raw_item", embedder), failed=F.count_if(failed))
+    if counts["failed"]:
+        spoilers = lookup(items, texts.where(failed).select("raw_item"), "raw_item", "left_semi")
+        items = lookup(items, spoilers.select("file_seq").distinct(), "file_seq", "left_anti")
+    return EmbeddedItems(items, texts.where(~failed), embedder.dimension)
 
 
 def embed_backlog(extracted_items: DataFrame, embedder: Embedder) -> EmbeddedItems:
@@ -74,7 +78,7 @@ def screen_files(
     )
     missing, malformed = F.col("usable").isNull(), ~F.col("usable")
     return (
-        extracted_items.join(lookup_side(answers), "raw_item", "left")
+        lookup(extracted_items, answers, "raw_item", "left")
         .select("file_seq", "item_pos", "usable")
         .distinct()
         .groupBy("file_seq")

@@ -6,11 +6,20 @@ from pyspark.sql import functions as F
 from itemflow.backends.base import Embedder
 from itemflow.functions.times import HOUR_MICROS, utc_hour
 from itemflow.operators.embedding import embed_texts
+from itemflow.operators.joins import lookup
 from itemflow.operators.matching import is_known, match_texts, name_index
-from itemflow.runtime import lookup_side, materialize
+from itemflow.runtime import materialize
 from itemflow.schemas import INVOICE, THRESHOLD
 
 
+def split_off_replays(invoice_items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to keep, and the rows of `replayed_writes`."""
+    replays = replayed_writes(invoice_items).withColumn("replayed", F.lit(True))
+    marked, columns = lookup(invoice_items, replays, INVOICE, "left"), invoice_items.columns
+    replayed = F.col("replayed").isNotNull()
+    return marked.where(~replayed).select(columns), marked.where(replayed).select(columns)
+
+
 def replayed_writes(invoice_items: DataFrame) -> DataFrame:
     """The stored invoices that repeat one of the same name and items from the hour before.
 
@@ -43,7 +52,7 @@ def restated_names(
     invoice_items: DataFrame, embedder: Embedder, entries: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that today's catalog names otherwise: `id`, both names and the `entry_id`."""
-    vectors = embed_texts(invoice_items, "raw_item_description", embedder)
+    vectors = embed_texts(invoice_items, "raw_item_description", embedder).dropna()
     matches = match_texts(vectors, name_index(entries), threshold).where(is_known(threshold))
     names = matches.select(
         F.col("raw_item").alias("raw_item_description"),
@@ -51,7 +60,7 @@ def restated_names(
         "entry_id",
     )
     return (
-        invoice_items.join(lookup_side(names), "raw_item_description")
+        lookup(invoice_items, names, "raw_item_description")
         .select("id", F.col("processed_item_description").alias("old_name"), "new_name", "entry_id")
         .where(F.col("old_name") != F.col("new_name"))
     )
@@ -59,5 +68,5 @@ def restated_names(
 
 def merge_names(rows: DataFrame, column: str, renames: DataFrame, key: str) -> DataFrame:
     """Set `column` to the `new_name` that `renames` holds for a row's `key`, if it holds one."""
-    merged = rows.join(lookup_side(renames.select(key, "new_name")), key, "left")
+    merged = lookup(rows, renames.select(key, "new_name"), key, "left")
     return merged.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.backends.base import Embedder
 from itemflow.functions.replies import parse_catalog_names
 from itemflow.functions.vectors import is_usable
+from itemflow.operators.catalog import reembed
 from itemflow.operators.embedding import usable_vectors
 from itemflow.operators.learning import Learning
 from itemflow.operators.sequence import next_id, number_rows
+from itemflow.runtime import materialize
 from itemflow.schemas import DIMENSION, THRESHOLD
 
 AUDIT_COLUMNS = ("store_id", "status", "n_names", "n_vectors")
@@ -46,11 +49,17 @@ def rejected_stores(inspected: DataFrame) -> DataFrame:
 def store_entries(inspected: DataFrame) -> DataFrame:
     """One row of names and `embedding` per `entry_pos` of each sound store."""
     elements = F.posexplode(F.arrays_zip("names", "vectors")).alias("entry_pos", "element")
-    return (
-        inspected.where(F.col("status") == "ok")
-        .select("store_id", elements)
-        .select("store_id", "entry_pos", "element.names.*", F.col("element.vectors").alias("embedding"))
-    )
+    rows = inspected.where(F.col("status") == "ok").select("store_id", elements)
+    embedding = F.col("element.vectors").alias("embedding")
+    return rows.select("store_id", "entry_pos", "element.names.*", embedding)
+
+
+def catalog_from_names(inspected: DataFrame, embedder: Embedder) -> DataFrame:
+    """A catalog of all readable names, in store order, whatever became of their vectors."""
+    names = inspected.select("store_id", F.posexplode("names").alias("entry_pos", "entry"))
+    rows = materialize(names.select("store_id", "entry_pos", "entry.*"))
+    numbered = number_rows(rows, ["store_id", "entry_pos"], "entry_id")
+    return reembed(numbered.select("entry_id", *rows.columns), embedder)
 
 
 def merge_stores(

@@ -13,9 +13,10 @@ from itemflow.backends.base import Standardizer
 from itemflow.functions.times import utc_date
 from itemflow.functions.vectors import distance_limit, similarity
 from itemflow.operators.embedding import EmbeddedItems, merge_copies, with_vector_key
+from itemflow.operators.joins import lookup
 from itemflow.operators.naming import name_texts
 from itemflow.operators.sequence import number_within
-from itemflow.runtime import lookup_side, materialize
+from itemflow.runtime import materialize
 from itemflow.schemas import FROM_CATALOG, FROM_MODEL, THRESHOLD
 from itemflow.search import VectorIndex
 
@@ -60,8 +61,8 @@ def name_from_catalog(
     )
     unknown = backlog.items.select("raw_item").distinct().join(known, "raw_item", "left_anti")
     asked = name_texts(unknown, standardizer).drop("is_fallback")
-    names = lookup_side(known.unionByName(asked, allowMissingColumns=True))
-    named = backlog.items.select("file_seq", "item_pos", "raw_item").join(names, "raw_item")
+    names = known.unionByName(asked, allowMissingColumns=True)
+    named = lookup(backlog.items.select("file_seq", "item_pos", "raw_item"), names, "raw_item")
     named = named.withColumn("is_new", F.col("entry_id").isNull())
     return number_within(named, "file_seq", ["is_new", "item_pos"], "write_pos").select(
         "file_seq",
@@ -104,8 +105,8 @@ def ambiguous_matches(
         .groupBy("vector_key")
         .agg(F.min("match").alias("chosen"), F.max("match").alias("rival"))
     )
-    verdicts = lookup_side(contested.join(finalists, "vector_key"))
-    return with_vector_key(vectors).join(verdicts, "vector_key").select(
+    verdicts = contested.join(finalists, "vector_key")
+    return lookup(with_vector_key(vectors), verdicts, "vector_key").select(
         "raw_item",
         "n_names",
         F.col("chosen.entry_id").alias("entry_id"),
@@ -121,8 +122,9 @@ def entry_usage(
     backlog: EmbeddedItems, entries: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Per entry that some item hits: how many items, texts and files it serves."""
-    matches = match_texts(backlog.vectors, name_index(entries), threshold).where(is_known(threshold))
-    hits = backlog.items.join(lookup_side(matches.drop("processed_item_name")), "raw_item")
+    matches = match_texts(backlog.vectors, name_index(entries), threshold)
+    known = matches.where(is_known(threshold)).drop("processed_item_name")
+    hits = lookup(backlog.items, known, "raw_item")
     return hits.groupBy("entry_id").agg(
         F.count("*").alias("n_hits"),
         F.count_distinct("raw_item").alias("n_texts"),
@@ -148,7 +150,7 @@ def similarity_quantiles(
     scores = match_texts(vectors, name_index(entries), threshold=None).select(
         "raw_item", F.zeroifnull("similarity").alias("score")
     )
-    scored = extracted_items.join(lookup_side(scores), "raw_item").select(
+    scored = lookup(extracted_items, scores, "raw_item").select(
         "file_seq", "item_pos", utc_date("extracted_time").alias("extracted_day"), "score"
     )
     estimates = F.percentile_approx("score", [percent / 100 for percent in PERCENTILES], 1000)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.backends.base import Standardizer
+from itemflow.functions.lists import collect_in_order
 from itemflow.functions.prompts import NAMING, bullet_list
 from itemflow.functions.replies import parse_mappings
 from itemflow.operators.documents import item_rows
@@ -59,18 +60,15 @@ def apply_mappings(items: DataFrame, answers: DataFrame) -> DataFrame:
 
 def naming_requests(unknown_items: DataFrame) -> DataFrame:
     """Per file, the list of its unknown items and the message that asks for their names."""
+    item_list = bullet_list(collect_in_order("raw_item", "item_pos"))
     return (
         unknown_items.groupBy("file_seq")
-        .agg(F.count("*").alias("n_unknown"), bullet_list(_in_order("item_pos")).alias("item_list"))
+        .agg(F.count("*").alias("n_unknown"), item_list.alias("item_list"))
         .withColumn("user_message", NAMING.user_message(F.col("item_list")))
     )
 
 
 def _ask(items: DataFrame, request: Column, order: str, standardizer: Standardizer) -> DataFrame:
     keyed = items.withColumn("request", request)
-    requests = keyed.groupBy("request").agg(_in_order(order).alias("texts"))
+    requests = keyed.groupBy("request").agg(collect_in_order("raw_item", order).alias("texts"))
     return apply_mappings(keyed, standardizer(requests)).drop("request")
-
-
-def _in_order(order: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, "raw_item")))["raw_item"]

@@ -5,12 +5,12 @@ carry over. The ranges cover every order column, so even one huge group is sprea
 order columns must identify a row.
 """
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from itemflow.functions.lists import integer_list
 from itemflow.runtime import materialize
 
 SLICE, PLACE = "_slice", "_place"
@@ -90,7 +90,7 @@ def _carried(
     for number in range(max(summaries, default=0)):
         known = [value for value in (carries[-1], summaries.get(number)) if value is not None]
         carries.append(combine(known) if known else None)
-    return F.from_json(F.lit(json.dumps(carries)), "array<bigint>")[F.col(SLICE)]
+    return integer_list(carries)[F.col(SLICE)]
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -9,8 +9,9 @@ from itemflow.backends.base import Embedder, Standardizer
 from itemflow.backends.offline import rule_standardizer, trigram_embedder
 from itemflow.operators import catalog, legacy, queues
 from itemflow.operators.items import merge_names
+from itemflow.operators.joins import lookup
 from itemflow.plans import inputs
-from itemflow.runtime import lookup_side, materialize
+from itemflow.runtime import materialize
 from itemflow.schemas import THRESHOLD
 from itemflow.sources import catalog_json
 from itemflow.sources.tables import output_folder, read_catalog, read_table, save_tables
@@ -46,6 +47,19 @@ def export_catalog_json(
     return catalog_json.read_documents(spark, folder)
 
 
+def import_catalog_json(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    embedder: Embedder | None = None,
+) -> DataFrame:
+    """Build a catalog from the stores' JSON names alone, so that a damaged index costs nothing."""
+    embedder = embedder or trigram_embedder()
+    entries = legacy.catalog_from_names(_inspected_stores(spark, data_dir), embedder)
+    return Warehouse(spark, output_folder(spark, output_dir)).start_catalog(entries, embedder)
+
+
 def audit_legacy_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each handed-in catalog for damage, above all for names and vectors out of step."""
     return _inspected_stores(spark, data_dir).select(*legacy.AUDIT_COLUMNS)
@@ -94,10 +108,8 @@ def reembed_catalog(
 ) -> DataFrame:
     """Write a new catalog with another embedder's vectors, by default hashed trigrams."""
     embedder = embedder or trigram_embedder()
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    entries = warehouse.catalog.create(catalog.reembed(read_catalog(spark, data_dir), embedder))
-    warehouse.claim_embedder(embedder.name, embedder.dimension)
-    return entries
+    entries = catalog.reembed(read_catalog(spark, data_dir), embedder)
+    return Warehouse(spark, output_folder(spark, output_dir)).start_catalog(entries, embedder)
 
 
 def rebuild_catalog_from_items(
@@ -157,7 +169,7 @@ def repair_fallback_names(
         invoice_items=merge_names(items, name, by_name, name),
     )
     counts = items.groupBy(F.col(name).alias("old_name")).agg(F.count("*").alias("n_item_rows"))
-    counted = renames.join(lookup_side(counts), "old_name", "left")
+    counted = lookup(renames, counts, "old_name", "left")
     return counted.select(*renames.columns, F.zeroifnull("n_item_rows").alias("n_item_rows"))
 
 

@@ -7,9 +7,10 @@ from itemflow.backends.base import Embedder, Standardizer
 from itemflow.backends.offline import rule_standardizer, trigram_count, trigram_embedder
 from itemflow.functions.prompts import CHAT_MODEL, NAMING
 from itemflow.operators import embedding, matching, thresholds
+from itemflow.operators.joins import lookup
 from itemflow.operators.naming import naming_requests
 from itemflow.plans import inputs
-from itemflow.runtime import lookup_side, materialize
+from itemflow.runtime import materialize
 from itemflow.schemas import THRESHOLD
 from itemflow.search import VectorIndex
 from itemflow.sources.requests import write_requests
@@ -88,7 +89,7 @@ def build_naming_requests(
     backlog = inputs.backlog(spark, data_dir)
     index = matching.name_index(inputs.entries(spark, data_dir))
     unknown = matching.unknown_texts(backlog.vectors, index, threshold).select("raw_item")
-    items = backlog.items.join(lookup_side(unknown), "raw_item", "left_semi")
+    items = lookup(backlog.items, unknown, "raw_item", "left_semi")
     requests = materialize(naming_requests(items))
     write_requests(requests, NAMING, model, f"{output_folder(spark, output_dir)}/naming_requests")
     return requests

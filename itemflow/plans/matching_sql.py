@@ -1,7 +1,15 @@
 """The results of `matching` as DuckDB SQL."""
 
 from itemflow.functions.prompts import NAMING
-from itemflow.plans.inputs_sql import BACKLOG, ENTRIES, MATCHES, VECTORS, rule_name, similarity, usable
+from itemflow.plans.inputs_sql import (
+    BACKLOG,
+    ENTRIES,
+    MATCHES,
+    VECTORS,
+    rule_name,
+    similarity,
+    usable,
+)
 
 _PERCENTAGES = "(SELECT range::INT AS threshold_pct FROM range(80, 100))"
 

@@ -10,6 +10,7 @@ from itemflow.schemas import MAX_FILE_AGE_DAYS, MONITORED_EXTENSIONS, THRESHOLD
 from itemflow.sources.replay import replay
 from itemflow.sources.tables import Table, output_folder, read_table
 from itemflow.streaming import discovery, monitors
+from itemflow.streaming.runner import work_off
 
 
 def stream_discover_files(
@@ -18,11 +19,13 @@ def stream_discover_files(
     *,
     output_dir: str | None = None,
     extensions: Sequence[str] = MONITORED_EXTENSIONS,
-    batches: int = 2,
+    files_per_batch: int | None = None,
+    trigger_interval: str | None = None,
 ) -> DataFrame:
     """Pick up each delivered path once, with its local path, name and type."""
     table = Table(spark, output_folder(spark, output_dir), "discovered_files")
-    discovery.discover_files(_arrivals(spark, data_dir, batches), table, extensions).awaitTermination()
+    arrivals = _arrivals(spark, data_dir, files_per_batch)
+    work_off(discovery.discover_files(arrivals, table, extensions, trigger_interval))
     return table.read_or_empty()
 
 
@@ -32,22 +35,27 @@ def stream_skip_old_files(
     *,
     output_dir: str | None = None,
     max_age_days: int = MAX_FILE_AGE_DAYS,
-    batches: int = 2,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply the age limit to each newly delivered file and show which ones it rejects."""
     table = Table(spark, output_folder(spark, output_dir), "file_ages")
-    arrivals = _arrivals(spark, data_dir, batches)
-    discovery.judge_file_ages(arrivals, table, max_age_days).awaitTermination()
+    arrivals = _arrivals(spark, data_dir, files_per_batch)
+    work_off(discovery.judge_file_ages(arrivals, table, max_age_days))
     return table.read_or_empty()
 
 
 def stream_new_item_texts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    items_per_batch: int | None = None,
 ) -> DataFrame:
     """Pass on each item text only when it first arrives, so that none is embedded twice."""
     table = Table(spark, output_folder(spark, output_dir), "item_texts")
-    items = replay(read_table(spark, data_dir, "extracted_items"), "file_seq", batches)
-    discovery.discover_texts(items, inputs.vectors(spark, data_dir), table).awaitTermination()
+    stored = read_table(spark, data_dir, "extracted_items")
+    items = replay(stored, ["file_seq", "item_pos"], items_per_batch)
+    work_off(discovery.discover_texts(items, inputs.vectors(spark, data_dir), table))
     return table.read_or_empty()
 
 
@@ -57,54 +65,46 @@ def stream_unknown_item_queue(
     *,
     output_dir: str | None = None,
     threshold: float = THRESHOLD,
-    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a work queue of the arriving texts that the catalog misses.
 
-    Another run with the same `output_dir` reads only the files that are new.
+    Another run with the same `output_dir` reads only what has been added to the table since.
     """
     table = Table(spark, output_folder(spark, output_dir), "unknown_items")
     index = name_index(inputs.entries(spark, data_dir))
     unknown = unknown_texts(inputs.vectors(spark, data_dir), index, threshold)
-    items = Table(spark, data_dir, "extracted_items").read_stream(files_per_batch)
-    monitors.queue_unknown_items(items, unknown, table).awaitTermination()
+    items = Table(spark, data_dir, "extracted_items").read_stream()
+    work_off(monitors.queue_unknown_items(items, unknown, table))
     return table.read_latest("raw_item")
 
 
 def stream_hourly_hit_rate(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the catalog's hit rate per hour up to date while item rows arrive.
 
-    Another run with the same `output_dir` reads only the files that are new.
+    Another run with the same `output_dir` reads only what has been added to the table since.
     """
     table = Table(spark, output_folder(spark, output_dir), "hourly_hit_rate")
-    items = Table(spark, data_dir, "invoice_items").read_stream(files_per_batch)
-    monitors.monitor_hit_rate(items, table).awaitTermination()
+    items = Table(spark, data_dir, "invoice_items").read_stream()
+    work_off(monitors.monitor_hit_rate(items, table))
     return table.read_latest("hour_start")
 
 
 def stream_product_totals(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep totals per standard name up to date while writes arrive, counting retries once.
 
-    Another run with the same `output_dir` reads only the files that are new.
+    Another run with the same `output_dir` reads only what has been added to the queue since.
     """
     table = Table(spark, output_folder(spark, output_dir), "product_totals")
-    writes = Table(spark, data_dir, "pending_writes").read_stream(files_per_batch)
+    writes = Table(spark, data_dir, "pending_writes").read_stream()
     stored = read_table(spark, data_dir, "invoice_items")
-    monitors.maintain_product_totals(writes, stored, table).awaitTermination()
+    work_off(monitors.maintain_product_totals(writes, stored, table))
     return table.read_latest("product")
 
 
-def _arrivals(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
-    return replay(read_table(spark, data_dir, "landing_files").drop("content"), "file_seq", batches)
+def _arrivals(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    deliveries = read_table(spark, data_dir, "landing_files").drop("content")
+    return replay(deliveries, ["file_seq"], files_per_batch)

@@ -89,17 +89,6 @@ def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     return stored, (size["bytes"] or 0) <= size_limit(rows.sparkSession, BROADCAST_BYTES)
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Prepare the right side of a join whose left side is large and may have hot keys.
-
-    The rows are materialized and weighed. Within the broadcast limit they are broadcast and the
-    left side is never shuffled. Beyond it both sides reach a sort-merge join as plain shuffles,
-    which is the shape in which adaptive execution splits a hot key over many tasks.
-    """
-    stored, fits = weigh(rows)
-    return stored.hint("broadcast" if fits else "merge")
-
-
 def in_parallel(
     spark: SparkSession, action: Callable[[Argument], Result], arguments: Iterable[Argument]
 ) -> list[Result]:

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from itemflow.runtime import materialize, weigh
 from itemflow.search import rules
-from itemflow.search.layouts import LIMIT, BroadcastLayout, Scan, ShardLayout
+from itemflow.search.scan import LIMIT, NEEDS_ROW, Scan
+from itemflow.search.shards import Shards
 
 
 class VectorIndex:
     """Entries prepared for similarity joins. Build it once and search it as often as needed.
 
+    The entries are weighed. Within the broadcast limit every task gets them all; beyond it they
+    are cut into `Shards` and the queries come to them.
+
     `entries` has a usable float32 `embedding`, an `age` column whose lowest value is the oldest,
     and any other columns that matches should carry. Queries have a usable `embedding` of the same
     length and no other column name in common with the entries; `key` names a column that
@@ -26,9 +30,10 @@ class VectorIndex:
 
     def __init__(self, entries: DataFrame, age: str = "entry_id", approximate: bool = False):
         entries, fits = weigh(entries)
-        self._age, self._approximate = age, approximate
-        self._broadcast = BroadcastLayout(entries) if fits else None
-        self._shards = cache(partial(ShardLayout, entries, age))
+        context = entries.sparkSession.sparkContext
+        self._entries, self._age, self._approximate = entries, age, approximate
+        self._broadcast = context.broadcast(entries.toArrow()) if fits else None
+        self._shards = cache(partial(Shards, entries, age))
 
     def exact(self) -> "VectorIndex":
         """The same entries, searched exactly."""
@@ -65,18 +70,20 @@ class VectorIndex:
         return self._search(_limited(queries, limit), rules.IMPROVING)
 
     def _search(self, queries: DataFrame, rule: rules.Rule, outer: bool = False) -> DataFrame:
-        scan = Scan(self._age, rule, self._approximate, outer)
-        if self._broadcast:
-            return self._broadcast.search(queries, scan)
-        return self._shards(rule.copies).search(materialize(queries), scan)
+        scan, entries = Scan(self._age, rule, self._approximate, outer), self._broadcast
+        if not entries:
+            return self._shards(rule.copies).search(materialize(queries), scan)
+        spread = queries.hint("rebalance").withColumn(NEEDS_ROW, F.lit(outer))
+        schema = scan.schema(queries, self._entries)
+        return spread.mapInArrow(lambda batches: scan.run(entries.value, batches), schema)
 
     def _bound(self, queries: DataFrame, key: str, count: int) -> DataFrame:
         """Give an unlimited search a radius: nothing beyond the home shard's best can matter."""
         if self._broadcast:
             return _limited(queries, math.inf)
         queries = materialize(queries)
-        scan = Scan(self._age, rules.nearest(count), approximate=False, outer=False)
         probes = _limited(queries.select(key, "embedding"), math.inf)
+        scan = Scan(self._age, rules.nearest(count))
         at_home = self._shards(count).search(probes, scan, home_only=True)
         radii = self._ranked(at_home, key, count).where(F.col("rank") == count)
         with_radius = queries.join(radii.select(key, "distance"), key, "left")

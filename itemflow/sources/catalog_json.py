@@ -22,6 +22,15 @@ def write_documents(catalog: DataFrame, folder: str, size: int = ENTRIES_PER_DOC
     documents.write.partitionBy("document_no").json(folder)
 
 
+def read_name_files(spark: SparkSession, path: str) -> DataFrame:
+    """Installations' `.json` files as rows of `legacy_stores` without vectors, in path order."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    named = files.select(F.col("value").alias("metadata_json"), "_metadata.file_path")
+    no_vectors = F.lit(None).cast("array<array<float>>").alias("vectors")
+    numbered = number_rows(named, ["file_path"], "store_id")
+    return numbered.select("store_id", "metadata_json", no_vectors)
+
+
 def read_documents(spark: SparkSession, folder: str, size: int = ENTRIES_PER_DOCUMENT) -> DataFrame:
     """One row per entry of the written documents, with its position over all of them."""
     documents = spark.read.schema(DOCUMENT_SCHEMA).json(folder, mode="FAILFAST")

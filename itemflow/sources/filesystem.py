@@ -10,8 +10,9 @@ class FileSystem:
     """The few Hadoop file system calls that publishing a folder of results needs."""
 
     def __init__(self, spark: SparkSession, anywhere: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._hadoop = self._path(anywhere).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
+        self._hadoop = self._path(str(anywhere)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -22,7 +23,10 @@ class FileSystem:
         if not self.exists(folder):
             return []
         statuses = self._hadoop.listStatus(self._path(folder))
-        return sorted(status.getPath().getName() for status in statuses)
+        # Fetched as one string, because a call per entry is slow for a table of many batches.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(entry[:-1] for entry in listing.split(f"{self.qualified(folder)}/")[1:])
 
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
@@ -41,8 +45,10 @@ class FileSystem:
             raise OSError(f"Could not rename {source} to {target}")
 
     def stamp(self, path: str, seconds: int) -> None:
-        """Set a file's modification time."""
+        """Set a file's modification time. Some object stores cannot, and say nothing."""
         self._hadoop.setTimes(self._path(path), seconds * 1000, -1)
+        if self._hadoop.getFileStatus(self._path(path)).getModificationTime() != seconds * 1000:
+            raise OSError(f"The file system of {path} cannot set modification times.")
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

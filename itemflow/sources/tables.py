@@ -44,11 +44,11 @@ class Table:
         batches = self.batches()
         return self._load(self._batch_path(batches[-1])) if batches else self.read_or_empty()
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The table's present and future files as a stream."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def read_stream(self, files_per_batch: int = 10_000) -> DataFrame:
+        """The table's present and future Parquet files as a stream."""
+        reader = self.spark.readStream.schema(self.schema).options(
+            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+        )
         # Written as a pattern, the path may name a single file as well as a folder.
         return reader.parquet(self.path.removesuffix("parquet") + "{parquet}")
 
@@ -62,8 +62,8 @@ class Table:
 
     def batches(self) -> list[int]:
         """The numbers of the published batches, in order."""
-        names = self._files.names(self.path)
-        return sorted(int(n.removeprefix(BATCH_PREFIX)) for n in names if n.startswith(BATCH_PREFIX))
+        names = [name for name in self._files.names(self.path) if name.startswith(BATCH_PREFIX)]
+        return sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names)
 
     def highest(self, column: Column | str) -> Any:
         """The greatest value of a column that never falls from batch to batch, or None.
@@ -141,7 +141,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
 
 
-def save_tables(spark: SparkSession, output_dir: str | None, **tables: DataFrame) -> list[DataFrame]:
+def save_tables(
+    spark: SparkSession, output_dir: str | None, **tables: DataFrame
+) -> list[DataFrame]:
     """Write each DataFrame as a new table under its keyword; return them as read back."""
     folder = output_folder(spark, output_dir)
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itemflow.backends.base import Embedder
 from itemflow.runtime import in_parallel
 from itemflow.schemas import DIMENSION
 from itemflow.sources.filesystem import FileSystem
@@ -54,6 +55,12 @@ class Warehouse:
                     table.publish(f"{commit}/{table.name}")
             self._files.rename(commit, self._commit_path("published", name))
 
+    def start_catalog(self, entries: DataFrame, embedder: Embedder) -> DataFrame:
+        """Write a new catalog of the embedder's vectors, with all its columns, and read it back."""
+        [stored] = save_tables(self.spark, self.folder, catalog_entries=entries)
+        self.claim_embedder(embedder.name, embedder.dimension)
+        return stored
+
     def claim_embedder(self, name: str, dimension: int) -> None:
         """Tie the catalog to the first embedder used with it; others' vectors don't compare."""
         holder, claim = self.embedder(), {"name": name, "dimension": dimension}
@@ -65,7 +72,7 @@ class Warehouse:
             raise ValueError(f"The catalog holds vectors of {holder}; re-embed it to use {claim}.")
 
     def dimension(self) -> int:
-        """The length of the catalog's vectors; the default one unless an embedder has claimed it."""
+        """The length of the catalog's vectors; the default unless an embedder has claimed it."""
         return self.embedder().get("dimension", DIMENSION)
 
     def embedder(self) -> dict:

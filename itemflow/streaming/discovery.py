@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from itemflow.operators.deliveries import describe_files, flag_old_files
-from itemflow.runtime import lookup_side
+from itemflow.operators.joins import broadcast_if_small
 from itemflow.schemas import MAX_FILE_AGE_DAYS, MONITORED_EXTENSIONS
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import start_writing
@@ -65,7 +65,7 @@ def discover_texts(
     items: DataFrame, vectors: DataFrame, table: Table, trigger_interval: str | None = None
 ) -> StreamingQuery:
     """Append each text's first occurrence to `table`, and whether `vectors` still lacks it."""
-    embedded = lookup_side(vectors.select("raw_item", F.lit(True).alias("has_vector")))
+    embedded = broadcast_if_small(vectors.select("raw_item", F.lit(True).alias("has_vector")))
 
     def describe(texts: DataFrame) -> DataFrame:
         return texts.join(embedded, "raw_item", "left").select(

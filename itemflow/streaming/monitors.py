@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from itemflow.operators.queues import check_writes
 from itemflow.operators.reports import hourly_hit_rate, product_totals
-from itemflow.runtime import lookup_side
+from itemflow.runtime import weigh
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import start_writing
 
@@ -47,11 +47,18 @@ def queue_unknown_items(
 ) -> StreamingQuery:
     """Count the arriving occurrences of texts that the catalog misses.
 
-    Known items leave before the deduplication, so they take up no state.
+    While those texts can be broadcast, known items leave at once and take up no state. Otherwise
+    they leave after counting, when even the most common text is a single row.
     """
+    unknown, fits = weigh(unknown_texts.select("raw_item"))
+    if fits:
+        items = items.join(F.broadcast(unknown), "raw_item", "left_semi")
+
+    def only_unknown(counts: DataFrame) -> DataFrame:
+        return counts if fits else counts.join(unknown.hint("merge"), "raw_item", "left_semi")
+
     queue = (
-        items.join(lookup_side(unknown_texts.select("raw_item")), "raw_item", "left_semi")
-        .dropDuplicates(["file_seq", "item_pos"])
+        items.dropDuplicates(["file_seq", "item_pos"])
         .groupBy("raw_item")
         .agg(
             F.count("*").alias("n_items"),
@@ -59,4 +66,4 @@ def queue_unknown_items(
             F.max("extracted_time").alias("last_time"),
         )
     )
-    return start_writing(queue, table, trigger_interval)
+    return start_writing(queue, table, trigger_interval, only_unknown)

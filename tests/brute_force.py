@@ -53,7 +53,7 @@ class Catalog:
 
     def __init__(self, rows=()):
         self.size, self.next_id = len(rows), max((row["entry_id"] for row in rows), default=-1) + 1
-        self.labels, self.vectors = [], []
+        self.labels, self.vectors, self._scores = [], [], {}
         for row in sorted(rows, key=lambda row: row["entry_id"]):
             if (vector := usable(row["embedding"])) is not None:
                 self.labels.append((row["entry_id"], row["processed_item_name"]))
@@ -64,7 +64,10 @@ class Catalog:
         return cls(stored(data_dir, "catalog_entries"))
 
     def similarities(self, vector):
-        return 1 / (1 + distances(vector, self.vectors)) if self.vectors else np.zeros(0)
+        known = self._scores.get(tuple(vector), np.zeros(0))
+        if added := self.vectors[len(known) :]:
+            known = self._scores[tuple(vector)] = np.append(known, 1 / (1 + distances(vector, added)))
+        return known
 
     def match(self, vector, threshold=0.9):
         """The id and name of the nearest entry if it is close enough, or None."""

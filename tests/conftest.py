@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from itemflow.session import RECOMMENDED_SETTINGS
 from tests import awkward
 from tests.support import CLUSTER_SETTINGS, session_settings, write_tables
 
@@ -16,10 +17,11 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.ui.enabled", "false")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny data the optimizing compiler and the tracking of call sites only cost time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -18,10 +18,19 @@ from itemflow.backends import BackendUnavailable, adapters, documents, hosted
 from itemflow.backends.offline import offline_backends
 from itemflow.functions.prompts import EXTRACTION
 from itemflow.operators.documents import read_text
-from itemflow.plans import catalog, documents_sql, ingest, matching
+from itemflow.plans import catalog, catalog_sql, documents_sql, ingest, matching
 from itemflow.plans.documents import extract_invoice_items, extract_text_from_real_documents
 from tests import brute_force
-from tests.support import assert_matches_sql, at, frame, invoice, stored, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    frame,
+    invoice,
+    run_sql,
+    stored,
+    tuples,
+    write_tables,
+)
 
 
 def deliveries(files):
@@ -101,6 +110,19 @@ def test_reembedding_the_catalog(spark, data_dir, tmp_path):
     assert compacted.count() == len({tuple(row[3]) for row in expected})
 
 
+def test_importing_names_embeds_them_anew(spark, data_dir):
+    audit = run_sql(catalog_sql.STORE_AUDIT, data_dir).to_pylist()
+    bodies = {row["store_id"]: row["metadata_json"] for row in stored(data_dir, "legacy_stores")}
+    names = [
+        (store_id, place, item["raw_item_name"], item["processed_item_name"])
+        for store_id in sorted(row["store_id"] for row in audit if row["n_names"])
+        for place, item in enumerate(json.loads(bodies[store_id])["items"])
+    ]
+    assert tuples(catalog.import_catalog_json(spark, data_dir)) == [
+        (number, *row, list(brute_force.trigram_vector(row[2]))) for number, row in enumerate(names)
+    ]
+
+
 def test_real_readers_still_read_plain_text_documents(spark, data_dir):
     result = extract_text_from_real_documents(spark, data_dir)
     assert_matches_sql(result.drop("media_type"), documents_sql.FILE_TEXTS, data_dir)

@@ -1,7 +1,11 @@
 """The command line."""
 
+import json
+
 from itemflow import cli
-from tests.support import invoice, stored
+from itemflow.sources.database import ItemDatabase, embedded_database
+from itemflow.sources.warehouse import Warehouse
+from tests.support import invoice, stored, tuples
 
 
 def test_from_a_folder_of_files_to_a_report(spark, tmp_path):
@@ -20,3 +24,23 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(cli.jobs())
     assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_moving_in_from_a_single_machine_installation(spark, tmp_path):
+    landing, old, new = tmp_path / "landing", f"{tmp_path}/old", f"{tmp_path}/new"
+    names = {"items": [{"raw_item_name": "Müsli 1kg", "processed_item_name": "Muesli"}]}
+    (tmp_path / "names.json").write_text(json.dumps(names, indent=2))
+    landing.mkdir()
+    (landing / "a.pdf").write_bytes(invoice("MÜSLI, 1kg", "Tea"))
+    url = embedded_database(spark)
+
+    cli.main(["import-names", f"{tmp_path}/names.json", old])
+    cli.main(["watch", str(landing), old, "--once", "--database-url", url])
+    cli.main(["consolidate", old, new])
+
+    rows = tuples(ItemDatabase(spark, url).read())
+    assert [row[4:] for row in rows] == [("Muesli", "VECTORSTORE"), ("tea", "LLM")]
+    warehouse = Warehouse(spark, new)
+    assert tuples(warehouse.items.read()) == rows
+    assert (warehouse.catalog.batches(), warehouse.catalog.read().count()) == ([0], 2)
+    assert warehouse.embedder() == Warehouse(spark, old).embedder()
