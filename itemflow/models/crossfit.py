@@ -23,7 +23,7 @@ def cross_fit(
 ) -> tuple[list[LogisticRegressionModel], LogisticRegressionModel]:
     """Train one model without each `fold`, and one on everything.
 
-    `examples` have `features` and a boolean `label`, which is null where nothing is known.
+    `examples` have `features`, a `weight` and a boolean `label`, which is null if it is unknown.
     """
     spark = examples.sparkSession
     # One blank example of each label keeps training defined where a label never occurs.
@@ -37,7 +37,7 @@ def cross_fit(
     labelled = (
         examples.where(F.col("label").isNotNull())
         .groupBy("fold", "features", F.col("label").cast("double"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
     training = materialize(labelled.unionByName(prior).hint("rebalance"))
 

@@ -29,7 +29,8 @@ def train(extraction_replies: DataFrame) -> tuple[DataFrame, LogisticRegressionM
     )
     lines = _line_features(replies.withColumn("label", labels), "reply_id", "label")
     lines = materialize(lines.withColumn("fold", crossfit.fold_of(FOLDS, "reply_id")))
-    fold_models, model = crossfit.cross_fit(lines, FOLDS, N_FEATURES, regParam=1e-3, maxIter=15)
+    examples = lines.withColumn("weight", F.lit(1))
+    fold_models, model = crossfit.cross_fit(examples, FOLDS, N_FEATURES, regParam=1e-3, maxIter=15)
     scored = crossfit.score_held_out(lines, fold_models)
     return scored.withColumnRenamed("label", "is_item"), model
 

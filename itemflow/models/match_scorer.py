@@ -14,6 +14,7 @@ from itemflow.runtime import in_parallel, materialize
 
 FOLDS = 4
 N_FEATURES = 4
+SCORES = ("similarity", "score", "predicted")
 
 
 def train(
@@ -21,13 +22,17 @@ def train(
 ) -> tuple[DataFrame, LogisticRegressionModel]:
     """Every review of a pair with vectors, with a held-out score, and a model for new pairs."""
     pairs = _with_features(reviewed_pairs(reviews, vectors, entries))
-    pairs = materialize(
-        pairs.select(*PAIR, "similarity", "features", crossfit.fold_of(FOLDS, *PAIR).alias("fold"))
+    pairs = materialize(pairs.withColumn("fold", crossfit.fold_of(FOLDS, *PAIR)))
+    # Each decided pair weighs 1 in all, so one that is reviewed over and over cannot bend the model.
+    votes = F.create_map(F.lit(True), "n_same", F.lit(False), "n_different")
+    examples = (
+        pairs.select("*", F.explode(votes).alias("label", "votes"))
+        .where(F.col("votes") > 0)
+        .withColumn("weight", F.col("votes") / (F.col("n_same") + F.col("n_different")))
     )
-    examples = lookup(reviews, pairs, PAIR).withColumnRenamed("same_product", "label")
     fold_models, model = crossfit.cross_fit(examples, FOLDS, N_FEATURES, regParam=1e-4, tol=1e-4)
-    scored = lookup(reviews, crossfit.score_held_out(pairs, fold_models), PAIR)
-    return scored.select("review_id", "same_product", "similarity", "score", "predicted"), model
+    scores = crossfit.score_held_out(pairs, fold_models).select(*PAIR, *SCORES)
+    return lookup(reviews, scores, PAIR).select("review_id", "same_product", *SCORES), model
 
 
 def score_pairs(pairs: DataFrame, model: LogisticRegressionModel) -> DataFrame:

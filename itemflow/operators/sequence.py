@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from itemflow.functions.lists import integer_list
-from itemflow.runtime import materialize
+from itemflow.runtime import measure
 
 SLICE, PLACE = "_slice", "_place"
 # `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
@@ -25,14 +25,13 @@ def next_id(rows: DataFrame, column: str, first: int) -> int:
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Add a column that counts the rows from `start`, without gaps."""
-    sliced = _slice(rows, order_by)
-    before = _carried(sliced, F.count("*"), sum, start)
-    return sliced.withColumn(name, before + F.col(PLACE)).drop(SLICE, PLACE)
+    slices = _Slices(rows, order_by)
+    return slices.with_column(name, slices.carried(F.count("*"), sum, start) + F.col(PLACE))
 
 
 def number_within(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
     """Add a column that counts the rows of each non-null `group` from 0."""
-    sliced = _slice(rows, [group, *order_by])
+    sliced = _Slices(rows, [group, *order_by]).rows
     earlier_slices = _preceding(Window.partitionBy(group).orderBy(SLICE))
     carries = (
         sliced.groupBy(SLICE, group)
@@ -50,47 +49,48 @@ def running_total(
     rows: DataFrame, order_by: Sequence[str], value: Column, name: str, start: int = 0
 ) -> DataFrame:
     """Add `start` plus the sum of an integer `value` over this row and all earlier ones."""
-    sliced = _slice(rows, order_by)
+    slices = _Slices(rows, order_by)
     so_far = F.sum(value).over(Window.partitionBy(SLICE).orderBy(PLACE))
-    total = _carried(sliced, F.sum(value), sum, start) + so_far
-    return sliced.withColumn(name, total).drop(SLICE, PLACE)
+    return slices.with_column(name, slices.carried(F.sum(value), sum, start) + so_far)
 
 
 def highest_before(
     rows: DataFrame, order_by: Sequence[str], value: Column, name: str, start: int | None = None
 ) -> DataFrame:
     """Add the greatest of `start` and an integer `value` of all earlier rows, or null."""
-    sliced = _slice(rows, order_by)
+    slices = _Slices(rows, order_by)
     so_far = F.max(value).over(_preceding(Window.partitionBy(SLICE).orderBy(PLACE)))
-    highest = F.greatest(_carried(sliced, F.max(value), max, start), so_far)
-    return sliced.withColumn(name, highest).drop(SLICE, PLACE)
+    return slices.with_column(name, F.greatest(slices.carried(F.max(value), max, start), so_far))
 
 
-def with_neighbour(
-    rows: DataFrame, number: str, offset: int, columns: Sequence[str], name: str
-) -> DataFrame:
+def with_neighbour(rows: DataFrame, number: str, offset: int, columns: Sequence[str], name: str) -> DataFrame:
     """Add a struct of `columns` from the row whose `number` is `offset` higher, or null."""
     shifted = rows.select((F.col(number) - offset).alias(number), F.struct(*columns).alias(name))
     return rows.join(shifted, number, "left")
 
 
-def _slice(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sort into slices and store them, since a second run would sample other range bounds."""
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    place = F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
-    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
-
-
-def _carried(
-    sliced: DataFrame, summary: Column, combine: Callable[[list[int]], int], start: int | None
-) -> Column:
-    """For each row, `start` combined with the summaries of all earlier slices."""
-    summaries = dict(sliced.groupBy(SLICE).agg(summary).collect())
-    carries = [start]
-    for number in range(max(summaries, default=0)):
-        known = [value for value in (carries[-1], summaries.get(number)) if value is not None]
-        carries.append(combine(known) if known else None)
-    return integer_list(carries)[F.col(SLICE)]
+class _Slices:
+    """Rows sorted into slices and stored, since a second run would sample other range bounds."""
+
+    def __init__(self, rows: DataFrame, order_by: Sequence[str]):
+        ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        place = F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
+        marked = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
+        self.rows, seen = measure(marked, last=F.max(SLICE))
+        self._last = seen["last"] or 0
+
+    def carried(self, summary: Column, combine: Callable[[list[int]], int], start: int | None) -> Column:
+        """For each row, `start` combined with the summaries of all earlier slices."""
+        summaries = dict(self.rows.groupBy(SLICE).agg(summary).collect()) if self._last else {}
+        carries = [start]
+        for number in range(self._last):
+            known = [value for value in (carries[-1], summaries.get(number)) if value is not None]
+            carries.append(combine(known) if known else None)
+        return integer_list(carries)[F.col(SLICE)]
+
+    def with_column(self, name: str, value: Column) -> DataFrame:
+        """The original rows with one more column."""
+        return self.rows.withColumn(name, value).drop(SLICE, PLACE)
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

@@ -1,7 +1,5 @@
 """Jobs that inspect, repair, import or export the catalog."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +15,13 @@ from itemflow.sources import catalog_json
 from itemflow.sources.tables import output_folder, read_catalog, read_table, save_tables
 from itemflow.sources.warehouse import Warehouse, copy_warehouse, save_catalog
 
-log = logging.getLogger(__name__)
-
 
 def append_catalog_entries(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Append the valid `pending_entries` to a copy of the catalog and return the new entries.
 
-    The others are listed with their fault in `rejected_additions`.
+    The others are listed with their fault in `rejected_additions`; `catalog_size` has the new size.
     """
     warehouse = copy_warehouse(spark, data_dir, output_dir, "catalog_entries")
     pending = read_table(spark, data_dir, "pending_entries")
@@ -33,8 +29,8 @@ def append_catalog_entries(
     entries = queues.entries_of(additions, warehouse.catalog.next_id("entry_id", 0))
     warehouse.catalog.append(entries)
     rejected = additions.select("addition_id", "fault").dropna()
-    save_tables(spark, warehouse.folder, rejected_additions=rejected)
-    log.info("The catalog now has %d entries", warehouse.catalog.read().count())
+    size = warehouse.catalog.read().agg(F.count("*").alias("n_entries"))
+    save_tables(spark, warehouse.folder, rejected_additions=rejected, catalog_size=size)
     return entries
 
 

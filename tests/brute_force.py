@@ -23,7 +23,7 @@ def usable(vector):
 
 
 def distances(vector, others):
-    return np.floor(((np.array(others) - vector) ** 2).sum(axis=1) * 1e6 + 0.5) / 1e6
+    return np.floor(((others - vector) ** 2).sum(axis=1) * 1e6 + 0.5) / 1e6
 
 
 def rule_name(text):
@@ -53,7 +53,7 @@ class Catalog:
 
     def __init__(self, rows=()):
         self.size, self.next_id = len(rows), max((row["entry_id"] for row in rows), default=-1) + 1
-        self.labels, self.vectors, self._scores = [], [], {}
+        self.labels, self.vectors, self._stacked, self._scores = [], [], [], {}
         for row in sorted(rows, key=lambda row: row["entry_id"]):
             if (vector := usable(row["embedding"])) is not None:
                 self.labels.append((row["entry_id"], row["processed_item_name"]))
@@ -65,10 +65,15 @@ class Catalog:
 
     def similarities(self, vector):
         known = self._scores.get(tuple(vector), np.zeros(0))
-        if added := self.vectors[len(known) :]:
+        if len(added := self._matrix()[len(known) :]):
             known = self._scores[tuple(vector)] = np.append(known, 1 / (1 + distances(vector, added)))
         return known
 
+    def _matrix(self):
+        if added := self.vectors[len(self._stacked) :]:
+            self._stacked = np.vstack([self._stacked, added]) if len(self._stacked) else np.array(added)
+        return self._stacked
+
     def match(self, vector, threshold=0.9):
         """The id and name of the nearest entry if it is close enough, or None."""
         scores = self.similarities(vector)

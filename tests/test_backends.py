@@ -210,6 +210,7 @@ def test_hosted_errors_cost_only_the_affected_file(spark, tmp_path):
         ([500, 500, 500], urllib.error.HTTPError),
         ([400], urllib.error.HTTPError),
         ([401], BackendUnavailable),
+        ([429, 429, 429], BackendUnavailable),
     ],
 )
 def test_only_passing_http_errors_are_tried_again(monkeypatch, statuses, outcome):
@@ -232,6 +233,12 @@ def test_only_passing_http_errors_are_tried_again(monkeypatch, statuses, outcome
     assert not remaining
 
 
+def test_an_embedding_model_of_another_dimension_stops_the_job(spark):
+    backends = hosted.hosted_backends(lambda *_: {"data": [{"index": 0, "embedding": [0.5] * 3}]})
+    with pytest.raises(PythonException, match="3 numbers, not 1536"):
+        backends.embedder.embed(spark.createDataFrame([("Bolt",)], "raw_item string")).collect()
+
+
 def test_a_missing_key_stops_the_job(monkeypatch):
     monkeypatch.delenv("MODEL_KEY", raising=False)
     with pytest.raises(BackendUnavailable, match="MODEL_KEY"):

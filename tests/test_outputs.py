@@ -101,6 +101,7 @@ def test_appending_to_tables_that_do_not_exist_yet(spark, tmp_path):
     assert list(by("id", stored(tmp_path, "invoice_items"))) == [1]
     assert list(by("entry_id", stored(tmp_path, "catalog_entries"))) == [0]
     assert stored(tmp_path, "rejected_additions") == [{"addition_id": 1, "fault": "unequal_lengths"}]
+    assert stored(tmp_path, "catalog_size") == [{"n_entries": 1}]
 
 
 def test_exported_documents_are_plain_json(spark, awkward_dir, tmp_path):
