@@ -33,6 +33,7 @@ from itemflow.sources.catalog_json import read_name_files
 from itemflow.sources.database import ItemDatabase
 from itemflow.sources.warehouse import Warehouse, copy_warehouse
 from itemflow.streaming.ingest import FILES_PER_BATCH, ingest_landing_folder
+from itemflow.streaming.runner import run_until_interrupted
 
 PLANS = (
     ingest,
@@ -77,10 +78,7 @@ def _watch(arguments: argparse.Namespace) -> None:
         arguments.archive,
         ItemDatabase(get_session(), url) if url else None,
     )
-    try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        query.stop()
+    run_until_interrupted(query)
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
@@ -112,8 +110,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_arguments: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
 
 
 def _ingestion(arguments: argparse.Namespace, max_age_days: int | None) -> Ingestion:

@@ -20,7 +20,7 @@ def file_name(path: Column | str) -> Column:
 
 def file_suffix(path: Column | str) -> Column:
     """What follows the name's last dot, or '' if nothing does. Leading dots don't count."""
-    name = F.ltrim(file_name(path), F.lit("."))
+    name = F.regexp_replace(file_name(path), r"\A\.+", "")
     return F.when(name.contains("."), F.substring_index(name, ".", -1)).otherwise("")
 
 
