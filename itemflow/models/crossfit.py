@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from itemflow.runtime import in_parallel, materialize
 
 # Scores are kept to this many decimals, which hides the noise of summing in varying order.
-SCORE_DECIMALS = 6
+SCORE_DECIMALS = 4
 
 
 def fold_of(folds: int, *group: str) -> Column:

@@ -35,7 +35,8 @@ def lookup(
 
     # Counting buckets of keys gives a short list however many keys there are. A bucket gets
     # salts in proportion to its rows, so all copies together add about half of `side` at most.
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    alike = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.xxhash64(*alike), F.lit(KEY_BUCKETS)).cast("int")
     counts = dict(rows.groupBy(bucket).count().collect())
     rows_per_salt = 2 * max(sum(counts.values()) / KEY_BUCKETS, 1)
     salts = integer_list([math.ceil(counts.get(n, 1) / rows_per_salt) for n in range(KEY_BUCKETS)])

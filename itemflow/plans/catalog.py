@@ -109,14 +109,14 @@ def reembed_catalog(
 
 
 def rebuild_catalog_from_items(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
     """Recover a lost catalog from the model-named item rows, without asking the model again.
 
     Rows whose text has no usable vector are written to `rows_without_vector`.
     """
     items = read_table(spark, data_dir, "invoice_items")
-    entries, left_out = catalog.rebuild(items, inputs.embedder(spark, data_dir))
+    entries, left_out = catalog.rebuild(items, embedder or inputs.embedder(spark, data_dir))
     return save_catalog(entries, data_dir, output_dir, rows_without_vector=left_out)
 
 

@@ -1,10 +1,12 @@
 """The three tables that ingestion maintains, kept in step across crashes."""
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemflow.backends.base import Embedder
 from itemflow.runtime import in_parallel
@@ -12,6 +14,8 @@ from itemflow.schemas import DIMENSION
 from itemflow.sources.filesystem import FileSystem
 from itemflow.sources.tables import Table, output_folder, save_tables
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A data folder with `catalog_entries`, `invoice_items` and `file_report`.
@@ -65,6 +69,7 @@ class Warehouse:
         """Tie the catalog to the first embedder used with it; others' vectors don't compare."""
         holder, claim = self.embedder(), {"name": name, "dimension": dimension}
         if not holder:
+            self._warn_of_other_lengths(dimension)
             draft = self._commit_path("staged", uuid.uuid4().hex)
             self._files.write_text(draft, json.dumps(claim))
             self._files.rename(draft, self._embedder_path)
@@ -80,6 +85,11 @@ class Warehouse:
         claimed = self._files.exists(self._embedder_path)
         return json.loads(self._files.read_text(self._embedder_path)) if claimed else {}
 
+    def _warn_of_other_lengths(self, dimension: int) -> None:
+        example = self.catalog.read_or_empty().select(F.array_size("embedding")).first()
+        if example and example[0] != dimension:
+            log.warning("Entries with vectors of %s numbers, not %s, match nothing", example[0], dimension)
+
     def _commit_path(self, phase: str, name: str) -> str:
         return f"{self.folder}/_commits/{phase}/{name}"
 

@@ -46,7 +46,7 @@ def plan_of(result):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_is_a_plain_join_without_the_hot_task(spark, many_tasks, how):
-    side = spark.range(0, ROWS, 2).selectExpr("id AS key", "id + 1 AS value")
+    side = spark.range(0, ROWS, 2).selectExpr("int(id) AS key", "id + 1 AS value")
     salted = lookup(skewed(spark), side, "key", how)
     assert "Broadcast" not in plan_of(salted)
     assert tuples(salted) == tuples(skewed(spark).join(side, "key", how))
