@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from itemflow.backends.base import BackendUnavailable, Embedder, Stage, Standardizer, per_request
+from itemflow.backends.base import Embedder, Stage, Standardizer, per_request
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +112,6 @@ def _map(function: Callable[[Any], pa.Array], values: Iterable, concurrency: int
 
 def _tolerate(error: Exception) -> None:
     """Log an error that concerns one input; raise one that would hit every input."""
-    if isinstance(error, (BackendUnavailable, ImportError)):
+    if isinstance(error, ImportError) or getattr(error, "stops_the_job", False):
         raise error
     log.warning("A backend failed on one input: %r", error)

@@ -19,6 +19,9 @@ class BackendUnavailable(RuntimeError):
     file as failed.
     """
 
+    # Tasks may hold a pickled copy of this class, so they go by this mark and not by `isinstance`.
+    stops_the_job = True
+
 
 @dataclass(frozen=True)
 class Embedder:

@@ -67,7 +67,7 @@ def recorded_embedder(item_vectors: DataFrame, dimension: int = DIMENSION) -> Em
 
 def trigram_embedder() -> Embedder:
     """Hashed character trigrams: blind to case and punctuation, and to meaning."""
-    return adapters.embedder("hashed trigrams", TRIGRAM_BUCKETS, trigram_vectors, batch_size=4096)
+    return adapters.embedder("hashed trigrams", TRIGRAM_BUCKETS, trigram_vectors, batch_size=1024)
 
 
 def trigram_count(text: Column) -> Column:

@@ -143,26 +143,33 @@ def _align(pairs: DataFrame) -> DataFrame:
     """Each raw word with the `spelling` and relative `position` it has in the name, or nulls."""
     word = F.col("word")
 
-    def candidate(token: Column, place: Column) -> Column:
-        lowered = F.lower(token)
-        differing = F.levenshtein(word, lowered) / F.greatest(F.length(word), F.length(lowered))
-        cost = F.when(lowered == word, 0.0).when(F.array_contains("raw_words", lowered), 1.0)
+    def describe(token: Column, place: Column) -> Column:
         return F.struct(
-            cost.otherwise(differing).alias("cost"),
-            F.when(place == 0, lowered).otherwise(token).alias("spelling"),
+            F.lower(token).alias("word"),
+            F.when(place == 0, F.lower(token)).otherwise(token).alias("spelling"),
             ((place + 0.5) / F.size("name_tokens")).alias("position"),
         )
 
-    sides = pairs.select(
-        "raw_item_name",
-        _tokens(F.lower("raw_item_name")).alias("raw_words"),
-        _tokens("processed_item_name").alias("name_tokens"),
+    def with_cost(other: Column) -> Column:
+        differing = F.levenshtein(word, other.word) / F.greatest(F.length(word), F.length(other.word))
+        return F.struct(differing.alias("cost"), other.alias("match"))
+
+    # A name's word that the raw text lacks may be the respelling of a raw word that the name lacks.
+    sides = (
+        pairs.withColumn("name_tokens", _tokens("processed_item_name"))
+        .select("raw_item_name", F.transform("name_tokens", describe).alias("named"))
+        .withColumn("new_words", F.array_except("named.word", _tokens(F.lower("raw_item_name"))))
     )
-    close = F.filter(F.transform("name_tokens", candidate), lambda it: it.cost <= MAX_EDIT_SHARE)
-    aligned = _raw_words(sides, "raw_item_name").withColumn("best", F.array_min(close))
+    respelled = F.transform("new_words", lambda new: with_cost(_named(new)))
+    closest = F.array_min(F.filter(respelled, lambda it: it.cost <= MAX_EDIT_SHARE))["match"]
+    aligned = _raw_words(sides, "raw_item_name").withColumn("best", F.coalesce(_named(word), closest))
     return aligned.where(word.isNotNull()).select("word", "kind", "best.spelling", "best.position")
 
 
+def _named(word: Column) -> Column:
+    return F.get("named", (F.array_position("named.word", word) - 1).cast("int"))
+
+
 def _habits(counts: DataFrame) -> DataFrame:
     """A beta prior per kind, by the method of moments: the more alike its words, the heavier."""
     seen, kept = F.col("n_seen"), F.col("n_kept")

@@ -14,11 +14,16 @@ from itemflow.operators.sequence import running_total
 from itemflow.schemas import DIMENSION
 
 
-def check_writes(pending_writes: DataFrame) -> DataFrame:
-    """Each write once, with its `fault` (null if valid) and the `n_rows` it will insert."""
+def write_fault() -> Column:
+    """Why a row of `pending_writes` is rejected, or null if it is valid."""
     unlabelled = F.col("file_name").isNull() | F.col("ingestion_time").isNull()
     fault = _list_fault("raw_items", "processed_items", "extraction_methods")
-    return _checked(pending_writes, "write_id", fault.when(unlabelled, "no_file_or_time"))
+    return fault.when(unlabelled, "no_file_or_time")
+
+
+def check_writes(pending_writes: DataFrame) -> DataFrame:
+    """Each write once, with its `fault` (null if valid) and the `n_rows` it will insert."""
+    return _checked(pending_writes, "write_id", write_fault())
 
 
 def check_additions(pending_entries: DataFrame, dimension: int = DIMENSION) -> DataFrame:

@@ -17,7 +17,7 @@ from itemflow.search.matrices import (
     MATRIX_CELLS,
     UNIT,
     as_matrix,
-    distances,
+    distances_within,
     relative_error,
     squared_norms,
     tiles,
@@ -58,8 +58,8 @@ class Block:
         for sweep in tiles(len(queries), QUERIES_PER_SWEEP):
             sieve = self._sift(queries[sweep], limits[sweep])
             for rows, shortlist in sieve.shortlists():
-                found = distances(queries[sweep][rows], self._vectors[shortlist])
-                found[found > sieve.limits[rows, None]] = np.inf
+                entries = self._vectors[shortlist]
+                found = distances_within(queries[sweep][rows], entries, sieve.limits[rows, None])
                 row, column = self._rule.pick(found, self._ages[shortlist])
                 yield sweep.start + rows[row], shortlist[column], found[row, column]
 
@@ -69,9 +69,10 @@ class Block:
 
         def visit(visits: np.ndarray) -> None:
             for visitors, members, terms in zip(visits.T.copy(), self._members, self._terms):
-                rows = np.flatnonzero(visitors)
-                for part in tiles(len(rows), MATRIX_CELLS // len(members)) if len(members) else ():
-                    sieve.compare(rows[part], members, terms)
+                if len(members):
+                    rows = np.flatnonzero(visitors)
+                    for part in tiles(len(rows), MATRIX_CELLS // len(members)):
+                        sieve.compare(rows[part], members, terms)
 
         # Home cells come first, because what is found there may shorten the limits.
         visit(gaps == 0)
@@ -103,6 +104,7 @@ class _Sieve:
             return
         rows, bounds = rows[near], products[:, near].T + own_parts[near, None]
         if count := self._best.shape[1]:
+            # As |e|² ≤ 2|q|² + 2d, a lower bound also caps the true distance d, and thus the limit.
             best = np.partition(np.hstack([self._best[rows], bounds]), count - 1)[:, :count]
             at_most = (best[:, -1] + 6 * self._error * self._norms[rows]) / (1 - 4 * self._error)
             self._best[rows] = best

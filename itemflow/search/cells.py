@@ -20,7 +20,7 @@ HASH_RANGE = 1 << 40
 
 # An approximate search visits this many of the nearest cells within the radius, and every
 # further one whose border is nearer than this share of the radius.
-PROBED_CELLS = 4
+PROBED_CELLS = 8
 PROBED_REACH = 0.25
 
 

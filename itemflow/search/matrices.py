@@ -35,19 +35,20 @@ def relative_error(matrix: np.ndarray, precision: type) -> float:
     return (matrix.shape[1] + 8) * float(np.finfo(precision).eps)
 
 
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The distance of every row of `left` to every row of `right`, kept to six decimals.
+def distances_within(left: np.ndarray, right: np.ndarray, limits: np.ndarray | float) -> np.ndarray:
+    """The distance of every row of `left` to every row of `right`; infinite beyond the limit.
 
     A matrix product gives nearly all of them. Those that its error could tip over to the next
-    decimal are computed again from the differences.
+    sixth decimal are computed again from the differences.
     """
     left, right = left.astype(np.float64), right.astype(np.float64)
     scale = (squared_norms(left) * UNIT)[:, None] + squared_norms(right) * UNIT
     estimate = (left * (-2 * UNIT)) @ right.T + scale + 0.5
     margin = scale * relative_error(left, np.float64)
     steps = np.floor(estimate - margin)
-    rows, columns = np.nonzero(estimate + margin >= steps + 1)
+    rows, columns = np.nonzero((estimate + margin >= steps + 1) & (steps <= limits * UNIT + 1))
     for doubtful in tiles(len(rows), MATRIX_CELLS // left.shape[1]):
         direct = np.square(left[rows[doubtful]] - right[columns[doubtful]]).sum(axis=1)
         steps[rows[doubtful], columns[doubtful]] = np.floor(direct * UNIT + 0.5)
-    return steps / UNIT
+    found = steps / UNIT
+    return np.where(found <= limits, found, np.inf)

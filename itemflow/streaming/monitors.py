@@ -3,11 +3,14 @@
 No row is dropped for being late, so there is no watermark and state is kept for good.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from itemflow.operators.queues import check_writes
+from itemflow.operators.queues import write_fault
 from itemflow.operators.reports import hourly_hit_rate, product_totals
 from itemflow.runtime import weigh
 from itemflow.sources.tables import Table
@@ -37,8 +40,9 @@ def maintain_product_totals(
             {"n_stored": F.zeroifnull("n_stored"), "last_time": F.greatest("last_time", "last_stored")}
         )
 
-    valid = check_writes(pending_writes).where(F.col("fault").isNull())
-    items = valid.select("ingestion_time", F.explode("processed_items").alias("name"))
+    valid = pending_writes.where(write_fault().isNull())
+    writes = _drop_repeats(valid.select("write_id", "ingestion_time", "processed_items"), ["write_id"])
+    items = writes.select("ingestion_time", F.explode("processed_items").alias("name"))
     return start_writing(product_totals(items, "name", "n_new"), table, trigger_interval, add_stored)
 
 
@@ -58,7 +62,7 @@ def queue_unknown_items(
         return counts if fits else counts.join(unknown.hint("merge"), "raw_item", "left_semi")
 
     queue = (
-        items.dropDuplicates(["file_seq", "item_pos"])
+        _drop_repeats(items, ["file_seq", "item_pos"])
         .groupBy("raw_item")
         .agg(
             F.count("*").alias("n_items"),
@@ -67,3 +71,13 @@ def queue_unknown_items(
         )
     )
     return start_writing(queue, table, trigger_interval, only_unknown)
+
+
+def _drop_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """A stream's `dropDuplicates` has no step before the shuffle, so this adds one for hot copies."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)

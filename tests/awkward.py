@@ -38,9 +38,9 @@ BROKEN_VECTORS = {
 }
 
 
-def tables():
-    """Every input table's rows, the same on each call."""
-    chance = random.Random(7)
+def tables(seed=7):
+    """Every input table's rows, the same for each seed."""
+    chance = random.Random(seed)
     vectors = _vectors(chance)
 
     def texts(count):

@@ -3,6 +3,7 @@
 The document bytes, model answers and keys in here are made up.
 """
 
+import importlib
 import io
 import json
 import sys
@@ -79,6 +80,17 @@ def test_a_backend_that_cannot_work_at_all_fails_the_job(spark, error):
         spark.createDataFrame([(b"x",)], "c binary").select(adapters.ocr(look)("c")).collect()
 
 
+def test_a_backend_that_imports_the_installed_package_can_fail_the_job_too(spark, pytestconfig):
+    root = str(pytestconfig.rootpath)
+
+    def look(_content):
+        sys.path.append(root)
+        raise importlib.import_module("itemflow.backends").BackendUnavailable("no licence")
+
+    with pytest.raises(PythonException, match="no licence"):
+        spark.createDataFrame([(b"x",)], "c binary").select(adapters.ocr(look)("c")).collect()
+
+
 def test_a_failed_embedding_batch_loses_only_the_texts_at_fault(spark):
     def embed(texts):
         assert len(texts) <= 16

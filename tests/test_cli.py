@@ -5,7 +5,7 @@ import json
 from itemflow import cli
 from itemflow.sources.database import ItemDatabase, embedded_database
 from itemflow.sources.warehouse import Warehouse
-from tests.support import invoice, stored, tuples
+from tests.support import at, frame, invoice, stored, tuples
 
 
 def test_from_a_folder_of_files_to_a_report(spark, tmp_path):
@@ -33,14 +33,19 @@ def test_moving_in_from_a_single_machine_installation(spark, tmp_path):
     landing.mkdir()
     (landing / "a.pdf").write_bytes(invoice("MÜSLI, 1kg", "Tea"))
     url = embedded_database(spark)
+    ItemDatabase(spark, url).load(frame(spark, "invoice_items", [(1, "old.pdf", at(), "x", "X", "LLM")]))
 
     cli.main(["import-names", f"{tmp_path}/names.json", old])
     cli.main(["watch", str(landing), old, "--once", "--database-url", url])
     cli.main(["consolidate", old, new])
 
     rows = tuples(ItemDatabase(spark, url).read())
-    assert [row[4:] for row in rows] == [("Muesli", "VECTORSTORE"), ("tea", "LLM")]
+    assert [row[4:] for row in rows] == [("X", "LLM"), ("Muesli", "VECTORSTORE"), ("tea", "LLM")]
     warehouse = Warehouse(spark, new)
     assert tuples(warehouse.items.read()) == rows
     assert (warehouse.catalog.batches(), warehouse.catalog.read().count()) == ([0], 2)
     assert warehouse.embedder() == Warehouse(spark, old).embedder()
+
+    latecomer = ItemDatabase(spark, url, "second_copy")
+    latecomer.level_with(warehouse.items)
+    assert tuples(latecomer.read()) == rows

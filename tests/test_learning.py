@@ -1,5 +1,6 @@
 """Learning a whole backlog at once gives what going through it file by file gives."""
 
+import random
 from collections import Counter
 from itertools import groupby
 
@@ -7,9 +8,19 @@ import pytest
 
 from itemflow.backends import adapters
 from itemflow.plans import catalog, catalog_sql, resolution
+from itemflow.runtime import BLOCK_BYTES
 from tests import brute_force
 from tests.brute_force import Catalog
-from tests.support import assert_same_rows, at, point, run_sql, stored, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    point,
+    run_sql,
+    session_settings,
+    stored,
+    tuples,
+    write_tables,
+)
 
 
 def backlog(folder, files, vectors, entries=()):
@@ -52,14 +63,27 @@ def test_worked_example(spark, either_path, tmp_path):
 def test_a_chain_longer_than_one_block_is_learned_link_by_link(spark, tmp_path):
     vectors = {f"link {number}": point(0.25 * number) for number in range(60)}
     folder = backlog(tmp_path, [[text] for text in vectors], vectors)
-    spark.conf.set("spark.itemflow.blockBytes", "16000")
-    try:
+    with session_settings(spark, {BLOCK_BYTES: "16000"}):
         learned = tuples(resolution.bootstrap_catalog(spark, folder))
-    finally:
-        spark.conf.unset("spark.itemflow.blockBytes")
     assert [row[1] for row in learned] == list(range(0, 60, 2))
 
 
+@pytest.mark.parametrize("seed, dimensions, spread", [(1, 1, 3.0), (2, 2, 0.6), (3, 8, 0.12)])
+def test_crowded_backlogs_with_many_ties(spark, tmp_path, seed, dimensions, spread):
+    chance = random.Random(seed)
+
+    def on_grid():
+        return point(*(int(chance.gauss(0, spread) * 16) / 16 for _ in range(dimensions)))
+
+    vectors = {f"Text {number}": on_grid() for number in range(600)}
+    files = [chance.choices([*vectors], k=chance.randint(1, 9)) for _ in range(400)]
+    entries = [(2 * number, "", f"Stored {number}", on_grid()) for number in range(4)]
+    folder = backlog(tmp_path, files, vectors, entries)
+    with session_settings(spark, {BLOCK_BYTES: "60000"}):
+        result = tuples(resolution.resolve_items_learning(spark, folder))
+    assert result == brute_force.resolve_by_file(folder, Catalog.of(folder))
+
+
 def test_resolving_by_file(spark, data_dir, tmp_path):
     expected = brute_force.resolve_by_file(data_dir, Catalog.of(data_dir))
     result = resolution.resolve_items_learning(spark, data_dir, output_dir=tmp_path)

@@ -172,3 +172,17 @@ def test_the_database_takes_an_invoice_whole_or_not_at_all(spark):
     for _ in range(2):
         database.load(frame(spark, "invoice_items", rows))
     assert tuples(database.read()) == rows
+
+
+def test_a_task_repeated_after_its_commit_does_not_spoil_the_load(spark, monkeypatch):
+    database, insert = ItemDatabase(spark, embedded_database(spark)), ItemDatabase._insert
+    rows = [(number, f"{number % 5}.pdf", at(), "raw", "name", "LLM") for number in range(50)]
+
+    def repeat_one_invoice(self, _missing):
+        monkeypatch.undo()
+        for _ in range(2):
+            insert(self, frame(spark, "invoice_items", rows[::5]))
+
+    monkeypatch.setattr(ItemDatabase, "_insert", repeat_one_invoice)
+    database.load(frame(spark, "invoice_items", rows))
+    assert tuples(database.read()) == rows

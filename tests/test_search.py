@@ -71,6 +71,19 @@ def test_a_block_is_exact_across_tiles(kind, limit):
     assert block_picks(queries, entries, limit, kind) == expected
 
 
+@pytest.mark.parametrize("dimension", [8, 64])
+def test_approximate_search_finds_pairs_at_the_very_limit_among_unclustered_vectors(dimension):
+    directions = np.random.default_rng(0).normal(size=(51_500, dimension))
+    directions = (directions / np.linalg.norm(directions, axis=1, keepdims=True)).astype(np.float32)
+    entries, queries = directions[:50_000], directions[:1500] + 0.332 * directions[50_000:]
+
+    def count(approximate):
+        block = Block(as_table("id", entries), "id", rules.EACH_AGE, approximate)
+        return sum(len(rows) for rows, _, _ in block.search(queries, np.full(1500, 0.111111)))
+
+    assert 0.97 <= count(approximate=True) / count(approximate=False) < 1
+
+
 def test_every_kind_of_join(spark, either_path):
     queries, entries, limit = clustered(1, 150), clustered(2, 400), distance_limit(0.9)
     queries[1] += 50

@@ -1,6 +1,8 @@
 """State survives a restart, and a replayed micro-batch changes nothing."""
 
 import os
+import signal
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from itemflow.plans import streams, streams_sql
 from itemflow.sources.tables import Table
-from itemflow.streaming import archive, discovery
+from itemflow.streaming import archive, discovery, runner
 from tests.support import assert_matches_sql, at, frame, point, stored, tuples, write_tables
 
 
@@ -153,3 +155,12 @@ def test_a_batch_replayed_after_its_files_have_left_keeps_its_rows(spark, tmp_pa
     run()
     assert ledger.read().count() == 1
     assert os.listdir(tmp_path / "archive") == ["a"]
+
+
+def test_an_interrupt_stops_a_running_stream(spark, tmp_path):
+    ticks, handler = spark.readStream.format("rate").load(), signal.getsignal(signal.SIGINT)
+    query = runner.start(ticks, lambda *_: None, tmp_path, "1 hour")
+    threading.Timer(2, signal.raise_signal, [signal.SIGINT]).start()
+    runner.run_until_interrupted(query)
+    assert not query.isActive
+    assert signal.getsignal(signal.SIGINT) is handler
