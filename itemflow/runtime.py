@@ -83,6 +83,14 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return word + F.zeroifnull(payload)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Materialize the small output of many tasks, and have later steps read it with fewer."""
+    spark = rows.sparkSession
+    stored, size = measure(rows, bytes=F.sum(row_bytes(rows)))
+    blocks = (size["bytes"] or 0) // size_limit(spark, BLOCK_BYTES)
+    return stored.coalesce(max(blocks, spark.sparkContext.defaultParallelism))
+
+
 def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize `rows` and tell whether their measured size allows a broadcast."""
     stored, size = measure(rows, bytes=F.sum(row_bytes(rows)))

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.prompts import Prompt
 
+LINE = '{"custom_id": "%s", "method": "POST", "url": "/v1/chat/completions", "body": %s}'
+
 
 def write_requests(requests: DataFrame, prompt: Prompt, model: str, folder: str) -> None:
     """Write one line per `file_seq` with the messages and the schema of the answer."""
-    lines = requests.select(
-        F.col("file_seq").cast("string").alias("custom_id"),
-        F.lit("POST").alias("method"),
-        F.lit("/v1/chat/completions").alias("url"),
-        prompt.request(F.col("user_message"), model).alias("body"),
-    )
-    lines.write.json(folder)
+    body = prompt.request(F.col("user_message"), model)
+    requests.select(F.format_string(LINE, "file_seq", body)).write.text(folder)

@@ -61,7 +61,7 @@ def test_listing_a_landing_folder(spark, tmp_path):
 )
 def test_requests_are_written_as_json_lines(spark, awkward_dir, tmp_path, job, prompt):
     expected = by("file_seq", records(job(spark, awkward_dir, output_dir=tmp_path, model="m")))
-    lines = [line for path in tmp_path.glob("*/*.json") for line in path.read_bytes().splitlines()]
+    lines = [line for path in tmp_path.glob("*/part-*") for line in path.read_bytes().splitlines()]
     assert len(lines) == len(expected) > 0
     for request in map(json.loads, lines):
         body, question = request["body"], expected[int(request["custom_id"])]["user_message"]
