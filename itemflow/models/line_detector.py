@@ -13,6 +13,7 @@ from itemflow.runtime import materialize
 FOLDS = 3
 N_FEATURES = 1 << 13
 EDGE_LINES = 6
+OUTLINES = ("own", "above", "below")
 
 
 def train(extraction_replies: DataFrame) -> tuple[DataFrame, LogisticRegressionModel]:
@@ -62,7 +63,7 @@ def _line_features(invoices: DataFrame, key: str, *per_line: str) -> DataFrame:
         "above": F.slice(F.array_prepend("text", ""), 1, size),
         "below": F.slice(F.array_append("text", ""), 2, size),
     }
-    zipped = F.posexplode(F.arrays_zip("text", "above", "below", *per_line)).alias("line_no", "line")
+    zipped = F.posexplode(F.arrays_zip("text", *neighbours, *per_line)).alias("line_no", "line")
     lines = (
         invoices.withColumn("text", F.split("invoice_text", "\n"))
         .withColumns(neighbours)
@@ -71,29 +72,24 @@ def _line_features(invoices: DataFrame, key: str, *per_line: str) -> DataFrame:
         .select(key, "n_lines", "line_no", "line.*")
         .where(F.col("text") != "")
         .hint("rebalance")
+        .withColumns({"own": _outline("text"), "above": _outline("above"), "below": _outline("below")})
     )
-    terms = F.concat(
-        *(_outline(F.col(name), name) for name in ("text", "above", "below")),
-        F.array(
-            _term("first word", F.lower(F.regexp_extract("text", r"\p{L}+", 0))),
-            _term("top", F.least("line_no", F.lit(EDGE_LINES))),
-            _term("bottom", F.least(F.col("n_lines") - F.col("line_no"), F.lit(EDGE_LINES))),
-        ),
+    terms = F.array(
+        *(_term(f"{name} outline", F.col(name)) for name in OUTLINES),
+        *(_term(f"{name} starts", F.substring_index(name, " ", 1)) for name in OUTLINES),
+        *(_term(f"{name} ends", F.substring_index(name, " ", -1)) for name in OUTLINES),
+        _term("first word", F.lower(F.regexp_extract("text", r"\p{L}+", 0))),
+        _term("top", F.least("line_no", F.lit(EDGE_LINES))),
+        _term("bottom", F.least(F.col("n_lines") - F.col("line_no"), F.lit(EDGE_LINES))),
     )
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES, binary=True)
     described = lines.select(key, "line_no", *per_line, terms.alias("terms"))
     return hasher.transform(described).drop("terms")
 
 
-def _outline(line: Column, name: str) -> Column:
+def _outline(line: str) -> Column:
     """The line's shape with each run of words as one, so that a name's length doesn't matter."""
-    outline = F.regexp_replace(shape(line), "a(?: a)++", "a")
-    pieces = F.split(outline, " ")
-    return F.array(
-        _term(f"{name} outline", outline),
-        _term(f"{name} starts", F.element_at(pieces, 1)),
-        _term(f"{name} ends", F.element_at(pieces, -1)),
-    )
+    return F.regexp_replace(shape(line), "a(?: a)++", "a")
 
 
 def _term(kind: str, value: Column) -> Column:

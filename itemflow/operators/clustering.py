@@ -33,7 +33,8 @@ def divide_into_cells(entries: DataFrame, dimension: int) -> Cells:
 
     Lloyd's iteration runs over the distinct vectors, weighted by their copies, until nearly all
     entries are nearest to their own cell's mean. That rule, and seeds that don't depend on the
-    partitioning, are what MLlib's `KMeans` lacks. Only the √n centres are ever collected.
+    partitioning, are what MLlib's `KMeans` lacks. Only the centres and the sample that seeds them
+    are collected, and both grow with √n.
     """
     context = entries.sparkSession.sparkContext
     vectors, size = measure(

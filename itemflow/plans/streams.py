@@ -1,4 +1,8 @@
-"""The smaller streaming jobs, run over stored tables until these are worked off."""
+"""The smaller streaming jobs, run over stored tables until these are worked off.
+
+The first three depend on arrival order. They play their table back from its start, so each run needs
+an `output_dir` of its own; for a live stream that resumes, call `streaming.discovery` directly.
+"""
 
 from collections.abc import Sequence
 
