@@ -45,10 +45,11 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 def _tidy(links: DataFrame) -> DataFrame:
     """Drop loops and repeats, and save passes by contracting what each batch can see."""
     distinct = links.where(F.col("node") != F.col("root")).distinct()
-    return materialize(distinct.mapInArrow(_contract, "node bigint, root bigint"))
+    return materialize(distinct.mapInArrow(spanning_links, "node bigint, root bigint"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of (`node`, `root`) links by at most one per node, which connect the same."""
     for batch in batches:
         parents: dict[int, int] = {}
         for ends in zip(*batch.to_pydict().values()):

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.lists import integer_list
+from itemflow.functions.names import spare_name
 from itemflow.runtime import weigh
 
 KEY_BUCKETS = 4096
-SALT = "_salt"
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -35,12 +35,13 @@ def lookup(
 
     # Counting buckets of keys gives a short list however many keys there are. A bucket gets
     # salts in proportion to its rows, so all copies together add about half of `side` at most.
-    alike = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    alike = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
     bucket = F.pmod(F.xxhash64(*alike), F.lit(KEY_BUCKETS)).cast("int")
     counts = dict(rows.groupBy(bucket).count().collect())
     rows_per_salt = 2 * max(sum(counts.values()) / KEY_BUCKETS, 1)
     salts = integer_list([math.ceil(counts.get(n, 1) / rows_per_salt) for n in range(KEY_BUCKETS)])
+    salt = spare_name("salt", rows, side)
     # A partition holds the same rows when it is computed again, so its number is a safe salt.
-    salted = rows.withColumn(SALT, F.spark_partition_id() % salts[bucket])
-    copies = side.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts[bucket] - 1)))
-    return salted.join(copies.hint("merge"), [*keys, SALT], how).drop(SALT)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts[bucket])
+    copies = side.withColumn(salt, F.explode(F.sequence(F.lit(0), salts[bucket] - 1)))
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)

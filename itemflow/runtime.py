@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.itemflow.broadcastBytes"
 BLOCK_BYTES = "spark.itemflow.blockBytes"
 _DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, BLOCK_BYTES: 16 << 20}
+# What a row costs in the hash table of a broadcast join, on top of its values.
+_TABLE_BYTES_PER_ROW = 48
+_broadcast_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -25,6 +29,11 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -53,12 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and evaluate the named numeric aggregates in the same pass."""
+    """Materialize `rows` and evaluate the named numeric aggregates in the same pass.
+
+    The figures always include the number of `rows` and their `bytes`.
+    """
+    metrics = {"rows": F.count("*"), "bytes": F.zeroifnull(F.sum(row_bytes(rows))), **metrics}
     observed = rows.observe("size", *(metric.alias(name) for name, metric in metrics.items()))
     stored = materialize(observed)
     # In Spark 4.1 an `Observation` leaves the session unserializable, which breaks MLlib models.
-    values = observed._jdf.queryExecution().observedMetrics().apply("size")
-    return stored, json.loads(values.json())
+    values = json.loads(observed._jdf.queryExecution().observedMetrics().apply("size").json())
+    _broadcast_bytes[stored] = (values["bytes"] or 0) + values["rows"] * _TABLE_BYTES_PER_ROW
+    return stored, values
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -72,8 +86,10 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
         payload = F.octet_length(value)
     elif isinstance(kind, T.StructType):
         payload = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, T.ArrayType) and kind.elementType == T.FloatType():
+    elif isinstance(kind, T.ArrayType) and kind.elementType in (T.FloatType(), T.IntegerType()):
         payload = F.array_size(value) * 4
+    elif isinstance(kind, T.ArrayType) and kind.elementType in (T.DoubleType(), T.LongType()):
+        payload = F.array_size(value) * word
     elif isinstance(kind, T.ArrayType):
         payload = F.aggregate(value, word, lambda n, item: n + _value_bytes(item, kind.elementType))
     elif isinstance(kind, T.AtomicType):
@@ -86,15 +102,20 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
 def materialize_compactly(rows: DataFrame) -> DataFrame:
     """Materialize the small output of many tasks, and have later steps read it with fewer."""
     spark = rows.sparkSession
-    stored, size = measure(rows, bytes=F.sum(row_bytes(rows)))
-    blocks = (size["bytes"] or 0) // size_limit(spark, BLOCK_BYTES)
-    return stored.coalesce(max(blocks, spark.sparkContext.defaultParallelism))
+    stored, size = measure(rows)
+    blocks = size["bytes"] // size_limit(spark, BLOCK_BYTES)
+    compact = stored.coalesce(max(blocks, spark.sparkContext.defaultParallelism))
+    _broadcast_bytes[compact] = _broadcast_bytes[stored]
+    return compact
 
 
 def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize `rows` and tell whether their measured size allows a broadcast."""
-    stored, size = measure(rows, bytes=F.sum(row_bytes(rows)))
-    return stored, (size["bytes"] or 0) <= size_limit(rows.sparkSession, BROADCAST_BYTES)
+    """Materialize `rows` and tell whether their measured size allows a broadcast.
+
+    Rows that have been stored and measured already cost no further pass.
+    """
+    stored = rows if rows in _broadcast_bytes else measure(rows)[0]
+    return stored, _broadcast_bytes[stored] <= size_limit(rows.sparkSession, BROADCAST_BYTES)
 
 
 def in_parallel(
