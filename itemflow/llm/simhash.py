@@ -40,7 +40,7 @@ def group_near_duplicates(
     """
     members = _members(docs, shingle_words, radius, tile_size)
     smallest = members.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
-    findings = lookup(members, smallest, "root").select("key", "fingerprint", "component_id")
+    findings = lookup(members.distinct(), smallest, "root").select("key", "fingerprint", "component_id")
     return annotate(docs, document_key(), findings, name, lambda found: found)
 
 
