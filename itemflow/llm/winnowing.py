@@ -45,12 +45,19 @@ def resemblance(first: Column, second: Column) -> Column:
 
 
 def shared_positions(first: Column, second: Column) -> Column:
-    """The word positions in the first text at which a k-gram that both fingerprints hold begins."""
+    """Where two texts match: per shared hash, its last position in the `first` and its earliest in the `second`."""
 
-    def matched(shared: Column) -> Column:
-        return F.filter(first.positions, lambda _, at: F.array_contains(shared, first.hashes[at]))
+    def entries(side: Column, number: int) -> Column:
+        return F.zip_with(side.hashes, side.positions, lambda h, at: record(hash=h, side=F.lit(number), at=at))
 
-    return let(F.array_intersect(first.hashes, second.hashes), matched)
+    def matches(merged: Column) -> Column:
+        def meeting(entry: Column, place: Column) -> Column:
+            after = F.get(merged, place + 1)
+            return F.when((entry.hash == after.hash) & (entry.side < after.side), record(first=entry.at, second=after.at))
+
+        return F.sort_array(F.array_compact(F.transform(merged, meeting)))
+
+    return let(F.sort_array(F.concat(entries(first, 1), entries(second, 2))), matches)
 
 
 def as_string(fingerprint: Column) -> Column:
