@@ -75,8 +75,12 @@ def test_item_lists_are_read_strictly(spark):
         '{"items": 1, "items": ["last"]}': ["last"],
         '{"n": 1' + "0" * 5000 + ', "items": []}': [],
         '{"items": ["\\ud83d\\udce6\\n\\/"]}': ["📦\n/"],
+        '{"items": ["\\\\ud83d"]}': ["\\ud83d"],
+        '{"deep": ' + '[{"]": ' * 20_000 + "1" + "}]" * 20_000 + ', "items": ["a"]}': ["a"],
     }
     invalid = [
+        '{"deep": ' + "[" * 20_000 + "1," + "]" * 20_000 + ', "items": ["a"]}',
+        '{"ignored": "\\uDC00", "items": ["a"]}',
         '{"items": ["first"], "items": 1}',
         '{"items": ["a",]}',
         '{"items": ["a"],}',
