@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from itemflow.operators.embedding import merge_copies, with_vector_key
 from itemflow.operators.joins import lookup
 from itemflow.runtime import materialize, measure
-from itemflow.search.cells import home_cell, nearest_centres, seed_centres
+from itemflow.search.cells import nearest_centres, placement
 from itemflow.search.matrices import as_matrix, squared_norms
+from itemflow.search.training import train_centres
 
 SETTLED_SHARE = 0.98
-MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -33,25 +33,25 @@ def divide_into_cells(entries: DataFrame, dimension: int) -> Cells:
 
     Lloyd's iteration runs over the distinct vectors, weighted by their copies, until nearly all
     entries are nearest to their own cell's mean. That rule, and seeds that don't depend on the
-    partitioning, are what MLlib's `KMeans` lacks. Only the centres and the sample that seeds them
-    are collected, and both grow with √n.
+    partitioning, are what MLlib's `KMeans` lacks. Every step lowers the total distance, so it
+    always comes to rest. Only the centres are collected, and they grow with √n.
     """
     context = entries.sparkSession.sparkContext
     vectors, size = measure(
         merge_copies(entries, F.count("*").alias("weight"), F.min("entry_id").alias("oldest")),
-        rows=F.count("*"),
         weight=F.zeroifnull(F.sum("weight")),
     )
     cells = max(math.ceil(math.sqrt(size["weight"])), 1)
-    centres = context.broadcast(seed_centres(vectors, max(size["rows"], 1), dimension, cells))
+    seeds = train_centres(vectors, size["rows"], cells) if size["rows"] else np.zeros((1, dimension))
+    centres = context.broadcast(seeds)
     means, _ = _lloyd_step(vectors, centres, centres)
-    for _ in range(MAX_ITERATIONS):
+    while True:
         next_means, settled = _lloyd_step(vectors, centres, means)
         if settled >= SETTLED_SHARE * size["weight"]:
             break
         centres, means = means, next_means
 
-    placed = vectors.withColumn("cell", home_cell(F.col("embedding"), centres))
+    placed = vectors.withColumn("cell", placement(F.col("embedding"), centres).cell)
     placed = materialize(placed.withColumn("centre_distance", _distance_to_mean(means)))
     summaries = placed.groupBy("cell").agg(
         F.min("oldest").alias("cell_id"), F.sum("weight").alias("cell_size")

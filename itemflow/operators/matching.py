@@ -139,8 +139,8 @@ def similar_texts(
 ) -> DataFrame:
     """Each pair of different texts that would match each other, once."""
     left, right = (vectors.withColumnRenamed("raw_item", f"raw_item_{side}") for side in "ab")
-    pairs = VectorIndex(right, "raw_item_b", approximate).within(left, distance_limit(threshold))
-    return _scored(pairs.where(F.col("raw_item_a") < F.col("raw_item_b")))
+    pairs = VectorIndex(left, "raw_item_a", approximate).within(right, distance_limit(threshold), "raw_item_b")
+    return _scored(pairs.select("raw_item_a", "raw_item_b", "distance"))
 
 
 def similarity_quantiles(

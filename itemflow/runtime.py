@@ -18,15 +18,22 @@ Result = TypeVar("Result")
 
 BROADCAST_BYTES = "spark.itemflow.broadcastBytes"
 BLOCK_BYTES = "spark.itemflow.blockBytes"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, BLOCK_BYTES: 16 << 20}
 # What a row costs in the hash table of a broadcast join, on top of its values.
 _TABLE_BYTES_PER_ROW = 48
 _broadcast_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of `BROADCAST_BYTES` or `BLOCK_BYTES`."""
-    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+    """The session's value of `BROADCAST_BYTES` or `BLOCK_BYTES`.
+
+    By default a broadcast may take 64 MiB, and a block a sixteenth of the memory of an executor core.
+    """
+    if (chosen := spark.conf.get(setting, None)) is not None:
+        return int(chosen)
+    if setting == BROADCAST_BYTES:
+        return 64 << 20
+    core_mebibytes = spark.sparkContext._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "4"))
+    return min(max(core_mebibytes // 16, 16), 256) << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

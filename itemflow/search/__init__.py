@@ -1,5 +1,5 @@
 """Similarity joins between two DataFrames of vectors."""
 
-from itemflow.search.index import VectorIndex
+from itemflow.search.index import NearestSearch, VectorIndex
 
-__all__ = ["VectorIndex"]
+__all__ = ["NearestSearch", "VectorIndex"]

@@ -26,6 +26,7 @@ from itemflow.search.rules import Rule
 
 QUERIES_PER_SWEEP = 4096
 QUERIES_PER_SHORTLIST = 64
+FIRST_RUN = 16
 FLOAT32_SAFE_NORM = 1e30
 
 # Query rows, entry rows and their distances.
@@ -33,61 +34,102 @@ Picks = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Block:
-    """One or more entries that fit in a task, without the copies that the rule cannot pick."""
+    """One or more entries that fit in a task, without the copies that the rule cannot pick.
 
-    def __init__(self, entries: pa.Table, age: str, rule: Rule, approximate: bool = False):
+    With `centres`, the entries say in `CELL` which one is theirs. Otherwise the block places its own.
+    """
+
+    def __init__(
+        self, entries: pa.Table, age: str, rule: Rule, approximate: bool = False, centres: np.ndarray | None = None
+    ):
+        if centres is None:
+            entries, centres = with_local_cells(entries)
         entries = entries.sort_by(age)
-        vectors = as_matrix(entries["embedding"])
-        distinct, copy_numbers = _find_copies(vectors)
-        n_cells = math.isqrt(len(distinct))
-        sample = np.random.default_rng(0).permutation(distinct)[: n_cells * cells.SAMPLE_PER_CELL]
-        self._centres = cells.place_centres(vectors[sample], n_cells)
-
-        wanted = copy_numbers < (rule.copies or math.inf)
-        self.payload = entries.drop_columns("embedding").filter(wanted).combine_chunks()
-        self._rule, self._approximate, self._vectors = rule, approximate, vectors[wanted]
+        if rule.copies:
+            entries = entries.filter(_count_earlier_copies(as_matrix(entries["embedding"])) < rule.copies)
+        self.payload = entries.drop_columns(["embedding", cells.CELL]).combine_chunks()
+        self._rule, self._approximate, self._centres = rule, approximate, centres
+        self._vectors = as_matrix(entries["embedding"])
         self._ages = pc.rank(self.payload[age], tiebreaker="dense").to_numpy().astype(np.int64)
 
-        homes = cells.nearest_centres(self._vectors, self._centres)
-        ends = np.bincount(homes, minlength=n_cells).cumsum()
-        self._members = np.split(homes.argsort(kind="stable"), ends[:-1])
-        self._terms = [_Sieve.entry_terms(self._vectors[members]) for members in self._members]
+        homes = entries[cells.CELL].to_numpy()
+        self._cells, self._places, sizes = np.unique(homes, return_inverse=True, return_counts=True)
+        members = np.split(homes.argsort(kind="stable"), sizes.cumsum()[:-1])
+        self._radii = np.sqrt(
+            [squared_norms(self._vectors[own] - centres[cell]).max() for cell, own in zip(self._cells, members)]
+        )
+        runs = [(place, run) for place, own in enumerate(members) for run in self._runs_of(own)]
+        runs.sort(key=lambda pair: pair[1][0])
+        self._runs = [(place, run, _Sieve.entry_terms(self._vectors[run])) for place, run in runs]
+
+    def _runs_of(self, members: np.ndarray) -> list[np.ndarray]:
+        """A cell's entries; in runs of doubling length if a query is done at its first match."""
+        if not self._rule.first_only:
+            return [members]
+        cuts = FIRST_RUN << np.arange(32)
+        return np.split(members, cuts[cuts < len(members)])
 
     def search(self, queries: np.ndarray, limits: np.ndarray) -> Iterator[Picks]:
         """Yield what the rule picks for each query within its limit, in bounded portions."""
-        for sweep in tiles(len(queries), QUERIES_PER_SWEEP):
-            sieve = self._sift(queries[sweep], limits[sweep])
+        for sweep in tiles(len(queries), min(QUERIES_PER_SWEEP, cells.GAPS_AT_ONCE // len(self._centres))):
+            sieve, probed = self._sift(queries[sweep], limits[sweep])
             for rows, shortlist in sieve.shortlists():
                 entries = self._vectors[shortlist]
                 found = distances_within(queries[sweep][rows], entries, sieve.limits[rows, None])
+                if self._approximate:
+                    # Queries share a shortlist, but what one finds must not depend on its company.
+                    found[~probed[np.ix_(rows, self._places[shortlist])]] = np.inf
                 row, column = self._rule.pick(found, self._ages[shortlist])
                 yield sweep.start + rows[row], shortlist[column], found[row, column]
 
-    def _sift(self, queries: np.ndarray, limits: np.ndarray) -> "_Sieve":
-        sieve = _Sieve(queries, limits, len(self._vectors), self._rule.closest)
-        gaps = cells.border_gaps(queries, self._centres)
+    def _sift(self, queries: np.ndarray, limits: np.ndarray) -> tuple["_Sieve", np.ndarray]:
+        """The sieve after all comparisons, and which of the block's cells each query may look into."""
+        sieve = _Sieve(queries, limits, len(self._vectors), self._rule)
+        borders = cells.border_gaps(queries, self._centres)
+        # Which cells an approximate search probes depends on nothing that this block holds.
+        probed = cells.within_reach(borders, limits, self._approximate)[:, self._cells]
+        at_home = borders[:, self._cells] == 0
+        gaps = np.maximum(borders[:, self._cells], cells.ball_gaps(queries, self._centres[self._cells], self._radii))
+
+        def visit(chosen: np.ndarray) -> None:
+            visitors = (chosen & cells.within_reach(gaps, sieve.limits)).T.copy()
+            for place, members, terms in self._runs:
+                rows = np.flatnonzero(visitors[place] & (sieve.last_wanted >= members[0]))
+                for part in tiles(len(rows), MATRIX_CELLS // len(members)):
+                    sieve.compare(rows[part], members, terms)
+
+        if self._rule.closest:
+            # Home cells come first, because what is found there shortens the limits.
+            visit(at_home)
+            visit(probed & ~at_home)
+        else:
+            visit(probed)
+        return sieve, probed
+
 
-        def visit(visits: np.ndarray) -> None:
-            for visitors, members, terms in zip(visits.T.copy(), self._members, self._terms):
-                if len(members):
-                    rows = np.flatnonzero(visitors)
-                    for part in tiles(len(rows), MATRIX_CELLS // len(members)):
-                        sieve.compare(rows[part], members, terms)
+def with_local_cells(entries: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One or more entries with their `CELL` among centres placed for them alone, and these centres."""
+    centres = cells.local_centres(as_matrix(entries["embedding"]))
+    return with_cells(entries, centres), centres
 
-        # Home cells come first, because what is found there may shorten the limits.
-        visit(gaps == 0)
-        visit((gaps > 0) & cells.within_reach(gaps, sieve.limits, self._approximate))
-        return sieve
+
+def with_cells(entries: pa.Table, centres: np.ndarray) -> pa.Table:
+    """Add each entry's `CELL`."""
+    return entries.append_column(cells.CELL, pa.array(cells.nearest_centres(as_matrix(entries["embedding"]), centres)))
 
 
 class _Sieve:
-    """Notes which entries some queries might pick, judged by lower bounds of their distances."""
+    """Notes which entries some queries might pick, judged by lower bounds of their distances.
+
+    A query's `limits` and its `last_wanted` entry both fall as matches become certain.
+    """
 
-    def __init__(self, queries: np.ndarray, limits: np.ndarray, n_entries: int, closest: int | None):
+    def __init__(self, queries: np.ndarray, limits: np.ndarray, n_entries: int, rule: Rule):
+        self.last_wanted, self._first_only = np.full(len(queries), n_entries), rule.first_only
         self.limits = limits.copy()
         self._error, self._norms = relative_error(queries, np.float32), squared_norms(queries)
         self._terms = _with_column(-2.0 * queries.astype(np.float64), np.ones(len(queries)))
-        self._best = np.full((len(queries), closest or 0), np.inf)
+        self._best = np.full((len(queries), rule.closest or 0), np.inf)
         self._wanted = np.zeros((math.ceil(len(queries) / QUERIES_PER_SHORTLIST), n_entries), bool)
 
     @staticmethod
@@ -104,14 +146,21 @@ class _Sieve:
             return
         rows, bounds = rows[near], products[:, near].T + own_parts[near, None]
         if count := self._best.shape[1]:
-            # As |e|² ≤ 2|q|² + 2d, a lower bound also caps the true distance d, and thus the limit.
-            best = np.partition(np.hstack([self._best[rows], bounds]), count - 1)[:, :count]
-            at_most = (best[:, -1] + 6 * self._error * self._norms[rows]) / (1 - 4 * self._error)
-            self._best[rows] = best
-            self.limits[rows] = np.minimum(self.limits[rows], at_most + 1 / UNIT)
-        row, column = np.nonzero(bounds <= self.limits[rows, None] + 1 / UNIT)
+            self._best[rows] = np.partition(np.hstack([self._best[rows], bounds]), count - 1)[:, :count]
+            self.limits[rows] = np.minimum(self.limits[rows], self._at_most(rows, self._best[rows])[:, -1])
+        possible = bounds <= self.limits[rows, None] + 1 / UNIT
+        if self._first_only:
+            certain = self._at_most(rows, bounds) <= self.limits[rows, None]
+            first_certain = np.where(certain, entries, self._wanted.shape[1]).min(axis=1)
+            self.last_wanted[rows] = np.minimum(self.last_wanted[rows], first_certain)
+            possible &= entries <= self.last_wanted[rows, None]
+        row, column = np.nonzero(possible)
         self._wanted[rows[row] // QUERIES_PER_SHORTLIST, entries[column]] = True
 
+    def _at_most(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """As |e|² ≤ 2|q|² + 2d, a lower bound also caps the true distance d."""
+        return (bounds + 6 * self._error * self._norms[rows, None]) / (1 - 4 * self._error) + 1 / UNIT
+
     def shortlists(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A few query rows at a time, with the entries left for any of them, oldest first."""
         numbers = np.arange(len(self.limits))
@@ -127,12 +176,12 @@ def _with_column(matrix: np.ndarray, column: np.ndarray) -> np.ndarray:
     return np.hstack([matrix, column[:, None]], dtype=np.float32 if safe else np.float64)
 
 
-def _find_copies(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of each distinct vector, and for every row how many earlier ones equal it."""
+def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For every row, how many earlier ones equal it."""
     keys = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
     order = keys.argsort(kind="stable")
     places = np.arange(len(keys))
     starts = np.append(True, keys[order[1:]] != keys[order[:-1]])
     copy_numbers = np.empty_like(places)
     copy_numbers[order] = places - np.maximum.accumulate(np.where(starts, places, 0))
-    return order[starts], copy_numbers
+    return copy_numbers

@@ -2,21 +2,24 @@
 
 An entry of another cell lies beyond the plane halfway between the two centres. A query that is
 farther from that plane than its search radius can therefore skip the whole cell and still miss
-nothing (the generalized hyperplane bound; Uhlmann, 1991).
+nothing (the generalized hyperplane bound; Uhlmann, 1991). The same goes for a query that is too
+far from the ball around a cell's entries.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from itemflow.search.matrices import MATRIX_CELLS, UNIT, as_matrix, squared_norms, tiles
 
-SAMPLE_BYTES = 64 << 20
+CELL = "_cell"
 SAMPLE_PER_CELL = 24
 SAMPLE_ITERATIONS = 5
-HASH_RANGE = 1 << 40
+GAPS_AT_ONCE = 1 << 22
 
 # An approximate search visits this many of the nearest cells within the radius, and every
 # further one whose border is nearer than this share of the radius.
@@ -24,32 +27,26 @@ PROBED_CELLS = 8
 PROBED_REACH = 0.25
 
 
-def most_cells(dimension: int) -> int:
-    """How many centres the largest allowed sample can place."""
-    return SAMPLE_BYTES // (4 * dimension * SAMPLE_PER_CELL)
+def local_centres(vectors: np.ndarray) -> np.ndarray:
+    """About √n centres for n distinct vectors that are at hand."""
+    keys = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    distinct = np.random.default_rng(0).permutation(np.unique(keys, return_index=True)[1])
+    cells = math.isqrt(len(distinct))
+    return place_centres(vectors[distinct[: cells * SAMPLE_PER_CELL]], cells)
 
 
-def seed_centres(vectors: DataFrame, rows: int, dimension: int, cells: int) -> np.ndarray:
-    """Place up to `cells` centres among a bounded sample of the `rows` vectors.
+def place_centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """A few steps of k-means, started from the first points of a shuffled sample.
 
-    The sample is chosen by a hash of the vector, so it doesn't depend on the partitioning.
+    Means are narrowed to float32, which hides the order in which their terms were added.
     """
-    wanted = max(cells, min(cells, most_cells(dimension)) * SAMPLE_PER_CELL)
-    draw = F.pmod(F.xxhash64("embedding"), F.lit(HASH_RANGE))
-    drawn = vectors.select("embedding").where(draw < HASH_RANGE * min(1.0, 2 * wanted / rows))
-    sample = drawn.distinct().orderBy(draw, "embedding").limit(wanted).toArrow()["embedding"]
-    return place_centres(as_matrix(sample), cells) if len(sample) else np.zeros((1, dimension))
-
-
-def place_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    """A few steps of k-means, started from the first points of a shuffled sample."""
     points = sample.astype(np.float64)
     centres = points[:cells].copy()
     for _ in range(SAMPLE_ITERATIONS):
         homes = nearest_centres(points, centres)
         used, sizes = np.unique(homes, return_counts=True)
         sums = np.add.reduceat(points[homes.argsort(kind="stable")], sizes.cumsum() - sizes)
-        centres[used] = sums / sizes[:, None]
+        centres[used] = (sums / sizes[:, None]).astype(np.float32)
     return centres
 
 
@@ -62,14 +59,24 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return homes
 
 
-def home_cell(vector: Column, centres: Broadcast) -> Column:
-    """The cell that the vector belongs to."""
+def placement(vector: Column, centres: Broadcast) -> Column:
+    """A struct of the `cell` that the vector belongs to and its `offset`, the way from that centre."""
+
+    @F.arrow_udf("struct<cell: int, offset: double>")
+    def place(vectors: pa.Array) -> pa.Array:
+        points = as_matrix(vectors)
+        homes = nearest_centres(points, centres.value)
+        offsets = np.sqrt(squared_norms(points - centres.value[homes]))
+        return pa.StructArray.from_arrays([pa.array(homes), pa.array(offsets)], ["cell", "offset"])
+
+    return place(vector)
 
-    @F.arrow_udf("int")
-    def find_home(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest_centres(as_matrix(vectors), centres.value))
 
-    return find_home(vector)
+def ball_gaps(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each point and cell, a lower bound on the way to anything within the cell's radius."""
+    scale = squared_norms(points)[:, None] + squared_norms(centres)
+    squares = (-2.0 * points.astype(np.float64)) @ centres.T + scale * (1 - 1e-9)
+    return np.sqrt(np.maximum(squares, 0)) - radii * (1 + 1e-9)
 
 
 def border_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -85,7 +92,7 @@ def border_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return gaps
 
 
-def within_reach(gaps: np.ndarray, limits: np.ndarray, approximate: bool) -> np.ndarray:
+def within_reach(gaps: np.ndarray, limits: np.ndarray, approximate: bool = False) -> np.ndarray:
     """Which cells each point has to search for the entries within its distance limit.
 
     In many dimensions a neighbour rarely lies straight across a border, so an approximate search

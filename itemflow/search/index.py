@@ -3,14 +3,25 @@
 import copy
 import math
 from functools import cache, partial
+from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.runtime import materialize, weigh
 from itemflow.search import rules
+from itemflow.search.block import with_cells, with_local_cells
 from itemflow.search.scan import LIMIT, NEEDS_ROW, Scan
 from itemflow.search.shards import Shards
+from itemflow.search.training import train_centres
+
+
+class NearestSearch(Protocol):
+    """Anything that answers as `VectorIndex.nearest` does."""
+
+    def nearest(self, queries: DataFrame, key: str, limit: float) -> DataFrame:
+        """Each query with its nearest entry within the limit."""
 
 
 class VectorIndex:
@@ -25,15 +36,25 @@ class VectorIndex:
     identifies them. A `limit` is the greatest distance accepted, fixed or per query.
 
     Searches are exact unless `approximate` is set. An approximate search may overlook an entry,
-    but every distance that it reports is true, and it always finds an equal vector.
+    but every distance that it reports is true, and it always finds an equal vector. It probes the
+    same cells whether the entries are broadcast or not. Set `resident` for many small searches.
     """
 
-    def __init__(self, entries: DataFrame, age: str = "entry_id", approximate: bool = False):
-        entries, fits = weigh(entries)
+    def __init__(self, entries: DataFrame, age: str = "entry_id", approximate: bool = False, resident: bool = False):
+        self.entries, fits = weigh(entries)
+        self._age, self._approximate, self._broadcast = age, approximate, None
         context = entries.sparkSession.sparkContext
-        self._entries, self._age, self._approximate = entries, age, approximate
-        self._broadcast = context.broadcast(entries.toArrow()) if fits else None
-        self._shards = cache(partial(Shards, entries, age))
+        if not fits:
+            centres = context.broadcast(self._train_centres(self.entries.count()))
+            self._shards = cache(partial(Shards, self.entries, age, centres, resident))
+            return
+        table, centres = self.entries.toArrow(), None
+        if len(table) and approximate:
+            centres = self._train_centres(len(table))
+            table = with_cells(table, centres)
+        elif len(table):
+            table, centres = with_local_cells(table)
+        self._broadcast = context.broadcast((table, centres))
 
     def exact(self) -> "VectorIndex":
         """The same entries, searched exactly."""
@@ -43,8 +64,10 @@ class VectorIndex:
 
     def nearest(self, queries: DataFrame, key: str, limit: float = math.inf) -> DataFrame:
         """Each query with its nearest entry and `distance`, or nulls. The oldest wins a tie."""
-        limited = _limited(queries, limit) if math.isfinite(limit) else self._bound(queries, key, 1)
-        found = self._search(limited, rules.nearest(1), outer=True)
+        if self._approximate and math.isfinite(limit):
+            found = self._search(_limited(queries, limit), rules.nearest(1), outer=True)
+        else:
+            found = self.exact()._search(self._bound(queries, key, 1, limit), rules.nearest(1), outer=True)
         return self._best(found, key, "distance", self._age)
 
     def oldest(self, queries: DataFrame, key: str, limit: float) -> DataFrame:
@@ -54,12 +77,15 @@ class VectorIndex:
 
     def top(self, queries: DataFrame, key: str, count: int) -> DataFrame:
         """One row per query and `rank` from 1 to `count`, by distance and then age."""
-        found = self._search(self._bound(queries, key, count), rules.nearest(count))
+        found = self.exact()._search(self._bound(queries, key, count, math.inf), rules.nearest(count))
         return self._ranked(found, key, count)
 
-    def within(self, queries: DataFrame, limit: float) -> DataFrame:
-        """One row per query and entry within the limit. Entries of one age may share a row."""
-        return self._search(_limited(queries, limit), rules.EACH_AGE)
+    def within(self, queries: DataFrame, limit: float, older_than: str | None = None) -> DataFrame:
+        """One row per query and entry within the limit. Entries of one age may share a row.
+
+        A self-join names the queries' own age as `older_than`, and gets each pair once.
+        """
+        return self._search(_limited(queries, limit), rules.EACH_AGE, older_than=older_than)
 
     def improving(self, queries: DataFrame, limit: float | Column) -> DataFrame:
         """Every entry within the limit that is nearer to the query than all older ones.
@@ -69,37 +95,44 @@ class VectorIndex:
         """
         return self._search(_limited(queries, limit), rules.IMPROVING)
 
-    def _search(self, queries: DataFrame, rule: rules.Rule, outer: bool = False) -> DataFrame:
-        scan, entries = Scan(self._age, rule, self._approximate, outer), self._broadcast
-        if not entries:
+    def _train_centres(self, rows: int) -> np.ndarray:
+        return train_centres(self.entries, rows, math.isqrt(rows))
+
+    def _search(
+        self, queries: DataFrame, rule: rules.Rule, outer: bool = False, older_than: str | None = None
+    ) -> DataFrame:
+        scan, shared = Scan(self._age, rule, self._approximate, outer, older_than), self._broadcast
+        if not shared:
             return self._shards(rule.copies).search(materialize(queries), scan)
         spread = queries.hint("rebalance").withColumn(NEEDS_ROW, F.lit(outer))
-        schema = scan.schema(queries, self._entries)
-        return spread.mapInArrow(lambda batches: scan.run(entries.value, batches), schema)
+        schema = scan.schema(queries, self.entries)
+        return spread.mapInArrow(lambda batches: scan.run(*shared.value, batches), schema)
 
-    def _bound(self, queries: DataFrame, key: str, count: int) -> DataFrame:
-        """Give an unlimited search a radius: nothing beyond the home shard's best can matter."""
+    def _bound(self, queries: DataFrame, key: str, count: int, limit: float) -> DataFrame:
+        """Shorten the limit before queries fan out: nothing beyond the home shard's best can matter."""
         if self._broadcast:
-            return _limited(queries, math.inf)
+            return _limited(queries, limit)
         queries = materialize(queries)
-        probes = _limited(queries.select(key, "embedding"), math.inf)
+        probes = _limited(queries.select(key, "embedding"), limit)
         scan = Scan(self._age, rules.nearest(count))
         at_home = self._shards(count).search(probes, scan, home_only=True)
         radii = self._ranked(at_home, key, count).where(F.col("rank") == count)
         with_radius = queries.join(radii.select(key, "distance"), key, "left")
-        return _limited(with_radius, F.coalesce("distance", F.lit(math.inf))).drop("distance")
+        return _limited(with_radius, F.coalesce("distance", F.lit(limit))).drop("distance")
 
     def _ranked(self, pairs: DataFrame, key: str, count: int) -> DataFrame:
         order = Window.partitionBy(key).orderBy("distance", self._age)
         return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     def _best(self, found: DataFrame, key: str, *order: str) -> DataFrame:
-        """Reduce the answers of all the shards that a query visited to one."""
-        if self._broadcast:
-            return found
-        preference = F.struct(F.col("distance").isNull(), *order)
-        best = F.min_by(F.struct(*found.columns), preference)
-        return found.groupBy(key).agg(best.alias("best")).select("best.*")
+        return found if self._broadcast else best_match(found, key, *order)
+
+
+def best_match(found: DataFrame, key: str, *order: str) -> DataFrame:
+    """Reduce a query's answers from several shards or indexes to the first one in `order`."""
+    preference = F.struct(F.col("distance").isNull(), *order)
+    best = F.min_by(F.struct(*found.columns), preference)
+    return found.groupBy(key).agg(best.alias("best")).select("best.*")
 
 
 def _limited(queries: DataFrame, limit: float | Column) -> DataFrame:

@@ -17,11 +17,13 @@ class Rule:
             ages to the rows and columns to keep.
         copies: how many entries of one vector can ever be picked, if that is limited.
         closest: how many nearest entries matter, if only the nearest do.
+        first_only: whether nothing matters beyond the oldest entry within the limit.
     """
 
     pick: Callable[[np.ndarray, np.ndarray], Pairs]
     copies: int | None = None
     closest: int | None = None
+    first_only: bool = False
 
 
 def nearest(count: int) -> Rule:
@@ -56,6 +58,6 @@ def _pick_each_age(found: np.ndarray, ages: np.ndarray) -> Pairs:
     return rows[first], columns[first]
 
 
-OLDEST = Rule(_pick_oldest, copies=1)
+OLDEST = Rule(_pick_oldest, copies=1, first_only=True)
 IMPROVING = Rule(_pick_improving, copies=1)
 EACH_AGE = Rule(_pick_each_age)

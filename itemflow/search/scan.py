@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from itemflow.search.block import Block, Picks
+from itemflow.search.cells import CELL
 from itemflow.search.matrices import as_matrix, tiles
 from itemflow.search.rules import Rule
 
@@ -22,23 +24,28 @@ class Scan:
     """One search's instructions for the tasks.
 
     The result has the queries' columns beside the picked entries' columns and `distance`. An
-    `outer` scan also keeps the queries' vectors, and the queries that match nothing.
+    `outer` scan also keeps the queries' vectors, and the queries that match nothing. `older_than`
+    names a column of the queries; only entries of a lower age are then reported.
     """
 
     age: str
     rule: Rule
     approximate: bool = False
     outer: bool = False
+    older_than: str | None = None
 
     def schema(self, queries: DataFrame, entries: DataFrame) -> StructType:
         """The columns of the result."""
         fields = [*queries.drop(*self._spent_columns()).schema, *entries.drop("embedding").schema]
         return StructType(fields).add("distance", "double").toNullable()
 
-    def run(self, entries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Search one block of entries for batches of queries."""
-        block = Block(entries, self.age, self.rule, self.approximate) if len(entries) else None
-        added = entries.drop_columns("embedding").schema.append(pa.field("distance", pa.float64()))
+    def run(
+        self, entries: pa.Table, centres: np.ndarray | None, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Search one block of entries, which lie in the cells of `centres`, for batches of queries."""
+        block = Block(entries, self.age, self.rule, self.approximate, centres) if len(entries) else None
+        carried = [field for field in entries.schema if field.name not in ("embedding", CELL)]
+        added = pa.schema([*carried, pa.field("distance", pa.float64())])
         for batch in batches:
             kept = batch.drop_columns(self._spent_columns())
             names = kept.schema.names + added.names
@@ -47,7 +54,8 @@ class Scan:
             for rows, picks, found in _regroup(block.search(vectors, limits) if block else ()):
                 unmatched[rows] = False
                 matches = [column.chunk(0).take(picks) for column in block.payload.columns]
-                yield pa.record_batch([*kept.take(rows).columns, *matches, pa.array(found)], names)
+                pairs = pa.record_batch([*kept.take(rows).columns, *matches, pa.array(found)], names)
+                yield pairs.filter(pc.less(pairs[self.age], pairs[self.older_than])) if self.older_than else pairs
             if len(lonely := kept.filter(unmatched)):
                 nulls = [pa.nulls(len(lonely), kind) for kind in added.types]
                 yield pa.record_batch([*lonely.columns, *nulls], names)

@@ -8,76 +8,75 @@ make a group, whose size is therefore bounded under any skew.
 Rows travel as Arrow parcels, which the shuffle moves without looking at each number.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from itemflow.functions.lists import integer_list
 from itemflow.functions.vectors import fingerprint
-from itemflow.runtime import BLOCK_BYTES, measure, row_bytes, size_limit
+from itemflow.runtime import BLOCK_BYTES, materialize, row_bytes, scratch_folder, shuffle_partitions, size_limit
 from itemflow.search import cells
 from itemflow.search.matrices import as_matrix, tiles
 from itemflow.search.scan import LIMIT, NEEDS_ROW, Scan
 
-ROUTING_CELLS = 1 << 23
 PARCELS_PER_BLOCK = 16
 PARCEL_SCHEMA = "shard int, parcel binary"
 
 Batches = Iterator[pa.RecordBatch]
+# From a batch of queries to the shards that it visits, each with the rows that go there.
+Router = Callable[[pa.RecordBatch], list[tuple[int, np.ndarray]]]
 
 
 class Shards:
-    """One or more entries in shards, with at most `copies` of each vector if that is given."""
-
-    def __init__(self, entries: DataFrame, age: str, copies: int | None):
-        spark = entries.sparkSession
-        entries, size = measure(
-            _oldest_copies(entries, age, copies) if copies else entries,
-            rows=F.count("*"),
-            dimension=F.max(F.size("embedding")),
-        )
-        n_cells = min(math.isqrt(size["rows"]), cells.most_cells(size["dimension"]))
-        centres = cells.seed_centres(entries, size["rows"], size["dimension"], n_cells)
-        self._entries, self._block_bytes = entries, size_limit(spark, BLOCK_BYTES)
-        self._centres = spark.sparkContext.broadcast(centres)
+    """One or more entries in shards, with at most `copies` of each vector if that is given.
+
+    `resident` shards are stored as a folder each, so that a search reads only those it visits.
+    """
 
-        placed = entries.withColumn("_cell", cells.home_cell(F.col("embedding"), self._centres))
-        sizes = _totals(placed, "_cell", row_bytes(entries), len(centres)) + 1
+    def __init__(self, entries: DataFrame, age: str, centres: Broadcast, resident: bool, copies: int | None):
+        spark, n_cells = entries.sparkSession, len(centres.value)
+        self._entries, self._centres, self._block_bytes = entries, centres, size_limit(spark, BLOCK_BYTES)
+
+        wanted = _oldest_copies(entries, age, copies) if copies else entries
+        placed = materialize(wanted.withColumn("_place", cells.placement(F.col("embedding"), centres)))
+        held, self._radii = _summaries(placed, "_place.cell", n_cells, F.sum(row_bytes(entries)), F.max("_place.offset"))
+        sizes = held + 1
         ends = sizes.cumsum()
         cuts = np.arange(0, ends[-1], self._block_bytes)
         # The first and the last cell that each shard holds a part of.
         self._spans = np.searchsorted(ends, cuts[:, None] + [0, self._block_bytes - 1], "right")
-        self._parcels = self._pack_entries(placed, ends - sizes, sizes)
+        parcels = self._pack_entries(placed, ends - sizes, sizes)
+        self._parcels = _stored_by_shard(parcels) if resident else materialize(parcels)
 
     def search(self, queries: DataFrame, scan: Scan, home_only: bool = False) -> DataFrame:
         """Scan each shard within a query's limit, or each that holds a part of its home cell.
 
-        `queries` are read twice: to count the shards' visitors, and to send them.
+        `queries` are routed twice: to count the shards' visitors, and to pack and send them.
         """
-        no_entries = self._entries.limit(0).toArrow()
+        no_entries, centres = to_arrow_schema(self._entries.schema).empty_table(), self._centres
 
         def search_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             group = pa.Table.from_batches(batches)
             held, visitors = _unpack(group["entries"]), _unpack(group["queries"])
             if visitors:
                 entries = pa.Table.from_batches(held) if held else no_entries
-                yield from scan.run(entries, [pa.concat_batches(visitors)])
+                yield from scan.run(entries, centres.value, [pa.concat_batches(visitors)])
 
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        route = self._router(scan, home_only)
         return (
-            self._groups(self._pack_queries(queries, scan, home_only))
-            .repartitionById(partitions, "group")
+            self._groups(self._pack_queries(queries, route, scan.outer), self._loads(queries, route))
+            .repartitionById(shuffle_partitions(queries.sparkSession), "group")
             .groupBy("group")
             .applyInArrow(search_group, scan.schema(queries, self._entries))
         )
 
-    def _groups(self, visitors: DataFrame) -> DataFrame:
+    def _groups(self, visitors: DataFrame, loads: np.ndarray) -> DataFrame:
         """Each parcel of queries in one of its shard's groups, and the entries in all of them."""
-        loads = _totals(visitors, "shard", F.length("parcel"), len(self._spans))
         lanes = -(-loads // self._block_bytes)
         n_lanes, first = (
             integer_list(values.tolist())[F.col("shard")].cast("int")
@@ -91,37 +90,69 @@ class Shards:
         return queries.unionByName(entries, allowMissingColumns=True)
 
     def _pack_entries(self, placed: DataFrame, starts: np.ndarray, sizes: np.ndarray) -> DataFrame:
-        block_bytes, columns = self._block_bytes, self._entries.columns
+        block_bytes, columns = self._block_bytes, [*self._entries.columns, cells.CELL]
 
         def deal(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
             for batch in batches:
-                homes = batch["_cell"].to_numpy()
+                homes = batch[cells.CELL].to_numpy()
                 shards = (starts[homes] + batch["_hash"].to_numpy() % sizes[homes]) // block_bytes
                 for shard in np.unique(shards):
                     yield shard, batch.select(columns).filter(shards == shard)
 
-        hashed = placed.withColumn("_hash", F.xxhash64(*columns))
+        hashed = placed.withColumn(cells.CELL, F.col("_place.cell")).withColumn("_hash", F.xxhash64(*columns))
         return hashed.mapInArrow(lambda batches: _pack(deal(batches), block_bytes), PARCEL_SCHEMA)
 
-    def _pack_queries(self, queries: DataFrame, scan: Scan, home_only: bool) -> DataFrame:
-        block_bytes, centres, spans = self._block_bytes, self._centres, self._spans
+    def _router(self, scan: Scan, home_only: bool) -> Router:
+        centres, radii, spans = self._centres, self._radii, self._spans
+
+        def route(batch: pa.RecordBatch) -> list[tuple[int, np.ndarray]]:
+            points, limits = as_matrix(batch["embedding"]), batch[LIMIT].to_numpy()
+            borders = cells.border_gaps(points, centres.value)
+            visits = borders == 0
+            if not home_only:
+                near = cells.within_reach(cells.ball_gaps(points, centres.value, radii), limits)
+                visits |= near & cells.within_reach(borders, limits, scan.approximate)
+            by_cell = visits.T.copy()
+            visitors = (np.flatnonzero(by_cell[first : last + 1].any(axis=0)) for first, last in spans)
+            return [(shard, rows) for shard, rows in enumerate(visitors) if len(rows)]
+
+        return route
+
+    def _loads(self, queries: DataFrame, route: Router) -> np.ndarray:
+        """The bytes of queries that each shard will receive."""
+        n_cells = len(self._radii)
+
+        def count(batches: Batches) -> Batches:
+            for batch in _routable(batches, n_cells):
+                sizes = batch["bytes"].to_numpy()
+                shards, loads = zip(*((shard, sizes[rows].sum()) for shard, rows in route(batch)))
+                yield pa.record_batch({"shard": shards, "bytes": loads})
 
-        def deal(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-            gaps = cells.border_gaps(as_matrix(batch["embedding"]), centres.value)
-            limits = np.zeros(len(batch)) if home_only else batch[LIMIT].to_numpy()
-            visits = cells.within_reach(gaps, limits, scan.approximate).T.copy()
-            needs_row = np.full(len(batch), scan.outer)
-            for shard, (first, last) in enumerate(spans):
-                if len(rows := np.flatnonzero(visits[first : last + 1].any(axis=0))):
+        sized = queries.select("embedding", LIMIT, row_bytes(queries).alias("bytes"))
+        visits = sized.mapInArrow(count, "shard bigint, bytes bigint")
+        return _summaries(visits, "shard", len(self._spans), F.sum("bytes"))[0]
+
+    def _pack_queries(self, queries: DataFrame, route: Router, outer: bool) -> DataFrame:
+        block_bytes, n_cells = self._block_bytes, len(self._radii)
+
+        def deal(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+            for batch in _routable(batches, n_cells):
+                needs_row = np.full(len(batch), outer)
+                for shard, rows in route(batch):
                     flags, needs_row[rows] = pa.array(needs_row[rows]), False
                     yield shard, batch.take(rows).append_column(NEEDS_ROW, flags)
 
-        def route(batches: Batches) -> Batches:
-            for batch in batches:
-                for part in tiles(len(batch), ROUTING_CELLS // len(centres.value)):
-                    yield from _pack(deal(batch[part]), block_bytes)
+        return queries.mapInArrow(lambda batches: _pack(deal(batches), block_bytes), PARCEL_SCHEMA)
+
+
+def _routable(batches: Batches, n_cells: int) -> Batches:
+    return (batch[part] for batch in batches for part in tiles(len(batch), cells.GAPS_AT_ONCE // n_cells))
+
 
-        return queries.mapInArrow(route, PARCEL_SCHEMA)
+def _stored_by_shard(parcels: DataFrame) -> DataFrame:
+    folder = scratch_folder(parcels.sparkSession)
+    parcels.repartition("shard").write.partitionBy("shard").parquet(folder)
+    return parcels.sparkSession.read.schema(PARCEL_SCHEMA).parquet(folder)
 
 
 def _oldest_copies(entries: DataFrame, age: str, copies: int) -> DataFrame:
@@ -134,12 +165,13 @@ def _oldest_copies(entries: DataFrame, age: str, copies: int) -> DataFrame:
     )
 
 
-def _totals(rows: DataFrame, number: str, value: Column, length: int) -> np.ndarray:
-    """The sum of `value` for each `number` below `length`."""
-    numbers, sums = rows.groupBy(number).agg(F.sum(value)).toArrow().columns
-    totals = np.zeros(length, np.int64)
-    totals[numbers.to_numpy()] = sums.to_numpy()
-    return totals
+def _summaries(rows: DataFrame, number: str, length: int, *aggregates: Column) -> list[np.ndarray]:
+    """Each aggregate for every `number` below `length`, or 0 where that has no rows."""
+    numbers, *columns = (column.to_numpy() for column in rows.groupBy(number).agg(*aggregates).toArrow().columns)
+    summaries = [np.zeros(length, column.dtype) for column in columns]
+    for summary, column in zip(summaries, columns):
+        summary[numbers] = column
+    return summaries
 
 
 def _pack(parts: Iterable[tuple[int, pa.RecordBatch]], block_bytes: int) -> Batches:

@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from itemflow.functions.vectors import distance_limit
-from itemflow.search import VectorIndex, rules
+from itemflow.runtime import BLOCK_BYTES, BROADCAST_BYTES
+from itemflow.search import VectorIndex, cells, rules, training
 from itemflow.search.block import Block
 from tests.brute_force import distances
+from tests.support import session_settings, tuples
 
 NUMBERS = st.one_of(
     st.sampled_from([0.0, -0.0, 0.0625, 0.25, 0.5, 1.0, 4096.0, 4096.25]),
@@ -105,6 +107,28 @@ def test_every_kind_of_join(spark, either_path):
     check(index.within(probes, limit), "all", limit)
 
 
+def test_approximate_searches_overlook_the_same_entries_with_and_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(cells, "PROBED_CELLS", 2)
+    points = np.random.default_rng(0).normal(0, 0.16, (3000, 8)).astype(np.float32)
+    entries, probes = spark.createDataFrame(as_table("entry_id", points[:2500])), spark.createDataFrame(as_table("query", points[2500:]))
+
+    def answers(index):
+        return tuples(index.within(probes, 0.1)), tuples(index.nearest(probes, "query", 0.1).drop("embedding"))
+
+    index = VectorIndex(entries, approximate=True)
+    with session_settings(spark, {BROADCAST_BYTES: "0", BLOCK_BYTES: "20000"}):
+        sharded = answers(VectorIndex(entries.repartition(3), approximate=True, resident=True))
+    assert sharded == answers(index)
+    assert all(found != exact for found, exact in zip(sharded, answers(index.exact())))
+
+
+def test_executors_train_the_same_centres_from_a_sample_too_large_to_fetch(spark, monkeypatch):
+    vectors = spark.createDataFrame(as_table("entry_id", clustered(1, 2000)))
+    fetched = training.train_centres(vectors, 2000, 30)
+    monkeypatch.setattr(training, "LOCAL_SAMPLE_BYTES", 0)
+    assert fetched.shape == (30, 16) and (training.train_centres(vectors, 2000, 30) == fetched).all()
+
+
 @pytest.mark.parametrize("percentage", range(1, 101))
 def test_the_distance_limit_agrees_with_the_threshold(percentage):
     limit = distance_limit(percentage / 100)
