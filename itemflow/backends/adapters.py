@@ -1,6 +1,5 @@
 """Stages made from ordinary Python functions, which run on executors over Arrow batches."""
 
-import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -10,21 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from itemflow.backends.base import Embedder, Stage, Standardizer, per_request
-
-log = logging.getLogger(__name__)
+from itemflow.backends.base import Embedder, Fallible, Stage, Standardizer, per_request
 
 TEXTS = pa.list_(pa.string())
 VECTOR = pa.list_(pa.float32())
 MAPPINGS = pa.list_(pa.struct([("raw_item", pa.string()), ("processed_item", pa.string())]))
 
 
-def pdf_reader(read_pages: Callable[[bytes], Sequence[str]]) -> Stage:
+def pdf_reader(read_pages: Callable[[bytes], Sequence[str]]) -> Fallible:
     """A PDF reader from a function that gives a file's page texts."""
     return _stage(read_pages, TEXTS)
 
 
-def ocr(read_text: Callable[[bytes], str]) -> Stage:
+def ocr(read_text: Callable[[bytes], str]) -> Fallible:
     """An OCR stage from a function that gives a file's text."""
     return _stage(read_text, pa.string())
 
@@ -41,7 +38,7 @@ def standardizer(
     return per_request(_stage(lambda texts: list(name_items(texts).items()), MAPPINGS, concurrency))
 
 
-def chat(answer: Callable[[str], str], concurrency: int = 1) -> Stage:
+def chat(answer: Callable[[str], str], concurrency: int = 1) -> Fallible:
     """A column function from a function that answers one request body."""
     return _stage(answer, pa.string(), concurrency)
 
@@ -64,43 +61,47 @@ def embedder(
             vectors = pa.array(list(embed_batch(texts)), VECTOR)
             if len(vectors) != len(texts):
                 raise ValueError(f"{len(vectors)} vectors came back for {len(texts)} texts")
-            return vectors
+            return _outcomes(vectors)
         except Exception as error:
-            _tolerate(error)
+            failure = _failure(error, VECTOR)
         if len(texts) == 1:
-            return pa.nulls(1, VECTOR)
+            return failure
         half = len(texts) // 2
         return pa.concat_arrays([isolate(texts[:half]), isolate(texts[half:])])
 
-    @F.arrow_udf(from_arrow_type(VECTOR))
+    nothing = _outcomes(pa.nulls(0, VECTOR))
+
+    @F.arrow_udf(from_arrow_type(nothing.type))
     def embed_texts(column: pa.Array) -> pa.Array:
         texts = column.to_pylist()
         batches = (texts[at : at + batch_size] for at in range(0, len(texts), batch_size))
-        return pa.concat_arrays([pa.nulls(0, VECTOR), *_map(isolate, batches, concurrency)])
+        return pa.concat_arrays([nothing, *_map(isolate, batches, concurrency)])
 
     def embed(texts: DataFrame) -> DataFrame:
-        return texts.withColumn("embedding", embed_texts.asNondeterministic()("raw_item"))
+        outcome = F.col("embedding")
+        called = texts.withColumn("embedding", embed_texts.asNondeterministic()("raw_item"))
+        return called.withColumns({"embedding": outcome.value, "error": outcome.error})
 
     return Embedder(name, dimension, embed)
 
 
-def _stage(function: Callable[[Any], Any], result: pa.DataType, concurrency: int = 1) -> Stage:
+def _stage(function: Callable[[Any], Any], result: pa.DataType, concurrency: int = 1) -> Fallible:
     """Call `function` on each non-null value; an error or an ill-typed answer gives null."""
 
-    def attempt(value: Any) -> pa.Array:
+    def call_once(value: Any) -> pa.Array:
         try:
-            return pa.array([None if value is None else function(value)], result)
+            return _outcomes(pa.array([None if value is None else function(value)], result))
         except Exception as error:
-            _tolerate(error)
-            return pa.nulls(1, result)
+            return _failure(error, result)
+
+    nothing = _outcomes(pa.nulls(0, result))
 
-    @F.arrow_udf(from_arrow_type(result))
+    @F.arrow_udf(from_arrow_type(nothing.type))
     def call_backend(column: pa.Array) -> pa.Array:
-        answers = _map(attempt, column.to_pylist(), concurrency)
-        return pa.concat_arrays([pa.nulls(0, result), *answers])
+        return pa.concat_arrays([nothing, *_map(call_once, column.to_pylist(), concurrency)])
 
     # Calls may cost money, and the optimizer never repeats or moves a call marked this way.
-    return call_backend.asNondeterministic()
+    return Fallible(call_backend.asNondeterministic())
 
 
 def _map(function: Callable[[Any], pa.Array], values: Iterable, concurrency: int) -> list[pa.Array]:
@@ -110,8 +111,13 @@ def _map(function: Callable[[Any], pa.Array], values: Iterable, concurrency: int
         return list(pool.map(function, values))
 
 
-def _tolerate(error: Exception) -> None:
-    """Log an error that concerns one input; raise one that would hit every input."""
+def _outcomes(values: pa.Array, error: str | None = None) -> pa.StructArray:
+    errors = pa.array([error] * len(values), pa.string())
+    return pa.StructArray.from_arrays([values, errors], ["value", "error"])
+
+
+def _failure(error: Exception, result: pa.DataType) -> pa.StructArray:
+    """The outcome of an error that concerns one input. One that would hit every input is raised."""
     if isinstance(error, ImportError) or getattr(error, "stops_the_job", False):
         raise error
-    log.warning("A backend failed on one input: %r", error)
+    return _outcomes(pa.nulls(1, result), repr(error))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Gives null for a null input and for an input that it fails on.
 Stage = Callable[[Column], Column]
@@ -23,9 +24,51 @@ class BackendUnavailable(RuntimeError):
     stops_the_job = True
 
 
+@dataclass(frozen=True)
+class Fallible:
+    """A stage that can also tell why it failed.
+
+    Attributes:
+        call: the input to a struct of an answer, `value`, and an `error` message.
+        finish: the input and that answer to the stage's result.
+    """
+
+    call: Stage
+    finish: Callable[[Column, Column], Column] = lambda _given, answer: answer
+
+    def __call__(self, given: Column) -> Column:
+        return self.finish(given, self.call(given).value)
+
+
+def attempt(rows: DataFrame, stage: Stage, given: Column, name: str) -> DataFrame:
+    """Run any stage once per row and add a struct of its `value` and, if it tells one, its `error`."""
+    if isinstance(stage, Fallible):
+        rows = rows.withColumn(name, stage.call(given))
+        value, error = stage.finish(given, F.col(name).value), F.col(name).error
+    else:
+        value, error = stage(given), F.lit(None).cast("string")
+    return rows.withColumn(name, F.struct(value.alias("value"), error.alias("error")))
+
+
+@dataclass(frozen=True)
+class NamingRule:
+    """A standardizer that names each text by a column function, so texts need not be gathered."""
+
+    name: Stage
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        def mapping(text: Column) -> Column:
+            return F.struct(text.alias("raw_item"), self.name(text).alias("processed_item"))
+
+        return requests.select("request", F.transform("texts", mapping).alias("mappings"))
+
+
 @dataclass(frozen=True)
 class Embedder:
-    """Adds an `embedding` to distinct `raw_item` rows; it is null for a text that it fails on."""
+    """Adds an `embedding` to distinct `raw_item` rows; it is null for a text that it fails on.
+
+    It may also add an `error` column that says why.
+    """
 
     name: str
     dimension: int

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.backends import adapters
-from itemflow.backends.base import Backends, Embedder
+from itemflow.backends.base import Backends, Embedder, NamingRule
 from itemflow.schemas import DIMENSION
 
 # A whole line `QUANTITY x NAME @ AMOUNT`; only LF and CRLF end a line.
@@ -50,12 +50,7 @@ def rule_name(raw_item: Column) -> Column:
     return F.regexp_replace(F.lower(raw_item), BRAND_TAIL, "")
 
 
-def rule_standardizer(requests: DataFrame) -> DataFrame:
-    """Answer naming requests with `rule_name`."""
-    mappings = F.transform(
-        "texts", lambda raw: F.struct(raw.alias("raw_item"), rule_name(raw).alias("processed_item"))
-    )
-    return requests.select("request", mappings.alias("mappings"))
+rule_standardizer = NamingRule(rule_name)
 
 
 def recorded_embedder(item_vectors: DataFrame, dimension: int = DIMENSION) -> Embedder:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.backends.base import Backends, Stage
+from itemflow.backends.base import Backends, Stage, attempt
 from itemflow.functions.paths import file_extension, is_monitored
 from itemflow.functions.prompts import EXTRACTION
 from itemflow.functions.text import join_pages, strip
@@ -13,33 +13,41 @@ from itemflow.functions.times import utc_date
 from itemflow.operators.deliveries import first_deliveries
 from itemflow.schemas import MONITORED_EXTENSIONS
 
+_NO_ITEM_LIST = "The extractor gave no valid list of items."
+
 
 def read_text(
     files: DataFrame, backends: Backends, extensions: Sequence[str] = MONITORED_EXTENSIONS
 ) -> DataFrame:
-    """Replace `content` by `invoice_text` and `text_method`: 'pdf', 'ocr' or 'failed'.
+    """Replace `content` by `invoice_text`, `text_method` ('pdf', 'ocr' or 'failed') and `error`.
 
     A PDF's text layer comes first. OCR sees only the monitored files that are still without
-    text. A file that neither can read has the empty text.
+    text. A file that neither can read has the empty text, and whatever errors the two raised.
     """
-    layer, seen = F.col("_layer"), F.col("_seen")
-    pages = backends.pdf_reader(_pdf_content())
+    pdf, picture, layer, seen = map(F.col, ("_pdf", "_picture", "_layer", "_seen"))
     needs_ocr = (layer == "") & is_monitored("file_path", extensions)
-    picture = backends.ocr(F.when(needs_ocr, F.col("content")))
     method = F.when(layer != "", "pdf").when(seen != "", "ocr").otherwise("failed")
-    outcome = F.struct(F.concat(layer, seen).alias("invoice_text"), method.alias("text_method"))
-    return (
-        files.withColumn("_layer", F.coalesce(strip(join_pages(pages)), F.lit("")))
-        .withColumn("_seen", F.coalesce(strip(picture), F.lit("")))
-        .select(*files.drop("content").columns, _computed_once(outcome))
-    )
+    errors = F.when(method == "failed", F.nullif(F.concat_ws("; ", pdf.error, picture.error), F.lit("")))
+    outcome = F.struct(F.concat(layer, seen).alias("invoice_text"), method.alias("text_method"), errors.alias("error"))
+    texts = attempt(files, backends.pdf_reader, _pdf_content(), "_pdf")
+    texts = texts.withColumn("_layer", F.coalesce(strip(join_pages(pdf.value)), F.lit("")))
+    texts = attempt(texts, backends.ocr, F.when(needs_ocr, F.col("content")), "_picture")
+    texts = texts.withColumn("_seen", F.coalesce(strip(picture.value), F.lit("")))
+    return texts.select(*files.drop("content").columns, _computed_once(outcome))
 
 
 def list_items(texts: DataFrame, item_extractor: Stage) -> DataFrame:
-    """Replace `invoice_text` by `items`, which is empty without text or after an error."""
-    items = item_extractor(F.nullif("invoice_text", F.lit("")))
-    listed = F.coalesce(F.array_compact(items), F.array().cast("array<string>"))
-    return texts.withColumn("items", listed).drop("invoice_text")
+    """Replace `invoice_text` by `items`, which is empty without text or after a failed call.
+
+    Only the latter sets `error` on a file with text, which tells it from a letter without items.
+    """
+    text, answer = F.nullif("invoice_text", F.lit("")), F.col("_answer")
+    failed = text.isNotNull() & answer.value.isNull()
+    outcome = {
+        "items": F.coalesce(F.array_compact(answer.value), F.array().cast("array<string>")),
+        "error": F.when(failed, F.coalesce(answer.error, F.lit(_NO_ITEM_LIST))).otherwise(F.col("error")),
+    }
+    return attempt(texts, item_extractor, text, "_answer").withColumns(outcome).drop("invoice_text", "_answer")
 
 
 def item_rows(lists: DataFrame, items: Column | str, *keep: Column | str) -> DataFrame:

@@ -15,11 +15,15 @@ from itemflow.schemas import DIMENSION
 
 @dataclass(frozen=True)
 class EmbeddedItems:
-    """Item rows that can be matched, and beside them one usable vector per `raw_item`."""
+    """Item rows that can be matched, and beside them one usable vector per `raw_item`.
+
+    `failures` has each dropped file's `file_seq` with its first `failed_item`, `reason` and `error`.
+    """
 
     items: DataFrame
     vectors: DataFrame
     dimension: int
+    failures: DataFrame
 
 
 def usable_vectors(rows: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -41,10 +45,19 @@ def merge_copies(rows: DataFrame, *aggregates: Column, apart: Sequence[str] = ()
 
 def embed_texts(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     """Each distinct value of `text` as `raw_item`, with a usable `embedding` or null."""
+    return _embed_with_reasons(rows, text, embedder).select("raw_item", "embedding")
+
+
+def _embed_with_reasons(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     embedded = embedder.embed(rows.select(F.col(text).alias("raw_item")).distinct())
-    embedding = F.col("embedding")
-    checked = F.when(is_usable(embedding, embedder.dimension), narrow(embedding))
-    return embedded.withColumn("embedding", checked)
+    embedding, told = F.col("embedding"), F.col("error") if "error" in embedded.columns else F.lit(None)
+    missing, usable = embedding.isNull(), is_usable(embedding, embedder.dimension)
+    reason = F.when(missing, "vector_missing").when(~usable, "vector_malformed")
+    error = F.when(missing, F.coalesce(told, F.lit("The embedder gave no vector.")))
+    error = error.when(~usable, f"The vector is not {embedder.dimension} finite numbers.")
+    return embedded.select(
+        "raw_item", reason.alias("reason"), error.alias("error"), F.when(usable, narrow(embedding)).alias("embedding")
+    )
 
 
 def with_embedding(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
@@ -56,11 +69,14 @@ def with_embedding(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
 def embed_items(items: DataFrame, embedder: Embedder) -> EmbeddedItems:
     """Embed the items' texts and drop every file in which one of them has no usable vector."""
     failed = F.col("embedding").isNull()
-    texts, counts = measure(embed_texts(items, "raw_item", embedder), failed=F.count_if(failed))
+    texts, counts = measure(_embed_with_reasons(items, "raw_item", embedder), failed=F.count_if(failed))
+    faults = texts.where(failed).drop("embedding")
+    spoilers = lookup(items, faults, "raw_item") if counts["failed"] else items.join(faults, "raw_item").limit(0)
+    first = F.min(F.struct("item_pos", F.col("raw_item").alias("failed_item"), "reason", "error"))
+    failures = spoilers.groupBy("file_seq").agg(first.alias("first")).select("file_seq", "first.*").drop("item_pos")
     if counts["failed"]:
-        spoilers = lookup(items, texts.where(failed).select("raw_item"), "raw_item", "left_semi")
-        items = lookup(items, spoilers.select("file_seq").distinct(), "file_seq", "left_anti")
-    return EmbeddedItems(items, texts.where(~failed), embedder.dimension)
+        items = lookup(items, failures.select("file_seq"), "file_seq", "left_anti")
+    return EmbeddedItems(items, texts.where(~failed).select("raw_item", "embedding"), embedder.dimension, failures)
 
 
 def embed_backlog(extracted_items: DataFrame, embedder: Embedder) -> EmbeddedItems:

@@ -1,44 +1,77 @@
 """Standard names for the items that the catalog doesn't know."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.backends.base import Standardizer
+from itemflow.backends.base import NamingRule, Standardizer
 from itemflow.functions.lists import collect_in_order
 from itemflow.functions.prompts import NAMING, bullet_list
 from itemflow.functions.replies import parse_mappings
 from itemflow.operators.documents import item_rows
 from itemflow.operators.sequence import number_rows
+from itemflow.runtime import materialize, measure
 
-# A file is one request. One with more lines than this is asked about in several.
-LINES_PER_REQUEST = 10_000
-TEXTS_PER_BUNDLE = 100
+TEXTS_PER_BUNDLE = 128
 
 
 def name_items(items: DataFrame, standardizer: Standardizer) -> DataFrame:
-    """Ask once per file and add `processed_item` and `is_fallback` to each item row."""
-    section = F.expr(f"item_pos div {LINES_PER_REQUEST}").alias("section")
-    return _ask(items, F.struct("file_seq", section), "item_pos", standardizer)
+    """Ask once per file, however long, and add `processed_item` and `is_fallback` to each item row."""
+    if isinstance(standardizer, NamingRule):
+        return _by_rule(items, standardizer)
+    keyed = items.withColumn("request", F.col("file_seq"))
+    return apply_mappings(keyed, standardizer(_requests(keyed, "item_pos"))).drop("request")
 
 
 def name_texts(texts: DataFrame, standardizer: Standardizer) -> DataFrame:
-    """Like `name_items` for distinct `raw_item` rows of no file, which go out in bundles."""
-    numbered = number_rows(texts, ["raw_item"], "text_no")
-    bundle = F.expr(f"text_no div {TEXTS_PER_BUNDLE}")
-    return _ask(numbered, bundle, "text_no", standardizer).drop("text_no")
+    """Like `name_items` for distinct `raw_item` rows of no file, which go out in bundles.
+
+    A bundle whose call fails is halved until the texts at fault stand alone.
+    """
+    if isinstance(standardizer, NamingRule):
+        return _by_rule(texts, standardizer)
+    waiting, size, named = number_rows(texts, ["raw_item"], "text_no"), TEXTS_PER_BUNDLE, []
+    while True:
+        keyed = waiting.withColumn("request", F.expr(f"text_no div {size}"))
+        answers = materialize(standardizer(_requests(keyed, "text_no")).dropna())
+        waiting, unanswered = measure(keyed.join(answers, "request", "left_anti"))
+        if size == 1 or not unanswered["rows"]:
+            return reduce(DataFrame.unionByName, named, apply_mappings(keyed, answers)).drop("request", "text_no")
+        named.append(apply_mappings(keyed.join(answers, "request", "left_semi"), answers))
+        size //= 2
 
 
 def name_logged_items(naming_replies: DataFrame, standardizer: Standardizer) -> DataFrame:
     """Put each logged request to the standardizer once; one named row per item asked about."""
     requests = naming_replies.dropDuplicates(["reply_id"]).withColumnRenamed("reply_id", "request")
-    answers = standardizer(requests.withColumn("texts", F.array_compact("unknown_items")))
-    named = apply_mappings(item_rows(requests, "unknown_items", "request"), answers)
+    items = item_rows(requests, "unknown_items", "request")
+    if isinstance(standardizer, NamingRule):
+        named = _by_rule(items, standardizer)
+    else:
+        named = apply_mappings(items, standardizer(requests.withColumn("texts", F.array_compact("unknown_items"))))
     return named.withColumnRenamed("request", "reply_id")
 
 
-def logged_answers(requests: DataFrame) -> DataFrame:
-    """A standardizer for `name_logged_items` that repeats what the model said at the time."""
-    return requests.select("request", parse_mappings("reply_body").alias("mappings"))
+def apply_logged_answers(naming_replies: DataFrame) -> DataFrame:
+    """Like `name_logged_items`, by what the model said at the time, which lies in the same row."""
+
+    def with_name(raw_item: Column) -> Column:
+        place = F.array_position("asked", raw_item).cast("int")
+        return F.struct(raw_item.alias("raw_item"), F.get("names", place - 1).alias("name"))
+
+    replies = naming_replies.dropDuplicates(["reply_id"]).withColumn("mappings", parse_mappings("reply_body"))
+    # Read backwards, the last mapping for a text is the first one found.
+    columns = F.struct(F.reverse("mappings.raw_item").alias("asked"), F.reverse("mappings.processed_item").alias("names"))
+    lists = replies.select("reply_id", "unknown_items", F.inline(F.array(columns)))
+    items = lists.select("reply_id", F.posexplode(F.transform("unknown_items", with_name)).alias("item_pos", "item"))
+    return items.where(F.col("item.raw_item").isNotNull()).select(
+        "reply_id",
+        "item_pos",
+        "item.raw_item",
+        F.coalesce("item.name", "item.raw_item").alias("processed_item"),
+        F.col("item.name").isNull().alias("is_fallback"),
+    )
 
 
 def apply_mappings(items: DataFrame, answers: DataFrame) -> DataFrame:
@@ -68,7 +101,10 @@ def naming_requests(unknown_items: DataFrame) -> DataFrame:
     )
 
 
-def _ask(items: DataFrame, request: Column, order: str, standardizer: Standardizer) -> DataFrame:
-    keyed = items.withColumn("request", request)
-    requests = keyed.groupBy("request").agg(collect_in_order("raw_item", order).alias("texts"))
-    return apply_mappings(keyed, standardizer(requests)).drop("request")
+def _requests(items: DataFrame, order: str) -> DataFrame:
+    return items.groupBy("request").agg(collect_in_order("raw_item", order).alias("texts"))
+
+
+def _by_rule(items: DataFrame, rule: NamingRule) -> DataFrame:
+    name = rule.name(F.col("raw_item"))
+    return items.withColumns({"processed_item": F.coalesce(name, "raw_item"), "is_fallback": name.isNull()})

@@ -23,7 +23,7 @@ def embed_item_names(
     """A vector for every distinct extracted text, by hashed trigrams unless told otherwise."""
     texts = read_table(spark, data_dir, "extracted_items").select("raw_item").distinct()
     counted = texts.withColumn("n_trigrams", trigram_count(F.col("raw_item")))
-    return (embedder or trigram_embedder()).embed(counted)
+    return (embedder or trigram_embedder()).embed(counted).drop("error")
 
 
 def screen_file_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

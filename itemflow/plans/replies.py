@@ -37,8 +37,7 @@ def standardize_unknown_items(
 
 def apply_naming_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each unknown item by the model's logged answer, or else by its raw text."""
-    log = read_table(spark, data_dir, "naming_replies")
-    return naming.name_logged_items(log, naming.logged_answers)
+    return naming.apply_logged_answers(read_table(spark, data_dir, "naming_replies"))
 
 
 def model_reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

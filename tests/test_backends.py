@@ -10,6 +10,7 @@ import sys
 import urllib.error
 import urllib.request
 from dataclasses import replace
+from http.client import RemoteDisconnected
 from types import SimpleNamespace
 
 import pytest
@@ -33,6 +34,8 @@ from tests.support import (
     write_tables,
 )
 
+OUTAGES = [429, 500, 504, TimeoutError(), ConnectionResetError(), RemoteDisconnected(), urllib.error.URLError("")]
+
 
 def deliveries(files):
     return [(seq, path, at(), at(), 1, content) for seq, (path, content) in enumerate(files.items())]
@@ -99,8 +102,9 @@ def test_a_failed_embedding_batch_loses_only_the_texts_at_fault(spark):
         return [[float(text)] for text in texts if text != "77"]
 
     texts = spark.range(100, numPartitions=2).selectExpr("string(id) AS raw_item")
-    result = dict(tuples(adapters.embedder("test", 1, embed, batch_size=16).embed(texts)))
-    assert result == {str(n): None if n in (13, 77) else [n] for n in range(100)}
+    result = tuples(adapters.embedder("test", 1, embed, batch_size=16).embed(texts))
+    assert {row[0]: row[1] for row in result} == {str(n): None if n in (13, 77) else [n] for n in range(100)}
+    assert [text for text, _, error in result if error] == ["13", "77"]
 
 
 def test_trigram_vectors_of_item_texts(spark, data_dir):
@@ -211,26 +215,37 @@ def test_hosted_errors_cost_only_the_affected_file(spark, tmp_path):
         (3, "3.pdf", "Nut", "Hex nut", "VECTORSTORE"),
         (4, "3.pdf", "Nameless", "Nameless", "LLM"),
     ]
-    statuses = {row["file_seq"]: row["status"] for row in stored(output, "file_report")}
-    assert statuses == {0: "ok", 1: "no_items", 2: "embedding_failed", 3: "ok"}
+    assert {row["file_seq"]: (row["status"], row["error"]) for row in stored(output, "file_report")} == {
+        0: ("ok", None),
+        1: ("extraction_failed", "The extractor gave no valid list of items."),
+        2: ("embedding_failed", "KeyError('Unembeddable') Item: Unembeddable"),
+        3: ("ok", None),
+    }
 
 
 @pytest.mark.parametrize(
     "statuses, outcome",
     [
-        ([429, 503, 200], None),
-        ([500, 500, 500], urllib.error.HTTPError),
+        ([429, 200], None),
+        ([429, 503, 200, 200], None),
         ([400], urllib.error.HTTPError),
         ([401], BackendUnavailable),
-        ([429, 429, 429], BackendUnavailable),
+        ([429, 429, 200, 429], BackendUnavailable),
+        # The third answer is a probe's, and so is the fifth.
+        *(([trouble] * 3, BackendUnavailable) for trouble in OUTAGES),
+        ([500, 500, 200, 500, 200], urllib.error.HTTPError),
+        ([TimeoutError(), TimeoutError(), 200, TimeoutError(), 200], TimeoutError),
+        ([500, 500, 200, 500, 500], BackendUnavailable),
     ],
 )
-def test_only_passing_http_errors_are_tried_again(monkeypatch, statuses, outcome):
+def test_an_error_is_the_request_s_fault_only_while_the_host_answers_others(monkeypatch, statuses, outcome):
     remaining = list(statuses)
 
     def answer(request, timeout):
         assert request.get_header("Authorization") == "Bearer made-up"
-        if (status := remaining.pop(0)) != 200:
+        if isinstance(status := remaining.pop(0), Exception):
+            raise status
+        if status != 200:
             raise urllib.error.HTTPError(request.full_url, status, "", {}, None)
         return io.BytesIO(b'{"data": []}')
 
