@@ -13,7 +13,7 @@ from itemflow.backends import Backends, hosted
 from itemflow.backends.documents import read_picture, read_text_layer
 from itemflow.backends.offline import offline_backends
 from itemflow.functions.prompts import CHAT_MODEL, EMBEDDING_MODEL
-from itemflow.ingestion import Ingestion
+from itemflow.ingestion import RETRIED_STATUSES, Ingestion
 from itemflow.operators.legacy import catalog_from_names, inspect_stores
 from itemflow.plans import (
     catalog,
@@ -35,6 +35,7 @@ from itemflow.sources.warehouse import Warehouse, copy_warehouse
 from itemflow.streaming.ingest import FILES_PER_BATCH, ingest_landing_folder
 from itemflow.streaming.runner import run_until_interrupted
 
+FAILURES = ("too_old", "no_text", "extraction_failed", "no_items", "embedding_failed")
 PLANS = (
     ingest,
     streams,
@@ -85,6 +86,10 @@ def _backfill(arguments: argparse.Namespace) -> None:
     _ingestion(arguments, max_age_days=None).run_folder(arguments.landing)
 
 
+def _retry(arguments: argparse.Namespace) -> None:
+    _ingestion(arguments, max_age_days=None).retry_folder(arguments.landing, arguments.statuses)
+
+
 def _import_names(arguments: argparse.Namespace) -> None:
     spark, embedder = get_session(), _backends(arguments).embedder
     stores = inspect_stores(read_name_files(spark, arguments.names))
@@ -102,13 +107,25 @@ def _consolidate(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = jobs()[arguments.job](get_session(), arguments.data_dir, **dict(arguments.settings))
+    spark, job = get_session(), jobs()[arguments.job]
+    models = _model_settings(job, _backends(arguments)) if arguments.hosted else {}
+    result = job(spark, arguments.data_dir, **models, **dict(arguments.settings))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=60)
 
 
+def _model_settings(job: Callable[..., DataFrame], backends: Backends) -> dict[str, object]:
+    """The backends under whichever names the job takes them. Jobs with open settings take them whole."""
+    signature = inspect.getfullargspec(job)
+    offered = {"backends": backends, "embedder": backends.embedder, "standardizer": backends.standardizer}
+    taken = ["backends"] if signature.varkw else [name for name in offered if name in signature.kwonlyargs]
+    if not taken:
+        raise SystemExit(f"{job.__name__} calls no model, so --hosted has no meaning for it.")
+    return {name: offered[name] for name in taken}
+
+
 def _list_jobs(_arguments: argparse.Namespace) -> None:
     print("\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
 
@@ -159,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill = commands.add_parser("backfill", parents=shared, help="ingest files of any age, once")
     backfill.set_defaults(command=_backfill)
 
+    retry = commands.add_parser("retry", parents=shared, help="ingest failed files again")
+    retry.add_argument("--statuses", nargs="+", default=RETRIED_STATUSES, choices=FAILURES)
+    retry.set_defaults(command=_retry)
+
     names = commands.add_parser("import-names", parents=[models], help="start a catalog from JSON")
     names.add_argument("names", help="an installation's JSON file of names, or a folder of them")
     names.add_argument("warehouse")
@@ -169,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     consolidate.add_argument("new_warehouse")
     consolidate.set_defaults(command=_consolidate)
 
-    run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
+    run = commands.add_parser("run", parents=[models], help="run a ready-made job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir")
     run.add_argument("settings", nargs="*", type=_setting, metavar="SETTING=VALUE")

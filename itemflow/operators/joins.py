@@ -20,13 +20,17 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    typical_rows: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join, semi and anti included, that no hot key of `rows` can unbalance.
 
     `side` is computed once and weighed. Within the broadcast limit it is broadcast, and `rows`
     stay where they are. Beyond it the keys of `rows` are counted in an extra pass, and the hot
-    ones are salted.
+    ones are salted. A stream cannot be counted, so it names `typical_rows` to count in its place.
     """
     keys = [on] if isinstance(on, str) else list(on)
     side, fits = weigh(side)
@@ -37,7 +41,7 @@ def lookup(
     # salts in proportion to its rows, so all copies together add about half of `side` at most.
     alike = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
     bucket = F.pmod(F.xxhash64(*alike), F.lit(KEY_BUCKETS)).cast("int")
-    counts = dict(rows.groupBy(bucket).count().collect())
+    counts = dict((rows if typical_rows is None else typical_rows).groupBy(bucket).count().collect())
     rows_per_salt = 2 * max(sum(counts.values()) / KEY_BUCKETS, 1)
     salts = integer_list([math.ceil(counts.get(n, 1) / rows_per_salt) for n in range(KEY_BUCKETS)])
     salt = spare_name("salt", rows, side)

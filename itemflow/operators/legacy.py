@@ -9,6 +9,7 @@ from itemflow.functions.vectors import is_usable
 from itemflow.operators.catalog import reembed
 from itemflow.operators.embedding import usable_vectors
 from itemflow.operators.learning import Learning
+from itemflow.operators.matching import name_index
 from itemflow.operators.sequence import next_id, number_rows
 from itemflow.runtime import materialize
 from itemflow.schemas import DIMENSION, THRESHOLD
@@ -76,7 +77,7 @@ def merge_stores(
     learning = Learning(
         keyed.drop("embedding"),
         keyed.select("element", "embedding"),
-        usable_vectors(catalog, dimension),
+        name_index(usable_vectors(catalog, dimension)),
         key="element",
         step="store_id",
         threshold=threshold,

@@ -63,6 +63,20 @@ def highest_before(
     return slices.with_column(name, F.greatest(slices.carried(F.max(value), max, start), so_far))
 
 
+def key_ranges(rows: DataFrame, key: str, weight: Column, limit: int) -> list[tuple[int, int]]:
+    """The first and last integer `key` of consecutive ranges that together hold all rows.
+
+    A key's rows stay together, so a range exceeds the `limit` on its weight by one key at most.
+    """
+    weights = rows.select(key, weight.alias("weight"))
+    first, last, total = weights.agg(F.min(key), F.max(key), F.sum("weight")).first()
+    if total is None or total <= limit:
+        return [] if total is None else [(first, last)]
+    per_key = weights.groupBy(key).agg(F.sum("weight").alias("weight"))
+    ranges = running_total(per_key, [key], F.col("weight"), "end").groupBy(F.expr(f"(end - weight) div {limit}"))
+    return sorted((first, last) for _, first, last in ranges.agg(F.min(key), F.max(key)).collect())
+
+
 def with_neighbour(rows: DataFrame, number: str, offset: int, columns: Sequence[str], name: str) -> DataFrame:
     """Add a struct of `columns` from the row whose `number` is `offset` higher, or null."""
     shifted = rows.select((F.col(number) - offset).alias(number), F.struct(*columns).alias(name))

@@ -1,7 +1,7 @@
 """The results of `documents` as DuckDB SQL."""
 
 from itemflow.functions.prompts import EXTRACTION
-from itemflow.plans.inputs_sql import FILES, MONITORED, SPACE, utc_date
+from itemflow.plans.inputs_sql import FILES, MONITORED, SPACE, usable, utc_date
 
 FILE_TEXTS = f"WITH {FILES} SELECT file_seq, invoice_text, text_method FROM files"
 
@@ -50,3 +50,26 @@ SELECT {utc_date("arrival_time")} AS arrival_day, extension, count(*) AS n_files
        coalesce(sum(byte_length) FILTER (text_method <> 'pdf'), 0)::BIGINT AS ocr_bytes
 FROM files WHERE is_first AND extension IN {MONITORED} GROUP BY ALL
 """
+
+FAILED_FILES = f"""
+WITH {FILES},
+unembedded AS (
+    SELECT file_seq, arg_min(raw_item, item_pos) AS failed_item, arg_min(embedding IS NULL, item_pos) AS missing
+    FROM ({INVOICE_ITEMS}) LEFT JOIN item_vectors USING (raw_item) WHERE NOT {usable("embedding")} GROUP BY file_seq
+),
+judged AS (
+    SELECT file_seq, file_path, failed_item,
+           CASE WHEN coalesce(octet_length(content), 0) = 0 THEN 'no_content'
+                WHEN NOT regexp_matches(content::VARCHAR, '^(PDF|SCAN|IMG):') THEN 'unknown_format'
+                WHEN starts_with(content::VARCHAR, 'PDF:') AND extension <> 'pdf' THEN 'wrong_type'
+                WHEN body IS NULL THEN 'damaged'
+                WHEN invoice_text = '' THEN 'blank'
+                WHEN file_seq NOT IN (SELECT file_seq FROM ({INVOICE_ITEMS})) THEN 'no_items'
+                WHEN missing THEN 'vector_missing' WHEN NOT missing THEN 'vector_malformed' END AS reason
+    FROM files LEFT JOIN unembedded USING (file_seq) WHERE is_first AND extension IN {MONITORED}
+)
+SELECT file_seq, file_path,
+       CASE WHEN reason = 'no_items' THEN 'extract' WHEN failed_item IS NULL THEN 'read' ELSE 'embed' END AS stage,
+       reason, failed_item, reason NOT IN ('blank', 'no_items') AS has_error
+FROM judged WHERE reason IS NOT NULL
+"""

@@ -12,6 +12,8 @@ THRESHOLD = 0.9
 MONITORED_EXTENSIONS = ("pdf", "jpg", "jpeg", "png")
 MAX_FILE_AGE_DAYS = 30
 DIMENSION = 64
+FILES_PER_COMMIT = 100_000
+BYTES_PER_COMMIT = 64 << 30
 
 SCHEMAS = {
     "landing_files": (
@@ -29,7 +31,8 @@ SCHEMAS = {
     ),
     "file_report": (
         "file_seq bigint, file_path string, status string, text_method string, n_items bigint, "
-        "n_known bigint, n_unknown bigint, catalog_size bigint, modification_time timestamp"
+        "n_known bigint, n_unknown bigint, catalog_size bigint, modification_time timestamp, "
+        "attempt int, first_id bigint, error string"
     ),
     "extraction_replies": (
         "reply_id bigint, reply_time timestamp, invoice_text string, reply_body string"
@@ -52,10 +55,20 @@ SCHEMAS = {
     ),
     "discovered_files": (
         "file_seq bigint, local_path string, file_name string, extension string, "
-        "is_monitored boolean, ingestion_time timestamp"
+        "is_monitored boolean, ingestion_time timestamp, file_path string"
     ),
     "file_ages": (
-        "file_seq bigint, modification_time timestamp, newest_before timestamp, too_old boolean"
+        "file_seq bigint, modification_time timestamp, newest_before timestamp, too_old boolean, "
+        "file_path string"
+    ),
+    "quarantined_files": (
+        "file_seq bigint, file_path string, stage string, reason string, failed_item string, "
+        "error string, content binary"
+    ),
+    "text_matches": "raw_item string, entry_id bigint, processed_item_name string, distance double",
+    "match_changes": (
+        "raw_item string, addition_id bigint, old_entry_id bigint, old_name string, "
+        "new_entry_id bigint, new_name string, similarity double, distance double"
     ),
     "archived_files": "file_path string, bytes_read bigint, content_sha256 string",
     "item_texts": (

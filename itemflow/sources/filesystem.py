@@ -44,12 +44,6 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def stamp(self, path: str, seconds: int) -> None:
-        """Set a file's modification time. Some object stores cannot, and say nothing."""
-        self._hadoop.setTimes(self._path(path), seconds * 1000, -1)
-        if self._hadoop.getFileStatus(self._path(path)).getModificationTime() != seconds * 1000:
-            raise OSError(f"The file system of {path} cannot set modification times.")
-
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._hadoop.open(self._path(path))

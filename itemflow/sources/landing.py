@@ -1,12 +1,13 @@
 """Folders of invoice files, read once or watched."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.functions.paths import file_extension, file_name, is_monitored
-from itemflow.schemas import MAX_FILE_AGE_DAYS, MONITORED_EXTENSIONS
+from itemflow.schemas import MONITORED_EXTENSIONS
 from itemflow.sources.filesystem import FileSystem
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -18,23 +19,23 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder)
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int,
-    max_age_days: int | None = MAX_FILE_AGE_DAYS,
-) -> DataFrame:
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like `read_folder` for exactly these files, whatever pattern characters their names hold."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    return spark.read.format("binaryFile").schema(FILE_SCHEMA).load(literal)
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream with one row for each new path in the folder, oldest stamp first.
 
-    Files stamped more than `max_age_days` before the newest one read so far are passed over,
-    which also bounds the list of paths that the stream has to remember.
+    Spark's own age limit is switched off, since it would drop files without a trace.
     """
     FileSystem(spark, folder).make_folder(folder)
     return (
         spark.readStream.format("binaryFile")
         .schema(FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", f"{NO_AGE_LIMIT_DAYS if max_age_days is None else max_age_days}d")
+        .option("maxFileAge", f"{NO_AGE_LIMIT_DAYS}d")
         .load(folder)
     )
 

@@ -5,7 +5,10 @@ as written here, a folder of `batch=<n>` subfolders. A batch is written out of s
 renamed into place, so readers see all of it or none, and stored rows are never touched.
 """
 
+import posixpath
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +20,7 @@ from itemflow.schemas import SCHEMAS
 from itemflow.sources.filesystem import FileSystem
 
 BATCH_PREFIX = "batch="
+BATCHES_PER_SNAPSHOT = 16
 
 
 class Table:
@@ -44,21 +48,40 @@ class Table:
         batches = self.batches()
         return self._load(self._batch_path(batches[-1])) if batches else self.read_or_empty()
 
-    def read_stream(self, files_per_batch: int = 10_000) -> DataFrame:
-        """The table's present and future Parquet files as a stream."""
-        reader = self.spark.readStream.schema(self.schema).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of some batches, each with its `batch` number."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(self._batch_path, batches))
+
+    def read_stream(self) -> DataFrame:
+        """The table's present and future Parquet files as a stream. No batch of the table is ever split."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         # Written as a pattern, the path may name a single file as well as a folder.
         return reader.parquet(self.path.removesuffix("parquet") + "{parquet}")
 
     def read_latest(self, key: str) -> DataFrame:
-        """Each key's row from its newest batch, which turns `append` into an upsert."""
-        if not self.batches():
+        """Each key's row from its newest batch, which turns `append` into an upsert.
+
+        Only the last snapshot and the batches after it are read.
+        """
+        snapshots, recent = self._snapshots(), self._batches_since_snapshot()
+        versions = [snapshots.read_batches([batch]) for batch in snapshots.batches()[-1:]]
+        if recent:
+            versions.append(self.read_batches(recent))
+        if not versions:
             return self.read_or_empty()
-        versions = self.spark.read.schema(self.schema).parquet(self.path)
+        if len(versions) == 1 and len(recent) <= 1:
+            return versions[0].drop("batch")
         newest = F.max_by(F.struct(*self.schema.names), "batch").alias("row")
-        return versions.groupBy(key).agg(newest).select("row.*")
+        return reduce(DataFrame.union, versions).groupBy(key).agg(newest).select("row.*")
+
+    def snapshot_if_due(self, key: str) -> None:
+        """Every so many batches, publish all latest rows as a batch of the table `<name>_snapshots`.
+
+        Such a batch has one row per key, so any Parquet reader can use it as it is.
+        """
+        if len(recent := self._batches_since_snapshot()) >= BATCHES_PER_SNAPSHOT:
+            self._snapshots().append(self.read_latest(key), batch=recent[-1])
 
     def batches(self) -> list[int]:
         """The numbers of the published batches, in order."""
@@ -106,6 +129,13 @@ class Table:
         """Make a staged folder the table's next batch."""
         self._files.rename(folder, self._batch_path(self._next_batch()))
 
+    def _snapshots(self) -> "Table":
+        return Table(self.spark, posixpath.dirname(self.path), f"{self.name}_snapshots", self.schema)
+
+    def _batches_since_snapshot(self) -> list[int]:
+        covered = max(self._snapshots().batches(), default=-1)
+        return [batch for batch in self.batches() if batch > covered]
+
     def _next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 

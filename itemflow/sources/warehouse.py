@@ -1,9 +1,9 @@
 """The three tables that ingestion maintains, kept in step across crashes."""
 
 import json
-import logging
 import uuid
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,16 @@ from itemflow.schemas import DIMENSION
 from itemflow.sources.filesystem import FileSystem
 from itemflow.sources.tables import Table, output_folder, save_tables
 
-log = logging.getLogger(__name__)
+
+@dataclass(frozen=True)
+class Progress:
+    """What the next commit has to know of all earlier ones. `newest_stamp` is in microseconds."""
+
+    next_item_id: int
+    next_entry_id: int
+    catalog_size: int
+    last_file_seq: int | None
+    newest_stamp: int | None
 
 
 class Warehouse:
@@ -33,13 +42,14 @@ class Warehouse:
         self.report = Table(spark, folder, "file_report")
         self._files = FileSystem(spark, self.folder)
         self._embedder_path = f"{self.folder}/_embedder.json"
+        self._scanned: dict[str, Progress] = {}
 
     def has_commit(self, name: str) -> bool:
         """Whether a commit of this name has been published."""
         return self._files.exists(self._commit_path("published", name))
 
-    def commit(self, name: str, additions: Mapping[Table, DataFrame]) -> None:
-        """Append rows to the tables, all of them or none."""
+    def commit(self, name: str, additions: Mapping[Table, DataFrame], progress: Progress) -> None:
+        """Append rows to the tables, all of them or none, and note the `progress` that they make."""
         staged = self._commit_path("staged", uuid.uuid4().hex)
         self._files.make_folder(staged)
 
@@ -49,6 +59,24 @@ class Warehouse:
         in_parallel(self.spark, stage, additions)
         self._files.rename(staged, self._commit_path("binding", name))
         self.recover()
+        self._write_record(self._progress_path(), asdict(progress))
+
+    def progress(self) -> Progress:
+        """The last commit's note. Only after a crash or another job's append are the tables scanned."""
+        if self._files.exists(path := self._progress_path()):
+            return Progress(**json.loads(self._files.read_text(path)))
+        if path not in self._scanned:
+            self._scanned = {path: self._scan_progress()}
+        return self._scanned[path]
+
+    def _scan_progress(self) -> Progress:
+        stamp = F.when(F.col("status") != "repeat", F.unix_micros("modification_time"))
+        summaries = [
+            self.items.read_or_empty().agg(F.coalesce(F.max("id") + 1, F.lit(1))),
+            self.catalog.read_or_empty().agg(F.coalesce(F.max("entry_id") + 1, F.lit(0)), F.count("*")),
+            self.report.read_or_empty().agg(F.max("file_seq"), F.max(stamp)),
+        ]
+        return Progress(*(value for row in in_parallel(self.spark, DataFrame.first, summaries) for value in row))
 
     def recover(self) -> None:
         """Publish whatever binding commits have not published yet."""
@@ -69,13 +97,24 @@ class Warehouse:
         """Tie the catalog to the first embedder used with it; others' vectors don't compare."""
         holder, claim = self.embedder(), {"name": name, "dimension": dimension}
         if not holder:
-            self._warn_of_other_lengths(dimension)
-            draft = self._commit_path("staged", uuid.uuid4().hex)
-            self._files.write_text(draft, json.dumps(claim))
-            self._files.rename(draft, self._embedder_path)
+            self._write_record(self._embedder_path, claim)
         elif holder != claim:
             raise ValueError(f"The catalog holds vectors of {holder}; re-embed it to use {claim}.")
 
+    def check_embedder(self, embedder: Embedder) -> None:
+        """Refuse, without writing anything, an embedder whose vectors don't belong in the catalog."""
+        if self.embedder():
+            self.claim_embedder(embedder.name, embedder.dimension)
+            return
+        entries = self.catalog.read_or_empty()
+        if entries.where(F.array_size("embedding") == embedder.dimension).isEmpty() and not entries.isEmpty():
+            raise ValueError(f"The catalog has no vector of {embedder.dimension} numbers; re-embed it first.")
+
+    def check_apart_from(self, data_dir: str) -> None:
+        """Refuse to be the output of a job that reads this very folder."""
+        if self._files.qualified(self.folder) == FileSystem(self.spark, data_dir).qualified(str(data_dir)):
+            raise ValueError("A job never changes its input; give it another output folder.")
+
     def dimension(self) -> int:
         """The length of the catalog's vectors; the default unless an embedder has claimed it."""
         return self.embedder().get("dimension", DIMENSION)
@@ -85,10 +124,15 @@ class Warehouse:
         claimed = self._files.exists(self._embedder_path)
         return json.loads(self._files.read_text(self._embedder_path)) if claimed else {}
 
-    def _warn_of_other_lengths(self, dimension: int) -> None:
-        example = self.catalog.read_or_empty().select(F.array_size("embedding")).first()
-        if example and example[0] != dimension:
-            log.warning("Entries with vectors of %s numbers, not %s, match nothing", example[0], dimension)
+    def _progress_path(self) -> str:
+        """Named after the tables' batches, so that a note is found only while it is true."""
+        batches = "-".join(str(len(table.batches())) for table in (self.catalog, self.items, self.report))
+        return self._commit_path("progress", f"{batches}.json")
+
+    def _write_record(self, path: str, record: dict) -> None:
+        draft = self._commit_path("staged", uuid.uuid4().hex)
+        self._files.write_text(draft, json.dumps(record))
+        self._files.rename(draft, path)
 
     def _commit_path(self, phase: str, name: str) -> str:
         return f"{self.folder}/_commits/{phase}/{name}"
@@ -112,6 +156,18 @@ def copy_warehouse(
     return copy
 
 
+def continue_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *names: str) -> Warehouse:
+    """Like `copy_warehouse`, but tables that an earlier run has copied there are taken as they are."""
+    copy = _successor(spark, data_dir, output_dir)
+
+    def copy_once(name: str) -> None:
+        Table(spark, copy.folder, name).append(Table(spark, data_dir, name).read_or_empty(), batch=0)
+
+    copy.check_apart_from(data_dir)
+    in_parallel(spark, copy_once, names)
+    return copy
+
+
 def _successor(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     successor = Warehouse(spark, output_folder(spark, output_dir))
     if embedder := Warehouse(spark, data_dir).embedder():

@@ -1,6 +1,6 @@
 """Streams that pass on each path or text only the first time it arrives."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from itemflow.operators.deliveries import describe_files, flag_old_files
 from itemflow.operators.joins import broadcast_if_small
+from itemflow.runtime import materialize_compactly
 from itemflow.schemas import MAX_FILE_AGE_DAYS, MONITORED_EXTENSIONS
+from itemflow.sources.replay import Replay
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import start_writing
 
@@ -32,18 +34,18 @@ def first_sightings(stream: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def discover_files(
-    deliveries: DataFrame,
+    deliveries: DataFrame | Replay,
     table: Table,
     extensions: Sequence[str] = MONITORED_EXTENSIONS,
     trigger_interval: str | None = None,
 ) -> StreamingQuery:
     """Append each newly delivered path to `table`, with its local path, name and type."""
-    files = first_sightings(deliveries, "file_path", "file_seq", "arrival_time")
-    return start_writing(describe_files(files, extensions), table, trigger_interval)
+    columns = ["file_path", "file_seq", "arrival_time"]
+    return _write_new(deliveries, columns, lambda files: describe_files(files, extensions), table, trigger_interval)
 
 
 def judge_file_ages(
-    deliveries: DataFrame,
+    deliveries: DataFrame | Replay,
     table: Table,
     max_age_days: int = MAX_FILE_AGE_DAYS,
     trigger_interval: str | None = None,
@@ -57,12 +59,11 @@ def judge_file_ages(
         newest = table.highest(F.unix_micros(F.greatest("modification_time", "newest_before")))
         return flag_old_files(files, max_age_days, newest)
 
-    files = first_sightings(deliveries, "file_path", "file_seq", "modification_time")
-    return start_writing(files.drop("file_path"), table, trigger_interval, judge)
+    return _write_new(deliveries, ["file_path", "file_seq", "modification_time"], judge, table, trigger_interval)
 
 
 def discover_texts(
-    items: DataFrame, vectors: DataFrame, table: Table, trigger_interval: str | None = None
+    items: DataFrame | Replay, vectors: DataFrame, table: Table, trigger_interval: str | None = None
 ) -> StreamingQuery:
     """Append each text's first occurrence to `table`, and whether `vectors` still lacks it."""
     embedded = broadcast_if_small(vectors.select("raw_item", F.lit(True).alias("has_vector")))
@@ -76,5 +77,29 @@ def discover_texts(
             F.col("has_vector").isNull().alias("needs_vector"),
         )
 
-    texts = first_sightings(items, "raw_item", "file_seq", "item_pos", "extracted_time")
-    return start_writing(texts, table, trigger_interval, describe)
+    return _write_new(items, ["raw_item", "file_seq", "item_pos", "extracted_time"], describe, table, trigger_interval)
+
+
+def _write_new(
+    arrivals: DataFrame | Replay,
+    columns: list[str],
+    finish: Callable[[DataFrame], DataFrame],
+    table: Table,
+    trigger_interval: str | None,
+) -> StreamingQuery:
+    """Append the first sighting of each value of the first column.
+
+    A live stream's many small batches keep the seen keys as state. A replay's few large ones look
+    them up in the table, which is narrowed to the batch's own keys on the way.
+    """
+    key, *others = columns
+    if isinstance(arrivals, DataFrame):
+        return start_writing(first_sightings(arrivals, key, *others), table, trigger_interval, finish)
+
+    def finish_unseen(rows: DataFrame) -> DataFrame:
+        firsts = rows.groupBy(key).agg(F.min(F.struct(*others)).alias("first")).select(key, "first.*")
+        firsts = materialize_compactly(firsts)
+        seen = table.read_or_empty().select(key).join(broadcast_if_small(firsts), key, "left_semi")
+        return finish(firsts.join(seen, key, "left_anti"))
+
+    return start_writing(arrivals, table, trigger_interval, finish_unseen)

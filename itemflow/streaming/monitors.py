@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from itemflow.operators.joins import lookup
 from itemflow.operators.queues import write_fault
 from itemflow.operators.reports import hourly_hit_rate, product_totals
-from itemflow.runtime import weigh
 from itemflow.sources.tables import Table
 from itemflow.streaming.runner import start_writing
 
@@ -21,7 +21,7 @@ def monitor_hit_rate(
     invoice_items: DataFrame, table: Table, trigger_interval: str | None = None
 ) -> StreamingQuery:
     """Keep each hour's counts and hit rate up to date."""
-    return start_writing(hourly_hit_rate(invoice_items), table, trigger_interval)
+    return start_writing(hourly_hit_rate(invoice_items), table, trigger_interval, upsert_by="hour_start")
 
 
 def maintain_product_totals(
@@ -43,26 +43,21 @@ def maintain_product_totals(
     valid = pending_writes.where(write_fault().isNull())
     writes = _drop_repeats(valid.select("write_id", "ingestion_time", "processed_items"), ["write_id"])
     items = writes.select("ingestion_time", F.explode("processed_items").alias("name"))
-    return start_writing(product_totals(items, "name", "n_new"), table, trigger_interval, add_stored)
+    totals = product_totals(items, "name", "n_new")
+    return start_writing(totals, table, trigger_interval, add_stored, upsert_by="product")
 
 
 def queue_unknown_items(
-    items: DataFrame, unknown_texts: DataFrame, table: Table, trigger_interval: str | None = None
+    items: Table, unknown_texts: DataFrame, table: Table, trigger_interval: str | None = None
 ) -> StreamingQuery:
-    """Count the arriving occurrences of texts that the catalog misses.
+    """Count the occurrences of texts that the catalog misses, as they arrive in `items`.
 
-    While those texts can be broadcast, known items leave at once and take up no state. Otherwise
-    they leave after counting, when even the most common text is a single row.
+    Known items leave at once and take up no state. The rows stored so far show which texts are hot.
     """
-    unknown, fits = weigh(unknown_texts.select("raw_item"))
-    if fits:
-        items = items.join(F.broadcast(unknown), "raw_item", "left_semi")
-
-    def only_unknown(counts: DataFrame) -> DataFrame:
-        return counts if fits else counts.join(unknown.hint("merge"), "raw_item", "left_semi")
-
+    unknown = unknown_texts.select("raw_item")
+    missed = lookup(items.read_stream(), unknown, "raw_item", "left_semi", typical_rows=items.read_or_empty())
     queue = (
-        _drop_repeats(items, ["file_seq", "item_pos"])
+        _drop_repeats(missed, ["file_seq", "item_pos"])
         .groupBy("raw_item")
         .agg(
             F.count("*").alias("n_items"),
@@ -70,7 +65,7 @@ def queue_unknown_items(
             F.max("extracted_time").alias("last_time"),
         )
     )
-    return start_writing(queue, table, trigger_interval, only_unknown)
+    return start_writing(queue, table, trigger_interval, upsert_by="raw_item")
 
 
 def _drop_repeats(stream: DataFrame, key: list[str]) -> DataFrame:

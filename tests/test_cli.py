@@ -2,10 +2,13 @@
 
 import json
 
+import pytest
+
 from itemflow import cli
+from itemflow.backends import hosted
 from itemflow.sources.database import ItemDatabase, embedded_database
 from itemflow.sources.warehouse import Warehouse
-from tests.support import at, frame, invoice, stored, tuples
+from tests.support import at, frame, invoice, stored, tuples, write_tables
 
 
 def test_from_a_folder_of_files_to_a_report(spark, tmp_path):
@@ -49,3 +52,15 @@ def test_moving_in_from_a_single_machine_installation(spark, tmp_path):
     latecomer = ItemDatabase(spark, url, "second_copy")
     latecomer.level_with(warehouse.items)
     assert tuples(latecomer.read()) == rows
+
+
+def test_jobs_take_the_hosted_models(spark, tmp_path, monkeypatch):
+    # A made-up host that gives every text the same name.
+    answer = json.dumps({"mappings": [{"raw_item": "BOLT", "processed_item": "Hex bolt"}]})
+    models = hosted.hosted_backends(lambda *_: {"choices": [{"message": {"content": answer}}]})
+    monkeypatch.setattr(hosted, "hosted_backends", lambda *_: models)
+    folder = write_tables(tmp_path / "in", catalog_entries=[(0, "BOLT", "BOLT", [])], invoice_items=[])
+    cli.main(["run", "repair_fallback_names", folder, "--hosted", "--save", f"{tmp_path}/repairs.parquet"])
+    assert [row["new_name"] for row in stored(tmp_path, "repairs")] == ["Hex bolt"]
+    with pytest.raises(SystemExit, match="calls no model"):
+        cli.main(["run", "invoice_summaries", folder, "--hosted"])

@@ -167,6 +167,14 @@ def test_only_unknown_items_reach_the_standardizer_once_per_file(spark, tmp_path
     assert sorted(calls.read_text().split()) == ["aba", "c"]
 
 
+def test_a_very_long_file_still_makes_one_naming_call(spark, tmp_path):
+    vectors = {text: point(float(number)) for number, text in enumerate("kab")}
+    folder = backlog(tmp_path, [f"a{'k' * 9_999}b"], vectors, [(7, "k", "Known", vectors["k"])])
+    standardizer = adapters.standardizer(lambda texts: dict.fromkeys(texts, "+".join(texts)))
+    result = resolution.resolve_items_learning(spark, folder, standardizer=standardizer)
+    assert {row[2]: row[3] for row in tuples(result)} == dict(k="Known", a="a+b", b="a+b")
+
+
 @pytest.mark.parametrize("threshold, method", [(0.8, "VECTORSTORE"), (0.800001, "LLM")])
 def test_a_similarity_equal_to_the_threshold_is_a_hit(spark, tmp_path, threshold, method):
     folder = backlog(tmp_path, ["a"], {"a": point(0.5)}, [(0, "o", "Origin", point())])

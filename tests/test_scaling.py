@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemflow import runtime
+from itemflow.operators import learning
 from itemflow.operators.catalog import duplicate_groups
 from itemflow.operators.joins import lookup
 from itemflow.operators.learning import elect_leaders
 from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
-from itemflow.search import VectorIndex
-from tests.support import session_settings, tuples
+from itemflow.search import VectorIndex, block, rules
+from itemflow.sources.database import ItemDatabase, embedded_database
+from tests.support import at, frame, session_settings, tuples
 
 ROWS = 60_000
 
@@ -84,6 +86,46 @@ def test_a_dense_cluster_is_handled_without_its_pairs(spark):
     assert tuples(groups.drop("entry_id").distinct()) == [(0, 8000, 1, "Cloud")]
 
 
+def test_the_work_to_find_the_oldest_match_grows_linearly_in_a_dense_cluster(monkeypatch):
+    compare, pairs = block._Sieve.compare, []
+
+    def compare_and_count(sieve, rows, entries, terms):
+        pairs.append(len(rows) * len(entries))
+        compare(sieve, rows, entries, terms)
+
+    monkeypatch.setattr(block._Sieve, "compare", compare_and_count)
+    cloud = np.random.default_rng(0).normal(0, 0.01, (16_000, 64)).astype(np.float32)
+    held = block.Block(pa.table({"id": range(len(cloud)), "embedding": list(cloud)}), "id", rules.OLDEST)
+    picks = np.concatenate([found for _, found, _ in held.search(cloud, np.full(len(cloud), 0.111111))])
+    assert picks.tolist() == [0] * len(cloud) and sum(pairs) <= block.FIRST_RUN * len(cloud)
+
+
+def test_independent_chains_are_settled_in_one_pass(spark, monkeypatch):
+    settle, passes = learning._settle_chains, []
+    monkeypatch.setattr(learning, "_settle_chains", lambda *arguments: passes.append(1) or settle(*arguments))
+    links = spark.range(300 * 24).selectExpr(
+        "id", "id % 24 AS first_step", "array(float(id div 24), float(id % 24 / 4)) AS embedding", "9.0 AS distance"
+    )
+    with session_settings(spark, {runtime.BLOCK_BYTES: "20000"}):
+        leaders = tuples(elect_leaders(links, "id", 0.111111).select("id"))
+    assert leaders == [(number,) for number in range(0, 300 * 24, 2)] and len(passes) == 1
+
+
+def test_transactions_stay_small_and_hold_whole_invoices(spark, monkeypatch):
+    insert, waves = ItemDatabase._insert_wave, []
+
+    def insert_and_note(database, rows):
+        waves.append(dict(rows.groupBy("file_name").count().collect()))
+        insert(database, rows)
+
+    monkeypatch.setattr(ItemDatabase, "_insert_wave", insert_and_note)
+    rows = [(number, f"{number // 3}.pdf", at(), "x", "X", "LLM") for number in range(600)]
+    database = ItemDatabase(spark, embedded_database(spark), connections=2, rows_per_transaction=100)
+    database.load(frame(spark, "invoice_items", rows))
+    assert tuples(database.read()) == rows and len(waves) == 3
+    assert all(set(wave.values()) == {3} and len(wave) < 90 for wave in waves)
+
+
 @pytest.mark.parametrize("job", [documents.extract_file_text, documents.extract_invoice_items])
 def test_reading_documents_needs_no_shuffle_and_no_python(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
