@@ -1,15 +1,17 @@
-"""Corrections to the item table."""
+"""Audits of the item table, and corrections to it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.backends.base import Embedder
 from itemflow.functions.times import HOUR_MICROS, utc_hour
+from itemflow.functions.vectors import distance_limit, similarity
 from itemflow.operators.embedding import embed_texts
 from itemflow.operators.joins import lookup
 from itemflow.operators.matching import is_known, match_texts, name_index
 from itemflow.runtime import materialize
-from itemflow.schemas import INVOICE, THRESHOLD
+from itemflow.schemas import FROM_CATALOG, FROM_MODEL, INVOICE, THRESHOLD
+from itemflow.search import VectorIndex
 
 
 def split_off_replays(invoice_items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +68,43 @@ def restated_names(
     )
 
 
+def name_origins(invoice_items: DataFrame, embedder: Embedder, threshold: float = THRESHOLD) -> DataFrame:
+    """For each row that reused a name, the nearest model-named row before it, and whether the names agree.
+
+    A text's nearest source changes only a few times as ids rise. That history is searched once per
+    text, and each row picks from it.
+    """
+    rows = invoice_items.withColumnsRenamed({"raw_item_description": "raw_item", "processed_item_description": "name"})
+    reused, taught = (rows.where(F.col("extraction_method") == method) for method in (FROM_CATALOG, FROM_MODEL))
+    vectors = materialize(embed_texts(rows, "raw_item", embedder).dropna())
+    first = F.min(F.struct(F.col("id").alias("source_id"), "file_name", "name")).alias("first")
+    sources = taught.groupBy("raw_item").agg(first).join(vectors, "raw_item").select("first.*", "embedding")
+    matches = VectorIndex(sources, "source_id").improving(vectors, distance_limit(threshold))
+    history = F.collect_list(F.struct("distance", "source_id", "file_name", "name")).alias("history")
+    histories = vectors.join(matches.groupBy("raw_item").agg(history), "raw_item", "left")
+    histories = histories.select("raw_item", F.coalesce("history", F.array()).alias("history"))
+
+    source = F.col("source")
+    finding = (
+        F.when(F.col("history").isNull(), "no_vector")
+        .when(source.isNull(), "no_source")
+        .when(source["name"] != F.col("name"), "other_name")
+        .otherwise("traced")
+    )
+    nearest_earlier = F.array_min(F.filter("history", lambda past: past.source_id < F.col("id")))
+    return (
+        lookup(reused, histories, "raw_item", "left")
+        .withColumn("source", nearest_earlier)
+        .select(
+            "id",
+            "source.source_id",
+            source.file_name.alias("source_file_name"),
+            similarity(source.distance).alias("similarity"),
+            finding.alias("finding"),
+        )
+    )
+
+
 def merge_names(rows: DataFrame, column: str, renames: DataFrame, key: str) -> DataFrame:
     """Set `column` to the `new_name` that `renames` holds for a row's `key`, if it holds one."""
     merged = lookup(rows, renames.select(key, "new_name"), key, "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from itemflow.backends.base import Embedder, Standardizer
 from itemflow.backends.offline import rule_standardizer, trigram_embedder
-from itemflow.operators import catalog, legacy, queues
+from itemflow.operators import catalog, corrections, legacy, queues
 from itemflow.operators.items import merge_names
 from itemflow.operators.joins import lookup
 from itemflow.plans import inputs
@@ -34,6 +34,29 @@ def append_catalog_entries(
     return entries
 
 
+def apply_match_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    standardizer: Standardizer = rule_standardizer,
+) -> DataFrame:
+    """Give each text that people found wrongly matched or missed an entry in a copy of the catalog.
+
+    No new entry can beat a wrong one with the text's very vector; those go to `stubborn_matches`.
+    """
+    warehouse = copy_warehouse(spark, data_dir, output_dir, "catalog_entries")
+    known = inputs.vectors(spark, data_dir), inputs.entries(spark, data_dir)
+    reviews = read_table(spark, data_dir, "match_reviews")
+    mismatched = materialize(corrections.mismatched_texts(reviews, *known, threshold))
+    stubborn, first_id = F.col("distance").eqNullSafe(0), warehouse.catalog.next_id("entry_id", 0)
+    entries = corrections.correcting_entries(mismatched.where(~stubborn), standardizer, first_id)
+    warehouse.catalog.append(entries)
+    save_tables(spark, warehouse.folder, stubborn_matches=mismatched.where(stubborn).select("raw_item", "entry_id"))
+    return entries.drop("embedding")
+
+
 def export_catalog_json(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

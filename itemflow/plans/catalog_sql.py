@@ -2,6 +2,7 @@
 
 from itemflow.plans.inputs_sql import (
     ENTRIES,
+    MATCHES,
     VECTORS,
     json_list,
     parallel_lists,
@@ -129,3 +130,25 @@ SELECT raw_item_name, processed_item_name, coalesce(named.n, 0) AS n_llm_rows,
 FROM named FULL JOIN learned USING (raw_item_name, processed_item_name)
 WHERE n_llm_rows <> n_entries
 """
+
+CORRECTING_ENTRIES = f"""
+WITH {MATCHES},
+verdicts AS (
+    SELECT raw_item, entry_id, arg_max(same_product, (review_time, review_id)) AS verdict
+    FROM match_reviews WHERE same_product IS NOT NULL GROUP BY ALL
+),
+confirmed AS (
+    SELECT raw_item, arg_min(entry_id, (round(pow(list_distance(v.point, e.point), 2), 6), entry_id)) AS named_after_id
+    FROM verdicts JOIN vectors v USING (raw_item) JOIN entries e USING (entry_id) WHERE verdict GROUP BY ALL
+),
+findings AS (
+    SELECT raw_item, named_after_id,
+           CASE WHEN is_known AND NOT verdict AND similarity < 1 THEN 'false_hit'
+                WHEN NOT is_known AND named_after_id IS NOT NULL THEN 'missed_hit' END AS finding
+    FROM nearest LEFT JOIN verdicts USING (raw_item, entry_id) LEFT JOIN confirmed USING (raw_item)
+)
+SELECT (SELECT coalesce(max(entry_id), -1) FROM catalog_entries) + row_number() OVER (ORDER BY raw_item) AS entry_id,
+       raw_item AS raw_item_name, coalesce(e.processed_item_name, {rule_name("raw_item")}) AS processed_item_name,
+       finding, named_after_id
+FROM findings LEFT JOIN entries e ON e.entry_id = named_after_id WHERE finding IS NOT NULL
+"""

@@ -1,6 +1,6 @@
 """The results of `items` as DuckDB SQL."""
 
-from itemflow.plans.inputs_sql import MATCHES, VALID_WRITES
+from itemflow.plans.inputs_sql import MATCHES, VALID_WRITES, VECTORS, similarity
 
 APPENDED_ROWS = f"""
 WITH {VALID_WRITES},
@@ -37,3 +37,21 @@ SELECT * FROM invoice_items ANTI JOIN replays USING (file_name, ingestion_time)
 """
 
 PUBLISHED_ROWS = "SELECT * FROM invoice_items"
+
+NAME_ORIGINS = f"""
+WITH {VECTORS},
+items AS (SELECT * FROM invoice_items LEFT JOIN vectors ON raw_item = raw_item_description),
+close AS (
+    SELECT * FROM (
+        SELECT v.raw_item, s.id AS source_id, s.file_name AS source_file_name,
+               s.processed_item_description AS source_name, {similarity("v.point", "s.point")} AS similarity
+        FROM vectors v, (SELECT * FROM items WHERE extraction_method = 'LLM' AND point IS NOT NULL) s
+    ) WHERE similarity >= 0.9
+)
+SELECT id, source_id, source_file_name, similarity,
+       CASE WHEN point IS NULL THEN 'no_vector' WHEN source_id IS NULL THEN 'no_source'
+            WHEN source_name <> processed_item_description THEN 'other_name' ELSE 'traced' END AS finding
+FROM items LEFT JOIN close ON items.raw_item = close.raw_item AND source_id < id
+WHERE extraction_method = 'VECTORSTORE'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY similarity DESC, source_id) = 1
+"""

@@ -1,7 +1,7 @@
 """The smaller streaming jobs, run over stored tables until these are worked off.
 
-The first three depend on arrival order. They play their table back from its start, so each run needs
-an `output_dir` of its own; for a live stream that resumes, call `streaming.discovery` directly.
+Another run with the same `output_dir` resumes where the last one stopped, and reads only what has
+been added to its table since.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from itemflow.operators.matching import name_index, unknown_texts
 from itemflow.plans import inputs
 from itemflow.schemas import MAX_FILE_AGE_DAYS, MONITORED_EXTENSIONS, THRESHOLD
-from itemflow.sources.replay import replay
+from itemflow.sources.replay import Replay
 from itemflow.sources.tables import Table, output_folder, read_table
+from itemflow.sources.warehouse import continue_warehouse
 from itemflow.streaming import discovery, monitors
+from itemflow.streaming.matches import follow_matches
 from itemflow.streaming.runner import work_off
 
+ROWS_PER_BATCH = 50_000_000
+ADDITIONS_PER_BATCH = 1_000_000
+
 
 def stream_discover_files(
     spark: SparkSession,
@@ -23,14 +28,14 @@ def stream_discover_files(
     *,
     output_dir: str | None = None,
     extensions: Sequence[str] = MONITORED_EXTENSIONS,
-    files_per_batch: int | None = None,
+    files_per_batch: int = ROWS_PER_BATCH,
     trigger_interval: str | None = None,
 ) -> DataFrame:
     """Pick up each delivered path once, with its local path, name and type."""
     table = Table(spark, output_folder(spark, output_dir), "discovered_files")
-    arrivals = _arrivals(spark, data_dir, files_per_batch)
+    arrivals = _replay(data_dir, "landing_files", table, files_per_batch)
     work_off(discovery.discover_files(arrivals, table, extensions, trigger_interval))
-    return table.read_or_empty()
+    return table.read_or_empty().drop("file_path")
 
 
 def stream_skip_old_files(
@@ -39,13 +44,13 @@ def stream_skip_old_files(
     *,
     output_dir: str | None = None,
     max_age_days: int = MAX_FILE_AGE_DAYS,
-    files_per_batch: int | None = None,
+    files_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Apply the age limit to each newly delivered file and show which ones it rejects."""
     table = Table(spark, output_folder(spark, output_dir), "file_ages")
-    arrivals = _arrivals(spark, data_dir, files_per_batch)
+    arrivals = _replay(data_dir, "landing_files", table, files_per_batch)
     work_off(discovery.judge_file_ages(arrivals, table, max_age_days))
-    return table.read_or_empty()
+    return table.read_or_empty().drop("file_path")
 
 
 def stream_new_item_texts(
@@ -53,12 +58,11 @@ def stream_new_item_texts(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    items_per_batch: int | None = None,
+    items_per_batch: int = ROWS_PER_BATCH,
 ) -> DataFrame:
     """Pass on each item text only when it first arrives, so that none is embedded twice."""
     table = Table(spark, output_folder(spark, output_dir), "item_texts")
-    stored = read_table(spark, data_dir, "extracted_items")
-    items = replay(stored, ["file_seq", "item_pos"], items_per_batch)
+    items = _replay(data_dir, "extracted_items", table, items_per_batch)
     work_off(discovery.discover_texts(items, inputs.vectors(spark, data_dir), table))
     return table.read_or_empty()
 
@@ -70,25 +74,18 @@ def stream_unknown_item_queue(
     output_dir: str | None = None,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Keep a work queue of the arriving texts that the catalog misses.
-
-    Another run with the same `output_dir` reads only what has been added to the table since.
-    """
+    """Keep a work queue of the arriving texts that the catalog misses."""
     table = Table(spark, output_folder(spark, output_dir), "unknown_items")
     index = name_index(inputs.entries(spark, data_dir))
     unknown = unknown_texts(inputs.vectors(spark, data_dir), index, threshold)
-    items = Table(spark, data_dir, "extracted_items").read_stream()
-    work_off(monitors.queue_unknown_items(items, unknown, table))
+    work_off(monitors.queue_unknown_items(Table(spark, data_dir, "extracted_items"), unknown, table))
     return table.read_latest("raw_item")
 
 
 def stream_hourly_hit_rate(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the catalog's hit rate per hour up to date while item rows arrive.
-
-    Another run with the same `output_dir` reads only what has been added to the table since.
-    """
+    """Keep the catalog's hit rate per hour up to date while item rows arrive."""
     table = Table(spark, output_folder(spark, output_dir), "hourly_hit_rate")
     items = Table(spark, data_dir, "invoice_items").read_stream()
     work_off(monitors.monitor_hit_rate(items, table))
@@ -98,10 +95,7 @@ def stream_hourly_hit_rate(
 def stream_product_totals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep totals per standard name up to date while writes arrive, counting retries once.
-
-    Another run with the same `output_dir` reads only what has been added to the queue since.
-    """
+    """Keep totals per standard name up to date while writes arrive, counting retries once."""
     table = Table(spark, output_folder(spark, output_dir), "product_totals")
     writes = Table(spark, data_dir, "pending_writes").read_stream()
     stored = read_table(spark, data_dir, "invoice_items")
@@ -109,6 +103,21 @@ def stream_product_totals(
     return table.read_latest("product")
 
 
-def _arrivals(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    deliveries = read_table(spark, data_dir, "landing_files").drop("content")
-    return replay(deliveries, ["file_seq"], files_per_batch)
+def stream_match_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    threshold: float = THRESHOLD,
+    additions_per_batch: int = ADDITIONS_PER_BATCH,
+) -> DataFrame:
+    """Publish each change of a text's match while `pending_entries` extend a copy of the catalog."""
+    warehouse = continue_warehouse(spark, data_dir, output_dir, "catalog_entries")
+    table = Table(spark, warehouse.folder, "match_changes")
+    additions = _replay(data_dir, "pending_entries", table, additions_per_batch, key="addition_id")
+    work_off(follow_matches(additions, inputs.vectors(spark, data_dir), warehouse, threshold))
+    return table.read_or_empty().drop("distance")
+
+
+def _replay(data_dir: str, source: str, target: Table, rows_per_batch: int, key: str = "file_seq") -> Replay:
+    return Replay(read_table(target.spark, data_dir, source), key, f"{target.path}/_replay", rows_per_batch)

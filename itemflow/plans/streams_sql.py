@@ -1,12 +1,15 @@
 """The final results of `streams` as DuckDB SQL."""
 
+from itemflow.plans.catalog_sql import APPENDED_ENTRIES
 from itemflow.plans.inputs_sql import (
+    ENTRIES,
     FILES,
     MATCHES,
     METHOD_COUNTS,
     MONITORED,
     VALID_WRITES,
     VECTORS,
+    similarity,
 )
 
 DISCOVERED_FILES = f"""
@@ -63,3 +66,24 @@ SELECT product, count(*) FILTER (NOT is_new) AS n_stored, count(*) FILTER (is_ne
        max(ingestion_time) AS last_time
 FROM counted GROUP BY product
 """
+
+MATCH_CHANGES = f"""
+WITH {VECTORS}, {ENTRIES},
+arrivals AS (
+    SELECT entry_id, processed_item_name AS name, point, NULL::BIGINT AS addition_id FROM entries
+    UNION ALL SELECT entry_id, processed_item_name, embedding::DOUBLE[], addition_id FROM ({APPENDED_ENTRIES})
+),
+offers AS (
+    SELECT raw_item, addition_id, min({{'rank': -similarity, 'entry_id': entry_id, 'name': name}}) AS offer
+    FROM (SELECT *, {similarity("v.point", "a.point")} AS similarity FROM vectors v, arrivals a)
+    WHERE similarity >= 0.9 GROUP BY raw_item, addition_id
+),
+judged AS (
+    SELECT *, min(offer) OVER (PARTITION BY raw_item ORDER BY addition_id NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held
+    FROM offers
+)
+SELECT raw_item, addition_id, held.entry_id AS old_entry_id, held.name AS old_name,
+       offer.entry_id AS new_entry_id, offer.name AS new_name, -offer.rank AS similarity
+FROM judged WHERE addition_id IS NOT NULL AND (held IS NULL OR offer.rank < held.rank)
+"""

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from itemflow.plans import streams, streams_sql
+from itemflow.sources.replay import Replay
 from itemflow.sources.tables import Table
-from itemflow.streaming import archive, discovery, runner
+from itemflow.streaming import archive, discovery, monitors, runner
 from tests.support import assert_matches_sql, at, frame, point, stored, tuples, write_tables
 
 
@@ -164,3 +165,52 @@ def test_an_interrupt_stops_a_running_stream(spark, tmp_path):
     runner.run_until_interrupted(query)
     assert not query.isActive
     assert signal.getsignal(signal.SIGINT) is handler
+
+
+@pytest.mark.parametrize(
+    "job, source, size, statement",
+    [
+        (streams.stream_discover_files, "landing_files", "files_per_batch", streams_sql.DISCOVERED_FILES),
+        (streams.stream_skip_old_files, "landing_files", "files_per_batch", streams_sql.FILE_AGES),
+        (streams.stream_new_item_texts, "extracted_items", "items_per_batch", streams_sql.FIRST_SIGHTINGS),
+        (streams.stream_match_changes, "pending_entries", "additions_per_batch", streams_sql.MATCH_CHANGES),
+    ],
+    ids=["files", "ages", "texts", "matches"],
+)
+def test_a_replay_that_is_cut_off_resumes_without_copying_its_input(
+    spark, sample_dir, tmp_path, crash_after_writing, job, source, size, statement
+):
+    settings = {"output_dir": tmp_path, size: len(stored(sample_dir, source)) // 3 + 1}
+    crash_after_writing(lambda: job(spark, sample_dir, **settings))
+    assert_matches_sql(job(spark, sample_dir, **settings), statement, sample_dir)
+    assert_matches_sql(job(spark, sample_dir, **settings), statement, sample_dir)
+    assert len(list(tmp_path.glob("*/_replay/ranges/*.json"))) == 3
+    assert not list(tmp_path.glob("*/_replay/**/*.parquet"))
+
+
+def test_a_replayed_range_is_filtered_in_the_scan(spark, sample_dir, tmp_path):
+    replay = Replay(Table(spark, sample_dir, "landing_files").read(), "file_seq", str(tmp_path), 100)
+    plan = replay.batch(1)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_seq" in plan and "Exchange" not in plan
+
+
+def test_known_items_take_no_state_even_without_a_broadcast(spark, like_a_cluster, tmp_path):
+    inbox, queue = Table(spark, tmp_path, "extracted_items"), Table(spark, tmp_path, "unknown_items")
+    inbox.append(frame(spark, "extracted_items", [(seq, 0, "known" if seq else "new", at()) for seq in range(500)]))
+    query = monitors.queue_unknown_items(inbox, frame(spark, "item_vectors", [("new", point())]), queue)
+    query.awaitTermination()
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1, 1]
+
+
+def test_totals_are_read_from_the_last_snapshot_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("itemflow.sources.tables.BATCHES_PER_SNAPSHOT", 3)
+    table = Table(spark, tmp_path, "archived_files")
+    for size, path in enumerate("abab"):
+        table.append(frame(spark, "archived_files", [(path, size, "")]))
+        table.snapshot_if_due("file_path")
+    latest = table.read_latest("file_path")
+    assert tuples(latest) == [("a", 2, ""), ("b", 3, "")]
+    assert {Path(file).parts[-3:-1] for file in latest.inputFiles()} == {
+        ("archived_files_snapshots.parquet", "batch=2"),
+        ("archived_files.parquet", "batch=3"),
+    }
