@@ -29,14 +29,26 @@ def lookup(
     """An inner or left join, semi and anti included, that no hot key of `rows` can unbalance.
 
     `side` is computed once and weighed. Within the broadcast limit it is broadcast, and `rows`
-    stay where they are. Beyond it the keys of `rows` are counted in an extra pass, and the hot
-    ones are salted. A stream cannot be counted, so it names `typical_rows` to count in its place.
+    stay where they are. Beyond it this is a `salted_join`.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     side, fits = weigh(side)
     if fits:
-        return rows.join(F.broadcast(side), keys, how)
+        return rows.join(F.broadcast(side), _as_list(on), how)
+    return salted_join(rows, side, on, how, typical_rows)
 
+
+def salted_join(
+    rows: DataFrame,
+    side: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    typical_rows: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` without any broadcast. The keys of `rows` are counted in an extra pass, and hot ones salted.
+
+    A stream cannot be counted, so it names `typical_rows` to count in its place.
+    """
+    keys = _as_list(on)
     # Counting buckets of keys gives a short list however many keys there are. A bucket gets
     # salts in proportion to its rows, so all copies together add about half of `side` at most.
     alike = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
@@ -49,3 +61,7 @@ def lookup(
     salted = rows.withColumn(salt, F.spark_partition_id() % salts[bucket])
     copies = side.withColumn(salt, F.explode(F.sequence(F.lit(0), salts[bucket] - 1)))
     return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
