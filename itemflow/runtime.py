@@ -19,7 +19,7 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.itemflow.broadcastBytes"
 BLOCK_BYTES = "spark.itemflow.blockBytes"
 # What a row costs in the hash table of a broadcast join, on top of its values.
-_TABLE_BYTES_PER_ROW = 48
+_TABLE_BYTES_PER_ROW = 80
 _broadcast_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
