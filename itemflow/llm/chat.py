@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemflow.llm.batches import prefer_small_batches
 from itemflow.llm.expressions import or_empty, record
 from itemflow.llm.vocabularies import broadcast_vocabulary
 from itemflow.operators.joins import lookup
@@ -82,6 +83,7 @@ def format_conversations(
     ordered by number, null last, then by role and text; a repeated row is a turn again. A turn of
     any length stays whole. Other columns are ignored, and no rows give no rows.
     """
+    prefer_small_batches(turns.sparkSession)
     ranks = broadcast_vocabulary(turns.sparkSession, ranks_file, DEFAULT_RANKS)
 
     @F.arrow_udf("struct<input_ids: array<int>, loss_mask: array<boolean>, formatted: string>")
@@ -109,6 +111,7 @@ def parse_conversations(
     formatted: DataFrame, template: ChatTemplate = ChatTemplate(), ranks_file: str | None = None, name: str = "parsed"
 ) -> DataFrame:
     """Add a struct of the `turns` (`role`, `text`) and the `loss_text`, read from ids and mask alone."""
+    prefer_small_batches(formatted.sparkSession)
     ranks = broadcast_vocabulary(formatted.sparkSession, ranks_file, DEFAULT_RANKS)
 
     @F.arrow_udf("struct<turns: array<struct<role: string, text: string>>, loss_text: string>")
