@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.lists import integer_list
 from itemflow.functions.names import spare_name
-from itemflow.llm.documents import annotate, document_key
+from itemflow.llm.batches import prefer_small_batches
+from itemflow.llm.documents import document_key
 from itemflow.llm.expressions import ascii_lower, let, shingles, split_words
 from itemflow.operators.components import lowest_connected, spanning_links
-from itemflow.operators.joins import lookup
+from itemflow.operators.joins import lookup, salted_join
 from itemflow.runtime import materialize, materialize_compactly
 
 _MAX_FIELDS = 16
@@ -28,20 +29,16 @@ _HASHES_PER_VOTE = 1 << 16
 _ROWS_PER_STRIP = 32
 
 
-def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 2048, name: str = "simhash"
-) -> DataFrame:
-    """Add a struct of the 64-bit `fingerprint` and `component_id`, the smallest id linked to the row.
+def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 2048) -> DataFrame:
+    """For each row only its `doc_id`, 64-bit `fingerprint` and `component_id`, the smallest id linked to it.
 
     Fingerprints link if they differ in at most `radius` bits, and links are followed to any depth.
     Texts without words, and null, have the fingerprint 0 and link like any other. A row without an
     id links too; its `component_id` is null only if no linked row has one. Repeated rows get equal
-    results. Texts may have any length, and no rows give no rows.
+    results. Texts may have any length, other columns are ignored, and no rows give no rows.
     """
     members = _members(docs, shingle_words, radius, tile_size)
-    smallest = members.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
-    findings = lookup(members.distinct(), smallest, "root").select("key", "fingerprint", "component_id")
-    return annotate(docs, document_key(), findings, name, lambda found: found)
+    return members.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 2048) -> DataFrame:
@@ -50,10 +47,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     The smallest id stays, null last. Between rows of the same id a hash of their values decides.
     """
     key = spare_name("key", docs)
-    members = _members(docs, shingle_words, radius, tile_size).groupBy("root", "key").count()
-    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key")).key
-    members = lookup(members, members.groupBy("root").agg(first.alias("keeper")), "root")
-    fates = members.select(F.col("key").alias(key), (F.col("key") == F.col("keeper")).alias("stays"), "count")
+    members = _members(docs, shingle_words, radius, tile_size)
+    fates = members.groupBy(F.col("key").alias(key), (F.col("key") == F.col("keeper")).alias("stays")).count()
     contested = materialize_compactly(fates.where(~F.col("stays") | (F.col("count") > 1)))
 
     keyed = docs.withColumn(key, document_key())
@@ -73,6 +68,7 @@ def fingerprint_texts(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         too_short = F.size(words).between(1, shingle_words - 1)
         return F.when(too_short, F.array(F.array_join(words, " "))).otherwise(shingles(words, shingle_words))
 
+    prefer_small_batches(docs.sparkSession)
     words = split_words(ascii_lower(F.col("text")))
     hashes = F.transform(let(words, all_shingles), lambda shingle: F.xxhash64(shingle))
     hashed = docs.select(document_key().alias("key"), hashes.alias("hashes"))
@@ -103,11 +99,18 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 2, tile_size: int =
 
 
 def _members(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
-    """Each row's `key` and `fingerprint`, with the lowest fingerprint of its group as `root`."""
+    """Each row's `key` and `fingerprint`, with the key of its group's smallest id as `keeper`.
+
+    Everything in between runs on distinct fingerprints, so any number of copies counts as one.
+    """
     members = materialize(fingerprint_texts(docs, shingle_words))
-    distinct = materialize_compactly(members.select("fingerprint").distinct())
+    first = F.min(F.struct(F.col("key.doc_id").isNull(), "key")).alias("first")
+    distinct = materialize_compactly(members.groupBy("fingerprint").agg(first))
     roots = lowest_connected(link_fingerprints(distinct, radius, tile_size)).withColumnRenamed("node", "fingerprint")
-    return lookup(members, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    rooted = materialize_compactly(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    keepers = salted_join(rooted, rooted.groupBy("root").agg(F.min("first").key.alias("keeper")), "root")
+    return salted_join(members, keepers.select("fingerprint", "keeper"), "fingerprint")
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,6 @@ OPERATORS = {
     "fingerprint": fingerprint_documents,
     "ids": encode_documents,
     "placement": partial(assign_shards, shards=2),
-    "simhash": group_near_duplicates,
 }
 WORKING_NAMES = "key _key _FOUND _salt _range _order _lines _mix _quality size count row root block words start".split()
 EXTRA_COLUMNS = [*WORKING_NAMES, "a.b", "with `ticks`", *OPERATORS]
@@ -54,6 +53,11 @@ def test_an_operator_turns_no_rows_into_no_rows(spark, added):
     assert added in result.columns and result.collect() == []
 
 
+def test_near_duplicate_groups_ignore_other_columns(spark):
+    assert group_near_duplicates(cluttered(spark)).count() == len(ROWS)
+    assert group_near_duplicates(documents(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("name", dict(STAGES))
 def test_a_stage_passes_extra_columns_through(spark, name):
     docs = cluttered(spark)
