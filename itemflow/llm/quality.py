@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.functions.names import spare_name
-from itemflow.llm.expressions import WORD, let, or_empty, record, shingles, split_lines, split_words
+from itemflow.llm.expressions import WORD, indices, let, or_empty, record, split_lines, split_words
 
 REPEAT_WINDOW = 5
 SYMBOL = "[#*$%&|<>]"
@@ -120,7 +120,7 @@ def _counts(text: Column, language: Column, stop_words: Mapping[str, Sequence[st
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
             "n_stop_words": F.when(has_stop_words, F.size(F.filter(words, is_stop_word))),
-            "n_repeat_words": let(shingles(words, REPEAT_WINDOW), _repeated_words),
+            "n_repeat_words": let(_window_hashes(words), _repeated_words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•]\s"))),
@@ -132,6 +132,16 @@ def _counts(text: Column, language: Column, stop_words: Mapping[str, Sequence[st
     return let(split_words(text), lambda words: let(worded_lines, lambda lines: count(words, lines)))
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window of words. They are compared only within one text, so 64 bits are ample."""
+
+    def combined(hashes: Column) -> Column:
+        starts = indices(F.size(hashes) - (REPEAT_WINDOW - 1))
+        return F.transform(starts, lambda start: F.xxhash64(*(hashes[start + step] for step in range(REPEAT_WINDOW))))
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), combined)
+
+
 def _repeated_words(windows: Column) -> Column:
     """How many words lie in a window that occurs more than once. Sorting brings equal ones together."""
 
