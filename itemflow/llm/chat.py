@@ -147,7 +147,9 @@ class _Codec:
         reserved = {marker: max(ranks.values()) + 1 + place for place, marker in enumerate(template.markers)}
         self._template = template
         self._begin_role, self._end_role, self._end_turn = reserved.values()
-        self._encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=reserved)
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=reserved
+        )
 
     def assemble(self, turns: list[dict]) -> tuple[np.ndarray, np.ndarray, str]:
         """The ids, the loss mask and the rendered text of consecutive turns."""

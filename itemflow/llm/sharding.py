@@ -44,7 +44,8 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 16, name: st
         size = F.col(order).size
         offset = integer_list(bytes_before)[F.col(number)] + F.sum(size).over(so_far) - size
         slot = integer_list(rows_before)[F.col(number)] + F.row_number().over(so_far) - 1
-        counted = ranged.repartitionById(ranges.count, number).withColumn(name, record(size=size, offset=offset, slot=slot))
+        ranged = ranged.repartitionById(ranges.count, number)
+        counted = ranged.withColumn(name, record(size=size, offset=offset, slot=slot))
         twice_middle = (F.col(name).offset * 2 + F.col(name).size).cast("decimal(20)")
         shard = F.call_function("div", twice_middle * shards, F.lit(max(2 * bytes_before[-1], 1))).cast("int")
         return counted.withColumn(name, F.col(name).withField("shard", shard)).drop(order, number)

@@ -71,7 +71,8 @@ def dedup_substrings(docs: DataFrame, window: int = 50, name: str = "passages")
     )
     first_holder = F.min("doc_id").over(Window.partitionBy("hash", "rest_of_hash"))
     repeated = windows.withColumn("repeated", F.col("repeated") | (F.col("doc_id") > first_holder))
-    spans = repeated.where("repeated").groupBy("doc_id", "text_hash").agg(_merged(F.col("start"), window).alias("spans"))
+    by_document = repeated.where("repeated").groupBy("doc_id", "text_hash")
+    spans = by_document.agg(_merged(F.col("start"), window).alias("spans"))
     findings = spans.select(F.struct("doc_id", "text_hash").alias("key"), "spans")
     return annotate(docs, document_key(), findings, name, _without_spans)
 

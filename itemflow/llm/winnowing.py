@@ -53,7 +53,8 @@ def shared_positions(first: Column, second: Column) -> Column:
     def matches(merged: Column) -> Column:
         def meeting(entry: Column, place: Column) -> Column:
             after = F.get(merged, place + 1)
-            return F.when((entry.hash == after.hash) & (entry.side < after.side), record(first=entry.at, second=after.at))
+            changes_sides = (entry.hash == after.hash) & (entry.side < after.side)
+            return F.when(changes_sides, record(first=entry.at, second=after.at))
 
         return F.sort_array(F.array_compact(F.transform(merged, meeting)))
 

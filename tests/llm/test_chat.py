@@ -53,7 +53,8 @@ def test_ids_and_mask_of_one_exchange(spark, train_end):
 
 def test_odd_conversations_come_back_exactly_and_long_ones_in_parts(spark, either_path):
     turns = spark.createDataFrame(ODD_TURNS, SCHEMA).withColumns({"part": F.lit("clash"), "turns": F.lit(1)})
-    parts = sorted(records(parse_conversations(format_conversations(turns, part_bytes=20_000))), key=lambda row: row["part"])
+    parts = records(parse_conversations(format_conversations(turns, part_bytes=20_000)))
+    parts.sort(key=lambda row: row["part"])
     for conv_id, expected in in_order(ODD_TURNS).items():
         own = [part for part in parts if part["conv_id"] == conv_id]
         assert [tuple(turn.values()) for part in own for turn in part["parsed"]["turns"]] == expected

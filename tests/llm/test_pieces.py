@@ -56,5 +56,7 @@ def test_a_model_whose_pieces_span_words_is_refused(spark, library, tmp_path):
 
 def test_the_report_matches_the_library(spark, library, sample_dir):
     encoded = [(row["doc_id"], library.encode(row["text"], add_eos=True)) for row in stored(sample_dir, "documents")]
-    expected = [(doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))) for doc_id, ids in encoded]
+    expected = [
+        (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids))) for doc_id, ids in encoded
+    ]
     assert_same_rows(records(piece_report(spark, sample_dir)), expected)

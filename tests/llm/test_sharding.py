@@ -17,12 +17,14 @@ from tests.support import assert_matches_sql, records, stored
 def uneven_rows():
     generator = random.Random(5)
     rows = [(generator.randrange(-(2**63), 2**63), "é" * generator.randrange(500)) for _ in range(300)]
-    return [*rows, *enumerate(ODD_TEXTS), *((None, text) for text in ODD_TEXTS), *[(3, "again")] * 150, (4, "x" * 40_000)]
+    rows += [*enumerate(ODD_TEXTS), *((None, text) for text in ODD_TEXTS)]
+    return [*rows, *[(3, "again")] * 150, (4, "x" * 40_000)]
 
 
 @pytest.mark.parametrize("shards", [1, 7, 1000])
 def test_shards_are_contiguous_and_balanced(spark, shards):
-    placed = sorted(findings(assign_shards(documents(spark, uneven_rows()), shards), "placement"), key=lambda row: row[2]["offset"])
+    placed = findings(assign_shards(documents(spark, uneven_rows()), shards), "placement")
+    placed.sort(key=lambda row: row[2]["offset"])
     assert Counter(row[:2] for row in placed) == Counter(uneven_rows())
     ids = [doc_id for doc_id, _, _ in placed]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id))

@@ -51,7 +51,8 @@ def test_a_shared_run_of_the_guaranteed_length_is_always_located(spark):
 
 def test_resemblance_runs_from_unrelated_to_equal(spark):
     text = prose(1, 400)
-    pairs = [(text, text.upper()), (text, f"{prose(1, 300)} {prose(2, 100)}"), (text, prose(3, 400)), (text, ""), ("", None)]
+    others = [text.upper(), f"{prose(1, 300)} {prose(2, 100)}", prose(3, 400), ""]
+    pairs = [*((text, other) for other in others), ("", None)]
     first, second = fingerprint(F.col("a")), fingerprint(F.col("b"))
     table = spark.createDataFrame(pairs, "a string, b string")
     scores, alike = zip(*table.select(resemblance(first, second), as_string(first) == as_string(second)).collect())
