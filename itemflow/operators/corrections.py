@@ -43,7 +43,8 @@ def mismatched_texts(
 def correcting_entries(mismatched: DataFrame, standardizer: Standardizer, first_id: int) -> DataFrame:
     """An entry of its own for each text: named after its confirmed entry, or else by the standardizer."""
     asked = name_texts(mismatched.where(F.col("confirmed").isNull()).select("raw_item"), standardizer)
-    numbered = number_rows(mismatched.drop("entry_id").join(asked, "raw_item", "left"), ["raw_item"], "entry_id", first_id)
+    named = mismatched.drop("entry_id").join(asked, "raw_item", "left")
+    numbered = number_rows(named, ["raw_item"], "entry_id", first_id)
     return numbered.select(
         "entry_id",
         F.col("raw_item").alias("raw_item_name"),

@@ -62,7 +62,8 @@ def apply_logged_answers(naming_replies: DataFrame) -> DataFrame:
 
     replies = naming_replies.dropDuplicates(["reply_id"]).withColumn("mappings", parse_mappings("reply_body"))
     # Read backwards, the last mapping for a text is the first one found.
-    columns = F.struct(F.reverse("mappings.raw_item").alias("asked"), F.reverse("mappings.processed_item").alias("names"))
+    asked, names = F.reverse("mappings.raw_item"), F.reverse("mappings.processed_item")
+    columns = F.struct(asked.alias("asked"), names.alias("names"))
     lists = replies.select("reply_id", "unknown_items", F.inline(F.array(columns)))
     items = lists.select("reply_id", F.posexplode(F.transform("unknown_items", with_name)).alias("item_pos", "item"))
     return items.where(F.col("item.raw_item").isNotNull()).select(

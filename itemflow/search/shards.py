@@ -44,7 +44,8 @@ class Shards:
 
         wanted = _oldest_copies(entries, age, copies) if copies else entries
         placed = materialize(wanted.withColumn("_place", cells.placement(F.col("embedding"), centres)))
-        held, self._radii = _summaries(placed, "_place.cell", n_cells, F.sum(row_bytes(entries)), F.max("_place.offset"))
+        bytes_and_radius = F.sum(row_bytes(entries)), F.max("_place.offset")
+        held, self._radii = _summaries(placed, "_place.cell", n_cells, *bytes_and_radius)
         sizes = held + 1
         ends = sizes.cumsum()
         cuts = np.arange(0, ends[-1], self._block_bytes)

@@ -51,7 +51,8 @@ def follow_matches(
 def _changes(entries: DataFrame, vectors: DataFrame, current: DataFrame, limit: float) -> DataFrame:
     """Each addition that brings a text an entry strictly nearer than all before it."""
     improvable = current.where(~F.col("distance").eqNullSafe(0))
-    probes = vectors.join(improvable.select("raw_item", F.coalesce("distance", F.lit(limit)).alias("to_beat")), "raw_item")
+    to_beat = F.coalesce("distance", F.lit(limit)).alias("to_beat")
+    probes = vectors.join(improvable.select("raw_item", to_beat), "raw_item")
     found = VectorIndex(entries.drop("raw_item_name")).improving(probes, F.col("to_beat"))
     offers = found.unionByName(current.dropna(), allowMissingColumns=True).groupBy("raw_item", "addition_id")
     # The current match has no addition, and so comes first.
@@ -75,5 +76,6 @@ def _changes(entries: DataFrame, vectors: DataFrame, current: DataFrame, limit:
 
 
 def _final_matches(changes: DataFrame) -> DataFrame:
-    match = F.struct("distance", F.col("new_entry_id").alias("entry_id"), F.col("new_name").alias("processed_item_name"))
+    changes = changes.withColumnsRenamed({"new_entry_id": "entry_id", "new_name": "processed_item_name"})
+    match = F.struct("distance", "entry_id", "processed_item_name")
     return changes.groupBy("raw_item").agg(F.min(match).alias("match")).select("raw_item", "match.*")

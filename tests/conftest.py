@@ -12,13 +12,14 @@ from tests.support import CLUSTER_SETTINGS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("spark-warehouse")))
         # On tiny data the optimizing compiler and the tracking of call sites only cost time.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

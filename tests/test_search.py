@@ -110,7 +110,8 @@ def test_every_kind_of_join(spark, either_path):
 def test_approximate_searches_overlook_the_same_entries_with_and_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(cells, "PROBED_CELLS", 2)
     points = np.random.default_rng(0).normal(0, 0.16, (3000, 8)).astype(np.float32)
-    entries, probes = spark.createDataFrame(as_table("entry_id", points[:2500])), spark.createDataFrame(as_table("query", points[2500:]))
+    entries = spark.createDataFrame(as_table("entry_id", points[:2500]))
+    probes = spark.createDataFrame(as_table("query", points[2500:]))
 
     def answers(index):
         return tuples(index.within(probes, 0.1)), tuples(index.nearest(probes, "query", 0.1).drop("embedding"))
