@@ -56,7 +56,7 @@ def test_seen_paths_and_the_newest_stamp_survive_a_restart(spark, tmp_path, cras
         run()
 
     assert [row[:2] for row in tuples(found.read())] == [(1, "a"), (2, "b"), (5, "c"), (6, "d")]
-    assert tuples(ages.read().drop("modification_time")) == [
+    assert tuples(ages.read().drop("modification_time", "file_path")) == [
         (1, None, False),
         (2, at(days=20), True),
         (5, at(days=20), False),
