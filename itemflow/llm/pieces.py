@@ -13,10 +13,8 @@ row, and each distinct chunk of the corpus needs to be segmented only once:
 
 import re
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from itemflow.llm.batches import bounded
+from itemflow.llm.batches import BATCH_BYTES, bounded, prefer_small_batches
 from itemflow.llm.buckets import bucket_count, write_bucketed
 from itemflow.llm.expressions import or_empty
 from itemflow.llm.vocabularies import broadcast_vocabulary
 from itemflow.runtime import scratch_folder, shuffle_partitions
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CHUNK = re.compile("▁+[^▁]*|[^▁]+")
+MARKER = "▁"
+_SPANS_WORDS = re.compile(f"[^{MARKER}]{MARKER}")
 # Lists travel as compressed byte strings. No UTF-8 text holds this byte, and no id is negative.
 _BETWEEN_CHUNKS, _END_OF_IDS = b"\xff", -1
 # Chunks are normalised already. Appended to a model, this protocol buffer field overrides two of its
 # settings: normalizer_spec { add_dummy_prefix: false, remove_extra_whitespaces: false }.
 _LEAVE_MARKERS_ALONE = b"\x1a\x04\x18\x00\x20\x00"
+_SLOTS_PER_BATCH = 250_000
 
 
 def encode_documents(
@@ -48,7 +48,7 @@ def encode_documents(
     model_file: str | None = None,
     add_bos: bool = False,
     add_eos: bool = True,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 32 << 20,
     name: str = "ids",
 ) -> DataFrame:
     """Replace the `text` column by the ids that the sentencepiece library gives each whole text.
@@ -57,9 +57,10 @@ def encode_documents(
     its id, and no rows give no rows. A model with pieces that span words is refused.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     model = broadcast_vocabulary(spark, model_file, DEFAULT_MODEL)
     processor = _load(model)
-    if not all(CHUNK.fullmatch(processor.id_to_piece(piece)) for piece in range(len(processor))):
+    if any(_SPANS_WORDS.search(processor.id_to_piece(piece)) for piece in range(len(processor))):
         raise ValueError("The model has pieces that span words, so words cannot be segmented one by one.")
     before, after = [processor.bos_id()] * add_bos, [processor.eos_id()] * add_eos
     if min(before + after, default=0) < 0:
@@ -90,6 +91,7 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None, ids: str
 
     Control ids and null ids give no text, and a null list gives null.
     """
+    prefer_small_batches(encoded.sparkSession)
     model = broadcast_vocabulary(encoded.sparkSession, model_file, DEFAULT_MODEL)
 
     @F.arrow_udf("string")
@@ -113,27 +115,49 @@ def _list_chunks(
     model: Broadcast, shares: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per block, a row of `slots` for each document and a row of `chunks` for each share."""
-    processor = _load(model)
-    first_block = TaskContext.get().partitionId() << 32
-    blocks = bounded(batches, lambda batch: pc.binary_length(batch["text"]), block_bytes)
-    for block, batch in enumerate(blocks, first_block):
-        numbers = defaultdict(count().__next__)
-        layouts = [
-            np.fromiter(map(numbers.__getitem__, CHUNK.findall(processor.normalize(text.as_py()))), np.int32)
-            for text in batch["text"]
-        ]
-        lists, homes = defaultdict(list), []
-        for chunk in map(str.encode, numbers):
-            homes.append(zlib.crc32(chunk) % shares)
-            lists[homes[-1]].append(chunk)
-        # Slots run through the shares in order, which is how the ids are lined up when they return.
-        slots = np.argsort(np.argsort(homes, kind="stable")).astype(np.int32)
-
-        kinds = {"block": pa.int64(), "share": pa.int32(), "chunks": pa.binary(), "slots": pa.list_(pa.int32())}
-        schema = pa.schema(kinds | {"row": batch["row"].type})
-        yield _rows(schema, block=[block] * len(layouts), slots=[slots[layout] for layout in layouts], row=batch["row"])
-        packed = [zstandard.compress(_BETWEEN_CHUNKS.join(chunks)) for chunks in lists.values()]
-        yield _rows(schema, block=[block] * len(lists), share=list(lists), chunks=packed)
+    processor, block = _load(model), TaskContext.get().partitionId() << 32
+    held, held_bytes = [], 0
+    for batch in bounded(batches, lambda batch: pc.binary_length(batch["text"]), min(block_bytes, BATCH_BYTES)):
+        held.append(pa.record_batch({"row": batch["row"], "chunks": _cut_into_chunks(processor, batch["text"])}))
+        held_bytes += batch["text"].nbytes
+        if held_bytes >= block_bytes:
+            yield from _list_block(block, held, shares)
+            block, held, held_bytes = block + 1, [], 0
+    if held:
+        yield from _list_block(block, held, shares)
+
+
+def _cut_into_chunks(processor: SentencePieceProcessor, texts: pa.Array) -> pa.ListArray:
+    """Each normalised text's chunks. One starts with the text and with every run of markers."""
+    normalised = [processor.normalize(text) or b"" for text in texts.cast(pa.binary()).to_pylist()]
+    bounds, joined = np.cumsum([0, *map(len, normalised)]), b"".join(normalised)
+    data, marker = np.frombuffer(joined, np.uint8), MARKER.encode()
+    markers = np.flatnonzero((data[:-2] == marker[0]) & (data[1:-1] == marker[1]) & (data[2:] == marker[2]))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[markers[np.diff(markers, prepend=-1 - len(marker)) > len(marker)]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), chunks)
+
+
+def _list_block(block: int, batches: list[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
+    occurrences = pa.chunked_array([batch["chunks"].values for batch in batches]).dictionary_encode().combine_chunks()
+    distinct = occurrences.dictionary
+    homes = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64) % shares
+    # Slots run through the shares in order, which is how the ids are lined up when they return.
+    order = np.argsort(homes, kind="stable")
+    slots = pa.array(np.argsort(order), pa.int32()).take(occurrences.indices)
+
+    kinds = {"block": pa.int64(), "share": pa.int32(), "chunks": pa.binary(), "slots": pa.list_(pa.int32())}
+    schema = pa.schema(kinds | {"row": batches[0]["row"].type})
+    for batch in batches:
+        layouts = pa.ListArray.from_arrays(batch["chunks"].offsets, slots)
+        yield _rows(schema, block=[block] * len(batch), slots=layouts, row=batch["row"])
+        slots = slots[len(batch["chunks"].values) :]
+    used, starts, counts = np.unique(homes[order], return_index=True, return_counts=True)
+    lists = (chunks.to_numpy(zero_copy_only=False) for chunks in map(distinct.take(order).slice, starts, counts))
+    packed = [zstandard.compress(_BETWEEN_CHUNKS.join(chunks)) for chunks in lists]
+    yield _rows(schema, block=[block] * len(packed), share=used.tolist(), chunks=packed)
 
 
 def _rows(schema: pa.Schema, **columns: list | pa.Array) -> pa.RecordBatch:
@@ -166,5 +190,10 @@ def _join_by_slot(layouts: pa.Table, segmented: pa.Table, before: list[int], aft
     offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
     by_slot = pa.ListArray.from_arrays(offsets, marked[marked != _END_OF_IDS])
     opening, closing = np.array(before, np.int32), np.array(after, np.int32)
-    ids = [np.concatenate([opening, by_slot.take(slots.values).flatten(), closing]) for slots in layouts["slots"]]
-    return pa.table({"row": layouts["row"], "ids": pa.array(ids, pa.list_(pa.int32()))})
+
+    def joined(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = [np.concatenate([opening, by_slot.take(slots.values).flatten(), closing]) for slots in batch["slots"]]
+        return pa.record_batch({"row": batch["row"], "ids": pa.array(ids, pa.list_(pa.int32()))})
+
+    portions = bounded(layouts.to_batches(), lambda batch: batch["slots"].value_lengths(), _SLOTS_PER_BATCH)
+    return pa.Table.from_batches(map(joined, portions))
