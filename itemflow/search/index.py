@@ -13,7 +13,7 @@ from itemflow.runtime import materialize, weigh
 from itemflow.search import rules
 from itemflow.search.block import with_cells, with_local_cells
 from itemflow.search.scan import LIMIT, NEEDS_ROW, Scan
-from itemflow.search.shards import Shards
+from itemflow.search.shards import Leg, Shards
 from itemflow.search.training import train_centres
 
 
@@ -64,11 +64,15 @@ class VectorIndex:
 
     def nearest(self, queries: DataFrame, key: str, limit: float = math.inf) -> DataFrame:
         """Each query with its nearest entry and `distance`, or nulls. The oldest wins a tie."""
-        if self._approximate and math.isfinite(limit):
-            found = self._search(_limited(queries, limit), rules.nearest(1), outer=True)
-        else:
-            found = self.exact()._search(self._bound(queries, key, 1, limit), rules.nearest(1), outer=True)
-        return self._best(found, key, "distance", self._age)
+        index, order = self if math.isfinite(limit) else self.exact(), ("distance", self._age)
+        if index._broadcast or index._approximate:
+            return self._best(index._search(_limited(queries, limit), rules.nearest(1), outer=True), key, *order)
+        # Nothing beyond the best entry at home can matter, which keeps most queries from fanning out.
+        at_home = index._search(_limited(queries, limit), rules.nearest(1), outer=True, leg="home")
+        at_home = materialize(best_match(at_home, key, *order))
+        shortened = _limited(at_home, F.coalesce("distance", F.lit(limit))).select(*queries.columns, LIMIT)
+        away = index._search(shortened, rules.nearest(1), outer=True, leg="away")
+        return best_match(at_home.unionByName(away), key, *order)
 
     def oldest(self, queries: DataFrame, key: str, limit: float) -> DataFrame:
         """Each query with the oldest entry within the limit and its `distance`, or nulls."""
@@ -77,8 +81,14 @@ class VectorIndex:
 
     def top(self, queries: DataFrame, key: str, count: int) -> DataFrame:
         """One row per query and `rank` from 1 to `count`, by distance and then age."""
-        found = self.exact()._search(self._bound(queries, key, count, math.inf), rules.nearest(count))
-        return self._ranked(found, key, count)
+        search = partial(self.exact()._search, rule=rules.nearest(count))
+        if self._broadcast:
+            return self._ranked(search(_limited(queries, math.inf)), key, count)
+        queries = materialize(queries)
+        at_home = materialize(self._ranked(search(_limited(queries, math.inf), leg="home"), key, count))
+        with_radius = queries.join(at_home.where(F.col("rank") == count).select(key, "distance"), key, "left")
+        away = search(_limited(with_radius, F.coalesce("distance", F.lit(math.inf))).drop("distance"), leg="away")
+        return self._ranked(at_home.drop("rank").unionByName(away), key, count)
 
     def within(self, queries: DataFrame, limit: float, older_than: str | None = None) -> DataFrame:
         """One row per query and entry within the limit. Entries of one age may share a row.
@@ -99,27 +109,15 @@ class VectorIndex:
         return train_centres(self.entries, rows, math.isqrt(rows))
 
     def _search(
-        self, queries: DataFrame, rule: rules.Rule, outer: bool = False, older_than: str | None = None
+        self, queries: DataFrame, rule: rules.Rule, outer: bool = False, older_than: str | None = None, leg: Leg = "all"
     ) -> DataFrame:
         scan, shared = Scan(self._age, rule, self._approximate, outer, older_than), self._broadcast
         if not shared:
-            return self._shards(rule.copies).search(materialize(queries), scan)
+            return self._shards(rule.copies).search(materialize(queries), scan, leg)
         spread = queries.hint("rebalance").withColumn(NEEDS_ROW, F.lit(outer))
         schema = scan.schema(queries, self.entries)
         return spread.mapInArrow(lambda batches: scan.run(*shared.value, batches), schema)
 
-    def _bound(self, queries: DataFrame, key: str, count: int, limit: float) -> DataFrame:
-        """Shorten the limit before queries fan out: nothing beyond the home shard's best can matter."""
-        if self._broadcast:
-            return _limited(queries, limit)
-        queries = materialize(queries)
-        probes = _limited(queries.select(key, "embedding"), limit)
-        scan = Scan(self._age, rules.nearest(count))
-        at_home = self._shards(count).search(probes, scan, home_only=True)
-        radii = self._ranked(at_home, key, count).where(F.col("rank") == count)
-        with_radius = queries.join(radii.select(key, "distance"), key, "left")
-        return _limited(with_radius, F.coalesce("distance", F.lit(limit))).drop("distance")
-
     def _ranked(self, pairs: DataFrame, key: str, count: int) -> DataFrame:
         order = Window.partitionBy(key).orderBy("distance", self._age)
         return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

@@ -9,6 +9,7 @@ Rows travel as Arrow parcels, which the shuffle moves without looking at each nu
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ PARCELS_PER_BLOCK = 16
 PARCEL_SCHEMA = "shard int, parcel binary"
 
 Batches = Iterator[pa.RecordBatch]
+Leg = Literal["all", "home", "away"]
 # From a batch of queries to the shards that it visits, each with the rows that go there.
-Router = Callable[[pa.RecordBatch], list[tuple[int, np.ndarray]]]
+Router = Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
 
 
 class Shards:
@@ -54,8 +56,8 @@ class Shards:
         parcels = self._pack_entries(placed, ends - sizes, sizes)
         self._parcels = _stored_by_shard(parcels) if resident else materialize(parcels)
 
-    def search(self, queries: DataFrame, scan: Scan, home_only: bool = False) -> DataFrame:
-        """Scan each shard within a query's limit, or each that holds a part of its home cell.
+    def search(self, queries: DataFrame, scan: Scan, leg: Leg = "all") -> DataFrame:
+        """Scan the shards within a query's limit: all, those that hold its home cell, or the others.
 
         `queries` are routed twice: to count the shards' visitors, and to pack and send them.
         """
@@ -68,7 +70,7 @@ class Shards:
                 entries = pa.Table.from_batches(held) if held else no_entries
                 yield from scan.run(entries, centres.value, [pa.concat_batches(visitors)])
 
-        route = self._router(scan, home_only)
+        route = self._router(scan, leg)
         return (
             self._groups(self._pack_queries(queries, route, scan.outer), self._loads(queries, route))
             .repartitionById(shuffle_partitions(queries.sparkSession), "group")
@@ -103,35 +105,37 @@ class Shards:
         hashed = placed.withColumn(cells.CELL, F.col("_place.cell")).withColumn("_hash", F.xxhash64(*columns))
         return hashed.mapInArrow(lambda batches: _pack(deal(batches), block_bytes), PARCEL_SCHEMA)
 
-    def _router(self, scan: Scan, home_only: bool) -> Router:
+    def _router(self, scan: Scan, leg: Leg) -> Router:
         centres, radii, spans = self._centres, self._radii, self._spans
 
-        def route(batch: pa.RecordBatch) -> list[tuple[int, np.ndarray]]:
+        def route(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             points, limits = as_matrix(batch["embedding"]), batch[LIMIT].to_numpy()
             borders = cells.border_gaps(points, centres.value)
-            visits = borders == 0
-            if not home_only:
-                near = cells.within_reach(cells.ball_gaps(points, centres.value, radii), limits)
-                visits |= near & cells.within_reach(borders, limits, scan.approximate)
-            by_cell = visits.T.copy()
-            visitors = (np.flatnonzero(by_cell[first : last + 1].any(axis=0)) for first, last in spans)
-            return [(shard, rows) for shard, rows in enumerate(visitors) if len(rows)]
+            near = cells.within_reach(cells.ball_gaps(points, centres.value, radii), limits)
+            near &= cells.within_reach(borders, limits, scan.approximate)
+            homes, reached = (borders == 0).T.copy(), near.T.copy()
+            for shard, (first, last) in enumerate(spans):
+                at_home, in_reach = homes[first : last + 1].any(axis=0), reached[first : last + 1].any(axis=0)
+                visits = {"all": at_home | in_reach, "home": at_home, "away": in_reach & ~at_home}[leg]
+                if visits.any():
+                    yield shard, np.flatnonzero(visits)
 
         return route
 
     def _loads(self, queries: DataFrame, route: Router) -> np.ndarray:
         """The bytes of queries that each shard will receive."""
-        n_cells = len(self._radii)
+        n_cells, n_shards = len(self._radii), len(self._spans)
 
         def count(batches: Batches) -> Batches:
+            loads = np.zeros(n_shards, np.int64)
             for batch in _routable(batches, n_cells):
-                sizes = batch["bytes"].to_numpy()
-                shards, loads = zip(*((shard, sizes[rows].sum()) for shard, rows in route(batch)))
-                yield pa.record_batch({"shard": shards, "bytes": loads})
+                for shard, rows in route(batch):
+                    loads[shard] += batch["bytes"].to_numpy()[rows].sum()
+            yield pa.record_batch({"shard": np.flatnonzero(loads), "bytes": loads[loads > 0]})
 
         sized = queries.select("embedding", LIMIT, row_bytes(queries).alias("bytes"))
         visits = sized.mapInArrow(count, "shard bigint, bytes bigint")
-        return _summaries(visits, "shard", len(self._spans), F.sum("bytes"))[0]
+        return _summaries(visits, "shard", n_shards, F.sum("bytes"))[0]
 
     def _pack_queries(self, queries: DataFrame, route: Router, outer: bool) -> DataFrame:
         block_bytes, n_cells = self._block_bytes, len(self._radii)
