@@ -16,9 +16,8 @@ from itemflow.functions.names import spare_name
 from itemflow.llm.documents import read_documents
 from itemflow.llm.line_dedup import dedup_lines
 from itemflow.llm.mixing import cycled_weights, mix_documents
-from itemflow.llm.pieces import encode_documents
 from itemflow.llm.quality import keep_good_documents
-from itemflow.llm.reports import SOURCE_WEIGHT_CYCLE, with_piece_digests
+from itemflow.llm.reports import SOURCE_WEIGHT_CYCLE, encode_with_digests
 from itemflow.llm.simhash import drop_near_duplicates
 from itemflow.session import get_session
 from itemflow.sources.tables import output_folder
@@ -49,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `ids`, with their count and digests of them and their decoding."""
-    return with_piece_digests(encode_documents(docs))
+    return encode_with_digests(docs)
 
 
 STAGES = [
