@@ -54,7 +54,7 @@ def unknown_texts(
 def name_from_catalog(
     backlog: EmbeddedItems, entries: DataFrame, standardizer: Standardizer, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Name every item, learning nothing; `write_pos` puts a file's known items first."""
+    """Name every item once, learning nothing; `write_pos` puts a file's known items first."""
     matches = materialize(match_texts(backlog.vectors, name_index(entries), threshold))
     known = matches.where(is_known(threshold)).select(
         "raw_item", F.col("processed_item_name").alias("processed_item"), "entry_id"
@@ -64,7 +64,7 @@ def name_from_catalog(
     names = known.unionByName(asked, allowMissingColumns=True)
     named = lookup(backlog.items.select("file_seq", "item_pos", "raw_item"), names, "raw_item")
     named = named.withColumn("is_new", F.col("entry_id").isNull())
-    return number_within(named, "file_seq", ["is_new", "item_pos"], "write_pos").select(
+    return number_within(named, "file_seq", ["is_new", "item_pos"], "write_pos", distinct=True).select(
         "file_seq",
         "item_pos",
         "raw_item",

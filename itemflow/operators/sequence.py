@@ -29,9 +29,12 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     return slices.with_column(name, slices.carried(F.count("*"), sum, start) + F.col(PLACE))
 
 
-def number_within(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add a column that counts the rows of each non-null `group` from 0."""
-    sliced = _Slices(rows, [group, *order_by]).rows
+def number_within(rows: DataFrame, group: str, order_by: Sequence[str], name: str, distinct: bool = False) -> DataFrame:
+    """Add a column that counts the rows of each non-null `group` from 0.
+
+    With `distinct`, copies of a row are dropped in the same shuffle.
+    """
+    sliced = _Slices(rows, [group, *order_by], distinct).rows
     earlier_slices = _preceding(Window.partitionBy(group).orderBy(SLICE))
     carries = (
         sliced.groupBy(SLICE, group)
@@ -86,8 +89,9 @@ def with_neighbour(rows: DataFrame, number: str, offset: int, columns: Sequence[
 class _Slices:
     """Rows sorted into slices and stored, since a second run would sample other range bounds."""
 
-    def __init__(self, rows: DataFrame, order_by: Sequence[str]):
-        ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], distinct: bool = False):
+        ranged = rows.repartitionByRange(*order_by)
+        ordered = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*order_by)
         place = F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
         marked = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
         self.rows, seen = measure(marked, last=F.max(SLICE))

@@ -73,8 +73,8 @@ def match_items_frozen_catalog(
     standardizer: Standardizer = rule_standardizer,
 ) -> DataFrame:
     """Name the backlog without learning, so that equal texts get equal names in any order."""
-    backlog, entries = inputs.backlog(spark, data_dir), inputs.entries(spark, data_dir)
-    return matching.name_from_catalog(backlog, entries, standardizer, threshold)
+    backlog = embedding.embed_items(read_table(spark, data_dir, "extracted_items"), inputs.embedder(spark, data_dir))
+    return matching.name_from_catalog(backlog, inputs.entries(spark, data_dir), standardizer, threshold)
 
 
 def build_naming_requests(
