@@ -57,14 +57,14 @@ def dedup_substrings(docs: DataFrame, window: int = 50, name: str = "passages")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     words = F.transform(split_words("text"), lambda word: F.xxhash64(word)).alias("words")
 
-    anchors = texts.select("doc_id", words).mapInArrow(
+    anchors = _in_repeatable_order(texts).select("doc_id", words).mapInArrow(
         partial(_anchors, window, period), "hash bigint, doc_id bigint, start int, shared boolean"
     )
     shared = anchors.withColumn("shared", F.col("shared") | (F.count("*").over(Window.partitionBy("hash")) > 1))
     earliest_start = F.col("start") - (period - 1)
     candidates = shared.where("shared").groupBy("doc_id").agg(_merged(earliest_start, period).alias("starts"))
 
-    suspects = lookup(texts, candidates, "doc_id")
+    suspects = _in_repeatable_order(lookup(texts, candidates, "doc_id"))
     windows = suspects.select("doc_id", document_key().text_hash.alias("text_hash"), words, "starts").mapInArrow(
         partial(_extended, window),
         "hash bigint, rest_of_hash bigint, doc_id bigint, text_hash bigint, start int, repeated boolean",
@@ -77,6 +77,11 @@ def dedup_substrings(docs: DataFrame, window: int = 50, name: str = "passages")
     return annotate(docs, document_key(), findings, name, _without_spans)
 
 
+def _in_repeatable_order(texts: DataFrame) -> DataFrame:
+    """Where a row travels depends on its batch, so a repeated task has to form the same batches."""
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def _merged(start: Column, length: int) -> Column:
     """Aggregates spans of one length into a sorted array of those that neither overlap nor touch."""
 
