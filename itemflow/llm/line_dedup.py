@@ -95,6 +95,7 @@ class LineIndex:
         self._manifest = {"buckets": bucket_count(spark), "levels": [], "logs": []}
         if names := self._files.names(f"{self._folder}/manifests"):
             self._manifest = json.loads(self._files.read_text(f"{self._folder}/manifests/{names[-1]}"))
+        self._buckets = self._manifest["buckets"]
 
     @property
     def batches(self) -> int:
@@ -113,7 +114,7 @@ class LineIndex:
         unseen = entries = materialize_compactly(entries)
         for run in self._runs():
             unseen = unseen.join(run.hint("merge"), HASH, "left_anti")
-        new_run, log = self._write_run(unseen), f"logs/{uuid.uuid4().hex}"
+        new_run, log = self._write_run(unseen.repartition(self._buckets, HASH)), f"logs/{uuid.uuid4().hex}"
         seen_again = entries.join(self._read_run(new_run).hint("merge"), HASH, "left_anti")
         seen_again.write.parquet(f"{self._folder}/{log}")
         self._commit(levels=self._compacted(new_run), logs=[*self._manifest["logs"], log])
@@ -138,19 +139,24 @@ class LineIndex:
             runs.append(run)
             if len(runs) < self._fanout:
                 return levels
-            run = self._write_run(reduce(DataFrame.union, map(self._read_run, runs)))
+            run = self._write_run(self._merged(runs))
             runs.clear()
         return [*levels, [run]]
 
+    def _merged(self, runs: list[str]) -> DataFrame:
+        """The runs' entries, a bucket to a task. Spark would skip a plain repartition of this union."""
+        entries = reduce(DataFrame.union, map(self._read_run, runs))
+        return entries.repartitionById(self._buckets, F.pmod(F.hash(HASH), F.lit(self._buckets)))
+
     def _runs(self) -> list[DataFrame]:
         return [self._read_run(run) for runs in self._manifest["levels"] for run in runs]
 
     def _read_run(self, run: str) -> DataFrame:
-        return read_bucketed(self._spark, f"{self._folder}/{run}", _ENTRY_SCHEMA, HASH, self._manifest["buckets"])
+        return read_bucketed(self._spark, f"{self._folder}/{run}", _ENTRY_SCHEMA, HASH, self._buckets)
 
     def _write_run(self, entries: DataFrame) -> str:
-        run, buckets = f"runs/{uuid.uuid4().hex}", self._manifest["buckets"]
-        write_bucketed(entries.repartition(buckets, HASH), f"{self._folder}/{run}", HASH, buckets)
+        run = f"runs/{uuid.uuid4().hex}"
+        write_bucketed(entries, f"{self._folder}/{run}", HASH, self._buckets)
         return run
 
     def _commit(self, **changes: list) -> None:

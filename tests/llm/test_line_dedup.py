@@ -3,8 +3,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
+from itemflow.llm.buckets import bucket_count
 from itemflow.llm.line_dedup import HASH, LineIndex, dedup_lines, drop_lines, hash_lines
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, findings, plan_of, prose
 from tests.support import assert_same_rows
@@ -58,6 +60,10 @@ def test_an_index_compacts_and_can_be_opened_again(spark, tmp_path):
         index.add(hash_lines(documents(spark, rows[batch::4])))
         shapes.append(index.runs_per_level)
     assert shapes == [[1], [0, 1], [1, 1], [0, 0, 1]] and index.batches == 4
+    for run in (tmp_path / "it's an index" / "runs").iterdir():
+        files = list(run.glob("*.parquet"))
+        hashes = [pq.read_table(file)[HASH].to_pylist() for file in files]
+        assert len(files) <= bucket_count(spark) and hashes == [sorted(bucket) for bucket in hashes]
 
     docs = documents(spark, rows)
     assert_same_rows(flat(drop_lines(docs, hash_lines(docs), index.frequent())), brute_force(rows))
