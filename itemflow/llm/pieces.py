@@ -50,9 +50,13 @@ def encode_documents(
     add_eos: bool = True,
     block_bytes: int = 32 << 20,
     name: str = "ids",
+    round_trip: bool = False,
 ) -> DataFrame:
     """Replace the `text` column by the ids that the sentencepiece library gives each whole text.
 
+    With `round_trip` the `text` comes back too, decoded from the ids in the task that joined them.
+    That spares `decode_documents` a second Python worker.
+
     A null text is empty and gets only the begin and end ids asked for. Every row is kept, whatever
     its id, and no rows give no rows. A model with pieces that span words is refused.
     """
@@ -76,17 +80,24 @@ def encode_documents(
         return _segment_share(model, lists)
 
     def join_by_slot(layouts: pa.Table, segmented: pa.Table) -> pa.Table:
-        return _join_by_slot(layouts, segmented, before, after)
+        batches = _join_by_slot(layouts, segmented, before, after)
+        if round_trip:
+            decode = partial(_decode, _load(model))
+            batches = (batch.append_column("text", decode(batch["ids"])) for batch in batches)
+        return pa.Table.from_batches(batches)
 
     lists = blocks.where(F.col("share").isNotNull()).select("block", "share", "chunks")
     segmented = lists.groupBy("share").applyInArrow(segment, "block bigint, share int, ids binary")
     layouts = blocks.where(F.col("share").isNull()).select("block", "row", "slots")
-    result_schema = T.StructType([carried]).add("ids", T.ArrayType(T.IntegerType()))
+    decoded = ["text"] if round_trip else []
+    result_schema = T.StructType.fromDDL("ids array<int>, text string" if round_trip else "ids array<int>").add(carried)
     encoded = layouts.groupBy("block").cogroup(segmented.groupBy("block")).applyInArrow(join_by_slot, result_schema)
-    return encoded.select("row.*", F.col("ids").alias(name))
+    return encoded.select("row.*", F.col("ids").alias(name), *decoded)
 
 
-def decode_documents(encoded: DataFrame, model_file: str | None = None, ids: str = "ids", name: str = "text") -> DataFrame:
+def decode_documents(
+    encoded: DataFrame, model_file: str | None = None, ids: str = "ids", name: str = "text"
+) -> DataFrame:
     """Add the text that the library decodes from each row's ids.
 
     Control ids and null ids give no text, and a null list gives null.
@@ -96,13 +107,7 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None, ids: str
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = _load(model)
-        for batch in batches:
-            texts = (
-                processor.decode(row.values.drop_null().to_numpy().tolist()) or "" if row.is_valid else None
-                for row in batch
-            )
-            yield pa.array(texts, pa.string())
+        yield from map(partial(_decode, _load(model)), batches)
 
     return encoded.withColumn(name, decode(ids))
 
@@ -111,6 +116,13 @@ def _load(model: Broadcast) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model.value)
 
 
+def _decode(processor: SentencePieceProcessor, rows: pa.Array) -> pa.Array:
+    def text_of(ids: pa.ListScalar) -> str:
+        return processor.decode(ids.values.drop_null().to_numpy().tolist()) or ""
+
+    return pa.array((text_of(ids) if ids.is_valid else None for ids in rows), pa.string())
+
+
 def _list_chunks(
     model: Broadcast, shares: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -118,17 +130,21 @@ def _list_chunks(
     processor, block = _load(model), TaskContext.get().partitionId() << 32
     held, held_bytes = [], 0
     for batch in bounded(batches, lambda batch: pc.binary_length(batch["text"]), min(block_bytes, BATCH_BYTES)):
-        held.append(pa.record_batch({"row": batch["row"], "chunks": _cut_into_chunks(processor, batch["text"])}))
+        # The rows are copied, or they would keep the whole incoming batch alive.
+        rows = pa.concat_arrays([batch["row"]])
+        held.append(pa.record_batch({"row": rows, "chunks": _cut_into_chunks(processor, batch["text"])}))
         held_bytes += batch["text"].nbytes
         if held_bytes >= block_bytes:
             yield from _list_block(block, held, shares)
             block, held, held_bytes = block + 1, [], 0
     if held:
         yield from _list_block(block, held, shares)
+        held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _cut_into_chunks(processor: SentencePieceProcessor, texts: pa.Array) -> pa.ListArray:
-    """Each normalised text's chunks. One starts with the text and with every run of markers."""
+    """Each normalised text's chunks, dictionary-encoded. One starts with the text and with every run of markers."""
     normalised = [processor.normalize(text) or b"" for text in texts.cast(pa.binary()).to_pylist()]
     bounds, joined = np.cumsum([0, *map(len, normalised)]), b"".join(normalised)
     data, marker = np.frombuffer(joined, np.uint8), MARKER.encode()
@@ -137,11 +153,11 @@ def _cut_into_chunks(processor: SentencePieceProcessor, texts: pa.Array) -> pa.L
     is_cut[bounds] = is_cut[markers[np.diff(markers, prepend=-1 - len(marker)) > len(marker)]] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), chunks)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), chunks.dictionary_encode())
 
 
 def _list_block(block: int, batches: list[pa.RecordBatch], shares: int) -> Iterator[pa.RecordBatch]:
-    occurrences = pa.chunked_array([batch["chunks"].values for batch in batches]).dictionary_encode().combine_chunks()
+    occurrences = pa.chunked_array([batch["chunks"].values for batch in batches]).unify_dictionaries().combine_chunks()
     distinct = occurrences.dictionary
     homes = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64) % shares
     # Slots run through the shares in order, which is how the ids are lined up when they return.
@@ -182,8 +198,11 @@ def _segment_share(model: Broadcast, lists: Iterator[pa.RecordBatch]) -> Iterato
         yield batch.select(["block", "share"]).append_column("ids", pa.array(map(answer, batch["chunks"]), pa.binary()))
 
 
-def _join_by_slot(layouts: pa.Table, segmented: pa.Table, before: list[int], after: list[int]) -> pa.Table:
+def _join_by_slot(
+    layouts: pa.Table, segmented: pa.Table, before: list[int], after: list[int]
+) -> Iterator[pa.RecordBatch]:
     """The ids of each document of one block."""
+    pa.default_memory_pool().release_unused()
     answers = (zstandard.decompress(packed.as_py()) for packed in segmented.sort_by("share")["ids"])
     marked = np.frombuffer(b"".join(answers), "<i4")
     ends = np.flatnonzero(marked == _END_OF_IDS)
@@ -196,4 +215,4 @@ def _join_by_slot(layouts: pa.Table, segmented: pa.Table, before: list[int], aft
         return pa.record_batch({"row": batch["row"], "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     portions = bounded(layouts.to_batches(), lambda batch: batch["slots"].value_lengths(), _SLOTS_PER_BATCH)
-    return pa.Table.from_batches(map(joined, portions))
+    return map(joined, portions)

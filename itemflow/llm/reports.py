@@ -20,7 +20,7 @@ from itemflow.llm.expressions import or_empty, split_words
 from itemflow.llm.identifiers import DETECTORS
 from itemflow.llm.line_dedup import dedup_lines
 from itemflow.llm.mixing import cycled_weights, plan_mix
-from itemflow.llm.pieces import decode_documents, encode_documents
+from itemflow.llm.pieces import encode_documents
 from itemflow.llm.pii import sanitise
 from itemflow.llm.quality import assess_quality
 from itemflow.llm.sharding import assign_shards
@@ -137,18 +137,17 @@ def conversation_report(turns: DataFrame) -> DataFrame:
 
 def piece_report(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of their decoded text."""
-    encoded = encode_documents(read_documents(spark, data_dir).select("doc_id", "text"), model_file)
-    return with_piece_digests(encoded, model_file).drop("ids")
+    return encode_with_digests(read_documents(spark, data_dir).select("doc_id", "text"), model_file).drop("ids")
 
 
-def with_piece_digests(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Add `n_tokens`, `ids_sha256` and, after decoding the `ids`, `decoded_sha256`."""
+def encode_with_digests(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Replace `text` by its `ids`, `n_tokens`, `ids_sha256` and, after decoding them, `decoded_sha256`."""
     digests = {
         "n_tokens": F.size("ids").cast("long"),
         "ids_sha256": _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")),
         "decoded_sha256": _sha256("text"),
     }
-    return decode_documents(encoded, model_file).withColumns(digests).drop("text")
+    return encode_documents(docs, model_file, round_trip=True).withColumns(digests).drop("text")
 
 
 def shard_report(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
