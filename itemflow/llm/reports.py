@@ -168,8 +168,8 @@ def shard_report(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFr
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id of its group of near duplicates."""
-    fingerprint = F.lower(F.lpad(F.hex("simhash.fingerprint"), 16, "0")).alias("fingerprint")
-    return group_near_duplicates(read_documents(spark, data_dir)).select("doc_id", fingerprint, "simhash.component_id")
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return group_near_duplicates(read_documents(spark, data_dir)).select("doc_id", fingerprint, "component_id")
 
 
 def _sha256(text: Column | str) -> Column:
