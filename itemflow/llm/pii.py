@@ -31,13 +31,14 @@ class Policy:
 
     - `max_disclosure`: a term that reveals a larger share of some entity's information is hidden.
     - `reach`: a term occurs with an entity if it lies within that many characters of a mention.
-    - `min_texts`: in how many different texts they must do so; one text proves no association.
+    - `min_texts`: in how many different texts they must do so. Even one is a risk: a term found
+      nowhere else leads anyone who has the corpus straight to the entity.
     - `stem_length`: a term is generalised to that many first characters and a star.
     """
 
     max_disclosure: float = 0.9
     reach: int = 200
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
     detectors: Sequence[Detector] = DETECTORS
 

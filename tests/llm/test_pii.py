@@ -63,7 +63,7 @@ def test_very_long_texts_and_overlapping_kinds(spark):
         "😀 10.0.0.2;" * 5_000: "😀 [ip];" * 5_000,
         "call +0000 0000 0000﻿ now": "call [phone]﻿ now",
     }
-    rows = findings(sanitise(documents(spark, enumerate(rewritten))), "pii")
+    rows = findings(sanitise(documents(spark, enumerate(rewritten)), Policy(min_texts=2)), "pii")
     assert {text: found["text"] for _, text, found in rows} == rewritten
 
 
@@ -78,7 +78,7 @@ def letters(spark):
 
 
 def test_revealing_terms_are_generalised_or_removed(letters, either_path):
-    rows = findings(sanitise(letters), "pii")
+    rows = findings(sanitise(letters, Policy(min_texts=2)), "pii")
     texts = {doc_id: found["text"] for doc_id, _, found in rows}
     assert texts[1] == f"{prose(1, 6)} qui* of  wrote from [email]"
     assert texts[0] == f"{prose(0, 6)} qui* of  wrote from [email] {prose(9, 80)} !"
@@ -92,7 +92,13 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
     scores = dict(term_disclosure(letters, Policy(reach=40)).collect())
     assert scores["quillfeather"] == scores["zzy*"] == pytest.approx(1)
     assert scores["wrote"] == scores["qui*"] == pytest.approx(math.log(45 * 3 / (3 * 40)) / math.log(45 / 3))
-    assert not {"unheardof", "example", "the"} & set(scores)
+    assert scores["unheardof"] == pytest.approx(1) and not {"example", "people"} & set(scores)
+
+
+def test_a_term_found_only_beside_one_mention_is_hidden_by_default(spark):
+    texts = ["Mail Ms Quillfeather at jo@mail.example", "Mail Ms Quick at home", "Unheardof and clean"]
+    rows = findings(sanitise(documents(spark, enumerate(texts))), "pii")
+    assert sorted(found["text"] for _, _, found in rows) == sorted(["Mail Ms qui* at [email]", *texts[1:]])
 
 
 def test_the_report_digests_the_identifiers(spark, sample_dir):
