@@ -125,7 +125,12 @@ def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
     return exposed.select("key", "n_docs", F.inline(let(padded, around_mentions)))
 
 
-def _disclosure(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+def _evidence(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """One row per `term` that goes with an entity, with the `evidence` that can decide its disclosure.
+
+    Of all entities found in `n_entity` documents, a term reveals most about the one it shares most
+    documents with, `n_both`. So m mentions leave a term at most sqrt(2m) entries, however common it is.
+    """
     contexts = _contexts(exposed, policy.reach)
     near = contexts.withColumn("term", F.explode(_terms_and_stems(F.col("context"), _UNCUT_TERM, policy)))
     pairs = (
@@ -136,13 +141,22 @@ def _disclosure(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFram
         .where(F.col("n_texts") >= policy.min_texts)
     )
     entities = contexts.drop("context").distinct().groupBy("entity").agg(F.sum("n_docs").alias("n_entity"))
+    strongest = lookup(pairs, entities, "entity").groupBy("term", "n_entity").agg(F.max("n_both").alias("n_both"))
+    return strongest.groupBy("term").agg(F.collect_list(F.struct("n_entity", "n_both")).alias("evidence"))
+
+
+def _disclosure(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    n_docs = docs.count()
     everywhere = docs.select(F.explode(_terms_and_stems(_scan(policy).masked, TERM, policy)).alias("term"))
-    terms = everywhere.groupBy("term").agg(F.count("*").alias("n_term"))
+    vocabulary = everywhere.groupBy("term").agg(F.count("*").alias("n_term"))
+
+    def revealed_share(counts: Column) -> Column:
+        information = F.log(n_docs / counts.n_entity)
+        return F.try_divide(information + F.log(counts.n_both / F.col("n_term")), information)
 
-    counts = lookup(materialize_compactly(lookup(pairs, entities, "entity")), terms, "term")
-    information = F.log(docs.count() / F.col("n_entity"))
-    revealed = information + F.log(F.col("n_both") / F.col("n_term"))
-    return counts.groupBy("term").agg(F.max(F.try_divide(revealed, information)).alias("disclosure"))
+    # Both sides have one row per term and are partitioned by it: no hot key, and no further shuffle.
+    counted = _evidence(exposed, policy).join(vocabulary.hint("merge"), "term")
+    return counted.select("term", F.array_max(F.transform("evidence", revealed_share)).alias("disclosure"))
 
 
 def _replacements(disclosure: DataFrame, policy: Policy) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from itemflow.llm.pii import Policy, sanitise, term_disclosure
 from itemflow.llm.reports import personal_data_report
-from tests.llm.corpus import ODD_TEXTS, documents, findings, prose, sha256
+from tests.llm.corpus import ODD_TEXTS, documents, findings, plan_of, prose, sha256
 from tests.support import records, stored
 
 
@@ -95,6 +95,25 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
     assert scores["unheardof"] == pytest.approx(1) and not {"example", "people"} & set(scores)
 
 
+def test_a_term_beside_many_entities_has_its_highest_disclosure(spark, either_path):
+    generator = random.Random(5)
+    names = [f"u{int(generator.paretovariate(0.5))}@mail.example" for _ in range(150)] + [""] * 50
+    letters = [(name, {"dear", *(f"w{generator.randrange(30):02}x" for _ in range(3))}) for name in names]
+    docs = documents(spark, enumerate(" ".join([*sorted(terms), name]) for name, terms in letters))
+
+    def disclosure(term, entity):
+        information = math.log(len(letters) / names.count(entity))
+        holders = [name for name, terms in letters if term in terms]
+        return 1 + math.log(holders.count(entity) / len(holders)) / information
+
+    result = term_disclosure(docs)
+    scores = dict(result.collect())
+    for term in {term for name, terms in letters if name for term in terms}:
+        expected = max(disclosure(term, name) for name, terms in letters if name and term in terms)
+        assert scores[term] == pytest.approx(expected, abs=1e-9)
+    assert "SortMergeJoin [term" in plan_of(result) and "BroadcastHashJoin [term" not in plan_of(result)
+
+
 def test_a_term_found_only_beside_one_mention_is_hidden_by_default(spark):
     texts = ["Mail Ms Quillfeather at jo@mail.example", "Mail Ms Quick at home", "Unheardof and clean"]
     rows = findings(sanitise(documents(spark, enumerate(texts))), "pii")
