@@ -4,7 +4,8 @@ The protected entities are the identifiers found in the corpus. Hiding one is no
 that goes with it, such as a surname, gives it away. With probabilities taken as shares of all
 documents, an entity `e` carries the information `-log p(e)`, and a term `t` reveals
 `log(p(e, t) / (p(e) p(t)))` of it. Their quotient is the term's *disclosure*: 0 for a term that is
-independent of the entity, and 1 for a term that never occurs without it.
+independent of the entity, and 1 for a term that never occurs without it. The two occur together
+in every document that holds both, however far apart.
 """
 
 from collections.abc import Sequence
@@ -14,15 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itemflow.llm.documents import annotate
-from itemflow.llm.expressions import code_points, cut, let, or_empty, record
+from itemflow.llm.expressions import let, or_empty, record
 from itemflow.llm.identifiers import DETECTORS, Detector, find_identifiers
 from itemflow.llm.spans import locate, replace_spans
-from itemflow.operators.joins import lookup
+from itemflow.operators.joins import lookup, salted_join
 from itemflow.runtime import materialize, materialize_compactly
 
-_TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
-TERM = f"[{_TERM_CHARACTERS}]+"
-_UNCUT_TERM = f"(?<=[^{_TERM_CHARACTERS}]){TERM}+(?=[^{_TERM_CHARACTERS}])"
+TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -30,14 +29,12 @@ class Policy:
     """What is protected, and how strictly.
 
     - `max_disclosure`: a term that reveals a larger share of some entity's information is hidden.
-    - `reach`: a term occurs with an entity if it lies within that many characters of a mention.
-    - `min_texts`: in how many different texts they must do so. Even one is a risk: a term found
+    - `min_texts`: in how many different texts the two must meet. Even one is a risk: a term found
       nowhere else leads anyone who has the corpus straight to the entity.
     - `stem_length`: a term is generalised to that many first characters and a star.
     """
 
     max_disclosure: float = 0.9
-    reach: int = 200
     min_texts: int = 1
     stem_length: int = 3
     detectors: Sequence[Detector] = DETECTORS
@@ -58,7 +55,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), name: str = "pii") -> D
     identifiers = exposed.select("key", F.inline("mentions"))
     identifiers = identifiers.withColumn("replacement", F.format_string("[%s]", "kind"))
     terms = exposed.select("key", F.inline(locate(F.col("masked"), TERM))).withColumn("term", F.lower("value"))
-    revealing = lookup(terms, _replacements(_disclosure(docs, exposed, policy), policy), "term")
+    revealing = lookup(terms, _replacements(_ties(docs, exposed, policy, policy.max_disclosure), policy), "term")
     revealing = revealing.withColumns({"rank": F.lit(len(policy.detectors)), "kind": F.lit("term")})
 
     span = F.struct("start", "rank", "end", "kind", "replacement").alias("span")
@@ -75,7 +72,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), name: str = "pii") -> D
 
 def term_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each lower-cased `term` or stem that goes with an entity, and its highest `disclosure`."""
-    return _disclosure(docs, _exposed_texts(docs, policy), policy)
+    ties = _ties(docs, _exposed_texts(docs, policy), policy)
+    return ties.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _text_key() -> Column:
@@ -105,63 +103,58 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_length), F.lit("*"))
 
 
-def _terms_and_stems(text: Column, pattern: str, policy: Policy) -> Column:
-    terms = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0)), lambda term: F.lower(term))
-    return let(terms, lambda terms: F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy))))
+def _terms(text: Column) -> Column:
+    return F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0)), lambda term: F.lower(term))
 
 
-def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
-    """One row per mention, with the `entity` and the masked text around it as its `context`."""
-    margin = F.lit(" " * (reach + 1))
+def _terms_and_stems(text: Column, policy: Policy) -> Column:
+    return let(_terms(text), lambda terms: F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy))))
 
-    def around_mentions(points: Column) -> Column:
-        def around(mention: Column) -> Column:
-            entity = F.xxhash64(mention.kind, F.lower(mention.value))
-            return record(entity=entity, context=cut(points, mention.start, mention.end + 2 * (reach + 1)))
 
-        return F.transform("mentions", around)
+def _entities_by_text(exposed: DataFrame) -> DataFrame:
+    """Each text's `entities`, with the number of documents that each is found in, `n_entity`.
 
-    padded = code_points(F.concat(margin, "masked", margin))
-    return exposed.select("key", "n_docs", F.inline(let(padded, around_mentions)))
-
-
-def _evidence(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """One row per `term` that goes with an entity, with the `evidence` that can decide its disclosure.
-
-    Of all entities found in `n_entity` documents, a term reveals most about the one it shares most
-    documents with, `n_both`. So m mentions leave a term at most sqrt(2m) entries, however common it is.
+    Entities found in the very same texts have all their counts in common, so one stands for all.
     """
-    contexts = _contexts(exposed, policy.reach)
-    near = contexts.withColumn("term", F.explode(_terms_and_stems(F.col("context"), _UNCUT_TERM, policy)))
-    pairs = (
-        near.drop("context")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
-    )
-    entities = contexts.drop("context").distinct().groupBy("entity").agg(F.sum("n_docs").alias("n_entity"))
-    strongest = lookup(pairs, entities, "entity").groupBy("term", "n_entity").agg(F.max("n_both").alias("n_both"))
-    return strongest.groupBy("term").agg(F.collect_list(F.struct("n_entity", "n_both")).alias("evidence"))
+    entities = F.transform("mentions", lambda mention: F.xxhash64(mention.kind, F.lower(mention.value)))
+    found = exposed.select("key", "n_docs", F.explode(F.array_distinct(entities)).alias("entity"))
+    texts_hash = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in range(2)))
+    counted = found.groupBy("entity").agg(F.sum("n_docs").alias("n_entity"), texts_hash.alias("texts"))
+    representatives = counted.groupBy("texts", "n_entity").agg(F.min("entity").alias("entity")).drop("texts")
+    represented = lookup(found, representatives, "entity")
+    return represented.groupBy("key").agg(F.collect_list(F.struct("entity", "n_entity")).alias("entities"))
 
 
-def _disclosure(docs: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+def _ties(docs: DataFrame, exposed: DataFrame, policy: Policy, above: float | None = None) -> DataFrame:
+    """Per entity and `term` that share texts: how many, `n_texts`, and the `disclosure`, if that is `above` a bound."""
     n_docs = docs.count()
-    everywhere = docs.select(F.explode(_terms_and_stems(_scan(policy).masked, TERM, policy)).alias("term"))
+    everywhere = docs.select(F.explode(_terms_and_stems(_scan(policy).masked, policy)).alias("term"))
     vocabulary = everywhere.groupBy("term").agg(F.count("*").alias("n_term"))
 
-    def revealed_share(counts: Column) -> Column:
-        information = F.log(n_docs / counts.n_entity)
-        return F.try_divide(information + F.log(counts.n_both / F.col("n_term")), information)
+    def revealed_share(n_entity: Column, n_both: Column) -> Column:
+        information = F.log(n_docs / n_entity)
+        return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+
+    def may_be_revealed(entity: Column) -> Column:
+        # At best the rarer of the two never occurs without the other. This rules out common terms unpaired.
+        return revealed_share(entity.n_entity, F.least(entity.n_entity, "n_term")) > above
 
-    # Both sides have one row per term and are partitioned by it: no hot key, and no further shuffle.
-    counted = _evidence(exposed, policy).join(vocabulary.hint("merge"), "term")
-    return counted.select("term", F.array_max(F.transform("evidence", revealed_share)).alias("disclosure"))
+    terms = exposed.select("key", "n_docs", F.explode(_terms_and_stems(F.col("masked"), policy)).alias("term"))
+    counted = lookup(salted_join(terms, vocabulary, "term"), _entities_by_text(exposed), "key", typical_rows=terms)
+    candidates = F.col("entities") if above is None else F.filter("entities", may_be_revealed)
+    ties = (
+        counted.select("term", "n_term", "n_docs", F.inline(candidates))
+        .groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= policy.min_texts)
+        .select("term", "n_texts", revealed_share(F.col("n_entity"), F.col("n_both")).alias("disclosure"))
+    )
+    return ties if above is None else ties.where(F.col("disclosure") > above)
 
 
-def _replacements(disclosure: DataFrame, policy: Policy) -> DataFrame:
+def _replacements(ties: DataFrame, policy: Policy) -> DataFrame:
     """Each revealing `term` with its `replacement`: the stem if that is safe, or else nothing."""
-    revealing = materialize_compactly(disclosure.where(F.col("disclosure") > policy.max_disclosure))
+    revealing = materialize_compactly(ties.select("term").distinct())
     unsafe = revealing.select(F.col("term").alias("stem"), F.lit(True).alias("unsafe"))
     stemmed = lookup(revealing.withColumn("stem", _stem(F.col("term"), policy)), unsafe, "stem", "left")
     generalises = F.col("unsafe").isNull() & (F.length("term") > policy.stem_length)

@@ -89,7 +89,7 @@ def test_revealing_terms_are_generalised_or_removed(letters, either_path):
 
 
 def test_disclosure_is_mutual_information_over_information_content(letters):
-    scores = dict(term_disclosure(letters, Policy(reach=40)).collect())
+    scores = dict(term_disclosure(letters).collect())
     assert scores["quillfeather"] == scores["zzy*"] == pytest.approx(1)
     assert scores["wrote"] == scores["qui*"] == pytest.approx(math.log(45 * 3 / (3 * 40)) / math.log(45 / 3))
     assert scores["unheardof"] == pytest.approx(1) and not {"example", "people"} & set(scores)
@@ -120,6 +120,36 @@ def test_a_term_found_only_beside_one_mention_is_hidden_by_default(spark):
     assert sorted(found["text"] for _, _, found in rows) == sorted(["Mail Ms qui* at [email]", *texts[1:]])
 
 
+def test_a_term_counts_however_far_it_is_from_the_identifier(spark):
+    body = "and so on " * 500
+    texts = [f"Quillfeather {body}jo@mail.example", "Quillfeather jo@mail.example", f"Quite {body}", "Quiet"]
+    docs = documents(spark, enumerate(texts))
+    assert dict(term_disclosure(docs).collect())["quillfeather"] == pytest.approx(1)
+    rewritten = {doc_id: found["text"] for doc_id, _, found in findings(sanitise(docs), "pii")}
+    assert rewritten == dict(enumerate([f"qui* {body}[email]", "qui* [email]", *texts[2:]]))
+
+
+def test_hidden_terms_match_a_count_of_all_pairs(spark):
+    generator = random.Random(8)
+    texts = []
+    for number in range(120):
+        people = [int(generator.paretovariate(0.4)) % 90 for _ in range(generator.randrange(4))]
+        names = {f"{box}{person}@mail.example" for person in people for box in "ab"}
+        terms = {f"n{person}" for person in people if generator.random() < 0.8} | {f"w{generator.randrange(60)}"}
+        texts.append((names, terms | {str(number)}))
+
+    def disclosure(term, entity):
+        holders = [entity in names for names, terms in texts if term in terms]
+        information = math.log(len(texts) / sum(entity in names for names, _ in texts))
+        return 1 + math.log(sum(holders) / len(holders)) / information
+
+    revealing = {term for names, terms in texts for term in terms for name in names if disclosure(term, name) > 0.8}
+    docs = documents(spark, enumerate((" " * 300).join(sorted(names | terms)) for names, terms in texts))
+    for doc_id, text, found in findings(sanitise(docs, Policy(max_disclosure=0.8)), "pii"):
+        names, terms = texts[doc_id]
+        assert not names or {text[start:end] for _, start, end in spans_of(found, "term")} == terms & revealing
+
+
 def test_the_report_digests_the_identifiers(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}
     rows = records(personal_data_report(spark, sample_dir))
