@@ -32,12 +32,15 @@ class Policy:
     - `min_texts`: in how many different texts the two must meet. Even one is a risk: a term found
       nowhere else leads anyone who has the corpus straight to the entity.
     - `stem_length`: a term is generalised to that many first characters and a star.
+    - `min_texts_everywhere`: from that many such texts on, the term is hidden even in documents without
+      identifiers. With 1, these also lose the rare words that met an identifier once by chance.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 1
     stem_length: int = 3
     detectors: Sequence[Detector] = DETECTORS
+    min_texts_everywhere: int = 2
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), name: str = "pii") -> DataFrame:
@@ -45,17 +48,20 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), name: str = "pii") -> D
 
     An identifier is generalised to its kind, as in `[email]`. Throughout each document that holds
     one, a revealing term (kind `term`) is generalised to its stem, or removed if even that reveals
-    too much. Documents without identifiers are left alone. Spans are in order of start and then of
-    the detectors, and count code points of the original text.
+    too much. The same goes for all other documents if the term reveals an entity that it meets in
+    `min_texts_everywhere` texts. Spans are in order of start and then of the detectors, and count
+    code points of the original text.
 
     A null text stays null and has no spans. Ids play no part. Equal texts all count towards the
-    probabilities, but as one towards `min_texts`. Texts may have any length; no rows give no rows.
+    probabilities, but as one towards the minimums. Texts may have any length; no rows give no rows.
     """
     exposed = _exposed_texts(docs, policy)
     identifiers = exposed.select("key", F.inline("mentions"))
     identifiers = identifiers.withColumn("replacement", F.format_string("[%s]", "kind"))
-    terms = exposed.select("key", F.inline(locate(F.col("masked"), TERM))).withColumn("term", F.lower("value"))
-    revealing = lookup(terms, _replacements(_ties(docs, exposed, policy, policy.max_disclosure), policy), "term")
+    replacements = materialize_compactly(_replacements(_ties(docs, exposed, policy, policy.max_disclosure), policy))
+    recurring = materialize_compactly(replacements.where("everywhere"))
+    others = _other_texts_with(recurring, docs, exposed)
+    revealing = _occurrences(replacements, exposed).union(_occurrences(recurring, others))
     revealing = revealing.withColumns({"rank": F.lit(len(policy.detectors)), "kind": F.lit("term")})
 
     span = F.struct("start", "rank", "end", "kind", "replacement").alias("span")
@@ -111,6 +117,21 @@ def _terms_and_stems(text: Column, policy: Policy) -> Column:
     return let(_terms(text), lambda terms: F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy))))
 
 
+def _other_texts_with(terms: DataFrame, docs: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Each different text that holds one of the terms but no entity, and so is its own `masked` text."""
+    texts = docs.select(_text_key().alias("key"), F.col("text").alias("masked"))
+    held = texts.select("key", F.explode(_terms(F.col("masked"))).alias("term"))
+    holders = lookup(held, terms, "term", "left_semi").select("key").distinct()
+    others = holders.join(exposed.select("key").hint("merge"), "key", "left_anti")
+    return lookup(texts, others, "key", "left_semi").dropDuplicates(["key"])
+
+
+def _occurrences(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """A term's row for each place where it stands, with the text's `key`, the `start` and the `end`."""
+    located = texts.select("key", F.inline(locate(F.col("masked"), TERM)))
+    return lookup(located.withColumn("term", F.lower("value")), terms, "term")
+
+
 def _entities_by_text(exposed: DataFrame) -> DataFrame:
     """Each text's `entities`, with the number of documents that each is found in, `n_entity`.
 
@@ -153,9 +174,10 @@ def _ties(docs: DataFrame, exposed: DataFrame, policy: Policy, above: float | No
 
 
 def _replacements(ties: DataFrame, policy: Policy) -> DataFrame:
-    """Each revealing `term` with its `replacement`: the stem if that is safe, or else nothing."""
-    revealing = materialize_compactly(ties.select("term").distinct())
+    """Each revealing `term`, whether to hide it `everywhere`, and its `replacement`: a safe stem, or nothing."""
+    everywhere = F.max("n_texts") >= policy.min_texts_everywhere
+    revealing = materialize_compactly(ties.groupBy("term").agg(everywhere.alias("everywhere")))
     unsafe = revealing.select(F.col("term").alias("stem"), F.lit(True).alias("unsafe"))
     stemmed = lookup(revealing.withColumn("stem", _stem(F.col("term"), policy)), unsafe, "stem", "left")
     generalises = F.col("unsafe").isNull() & (F.length("term") > policy.stem_length)
-    return stemmed.select("term", F.when(generalises, F.col("stem")).otherwise("").alias("replacement"))
+    return stemmed.select("term", "everywhere", F.when(generalises, F.col("stem")).otherwise("").alias("replacement"))

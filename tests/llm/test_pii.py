@@ -150,6 +150,19 @@ def test_hidden_terms_match_a_count_of_all_pairs(spark):
         assert not names or {text[start:end] for _, start, end in spans_of(found, "term")} == terms & revealing
 
 
+def test_a_term_tied_by_two_texts_is_hidden_in_documents_without_identifiers(spark, either_path):
+    rewritten = {
+        "Quillfeather is at jo@mail.example": "qui* is at [email]",
+        "Ask Quillfeather at jo@mail.example": "Ask qui* at [email]",
+        "😀 Ask QUILLFEATHER, ask Zzyzx": "😀 Ask qui*, ask Zzyzx",
+        "Zzyzx is at al@mail.example": " is at [email]",
+        "Ask at home, it is quiet": "Ask at home, it is quiet",
+    }
+    texts = [*rewritten] * 2 + ["Ask at home, it is quiet"] * 190
+    rows = findings(sanitise(documents(spark, enumerate(texts)), Policy(max_disclosure=0.8)), "pii")
+    assert len(rows) == 200 and {(text, found["text"]) for _, text, found in rows} == set(rewritten.items())
+
+
 def test_the_report_digests_the_identifiers(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}
     rows = records(personal_data_report(spark, sample_dir))
