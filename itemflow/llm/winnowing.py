@@ -1,17 +1,24 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Every `k` consecutive words get a rolling hash. Each window of `window` consecutive hashes gives up
+Every `k` consecutive tokens get a rolling hash. Each window of `window` consecutive hashes gives up
 its smallest one, the rightmost of equals. Two texts that share `k + window - 1` consecutive words
 are therefore certain to share a hash, and its positions say where.
+
+Tokens are words, or code points where white space doesn't divide the text into words. Windows
+slide in over a text's start and out over its end, so its first and last k-gram are always chosen. A
+text that fills one window at most also keeps the shorter grams at its ends, more the shorter it is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.expressions import indices, let, record, split_words
+from itemflow.llm.expressions import indices, let, or_empty, record
 
 # Appending copies an array, so the rolling starts afresh after that many hashes.
 _STRETCH = 16
+# A longer run of code points is taken for text written without spaces.
+_LONGEST_WORD = 24
+_SPACE, _NO_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
 def fingerprint_documents(docs: DataFrame, k: int = 5, window: int = 8, name: str = "fingerprint") -> DataFrame:
@@ -20,22 +27,23 @@ def fingerprint_documents(docs: DataFrame, k: int = 5, window: int = 8, name: st
 
 
 def fingerprint(text: Column, k: int = 5, window: int = 8) -> Column:
-    """A struct of the chosen `hashes` and their `positions` in words, in text order.
+    """A struct of the chosen `hashes` and their `positions` in tokens, in text order.
 
-    Case and white space make no difference. Fewer than `k` words count as one k-gram, and fewer
-    than `window` k-grams as one window. A text without words, or null, has no hashes.
+    Case and the kind or amount of white space make no difference. The shorter grams at the start
+    of a short text all have position 0. A text without words, or null, has no hashes.
     """
     if k < 1 or window < 1:
         raise ValueError("`k` and `window` must be at least 1.")
 
     def winnow(grams: Column) -> Column:
-        def chosen(positions: Column) -> Column:
-            return record(hashes=F.transform(positions, lambda at: grams[at]), positions=positions)
+        def chosen(places: Column) -> Column:
+            positions = F.transform(places, lambda at: F.greatest(at - (k - 1), F.lit(0)))
+            return record(hashes=F.transform(places, lambda at: grams[at]), positions=positions)
 
-        return let(_rightmost_minima(grams, window), chosen)
+        return let(_chosen_places(grams, k, window), chosen)
 
-    word_hashes = F.transform(split_words(F.lower(text)), lambda word: F.xxhash64(word))
-    return let(let(word_hashes, lambda words: _rolling_hashes(words, k)), winnow)
+    hashes = F.transform(_tokens(F.lower(text), k + window - 1), lambda token: F.xxhash64(token))
+    return let(let(_padded(hashes, 0, k - 1), lambda tokens: _rolling_hashes(tokens, k)), winnow)
 
 
 def resemblance(first: Column, second: Column) -> Column:
@@ -67,43 +75,71 @@ def as_string(fingerprint: Column) -> Column:
     return F.lower(F.array_join(entries, " "))
 
 
+def _tokens(text: Column, guaranteed_words: int) -> Column:
+    """The words, with overlong ones spelled out. So is a text's only word, unless one word must be found."""
+    word_or_point = f"(?<!{_NO_SPACE}){_NO_SPACE}{{1,{_LONGEST_WORD}}}+(?!{_NO_SPACE})|{_NO_SPACE}"
+
+    def split(value: Column) -> Column:
+        spelled = value.rlike(rf"\A{_SPACE}*+{_NO_SPACE}++{_SPACE}*+\z") & F.lit(guaranteed_words > 1)
+        points = F.regexp_extract_all(value, F.lit(_NO_SPACE), 0)
+        return F.when(spelled, points).otherwise(F.regexp_extract_all(value, F.lit(word_or_point), 0))
+
+    return let(or_empty(text), split)
+
+
+def _padded(hashes: Column, filler: int, count: int) -> Column:
+    """The hashes, if there are any, with `count` fillers on either side."""
+    margin = F.array_repeat(F.lit(filler).cast("long"), count)
+    return let(hashes, lambda items: F.when(F.size(items) > 0, F.concat(margin, items, margin)).otherwise(items))
+
+
 def _count_windows(items: Column, length: int) -> Column:
-    return F.greatest(F.size(items) - (length - 1), F.least(F.size(items), F.lit(1)))
+    return F.size(items) - (length - 1)
 
 
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits % 64).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
 
 
-def _rolling_hashes(words: Column, k: int) -> Column:
-    """Cyclic polynomial hashes: each is the one before rotated, less its first word, plus the next."""
+def _rolling_hashes(tokens: Column, k: int) -> Column:
+    """Cyclic polynomial hashes: each is the one before rotated, less its first token, plus the next."""
 
     def roll(gram: Column, change: Column) -> Column:
         return _rotate(gram, 1).bitwiseXOR(change)
 
     def stretches(changes: Column) -> Column:
         def stretch(start: Column) -> Column:
-            first = F.aggregate(F.slice(words, start + 1, k), F.lit(0).cast("long"), roll)
+            first = F.aggregate(F.slice(tokens, start + 1, k), F.lit(0).cast("long"), roll)
             return F.aggregate(
                 F.slice(changes, start + 1, _STRETCH - 1),
                 F.array(first),
                 lambda grams, change: F.array_append(grams, roll(F.element_at(grams, -1), change)),
             )
 
-        return F.flatten(F.transform(indices(_count_windows(words, k), _STRETCH), stretch))
+        return F.flatten(F.transform(indices(_count_windows(tokens, k), _STRETCH), stretch))
 
-    changes = F.transform(indices(F.size(words) - k), lambda at: _rotate(words[at], k).bitwiseXOR(words[at + k]))
+    changes = F.transform(indices(F.size(tokens) - k), lambda at: _rotate(tokens[at], k).bitwiseXOR(tokens[at + k]))
     return let(changes, stretches)
 
 
+def _chosen_places(grams: Column, k: int, window: int) -> Column:
+    """Which of the grams to keep, ascending. The first and the last `k - 1` of them overhang the text."""
+    n_tokens = F.size(grams) - (k - 1)
+    whole = F.slice(grams, k, F.greatest(n_tokens - (k - 1), F.lit(0)))
+    minima = F.transform(_rightmost_minima(whole, window), lambda at: at + (k - 1))
+    lacking = k + window - n_tokens
+    ends = F.filter(indices(F.size(grams)), lambda at: F.greatest(k - 1 - at, at + 1 - n_tokens).between(1, lacking))
+    return F.when(lacking > 0, F.sort_array(F.concat(minima, ends))).otherwise(minima)
+
+
 def _rightmost_minima(grams: Column, window: int) -> Column:
     """The positions that the windows choose, ascending. Read backwards, the rightmost comes first."""
 
     def choices(backwards: Column) -> Column:
         def choice(skipped: Column) -> Column:
             place = let(F.slice(backwards, skipped + 1, window), lambda held: F.array_position(held, F.array_min(held)))
-            return F.size(backwards) - skipped - place.cast("int")
+            return F.size(backwards) - (window - 1) - skipped - place.cast("int")
 
         return F.reverse(F.array_distinct(F.transform(indices(_count_windows(backwards, window)), choice)))
 
-    return let(F.reverse(grams), choices)
+    return let(_padded(F.reverse(grams), 2**63 - 1, window - 1), choices)

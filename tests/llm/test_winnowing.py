@@ -18,21 +18,27 @@ def brute_force(text, k, window):
         unsigned = reduce(lambda state, word: (state << 1 | state >> 63) % 2**64 ^ word, hashes, 0)
         return unsigned - 2**64 * (unsigned >> 63)
 
-    def starts(items, length):
-        return range(max(len(items) - length + 1, 1) if items else 0)
+    found = words((text or "").lower())
+    if not found:
+        return {"hashes": [], "positions": []}
+    alone = len(found) == 1 and k + window > 2
+    tokens = [token for word in found for token in (word if alone or len(word) > 24 else [word])]
+    margin = [0] * (k - 1)
+    hashes = margin + [xxhash.xxh64_intdigest(token.encode(), 42) for token in tokens] + margin
+    grams = [gram_hash(hashes[start : start + k]) for start in range(len(hashes) - k + 1)]
+    whole = range(k - 1, len(tokens))
+    windows = (whole[max(start, 0) : start + window] for start in range(1 - window, len(whole)))
+    overhang = min(k + window - len(tokens), k - 1)
+    ends = {*range(k - 1 - overhang, k - 1), *range(len(tokens), len(tokens) + overhang)}
+    chosen = sorted(ends | {min(held, key=lambda at: (grams[at], -at)) for held in windows if held})
+    return {"hashes": [grams[at] for at in chosen], "positions": [max(at - k + 1, 0) for at in chosen]}
 
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words((text or "").lower())]
-    grams = [gram_hash(hashes[start : start + k]) for start in starts(hashes, k)]
-    places = range(len(grams))
-    chosen = {min(places[start : start + window], key=lambda at: (grams[at], -at)) for start in starts(grams, window)}
-    return {"hashes": [grams[at] for at in sorted(chosen)], "positions": sorted(chosen)}
 
-
-@pytest.mark.parametrize(("k", "window"), [(5, 8), (1, 3), (64, 1)])
+@pytest.mark.parametrize(("k", "window"), [(5, 8), (1, 3), (64, 1), (1, 1)])
 def test_fingerprints_match_brute_force(spark, k, window):
     generator = random.Random(k)
     ties = [" ".join(generator.choices("aab", k=length)) for length in range(0, 90, 3)]
-    texts = [*ODD_TEXTS, *ties, "same " * 40, prose(1, 20_000)]
+    texts = [*ODD_TEXTS, *ties, "same " * 40, prose(1, 20_000), f"a {'😀' * 24} {'😀' * 25} b", " alone\n"]
     for _, text, found in findings(fingerprint_documents(documents(spark, enumerate(texts)), k, window), "fingerprint"):
         assert found == brute_force(text, k, window)
 
@@ -59,6 +65,18 @@ def test_resemblance_runs_from_unrelated_to_equal(spark):
     assert scores == (1, pytest.approx(0.6, abs=0.1), 0, 0, 1) and alike == (True, False, False, False, True)
 
 
+def test_short_and_unspaced_texts_are_partly_like_their_revisions(spark):
+    # Made-up text in a script without spaces.
+    unspaced = "".join(map(chr, random.Random(3).sample(range(0x4E00, 0x9FFF), 2_000)))
+    texts = [*(prose(length, length) for length in range(1, 41)), unspaced[:12], f"see {unspaced}", unspaced]
+    pairs = [(text, text[: -(len(text) // 4)] + "#" * (len(text) // 4)) for text in texts]
+    pairs += [(text[::-1], revised[::-1]) for text, revised in pairs]
+    table = spark.createDataFrame(pairs, "a string, b string")
+    scores = [row[0] for row in table.select(resemblance(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
+    assert all(0 < score < 1 for score in scores)
+    assert scores[-2:] == pytest.approx([0.75, 0.75], abs=0.05)
+
+
 @pytest.mark.parametrize("ids", [[7], [None, -(2**63), 3, 3, 2**63 - 2, 2**63 - 1], list(range(0, 900, 9))])
 def test_each_document_meets_the_next_one(spark, ids):
     rows = [(doc_id, "same text") for doc_id in random.Random(0).sample(ids, len(ids))]
