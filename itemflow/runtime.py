@@ -20,6 +20,7 @@ BROADCAST_BYTES = "spark.itemflow.broadcastBytes"
 BLOCK_BYTES = "spark.itemflow.blockBytes"
 # What a row costs in the hash table of a broadcast join, on top of its values.
 _TABLE_BYTES_PER_ROW = 80
+_TINY_BYTES = 64 << 10
 _broadcast_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -125,6 +126,12 @@ def weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     return stored, _broadcast_bytes[stored] <= size_limit(rows.sparkSession, BROADCAST_BYTES)
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether `rows` have been measured, and are too few to be worth the jobs that would spread them."""
+    limit = min(_TINY_BYTES, size_limit(rows.sparkSession, BROADCAST_BYTES))
+    return rows in _broadcast_bytes and _broadcast_bytes[rows] <= limit
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Argument], Result], arguments: Iterable[Argument]
 ) -> list[Result]:
