@@ -14,7 +14,7 @@ from itemflow.operators.joins import lookup
 from itemflow.operators.learning import elect_leaders
 from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
-from itemflow.search import VectorIndex, block, rules
+from itemflow.search import VectorIndex, block, cells, rules
 from itemflow.sources.database import ItemDatabase, embedded_database
 from tests.support import at, frame, session_settings, tuples
 
@@ -155,3 +155,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def scattered(name, count, dimension=64):
+    points = np.random.default_rng(0).normal(size=(count, dimension)).astype(np.float32)
+    return pa.table({name: range(count), "embedding": list(points)})
+
+
+def test_the_visitors_of_a_single_shard_are_spread_over_tasks(spark):
+    points = scattered("query", 50_000)
+    queries = spark.createDataFrame(points)
+    entries = spark.createDataFrame(points[::500]).withColumnRenamed("query", "entry_id")
+    with session_settings(spark, {runtime.BROADCAST_BYTES: "0", runtime.BLOCK_BYTES: str(64 << 20)}):
+        found = VectorIndex(entries).within(queries, 0.1).select("query", "entry_id", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(number, number) for number in range(0, 50_000, 500)]
+    assert len({row[2] for row in found}) >= min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_near_centres_get_consecutive_cells():
+    regions = np.arange(60) % 6
+    centres = 10 * np.eye(6)[regions] + np.random.default_rng(0).normal(0, 0.1, (60, 6))
+    ordered = cells.neighbours_together(centres)
+    assert sorted(ordered.tolist()) == sorted(centres.tolist())
+    assert np.count_nonzero(np.diff(ordered.argmax(axis=1))) == 5
