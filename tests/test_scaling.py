@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemflow import runtime
+from itemflow.backends.offline import recorded_embedder
 from itemflow.operators import learning
 from itemflow.operators.catalog import duplicate_groups
 from itemflow.operators.joins import lookup
@@ -178,3 +179,13 @@ def test_near_centres_get_consecutive_cells():
     ordered = cells.neighbours_together(centres)
     assert sorted(ordered.tolist()) == sorted(centres.tolist())
     assert np.count_nonzero(np.diff(ordered.argmax(axis=1))) == 5
+
+
+def test_recorded_vectors_that_nobody_asks_for_are_dropped_before_the_shuffle(spark):
+    recorded = spark.range(1000).selectExpr("string(id) AS raw_item", "array(double(id)) AS embedding")
+    texts = spark.createDataFrame([("7",), ("unheard of",), (None,)], "raw_item string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = recorded_embedder(recorded, 1).embed(texts)
+        below_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[-1]
+        assert tuples(found) == [("7", [7.0]), ("unheard of", None), (None, None)]
+    assert "LeftSemi" in below_shuffle and "Range" in below_shuffle
