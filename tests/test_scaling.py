@@ -17,6 +17,8 @@ from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
 from itemflow.search import VectorIndex, block, cells, rules
 from itemflow.sources.database import ItemDatabase, embedded_database
+from itemflow.sources.landing import watch_folder
+from itemflow.streaming.runner import start, work_off
 from tests.support import at, frame, session_settings, tuples
 
 ROWS = 60_000
@@ -189,3 +191,17 @@ def test_recorded_vectors_that_nobody_asks_for_are_dropped_before_the_shuffle(sp
         below_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[-1]
         assert tuples(found) == [("7", [7.0]), ("unheard of", None), (None, None)]
     assert "LeftSemi" in below_shuffle and "Range" in below_shuffle
+
+
+def small_files(folder, count):
+    folder.mkdir()
+    for number in range(count):
+        (folder / str(number)).write_bytes(b"x")
+    return str(folder)
+
+
+def test_a_watched_backlog_is_worked_off_in_full_batches(spark, tmp_path):
+    """Spark keeps 10,000 files of a listing by default, and makes a short batch of them."""
+    arrivals, batches = watch_folder(spark, small_files(tmp_path / "landing", 20_002), 10_001), []
+    work_off(start(arrivals, lambda _files, number: batches.append(number), tmp_path / "checkpoint", None))
+    assert batches == [0, 1]
