@@ -16,6 +16,7 @@ from itemflow.operators.learning import elect_leaders
 from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
 from itemflow.search import VectorIndex, block, cells, rules
+from itemflow.search.shards import Shards
 from itemflow.sources.database import ItemDatabase, embedded_database
 from itemflow.sources.landing import watch_folder
 from itemflow.streaming.runner import start, work_off
@@ -205,3 +206,12 @@ def test_a_watched_backlog_is_worked_off_in_full_batches(spark, tmp_path):
     arrivals, batches = watch_folder(spark, small_files(tmp_path / "landing", 20_002), 10_001), []
     work_off(start(arrivals, lambda _files, number: batches.append(number), tmp_path / "checkpoint", None))
     assert batches == [0, 1]
+
+
+def test_a_resident_index_fetches_its_shards_once_per_search(spark, like_a_cluster, monkeypatch):
+    search, passes = Shards.search, []
+    monkeypatch.setattr(Shards, "search", lambda *arguments: passes.append(1) or search(*arguments))
+    index = VectorIndex(spark.createDataFrame(scattered("entry_id", 100)), resident=True)
+    found = index.nearest(spark.createDataFrame(scattered("query", 120)), "query", 0.1).select("query", "entry_id")
+    assert tuples(found) == [(number, number if number < 100 else None) for number in range(120)]
+    assert len(passes) == 1
