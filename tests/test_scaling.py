@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemflow import runtime
-from itemflow.backends.offline import recorded_embedder
+from itemflow.backends.offline import recorded_embedder, trigram_vectors
 from itemflow.operators import learning
 from itemflow.operators.catalog import duplicate_groups
 from itemflow.operators.joins import lookup
@@ -215,3 +215,14 @@ def test_a_resident_index_fetches_its_shards_once_per_search(spark, like_a_clust
     found = index.nearest(spark.createDataFrame(scattered("query", 120)), "query", 0.1).select("query", "entry_id")
     assert tuples(found) == [(number, number if number < 100 else None) for number in range(120)]
     assert len(passes) == 1
+
+
+def test_entries_are_collected_compressed_for_a_broadcast(spark, monkeypatch):
+    vectors = trigram_vectors([f"hex bolt {number}" for number in range(2000)])
+    entries = spark.createDataFrame(pa.table({"entry_id": range(2000), "embedding": list(vectors)}))
+    collect, tables = type(entries).toArrow, []
+    monkeypatch.setattr(type(entries), "toArrow", lambda rows: tables.append(collect(rows)) or tables[-1])
+    index = VectorIndex(entries)
+    assert 0 < sum(table.nbytes for table in tables) < vectors.nbytes / 4
+    found = index.nearest(entries.withColumnRenamed("entry_id", "query"), "query")
+    assert tuples(found.select("query", "distance")) == [(number, 0.0) for number in range(2000)]
