@@ -1,6 +1,7 @@
 """Hot keys are spread, dense clusters stay cheap, and plans read no more than they need."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -226,3 +227,10 @@ def test_entries_are_collected_compressed_for_a_broadcast(spark, monkeypatch):
     assert 0 < sum(table.nbytes for table in tables) < vectors.nbytes / 4
     found = index.nearest(entries.withColumnRenamed("entry_id", "query"), "query")
     assert tuples(found.select("query", "distance")) == [(number, 0.0) for number in range(2000)]
+
+
+@pytest.mark.parametrize("heap_mebibytes", [10 << 10, 64 << 10])
+def test_a_large_heap_gives_python_no_larger_block_than_a_broadcast(heap_mebibytes):
+    session = Mock(conf={"spark.executor.cores": "4"})
+    session.sparkContext._jsc.sc().executorMemory.return_value = heap_mebibytes
+    assert runtime.size_limit(session, runtime.BLOCK_BYTES) == runtime.size_limit(session, runtime.BROADCAST_BYTES)
