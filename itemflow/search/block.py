@@ -44,23 +44,26 @@ class Block:
     ):
         if centres is None:
             entries, centres = with_local_cells(entries)
-        entries = entries.sort_by(age)
+        # The vectors stay where they are; `_rows` finds them, oldest first.
+        self._vectors, self._rows = as_matrix(entries["embedding"]), pc.sort_indices(entries[age]).to_numpy()
         if rule.copies:
-            entries = entries.filter(_count_earlier_copies(as_matrix(entries["embedding"])) < rule.copies)
-        self.payload = entries.drop_columns(["embedding", cells.CELL]).combine_chunks()
+            self._rows = self._rows[_count_earlier_copies(self._vectors, self._rows) < rule.copies]
+        self.payload = entries.drop_columns(["embedding", cells.CELL]).take(self._rows).combine_chunks()
         self._rule, self._approximate, self._centres = rule, approximate, centres
-        self._vectors = as_matrix(entries["embedding"])
         self._ages = pc.rank(self.payload[age], tiebreaker="dense").to_numpy().astype(np.int64)
 
-        homes = entries[cells.CELL].to_numpy()
+        homes = entries[cells.CELL].to_numpy()[self._rows]
         self._cells, self._places, sizes = np.unique(homes, return_inverse=True, return_counts=True)
         members = np.split(homes.argsort(kind="stable"), sizes.cumsum()[:-1])
         self._radii = np.sqrt(
-            [squared_norms(self._vectors[own] - centres[cell]).max() for cell, own in zip(self._cells, members)]
+            [squared_norms(self._vectors_of(own) - centres[cell]).max() for cell, own in zip(self._cells, members)]
         )
         runs = [(place, run) for place, own in enumerate(members) for run in self._runs_of(own)]
         runs.sort(key=lambda pair: pair[1][0])
-        self._runs = [(place, run, _Sieve.entry_terms(self._vectors[run])) for place, run in runs]
+        self._runs = [(place, run, _Sieve.entry_terms(self._vectors_of(run))) for place, run in runs]
+
+    def _vectors_of(self, entries: np.ndarray) -> np.ndarray:
+        return self._vectors[self._rows[entries]]
 
     def _runs_of(self, members: np.ndarray) -> list[np.ndarray]:
         """A cell's entries; in runs of doubling length if a query is done at its first match."""
@@ -75,7 +78,7 @@ class Block:
         for sweep in tiles(len(queries), min(QUERIES_PER_SWEEP, cells.GAPS_AT_ONCE // gaps_per_query)):
             sieve, probed = self._sift(queries[sweep], limits[sweep])
             for rows, shortlist in sieve.shortlists():
-                entries = self._vectors[shortlist]
+                entries = self._vectors_of(shortlist)
                 found = distances_within(queries[sweep][rows], entries, sieve.limits[rows, None])
                 if self._approximate:
                     # Queries share a shortlist, but what one finds must not depend on its company.
@@ -181,12 +184,14 @@ def _with_column(matrix: np.ndarray, column: np.ndarray) -> np.ndarray:
     return np.hstack([matrix, column[:, None]], dtype=np.float32 if safe else np.float64)
 
 
-def _count_earlier_copies(vectors: np.ndarray) -> np.ndarray:
-    """For every row, how many earlier ones equal it."""
+def _count_earlier_copies(vectors: np.ndarray, by_age: np.ndarray) -> np.ndarray:
+    """For every row in the order `by_age`, how many earlier ones equal it."""
     keys = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
-    order = keys.argsort(kind="stable")
+    order, starts = keys.argsort(kind="stable"), np.ones(len(keys), bool)
+    for tile in tiles(len(keys) - 1, MATRIX_CELLS // vectors.shape[1]):
+        starts[1:][tile] = keys[order[1:][tile]] != keys[order[tile]]
     places = np.arange(len(keys))
-    starts = np.append(True, keys[order[1:]] != keys[order[:-1]])
-    copy_numbers = np.empty_like(places)
-    copy_numbers[order] = places - np.maximum.accumulate(np.where(starts, places, 0))
+    kinds, copy_numbers = np.empty_like(places), np.empty_like(places)
+    kinds[order] = starts.cumsum()
+    copy_numbers[kinds[by_age].argsort(kind="stable")] = places - np.maximum.accumulate(np.where(starts, places, 0))
     return copy_numbers

@@ -51,7 +51,7 @@ class VectorIndex:
             centres = context.broadcast(self._train_centres(self.entries.count()))
             self._shards = cache(partial(Shards, self.entries, age, centres, resident))
             return
-        table, centres = _fetch(self.entries), None
+        table, centres = _fetch(self.entries).combine_chunks(), None
         if len(table) and approximate:
             centres = self._train_centres(len(table))
             table = with_cells(table, centres)

@@ -1,5 +1,6 @@
 """Hot keys are spread, dense clusters stay cheap, and plans read no more than they need."""
 
+import tracemalloc
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -234,3 +235,19 @@ def test_a_large_heap_gives_python_no_larger_block_than_a_broadcast(heap_mebibyt
     session = Mock(conf={"spark.executor.cores": "4"})
     session.sparkContext._jsc.sc().executorMemory.return_value = heap_mebibytes
     assert runtime.size_limit(session, runtime.BLOCK_BYTES) == runtime.size_limit(session, runtime.BROADCAST_BYTES)
+
+
+def with_peak_bytes(action):
+    """The action's result, and the most that NumPy held for it plus what Arrow still holds."""
+    arrow_bytes = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - arrow_bytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_block_makes_only_one_copy_of_its_vectors():
+    entries, centres = block.with_local_cells(scattered("id", 40_000))
+    _, peak = with_peak_bytes(lambda: block.Block(entries, "id", rules.nearest(1), centres=centres))
+    assert peak < 1.5 * entries.nbytes
