@@ -251,3 +251,17 @@ def test_a_block_makes_only_one_copy_of_its_vectors():
     entries, centres = block.with_local_cells(scattered("id", 40_000))
     _, peak = with_peak_bytes(lambda: block.Block(entries, "id", rules.nearest(1), centres=centres))
     assert peak < 1.5 * entries.nbytes
+
+
+def test_a_long_chain_is_settled_without_measuring_all_its_pairs(monkeypatch):
+    measure, pairs, count = block.distances_within, [], 20_000
+
+    def measure_and_count(left, right, limits):
+        pairs.append(len(left) * len(right))
+        return measure(left, right, limits)
+
+    for module in (block, learning):
+        monkeypatch.setattr(module, "distances_within", measure_and_count)
+    links = np.arange(count, dtype=np.float32)[:, None] * np.float32([0.25, 0])
+    leads = learning._leads(pa.table({"first_step": range(count), "embedding": list(links)}), 0.111111)
+    assert np.flatnonzero(leads).tolist() == list(range(0, count, 2)) and sum(pairs) < 500 * count
