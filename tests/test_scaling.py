@@ -20,7 +20,9 @@ from itemflow.plans import documents, matching, reports
 from itemflow.search import VectorIndex, block, cells, rules
 from itemflow.search.shards import Shards
 from itemflow.sources.database import ItemDatabase, embedded_database
-from itemflow.sources.landing import watch_folder
+from itemflow.sources.landing import TASKS_PER_CORE, watch_folder
+from itemflow.sources.tables import Table
+from itemflow.streaming.archive import read_and_archive
 from itemflow.streaming.runner import start, work_off
 from tests.support import at, frame, session_settings, tuples
 
@@ -265,3 +267,15 @@ def test_a_long_chain_is_settled_without_measuring_all_its_pairs(monkeypatch):
     links = np.arange(count, dtype=np.float32)[:, None] * np.float32([0.25, 0])
     leads = learning._leads(pa.table({"first_step": range(count), "embedding": list(links)}), 0.111111)
     assert np.flatnonzero(leads).tolist() == list(range(0, count, 2)) and sum(pairs) < 500 * count
+
+
+def test_the_tasks_that_archive_a_batch_do_not_grow_with_its_files(spark, tmp_path):
+    most = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    count, tracker = 40 * most, spark.sparkContext.statusTracker()
+    ledger = Table(spark, str(tmp_path), "archived_files")
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(most)}):
+        query = read_and_archive(small_files(tmp_path / "landing", count), str(tmp_path / "archive"), ledger, count)
+        query.awaitTermination()
+    stages = [stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= most
+    assert ledger.read().count() == len(list((tmp_path / "archive").iterdir())) == count
