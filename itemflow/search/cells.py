@@ -83,9 +83,12 @@ def placement(vector: Column, centres: Broadcast) -> Column:
 
 def ball_gaps(points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """For each point and cell, a lower bound on the way to anything within the cell's radius."""
-    scale = squared_norms(points)[:, None] + squared_norms(centres)
-    squares = (-2.0 * points.astype(np.float64)) @ centres.T + scale * (1 - 1e-9)
-    return np.sqrt(np.maximum(squares, 0)) - radii * (1 + 1e-9)
+    gaps, norms = np.empty((len(points), len(centres))), squared_norms(centres)
+    for tile in tiles(len(points), MATRIX_CELLS // 4 // len(centres)):
+        scale = squared_norms(points[tile])[:, None] + norms
+        squares = (-2.0 * points[tile].astype(np.float64)) @ centres.T + scale * (1 - 1e-9)
+        gaps[tile] = np.sqrt(np.maximum(squares, 0)) - radii * (1 + 1e-9)
+    return gaps
 
 
 def border_gaps(points: np.ndarray, centres: np.ndarray, among: np.ndarray | slice = slice(None)) -> np.ndarray:

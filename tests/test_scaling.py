@@ -279,3 +279,10 @@ def test_the_tasks_that_archive_a_batch_do_not_grow_with_its_files(spark, tmp_pa
     stages = [stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds]
     assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) <= most
     assert ledger.read().count() == len(list((tmp_path / "archive").iterdir())) == count
+
+
+def test_the_gaps_to_many_cells_take_little_more_memory_than_their_result():
+    points = np.random.default_rng(0).normal(size=(4000, 8))
+    gaps, peak = with_peak_bytes(lambda: cells.ball_gaps(points, points[:500], np.ones(500)))
+    assert np.allclose(gaps[:, 0], np.linalg.norm(points - points[0], axis=1) - 1)
+    assert peak < 1.5 * gaps.nbytes
