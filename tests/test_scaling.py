@@ -13,7 +13,7 @@ from itemflow import runtime
 from itemflow.backends.offline import recorded_embedder, trigram_vectors
 from itemflow.operators import learning
 from itemflow.operators.catalog import duplicate_groups
-from itemflow.operators.joins import lookup
+from itemflow.operators.joins import likely_matches, lookup
 from itemflow.operators.learning import elect_leaders
 from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
@@ -286,3 +286,13 @@ def test_the_gaps_to_many_cells_take_little_more_memory_than_their_result():
     gaps, peak = with_peak_bytes(lambda: cells.ball_gaps(points, points[:500], np.ones(500)))
     assert np.allclose(gaps[:, 0], np.linalg.norm(points - points[0], axis=1) - 1)
     assert peak < 1.5 * gaps.nbytes
+
+
+def test_texts_too_many_to_broadcast_still_keep_other_vectors_out_of_the_shuffle(spark, like_a_cluster):
+    recorded = spark.range(20_000).selectExpr("string(id) AS raw_item", "array(double(id)) AS embedding")
+    texts = spark.range(0, 30_000, 100).selectExpr("nullif(string(id), '25000') AS raw_item")
+    found = recorded_embedder(recorded, 1).embed(texts)
+    below_shuffle = found._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(raw_item")[-1]
+    assert "LeftSemi" in below_shuffle and "Range (0, 20000" in below_shuffle
+    assert tuples(found) == tuples(texts.join(recorded, "raw_item", "left"))
+    assert 200 <= likely_matches(recorded, texts, "raw_item").count() < 210
