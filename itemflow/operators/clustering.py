@@ -51,7 +51,7 @@ def divide_into_cells(entries: DataFrame, dimension: int) -> Cells:
             break
         centres, means = means, next_means
 
-    placed = vectors.withColumn("cell", placement(F.col("embedding"), centres).cell)
+    placed = vectors.withColumn("cell", placement(F.col("embedding"), centres))
     placed = materialize(placed.withColumn("centre_distance", _distance_to_mean(means)))
     summaries = placed.groupBy("cell").agg(
         F.min("oldest").alias("cell_id"), F.sum("weight").alias("cell_size")

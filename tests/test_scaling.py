@@ -18,12 +18,13 @@ from itemflow.operators.learning import elect_leaders
 from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
 from itemflow.search import VectorIndex, block, cells, rules
-from itemflow.search.shards import Shards
+from itemflow.search.shards import ROUTE, Shards
 from itemflow.sources.database import ItemDatabase, embedded_database
 from itemflow.sources.landing import TASKS_PER_CORE, watch_folder
 from itemflow.sources.tables import Table
 from itemflow.streaming.archive import read_and_archive
 from itemflow.streaming.runner import start, work_off
+from tests.brute_force import distances
 from tests.support import at, frame, session_settings, tuples
 
 ROWS = 60_000
@@ -296,3 +297,27 @@ def test_texts_too_many_to_broadcast_still_keep_other_vectors_out_of_the_shuffle
     assert "LeftSemi" in below_shuffle and "Range (0, 20000" in below_shuffle
     assert tuples(found) == tuples(texts.join(recorded, "raw_item", "left"))
     assert 200 <= likely_matches(recorded, texts, "raw_item").count() < 210
+
+
+def families(name, count, seed):
+    """Ten wide clusters, so close together that every point is near the borders of most others."""
+    centres, chance = np.random.default_rng(0).normal(0, 0.05, (10, 64)), np.random.default_rng(seed)
+    points = (centres[chance.integers(10, size=count)] + chance.normal(0, 0.035, (count, 64))).astype(np.float32)
+    return points, pa.table({name: range(count), "embedding": list(points)})
+
+
+def test_a_query_skips_the_shards_whose_entries_stay_far_behind_a_near_border(spark, monkeypatch):
+    (stored, entries), (asked, queries) = families("entry_id", 4000, 1), families("query", 200, 2)
+    pack, visits = Shards._pack_queries, []
+
+    def count_and_pack(shards, routed, outer):
+        visits.append(routed.agg(F.sum(F.size(ROUTE))).first()[0])
+        return pack(shards, routed, outer)
+
+    monkeypatch.setattr(Shards, "_pack_queries", count_and_pack)
+    with session_settings(spark, {runtime.BROADCAST_BYTES: "0", runtime.BLOCK_BYTES: str(entries.nbytes // 20)}):
+        found = VectorIndex(spark.createDataFrame(entries)).within(spark.createDataFrame(queries), 0.111111)
+        pairs = tuples(found.select("query", "entry_id"))
+    close = np.array([distances(query, stored.astype(np.float64)) for query in asked]) <= 0.111111
+    assert close.any() and pairs == list(zip(*close.nonzero()))
+    assert sum(visits) < 6 * len(asked)
