@@ -37,13 +37,22 @@ class Block:
     """One or more entries that fit in a task, without the copies that the rule cannot pick.
 
     With `centres`, the entries say in `CELL` which one is theirs. Otherwise the block places its own.
+    It also measures the cells' `clearances` unless they are given.
     """
 
     def __init__(
-        self, entries: pa.Table, age: str, rule: Rule, approximate: bool = False, centres: np.ndarray | None = None
+        self,
+        entries: pa.Table,
+        age: str,
+        rule: Rule,
+        approximate: bool = False,
+        centres: np.ndarray | None = None,
+        clearances: np.ndarray | None = None,
     ):
         if centres is None:
             entries, centres = with_local_cells(entries)
+        if clearances is None:
+            clearances = cells.clearances(entries, centres)
         # The vectors stay where they are; `_rows` finds them, oldest first.
         self._vectors, self._rows = as_matrix(entries["embedding"]), pc.sort_indices(entries[age]).to_numpy()
         if rule.copies:
@@ -54,6 +63,9 @@ class Block:
 
         homes = entries[cells.CELL].to_numpy()[self._rows]
         self._cells, self._places, sizes = np.unique(homes, return_inverse=True, return_counts=True)
+        # Which cells an approximate search probes depends on nothing that this block holds.
+        self._among, self._held = (slice(None), self._cells) if approximate else (self._cells, slice(None))
+        self._clearances = np.ascontiguousarray(clearances[:, self._among])
         members = np.split(homes.argsort(kind="stable"), sizes.cumsum()[:-1])
         self._radii = np.sqrt(
             [squared_norms(self._vectors_of(own) - centres[cell]).max() for cell, own in zip(self._cells, members)]
@@ -89,16 +101,10 @@ class Block:
     def _sift(self, queries: np.ndarray, limits: np.ndarray) -> tuple["_Sieve", np.ndarray]:
         """The sieve after all comparisons, and which of the block's cells each query may look into."""
         sieve = _Sieve(queries, limits, len(self._vectors), self._rule)
-        no_clearance = np.zeros((len(self._centres), 1))
-        if self._approximate:
-            # Which cells an approximate search probes depends on nothing that this block holds.
-            borders, _ = cells.border_gaps(queries, self._centres, no_clearance)
-            probed, borders = cells.within_reach(borders, limits, True)[:, self._cells], borders[:, self._cells]
-        else:
-            borders, _ = cells.border_gaps(queries, self._centres, no_clearance, self._cells)
-            probed = cells.within_reach(borders, limits)
-        at_home = borders == 0
-        gaps = np.maximum(borders, cells.ball_gaps(queries, self._centres[self._cells], self._radii))
+        borders, gaps = cells.border_gaps(queries, self._centres, self._clearances, self._among)
+        probed = cells.within_reach(borders, limits, self._approximate)[:, self._held]
+        at_home = borders[:, self._held] == 0
+        gaps = np.maximum(gaps[:, self._held], cells.ball_gaps(queries, self._centres[self._cells], self._radii))
 
         def visit(chosen: np.ndarray) -> None:
             visitors = (chosen & cells.within_reach(gaps, sieve.limits)).T.copy()

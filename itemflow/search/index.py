@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from itemflow.runtime import is_tiny, materialize, weigh
 from itemflow.search import rules
 from itemflow.search.block import with_cells, with_local_cells
-from itemflow.search.cells import MAX_CELLS, neighbours_together
+from itemflow.search.cells import MAX_CELLS, clearances, neighbours_together
 from itemflow.search.scan import LIMIT, NEEDS_ROW, Scan
 from itemflow.search.shards import Leg, Shards
 from itemflow.search.training import train_centres
@@ -57,7 +57,7 @@ class VectorIndex:
             table = with_cells(table, centres)
         elif len(table):
             table, centres = with_local_cells(table)
-        self._broadcast = context.broadcast((table, centres))
+        self._broadcast = context.broadcast((table, centres, clearances(table, centres) if len(table) else None))
 
     def exact(self) -> "VectorIndex":
         """The same entries, searched exactly."""

@@ -40,10 +40,14 @@ class Scan:
         return StructType(fields).add("distance", "double").toNullable()
 
     def run(
-        self, entries: pa.Table, centres: np.ndarray | None, batches: Iterable[pa.RecordBatch]
+        self,
+        entries: pa.Table,
+        centres: np.ndarray | None,
+        clearances: np.ndarray | None,
+        batches: Iterable[pa.RecordBatch],
     ) -> Iterator[pa.RecordBatch]:
         """Search one block of entries, which lie in the cells of `centres`, for batches of queries."""
-        block = Block(entries, self.age, self.rule, self.approximate, centres) if len(entries) else None
+        block = Block(entries, self.age, self.rule, self.approximate, centres, clearances) if len(entries) else None
         carried = [field for field in entries.schema if field.name not in ("embedding", CELL)]
         added = pa.schema([*carried, pa.field("distance", pa.float64())])
         for batch in batches:

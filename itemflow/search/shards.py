@@ -68,7 +68,7 @@ class Shards:
 
     def search(self, queries: DataFrame, scan: Scan, leg: Leg = "all") -> DataFrame:
         """Scan the shards within a query's limit: all, those that hold its home cell, or the others."""
-        spark, centres = queries.sparkSession, self._centres
+        spark, centres, clearances = queries.sparkSession, self._centres, self._clearances
         no_entries = to_arrow_schema(self._entries.schema).empty_table()
 
         def search_groups(batches: Batches) -> Batches:
@@ -77,14 +77,14 @@ class Shards:
                 for is_query, parcels in groupby(group, itemgetter(1)):
                     rows = map(itemgetter(2), parcels)
                     if is_query:
-                        yield from scan.run(entries, centres.value, _in_sweeps(rows))
+                        yield from scan.run(entries, centres.value, clearances.value, _in_sweeps(rows))
                     else:
                         entries = pa.Table.from_batches(rows).combine_chunks()
 
         routed = materialize(self._routed(queries, scan, leg))
         visits = routed.select(F.explode(ROUTE).alias("shard"), row_bytes(queries).alias("bytes"))
         (loads,) = _summaries(visits, "shard", len(self._spans), F.sum("bytes"))
-        lanes = -(-loads // self._lane_bytes(loads.sum()))
+        lanes = -(-loads // self._lane_bytes(loads))
         tasks = np.clip(lanes.sum(), 1, max(shuffle_partitions(spark), loads.sum() // MIN_LANE_BYTES))
         return (
             self._groups(self._pack_queries(routed, scan.outer), lanes)
@@ -93,11 +93,14 @@ class Shards:
             .mapInArrow(search_groups, scan.schema(queries, self._entries))
         )
 
-    def _lane_bytes(self, load: int) -> int:
+    def _lane_bytes(self, loads: np.ndarray) -> int:
         """A core's share of all visitors. It exceeds a block only if every shuffle partition gets as much."""
         spark, block_bytes = self._entries.sparkSession, self._block_bytes
+        load, visited, cores = loads.sum(), max(np.count_nonzero(loads), 1), spark.sparkContext.defaultParallelism
+        # Each shard rounds its lanes up, and a single lane more than there are cores would double the time.
+        shares = cores - visited + 1 if visited <= cores // 2 else cores
         longest = np.clip(load // shuffle_partitions(spark), block_bytes, MAX_LANE_BLOCKS * block_bytes)
-        return min(max(load // spark.sparkContext.defaultParallelism, MIN_LANE_BYTES), longest)
+        return min(max(-(-load // shares), MIN_LANE_BYTES), longest)
 
     def _groups(self, visitors: DataFrame, lanes: np.ndarray) -> DataFrame:
         """Each parcel of queries in one of its shard's groups, and the entries in all of them."""

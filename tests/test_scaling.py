@@ -181,6 +181,13 @@ def test_the_visitors_of_a_single_shard_are_spread_over_tasks(spark):
     assert len({row[2] for row in found}) >= min(3, spark.sparkContext.defaultParallelism)
 
 
+@pytest.mark.parametrize("megabytes", [[401], [200, 30], [150, 0, 190, 211]])
+def test_the_lanes_of_a_few_shards_all_run_at_once(megabytes):
+    session = Mock(conf={"spark.sql.shuffle.partitions": "200"}, sparkContext=Mock(defaultParallelism=12))
+    shards, loads = Mock(_entries=Mock(sparkSession=session), _block_bytes=64 << 20), np.array(megabytes) * 10**6
+    assert 10 <= np.ceil(loads / Shards._lane_bytes(shards, loads)).sum() <= 12
+
+
 def test_near_centres_get_consecutive_cells():
     regions = np.arange(60) % 6
     centres = 10 * np.eye(6)[regions] + np.random.default_rng(0).normal(0, 0.1, (60, 6))
@@ -321,3 +328,18 @@ def test_a_query_skips_the_shards_whose_entries_stay_far_behind_a_near_border(sp
     close = np.array([distances(query, stored.astype(np.float64)) for query in asked]) <= 0.111111
     assert close.any() and pairs == list(zip(*close.nonzero()))
     assert sum(visits) < 6 * len(asked)
+
+
+def test_the_five_nearest_at_any_distance_are_found_without_comparing_most_clusters(monkeypatch):
+    (stored, entries), (asked, _) = families("id", 4000, 1), families("query", 200, 2)
+    compare, pairs = block._Sieve.compare, []
+
+    def count_and_compare(sieve, rows, members, terms):
+        pairs.append(len(rows) * len(members))
+        compare(sieve, rows, members, terms)
+
+    monkeypatch.setattr(block._Sieve, "compare", count_and_compare)
+    portions = block.Block(entries, "id", rules.nearest(5)).search(asked, np.full(len(asked), np.inf))
+    expected = [distances(query, stored.astype(np.float64)).argsort(kind="stable")[:5] for query in asked]
+    assert np.concatenate([picks for _, picks, _ in portions]).tolist() == np.concatenate(expected).tolist()
+    assert sum(pairs) < 0.3 * len(asked) * len(stored)
