@@ -27,6 +27,7 @@ from itemflow.search.rules import Rule
 QUERIES_PER_SWEEP = 4096
 QUERIES_PER_SHORTLIST = 64
 FIRST_RUN = 16
+LONGEST_RUN = 2048
 FLOAT32_SAFE_NORM = 1e30
 
 # Query rows, entry rows and their distances.
@@ -67,22 +68,23 @@ class Block:
         self._among, self._held = (slice(None), self._cells) if approximate else (self._cells, slice(None))
         self._clearances = np.ascontiguousarray(clearances[:, self._among])
         members = np.split(homes.argsort(kind="stable"), sizes.cumsum()[:-1])
-        self._radii = np.sqrt(
-            [squared_norms(self._vectors_of(own) - centres[cell]).max() for cell, own in zip(self._cells, members)]
-        )
         runs = [(place, run) for place, own in enumerate(members) for run in self._runs_of(own)]
-        runs.sort(key=lambda pair: pair[1][0])
-        self._runs = [(place, run, _Sieve.entry_terms(self._vectors_of(run))) for place, run in runs]
+        self._runs, self._radii = [], np.zeros(len(members))
+        for place, run in sorted(runs, key=lambda pair: pair[1][0]):
+            vectors = self._vectors_of(run)
+            radius = math.sqrt(squared_norms(vectors - centres[self._cells[place]]).max())
+            self._radii[place] = max(self._radii[place], radius)
+            self._runs.append((place, run, _Sieve.last_terms(vectors)))
 
     def _vectors_of(self, entries: np.ndarray) -> np.ndarray:
-        return self._vectors[self._rows[entries]]
+        return self._vectors.take(self._rows[entries], axis=0)
 
     def _runs_of(self, members: np.ndarray) -> list[np.ndarray]:
-        """A cell's entries; in runs of doubling length if a query is done at its first match."""
-        if not self._rule.first_only:
-            return [members]
-        cuts = FIRST_RUN << np.arange(32)
-        return np.split(members, cuts[cuts < len(members)])
+        """A cell's entries in bounded runs, which start short and double if a query is done at its first match."""
+        cuts = [FIRST_RUN if self._rule.first_only else LONGEST_RUN]
+        while cuts[-1] < len(members):
+            cuts.append(cuts[-1] + min(cuts[-1], LONGEST_RUN))
+        return np.split(members, cuts[:-1])
 
     def search(self, queries: np.ndarray, limits: np.ndarray) -> Iterator[Picks]:
         """Yield what the rule picks for each query within its limit, in bounded portions of whole queries, in order."""
@@ -108,8 +110,11 @@ class Block:
 
         def visit(chosen: np.ndarray) -> None:
             visitors = (chosen & cells.within_reach(gaps, sieve.limits)).T.copy()
-            for place, members, terms in self._runs:
+            for place, members, last_terms in self._runs:
                 rows = np.flatnonzero(visitors[place] & (sieve.last_wanted >= members[0]))
+                if not len(rows):
+                    continue
+                terms = np.hstack([self._vectors_of(members), last_terms], dtype=last_terms.dtype)
                 for part in tiles(len(rows), MATRIX_CELLS // len(members)):
                     sieve.compare(rows[part], members, terms)
 
@@ -143,14 +148,16 @@ class _Sieve:
         self.last_wanted, self._first_only = np.full(len(queries), n_entries), rule.first_only
         self.limits = limits.copy()
         self._error, self._norms = relative_error(queries, np.float32), squared_norms(queries)
-        self._terms = _with_column(-2.0 * queries.astype(np.float64), np.ones(len(queries)))
+        doubled = -2.0 * queries.astype(np.float64)
+        self._terms = np.hstack([doubled, np.ones((len(queries), 1))], dtype=_precision(4 * self._norms))
         self._best = np.full((len(queries), rule.closest or 0), np.inf)
         self._wanted = np.zeros((math.ceil(len(queries) / QUERIES_PER_SHORTLIST), n_entries), bool)
 
     @staticmethod
-    def entry_terms(entries: np.ndarray) -> np.ndarray:
-        """Rows whose product with a query's terms is a little less than `|e|² - 2q·e`."""
-        return _with_column(entries, (1 - relative_error(entries, np.float32)) * squared_norms(entries))
+    def last_terms(entries: np.ndarray) -> np.ndarray:
+        """With this column appended, an entry's product with a query's terms is a little less than `|e|² - 2q·e`."""
+        norms = squared_norms(entries)
+        return ((1 - relative_error(entries, np.float32)) * norms[:, None]).astype(_precision(norms))
 
     def compare(self, rows: np.ndarray, entries: np.ndarray, entry_terms: np.ndarray) -> None:
         """Look at every pair of these query rows and these entries."""
@@ -185,10 +192,9 @@ class _Sieve:
                     yield numbers[group][part], shortlist
 
 
-def _with_column(matrix: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """Append a column; the result is float32 unless products of such rows could overflow."""
-    safe = squared_norms(matrix).max(initial=0) < FLOAT32_SAFE_NORM
-    return np.hstack([matrix, column[:, None]], dtype=np.float32 if safe else np.float64)
+def _precision(norms: np.ndarray) -> type:
+    """Float32, unless products of rows with such squared lengths could overflow."""
+    return np.float32 if norms.max(initial=0) < FLOAT32_SAFE_NORM else np.float64
 
 
 def _count_earlier_copies(vectors: np.ndarray, by_age: np.ndarray) -> np.ndarray:

@@ -343,3 +343,16 @@ def test_the_five_nearest_at_any_distance_are_found_without_comparing_most_clust
     expected = [distances(query, stored.astype(np.float64)).argsort(kind="stable")[:5] for query in asked]
     assert np.concatenate([picks for _, picks, _ in portions]).tolist() == np.concatenate(expected).tolist()
     assert sum(pairs) < 0.3 * len(asked) * len(stored)
+
+
+@pytest.mark.parametrize("n_cells", [1, 100])
+def test_a_block_is_searched_without_a_copy_of_its_vectors(n_cells):
+    points, entries = families("id", 100_000, 1)
+    centres = points[:n_cells].astype(np.float64)
+    entries = block.with_cells(entries, centres)
+
+    def search():
+        return list(block.Block(entries, "id", rules.nearest(1), centres=centres).search(points[:9], np.full(9, np.inf)))
+
+    [(_, picks, _)], peak = with_peak_bytes(search)
+    assert picks.tolist() == list(range(9)) and peak < 0.5 * entries.nbytes
