@@ -79,7 +79,7 @@ class Shards:
                     if is_query:
                         yield from scan.run(entries, centres.value, clearances.value, _in_sweeps(rows))
                     else:
-                        entries = pa.Table.from_batches(rows).combine_chunks()
+                        entries = _gathered(rows)
 
         routed = materialize(self._routed(queries, scan, leg))
         visits = routed.select(F.explode(ROUTE).alias("shard"), row_bytes(queries).alias("bytes"))
@@ -171,7 +171,7 @@ def _clearances(parcels: DataFrame, centres: Broadcast) -> np.ndarray:
 
     def measure(batches: Batches) -> Batches:
         streams = (pa.ipc.open_stream(parcel.as_buffer()) for batch in batches for parcel in batch["parcel"])
-        entries = pa.Table.from_batches(chain.from_iterable(streams)).combine_chunks()
+        entries = _gathered(chain.from_iterable(streams))
         held = np.unique(entries[cells.CELL])
         yield pa.record_batch({"cell": held, "behind": list(cells.clearances(entries, centres.value).T[held])})
 
@@ -183,6 +183,17 @@ def _clearances(parcels: DataFrame, centres: Broadcast) -> np.ndarray:
     return table
 
 
+def _gathered(parcels: Iterable[pa.RecordBatch]) -> pa.Table:
+    """A shard's entries with their vectors in one piece. Parcels are copied one by one, so that none is kept."""
+    numbers, others = bytearray(), []
+    for parcel in parcels:
+        numbers += as_matrix(parcel["embedding"]).tobytes()
+        others.append(parcel.drop_columns("embedding").take(np.arange(len(parcel))))
+    entries, kind = pa.Table.from_batches(others).combine_chunks(), parcel["embedding"].type.value_type
+    values = np.frombuffer(numbers, kind.to_pandas_dtype())
+    return entries.append_column("embedding", pa.FixedSizeListArray.from_arrays(values, len(values) // len(entries)))
+
+
 def _in_sweeps(parcels: Iterable[pa.RecordBatch]) -> Batches:
     """The same queries in batches that a block searches in one go."""
     waiting, count = [], 0

@@ -18,7 +18,8 @@ from itemflow.operators.learning import elect_leaders
 from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
 from itemflow.search import VectorIndex, block, cells, rules
-from itemflow.search.shards import ROUTE, Shards
+from itemflow.search.matrices import as_matrix
+from itemflow.search.shards import ROUTE, Shards, _gathered
 from itemflow.sources.database import ItemDatabase, embedded_database
 from itemflow.sources.landing import TASKS_PER_CORE, watch_folder
 from itemflow.sources.tables import Table
@@ -356,3 +357,15 @@ def test_a_block_is_searched_without_a_copy_of_its_vectors(n_cells):
 
     [(_, picks, _)], peak = with_peak_bytes(search)
     assert picks.tolist() == list(range(9)) and peak < 0.5 * entries.nbytes
+
+
+def test_a_shard_is_put_together_without_holding_its_parcels():
+    points, entries = families("id", 40_000, 1)
+
+    def parcels():
+        for rows in entries.to_batches(1000):
+            yield pa.ipc.read_record_batch(pa.py_buffer(rows.serialize().to_pybytes()), rows.schema)
+
+    gathered, peak = with_peak_bytes(lambda: _gathered(parcels()))
+    assert gathered["id"].equals(entries["id"]) and (as_matrix(gathered["embedding"]) == points).all()
+    assert peak < 1.4 * entries.nbytes
