@@ -45,7 +45,7 @@ class VectorIndex:
 
     def __init__(self, entries: DataFrame, age: str = "entry_id", approximate: bool = False, resident: bool = False):
         self.entries, fits = weigh(entries)
-        self._age, self._approximate, self._resident, self._broadcast = age, approximate, resident, None
+        self._age, self._approximate, self._broadcast = age, approximate, None
         context = entries.sparkSession.sparkContext
         if not fits:
             centres = context.broadcast(self._train_centres(self.entries.count()))
@@ -68,8 +68,8 @@ class VectorIndex:
     def nearest(self, queries: DataFrame, key: str, limit: float = math.inf) -> DataFrame:
         """Each query with its nearest entry and `distance`, or nulls. The oldest wins a tie."""
         index, order = self if math.isfinite(limit) else self.exact(), ("distance", self._age)
-        # A small search costs less in copies of its queries than in fetching the shards twice.
-        if index._broadcast or index._approximate or (index._resident and math.isfinite(limit)):
+        # A limit keeps a query to few shards, and its copies cost less than routing and fetching everything twice.
+        if index._broadcast or math.isfinite(limit):
             return self._best(index._search(_limited(queries, limit), rules.nearest(1), outer=True), key, *order)
         # Nothing beyond the best entry at home can matter, which keeps most queries from fanning out.
         at_home = index._search(_limited(queries, limit), rules.nearest(1), outer=True, leg="home")

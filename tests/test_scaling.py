@@ -369,3 +369,12 @@ def test_a_shard_is_put_together_without_holding_its_parcels():
     gathered, peak = with_peak_bytes(lambda: _gathered(parcels()))
     assert gathered["id"].equals(entries["id"]) and (as_matrix(gathered["embedding"]) == points).all()
     assert peak < 1.4 * entries.nbytes
+
+
+def test_a_search_with_a_limit_routes_its_queries_once(spark, like_a_cluster, monkeypatch):
+    route, passes = Shards._routed, []
+    monkeypatch.setattr(Shards, "_routed", lambda *arguments: passes.append(1) or route(*arguments))
+    index = VectorIndex(spark.createDataFrame(scattered("entry_id", 100)))
+    found = index.nearest(spark.createDataFrame(scattered("query", 120)), "query", 0.1).select("query", "entry_id")
+    assert tuples(found) == [(number, number if number < 100 else None) for number in range(120)]
+    assert len(passes) == 1
