@@ -88,8 +88,7 @@ class Block:
 
     def search(self, queries: np.ndarray, limits: np.ndarray) -> Iterator[Picks]:
         """Yield what the rule picks for each query within its limit, in bounded portions of whole queries, in order."""
-        gaps_per_query = len(self._centres if self._approximate else self._cells)
-        for sweep in tiles(len(queries), min(QUERIES_PER_SWEEP, cells.GAPS_AT_ONCE // gaps_per_query)):
+        for sweep in tiles(len(queries), min(QUERIES_PER_SWEEP, cells.GAPS_AT_ONCE // len(self._cells))):
             sieve, probed = self._sift(queries[sweep], limits[sweep])
             for rows, shortlist in sieve.shortlists():
                 entries = self._vectors_of(shortlist)
@@ -103,10 +102,7 @@ class Block:
     def _sift(self, queries: np.ndarray, limits: np.ndarray) -> tuple["_Sieve", np.ndarray]:
         """The sieve after all comparisons, and which of the block's cells each query may look into."""
         sieve = _Sieve(queries, limits, len(self._vectors), self._rule)
-        borders, gaps = cells.border_gaps(queries, self._centres, self._clearances, self._among)
-        probed = cells.within_reach(borders, limits, self._approximate)[:, self._held]
-        at_home = borders[:, self._held] == 0
-        gaps = np.maximum(gaps[:, self._held], cells.ball_gaps(queries, self._centres[self._cells], self._radii))
+        at_home, probed, gaps = self._locate(queries, limits)
 
         def visit(chosen: np.ndarray) -> None:
             visitors = (chosen & cells.within_reach(gaps, sieve.limits)).T.copy()
@@ -126,6 +122,17 @@ class Block:
             visit(probed)
         return sieve, probed
 
+    def _locate(self, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per query and cell of the block: is it the home, may it be probed, and the least way to its entries."""
+        shape, centres = (len(queries), len(self._cells)), self._centres[self._cells]
+        at_home, probed, gaps = np.empty(shape, bool), np.empty(shape, bool), np.empty(shape)
+        for tile in tiles(len(queries), MATRIX_CELLS // self._clearances.shape[1]):
+            borders, beyond = cells.border_gaps(queries[tile], self._centres, self._clearances, self._among)
+            at_home[tile] = borders[:, self._held] == 0
+            probed[tile] = cells.within_reach(borders, limits[tile], self._approximate)[:, self._held]
+            gaps[tile] = np.maximum(beyond[:, self._held], cells.ball_gaps(queries[tile], centres, self._radii))
+        return at_home, probed, gaps
+
 
 def with_local_cells(entries: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """One or more entries with their `CELL` among centres placed for them alone, and these centres."""

@@ -378,3 +378,13 @@ def test_a_search_with_a_limit_routes_its_queries_once(spark, like_a_cluster, mo
     found = index.nearest(spark.createDataFrame(scattered("query", 120)), "query", 0.1).select("query", "entry_id")
     assert tuples(found) == [(number, number if number < 100 else None) for number in range(120)]
     assert len(passes) == 1
+
+
+def test_a_sweep_over_many_cells_holds_one_matrix_of_gaps():
+    entries = scattered("id", block.QUERIES_PER_SWEEP, 8)
+    points = as_matrix(entries["embedding"])
+    centres = points[:1000].astype(np.float64)
+    searched = block.Block(block.with_cells(entries, centres), "id", rules.IMPROVING, centres=centres)
+    portions, peak = with_peak_bytes(lambda: list(searched.search(points, np.zeros(len(points)))))
+    assert np.concatenate([picks for _, picks, _ in portions]).tolist() == list(range(len(points)))
+    assert peak < 2 * len(points) * len(centres) * centres.itemsize
