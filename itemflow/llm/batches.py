@@ -4,20 +4,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
-
-BATCH_BYTES = 4 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Unless the session has a setting of its own, send rows to Python in batches of `BATCH_BYTES`.
-
-    Spark's default suits short rows. With whole documents, each copy of a batch on its way takes
-    tens of megabytes outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def bounded(

@@ -16,12 +16,11 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itemflow.llm.batches import prefer_small_batches
 from itemflow.llm.expressions import or_empty, record
 from itemflow.llm.vocabularies import broadcast_vocabulary
 from itemflow.operators.joins import lookup
 from itemflow.operators.sequence import running_total
-from itemflow.runtime import materialize_compactly
+from itemflow.runtime import materialize_compactly, prefer_small_batches
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.

@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from itemflow.llm.batches import BATCH_BYTES, bounded, prefer_small_batches
+from itemflow.llm.batches import bounded
 from itemflow.llm.buckets import bucket_count, write_bucketed
 from itemflow.llm.expressions import or_empty
 from itemflow.llm.vocabularies import broadcast_vocabulary
-from itemflow.runtime import scratch_folder, shuffle_partitions
+from itemflow.runtime import BATCH_BYTES, prefer_small_batches, scratch_folder, shuffle_partitions
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "▁"

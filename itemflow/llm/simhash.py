@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.lists import integer_list
 from itemflow.functions.names import spare_name
-from itemflow.llm.batches import prefer_small_batches
 from itemflow.llm.documents import document_key
 from itemflow.llm.expressions import ascii_lower, let, shingles, split_words
 from itemflow.operators.components import lowest_connected, spanning_links
 from itemflow.operators.joins import lookup, salted_join
-from itemflow.runtime import materialize, materialize_compactly
+from itemflow.runtime import materialize, materialize_compactly, prefer_small_batches
 
 _MAX_FIELDS = 16
 _HASHES_PER_VOTE = 1 << 16

@@ -25,7 +25,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from itemflow.functions.lists import integer_list
 from itemflow.functions.vectors import fingerprint
-from itemflow.runtime import BLOCK_BYTES, materialize, row_bytes, scratch_folder, shuffle_partitions, size_limit
+from itemflow.runtime import (
+    BLOCK_BYTES,
+    materialize,
+    prefer_small_batches,
+    row_bytes,
+    scratch_folder,
+    shuffle_partitions,
+    size_limit,
+)
 from itemflow.search import cells
 from itemflow.search.block import QUERIES_PER_SWEEP
 from itemflow.search.matrices import MATRIX_CELLS, as_matrix, tiles
@@ -53,6 +61,7 @@ class Shards:
     def __init__(self, entries: DataFrame, age: str, centres: Broadcast, resident: bool, copies: int | None):
         spark, n_cells = entries.sparkSession, len(centres.value)
         self._entries, self._centres, self._block_bytes = entries, centres, size_limit(spark, BLOCK_BYTES)
+        prefer_small_batches(spark)
 
         wanted = _oldest_copies(entries, age, copies) if copies else entries
         placed = materialize(wanted.withColumn(cells.CELL, cells.placement(F.col("embedding"), centres)))
@@ -70,6 +79,8 @@ class Shards:
         """Scan the shards within a query's limit: all, those that hold its home cell, or the others."""
         spark, centres, clearances = queries.sparkSession, self._centres, self._clearances
         no_entries = to_arrow_schema(self._entries.schema).empty_table()
+        # The queries of a stream come in a session of their own.
+        prefer_small_batches(spark)
 
         def search_groups(batches: Batches) -> Batches:
             for _, group in groupby(_unpack(batches), itemgetter(0)):

@@ -388,3 +388,18 @@ def test_a_sweep_over_many_cells_holds_one_matrix_of_gaps():
     portions, peak = with_peak_bytes(lambda: list(searched.search(points, np.zeros(len(points)))))
     assert np.concatenate([picks for _, picks, _ in portions]).tolist() == list(range(len(points)))
     assert peak < 2 * len(points) * len(centres) * centres.itemsize
+
+
+@pytest.mark.parametrize("chosen", [None, 1 << 20])
+def test_parcels_reach_python_in_small_batches(spark, chosen):
+    session = spark.newSession()
+    session.conf.set(runtime.BROADCAST_BYTES, "0")
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    parcels = VectorIndex(session.createDataFrame(scattered("entry_id", 50_000)))._shards(None)._parcels
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    [largest] = parcels.coalesce(1).mapInArrow(sizes, "size long").agg(F.max("size")).first()
+    assert largest < 1.5 * (chosen or runtime.BATCH_BYTES)
