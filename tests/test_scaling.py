@@ -19,6 +19,7 @@ from itemflow.operators.sequence import number_rows
 from itemflow.plans import documents, matching, reports
 from itemflow.search import VectorIndex, block, cells, rules
 from itemflow.search.matrices import as_matrix
+from itemflow.search.scan import LIMIT, NEEDS_ROW, Scan
 from itemflow.search.shards import ROUTE, Shards, _gathered
 from itemflow.sources.database import ItemDatabase, embedded_database
 from itemflow.sources.landing import TASKS_PER_CORE, watch_folder
@@ -353,7 +354,8 @@ def test_a_block_is_searched_without_a_copy_of_its_vectors(n_cells):
     entries = block.with_cells(entries, centres)
 
     def search():
-        return list(block.Block(entries, "id", rules.nearest(1), centres=centres).search(points[:9], np.full(9, np.inf)))
+        searched = block.Block(entries, "id", rules.nearest(1), centres=centres)
+        return list(searched.search(points[:9], np.full(9, np.inf)))
 
     [(_, picks, _)], peak = with_peak_bytes(search)
     assert picks.tolist() == list(range(9)) and peak < 0.5 * entries.nbytes
@@ -403,3 +405,17 @@ def test_parcels_reach_python_in_small_batches(spark, chosen):
 
     [largest] = parcels.coalesce(1).mapInArrow(sizes, "size long").agg(F.max("size")).first()
     assert largest < 1.5 * (chosen or runtime.BATCH_BYTES)
+
+
+def test_a_task_needs_less_than_two_shards_of_memory_however_many_queries_pass():
+    points, entries = families("id", 200_000, 1)
+    centres = points[:20].astype(np.float64)
+    parcels = block.with_cells(entries, centres).to_batches(1000)
+    queries = pa.record_batch({"embedding": list(points[:64]), LIMIT: np.zeros(64), NEEDS_ROW: np.ones(64, bool)})
+
+    def search():
+        found = Scan("id", rules.OLDEST).run(_gathered(parcels), centres, None, [queries] * 10)
+        return [entry for batch in found for entry in batch["id"].to_pylist()]
+
+    picks, peak = with_peak_bytes(search)
+    assert picks == list(range(64)) * 10 and peak < 2 * entries.nbytes
