@@ -419,3 +419,25 @@ def test_a_task_needs_less_than_two_shards_of_memory_however_many_queries_pass()
 
     picks, peak = with_peak_bytes(search)
     assert picks == list(range(64)) * 10 and peak < 2 * entries.nbytes
+
+
+@pytest.mark.parametrize("rule", [rules.OLDEST, rules.nearest(1)], ids=["oldest", "nearest"])
+def test_full_sweeps_of_queries_take_few_bytes_for_each_entry(rule):
+    entries = scattered("id", 200_000, 8)
+    points = as_matrix(entries["embedding"])
+    centres, asked = points[:20].astype(np.float64), points[: 2 * block.QUERIES_PER_SWEEP]
+    searched = block.Block(block.with_cells(entries, centres), "id", rule, centres=centres)
+    portions, peak = with_peak_bytes(lambda: list(searched.search(asked, np.zeros(len(asked)))))
+    assert np.concatenate([picks for _, picks, _ in portions]).tolist() == list(range(len(asked)))
+    assert peak < 64 * len(entries)
+
+
+def test_a_scan_makes_no_copy_of_the_columns_that_matches_carry():
+    entries = scattered("id", 20_000, 8)
+    points, names = as_matrix(entries["embedding"]), pa.array([f"{number:01000}" for number in range(len(entries))])
+    centres = points[:20].astype(np.float64)
+    newest_first = block.with_cells(entries.append_column("name", names), centres).sort_by([("id", "descending")])
+    queries = pa.record_batch({"embedding": list(points[:9]), LIMIT: np.zeros(9), NEEDS_ROW: np.ones(9, bool)})
+    running = Scan("id", rules.OLDEST).run(newest_first, centres, None, [queries])
+    found, peak = with_peak_bytes(lambda: next(running))
+    assert found["name"].equals(names[:9]) and peak < 0.5 * names.nbytes

@@ -140,3 +140,10 @@ def test_the_distance_limit_agrees_with_the_threshold(percentage):
 def test_an_impossible_threshold_is_refused(threshold):
     with pytest.raises(ValueError, match="threshold"):
         distance_limit(threshold)
+
+
+def test_every_age_within_the_limit_is_found_once_in_whatever_order_the_entries_come():
+    entries = pa.table({"age": [2, 1, 1, 0, 2, 2], "embedding": list(np.eye(6, dtype=np.float32))})
+    block = Block(entries, "age", rules.EACH_AGE)
+    [(_, picks, _)] = block.search(np.zeros((1, 6), np.float32), np.ones(1))
+    assert block.payload["age"].take(picks).to_pylist() == [0, 1, 2]
